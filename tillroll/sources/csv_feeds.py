@@ -21,13 +21,7 @@ _BYTE_ORDER_MARK = chr(0xFEFF)
 
 # With no quoting and a Unicode noncharacter as the separator, Spark's CSV source handles headers,
 # compression and file splits, but passes each line on as a single field.
-WHOLE_LINES = {
-    "header": True,
-    "sep": chr(0xFDD0),
-    "quote": "",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+_WHOLE_LINES = {"header": True, "sep": chr(0xFDD0), "quote": "", "lineSep": "\n"}
 
 
 def csv_feeds(spark: SparkSession, input_dir: str) -> RawFeeds:
@@ -45,8 +39,9 @@ def read_feed_files(spark: SparkSession, input_dir: str, feed: str) -> DataFrame
     paths = [files.glob_escape(entry.path) for entry in files.listing(spark, input_dir, pattern)]
     if not paths:
         raise MissingInputError(feed, files.child(input_dir, f"{feed}*.csv"))
-    lines = spark.read.options(**WHOLE_LINES).csv(paths, "line_text string")
-    return parse_lines(lines, RAW_FEEDS[feed])
+    lines = spark.read.options(**_WHOLE_LINES).csv(paths, "line_text string")
+    without_line_end = lines.withColumn("line_text", F.rtrim("line_text", F.lit("\r")))
+    return parse_lines(without_line_end, RAW_FEEDS[feed])
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
