@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.cleaning.feeds import ORDERS
 from tillroll.operators.joins import lookup, without_keys_of
 from tillroll.operators.sliced_window import following, previous
-from tillroll.plans.enrich import customer_timelines, with_neighbour_revenues
+from tillroll.plans.enrich import customer_timelines, neighbour_revenues
 from tillroll.sources import files
 from tillroll.sources.scratch import materialize
 from tillroll.sources.versioned import VersionedTable
@@ -29,7 +29,8 @@ class SalesTimeline:
         """Store the first sales as version 0, unless the table exists already."""
         if not self.versions.has(0):
             rows = materialize(sales.select(*_SALE_COLUMNS, F.lit(0).alias("added_in")))
-            self.versions.upsert(with_neighbour_revenues(rows, customer_timelines(rows)), version=0)
+            linked = customer_timelines(rows).with_columns(rows, **neighbour_revenues())
+            self.versions.upsert(linked, version=0)
 
     def append(self, sales: DataFrame) -> DataFrame:
         """Add the sales that are not stored yet; returns all rows written, flagged ``is_new``.

@@ -30,7 +30,7 @@ SLICES_PER_SHUFFLE_PARTITION = 8
 MAX_SLICES = 65_536
 SAMPLES_PER_SLICE = 16
 
-_SLICE = "_slice"
+_KEY, _SLICE, _SPREAD = "_sort_key", "_slice", "_spread"
 
 
 @dataclass(frozen=True)
@@ -101,7 +101,7 @@ class SlicedWindow:
 
     The order is ascending with nulls first (negate a number to descend) and has to be unique
     within a group. Creating the window counts and samples ``source``, and each use scans it once
-    more for the corrections, so it should be a stored table.
+    more for the corrections, so it should be a stored table. Each use shuffles the rows once.
     """
 
     def __init__(
@@ -114,27 +114,28 @@ class SlicedWindow:
         self.row_count = source.count()
         self._source = source
         self._groups = list(group_by)
-        self._order = [as_column(column) for column in order_by]
+        self._order = {f"_order_{index}": as_column(each) for index, each in enumerate(order_by)}
         group_hash = F.xxhash64(F.lit(0), *self._groups)
-        self._key = F.struct(
-            group_hash.alias("group_hash"),
-            *(column.alias(f"order_{index}") for index, column in enumerate(self._order)),
-        )
+        self._key = F.struct(group_hash.alias("group_hash"), *self._order)
         cuts = self._sample_cuts(slices or _default_slices(source))
         self._is_cut = group_hash.isin(sorted({cut["group_hash"] for cut in cuts}))
-        self._slice = F.when(self._is_cut, self._count_cuts_up_to_row(cuts)).otherwise(0)
-        self._within_slice = Window.partitionBy(
-            F.xxhash64(_SLICE, *self._groups), _SLICE, *self._groups
-        )
+        self._search_steps = self._binary_search(cuts)
+        self._slice_keys = [_SPREAD, _SLICE, *self._groups]
         self._across_slices = Window.partitionBy(*self._groups).orderBy(_SLICE)
 
-    def with_columns(self, rows: DataFrame, **functions: WindowFunction) -> DataFrame:
-        """Add one column per function. ``rows`` are the source's rows, with any other columns."""
+    def with_columns(
+        self, rows: DataFrame, dimension: DataFrame | None = None, /, **functions: WindowFunction
+    ) -> DataFrame:
+        """Add one column per function. ``rows`` are the source's rows, with any other columns.
+
+        A ``dimension`` with at most one row per group is left-joined on the way. Its rows are sent
+        to the slices of their groups, which spares ``rows`` a second shuffle.
+        """
         inflow = {name: f"_into_{name}" for name in functions}
         corrections = (
             self._rows_of_cut_groups()
             .groupBy(*self._groups, _SLICE)
-            .agg(*(function.summary(self._key).alias(name) for name, function in functions.items()))
+            .agg(*(function.summary(F.col(_KEY)).alias(name) for name, function in functions.items()))
             .select(
                 *self._groups,
                 _SLICE,
@@ -144,42 +145,44 @@ class SlicedWindow:
                 ),
             )
         )
-        in_order = self._within_slice.orderBy(*self._order)
+        in_order = Window.partitionBy(*self._slice_keys).orderBy(*self._order)
         values = {
             name: function.finish(F.col(inflow[name]), in_order)
             for name, function in functions.items()
         }
-        return self._attach(rows, corrections).withColumns(values).drop(_SLICE, *inflow.values())
+        result = self._placed(rows, corrections).withColumns(values)
+        if dimension is not None:
+            result = result.join(self._in_every_slice(dimension, corrections), self._slice_keys, "left")
+        return result.drop(_SPREAD, _SLICE, *self._order, *inflow.values())
 
-    def with_ranks(
-        self, rows: DataFrame, rank: str, dense_rank: str, row_number: str
-    ) -> DataFrame:
+    def with_ranks(self, rows: DataFrame, rank: str, dense_rank: str, row_number: str) -> DataFrame:
         """Add the three ranks as ``bigint`` columns of the given names.
 
         Rows tie if they agree in the first order column, which must not be null. The other order
         columns decide the row number, and let even one enormous tie be cut into slices.
         """
-        by_value = self._within_slice.orderBy(self._order[0])
+        within_slice = Window.partitionBy(*self._slice_keys)
+        by_value = within_slice.orderBy("_order_0")
         local_rank = F.rank().over(by_value)
-        local_dense_rank = F.dense_rank().over(by_value)
-        local_number = F.row_number().over(self._within_slice.orderBy(*self._order))
+        local_number = F.row_number().over(within_slice.orderBy(*self._order))
         ahead = F.when(local_rank == 1, F.col("_rows_before_tie")).otherwise(F.col("_rows_before"))
         ranks = {
             rank: _or_zero(ahead) + local_rank,
-            dense_rank: _or_zero("_values_before") + local_dense_rank,
+            dense_rank: _or_zero("_values_before") + F.dense_rank().over(by_value),
         }
+        # The finer order comes first, so that the coarser one needs no sort of its own.
         return (
-            self._attach(rows, self._rank_corrections())
+            self._placed(rows, self._rank_corrections())
             .withColumn(row_number, _or_zero("_rows_before") + local_number)
             .withColumns(ranks)
-            .drop(_SLICE, "_rows_before", "_rows_before_tie", "_values_before")
+            .select(*rows.columns, rank, dense_rank, row_number)
         )
 
     def _rank_corrections(self) -> DataFrame:
         """Per slice: the rows before it, and the rows and different values below its first one."""
         summaries = (
             self._rows_of_cut_groups()
-            .groupBy(*self._groups, _SLICE, self._order[0].alias("_value"))
+            .groupBy(*self._groups, _SLICE, F.col("_order_0").alias("_value"))
             .agg(F.count("*").alias("_tied"))
             .groupBy(*self._groups, _SLICE)
             .agg(
@@ -215,32 +218,53 @@ class SlicedWindow:
         """About ``slices`` evenly spaced sort keys, from a sample whose size is fixed too."""
         fraction = min(1.0, slices * SAMPLES_PER_SLICE / max(self.row_count, 1))
         stride = max(1, min(SAMPLES_PER_SLICE, self.row_count // slices))
-        keys = F.sort_array(F.collect_list("key"))
+        keys = F.sort_array(F.collect_list(_KEY))
         cuts = F.filter(keys, lambda _, index: index % stride == stride - 1)
-        sample = self._source.select(self._key.alias("key")).sample(fraction, seed=0)
+        sample = self._keyed(self._source).select(_KEY).sample(fraction, seed=0)
         return json.loads(sample.agg(F.to_json(cuts)).first()[0])
 
-    def _count_cuts_up_to_row(self, cuts: list[dict]) -> Column:
-        """A binary search for the row's sort key among the cut points."""
-        key_type = self._source.select(self._key).schema[0].dataType
-        points = F.from_json(F.lit(json.dumps(cuts)), ArrayType(key_type))
-        steps = [1 << bit for bit in reversed(range(max(1, len(cuts).bit_length())))]
-
-        def advance(passed: Column, step: Column) -> Column:
-            return passed + F.when(F.get(points, passed + step - 1) <= self._key, step).otherwise(0)
+    def _binary_search(self, cuts: list[dict]) -> list[Column]:
+        """The steps of a search among the cut points; each appends one bit to the slice number.
 
-        return F.aggregate(F.lit(steps), F.lit(0), advance)
+        Unlike a loop in a higher-order function, separate steps are compiled to JVM code.
+        """
+        points_type = ArrayType(self._keyed(self._source).schema[_KEY].dataType)
+        key, so_far, steps = F.col(_KEY), F.col(_SLICE), []
+        for bit in reversed(range(len(cuts).bit_length())):
+            points = F.from_json(F.lit(json.dumps(cuts[2**bit - 1 :: 2 ** (bit + 1)])), points_type)
+            steps.append(so_far * 2 + F.when(F.get(points, so_far) <= key, 1).otherwise(0))
+        return steps
+
+    def _keyed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns(self._order).withColumns({_KEY: self._key, _SLICE: F.lit(0)})
+
+    def _searched(self, rows: DataFrame) -> DataFrame:
+        rows = self._keyed(rows)
+        for step in self._search_steps:
+            rows = rows.withColumn(_SLICE, step)
+        return rows
 
     def _rows_of_cut_groups(self) -> DataFrame:
-        return self._source.where(self._is_cut).withColumn(_SLICE, self._slice)
+        return self._searched(self._source.where(self._is_cut))
+
+    def _placed(self, rows: DataFrame, corrections: DataFrame) -> DataFrame:
+        """Each row with its slice and that slice's corrections."""
+        return self._with_slice_of(self._searched(rows), corrections, [*self._groups, _SLICE])
+
+    def _in_every_slice(self, dimension: DataFrame, corrections: DataFrame) -> DataFrame:
+        """Each row of the dimension once for every slice of its group."""
+        slices = corrections.select(*self._groups, _SLICE)
+        return self._with_slice_of(dimension, slices, self._groups)
 
-    def _attach(self, rows: DataFrame, corrections: DataFrame) -> DataFrame:
+    def _with_slice_of(self, rows: DataFrame, slices: DataFrame, on: Sequence[str]) -> DataFrame:
+        """Join the slices of the cut groups. A group that is not cut is all in slice 0."""
         renamed = {name: f"_of_{name}" for name in (*self._groups, _SLICE)}
-        same_slice = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
+        matches = [F.col(name).eqNullSafe(F.col(renamed[name])) for name in on]
+        number = _or_zero(renamed[_SLICE])
         return (
-            rows.withColumn(_SLICE, self._slice)
-            .join(F.broadcast(corrections.withColumnsRenamed(renamed)), same_slice, "left")
-            .drop(*renamed.values())
+            rows.join(F.broadcast(slices.withColumnsRenamed(renamed)), matches, "left")
+            .withColumns({_SLICE: number, _SPREAD: F.xxhash64(number, *self._groups)})
+            .drop(_KEY, *renamed.values())
         )
 
 
