@@ -13,19 +13,21 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tillroll.session import session_builder
 from tillroll.sources.schemas import INPUT_TABLES
 
 
 def local_session(scratch: Path) -> SparkSession:
     """A session in an awkward time zone, so that any dependence on the zone shows."""
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder("tillroll-tests")
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config("spark.checkpoint.dir", str(scratch))
         .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
+        # On tables this small, the JVM's optimising compiler never earns back its own time.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

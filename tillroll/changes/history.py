@@ -61,7 +61,7 @@ def version_history(feed: Feed, clean: DataFrame, change_log: DataFrame) -> Data
 
 
 def _timelines(events: DataFrame, feed: Feed) -> SlicedWindow:
-    return SlicedWindow(events, [feed.key], [F.unix_micros("changed_at")])
+    return SlicedWindow.over(events, [feed.key], ["changed_at"])
 
 
 def prices_when_sent(orders: DataFrame, products: DataFrame, change_log: DataFrame) -> DataFrame:
@@ -88,7 +88,7 @@ def prices_when_sent(orders: DataFrame, products: DataFrame, change_log: DataFra
     )
     events = materialize(price_events.unionByName(sent, allowMissingColumns=True))
     # Nulls come first: the exported price before all else, and a change before its instant's orders.
-    timelines = SlicedWindow(events, ["product_id"], [F.unix_micros("at"), "order_id"])
+    timelines = SlicedWindow.over(events, ["product_id"], ["at", "order_id"])
     return (
         timelines.with_columns(
             events, in_force=last_known("price_set"), catalogue_price=last_known("exported_price")

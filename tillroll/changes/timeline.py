@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.cleaning.feeds import ORDERS
 from tillroll.operators.joins import lookup, without_keys_of
-from tillroll.operators.sliced_window import following, previous
+from tillroll.operators.sliced_window import following, previous, slicing_sample
 from tillroll.plans.enrich import customer_timelines, neighbour_revenues
 from tillroll.sources import files
 from tillroll.sources.scratch import materialize
@@ -29,8 +29,8 @@ class SalesTimeline:
         """Store the first sales as version 0, unless the table exists already."""
         if not self.versions.has(0):
             rows = materialize(sales.select(*_SALE_COLUMNS, F.lit(0).alias("added_in")))
-            linked = customer_timelines(rows).with_columns(rows, **neighbour_revenues())
-            self.versions.upsert(linked, version=0)
+            timelines = customer_timelines(slicing_sample(rows))
+            self.versions.upsert(timelines.with_columns(rows, **neighbour_revenues()), version=0)
 
     def append(self, sales: DataFrame) -> DataFrame:
         """Add the sales that are not stored yet; returns all rows written, flagged ``is_new``.
@@ -48,7 +48,7 @@ class SalesTimeline:
         is_new = F.col("added_in") == version
         sale = F.struct("revenue", is_new.alias("is_new"))
         repaired = (
-            customer_timelines(affected)
+            customer_timelines(slicing_sample(affected))
             .with_columns(affected, before=previous(sale), after=following(sale))
             .where(is_new | F.col("before.is_new") | F.col("after.is_new"))
             .select(

@@ -15,7 +15,7 @@ from tillroll.plans.batch import STAGES
 from tillroll.plans.jobs import run_csv_exports
 from tillroll.plans.verify import OK, IncompleteOutputError, check_outputs
 from tillroll.plans.warehouse import Warehouse
-from tillroll.session import build_session
+from tillroll.session import session_builder
 from tillroll.sources.tables import MissingInputError
 
 JOB_PACKAGES = (
@@ -132,4 +132,4 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> int:
 
 
 def _spark() -> SparkSession:
-    return SparkSession.getActiveSession() or build_session()
+    return SparkSession.getActiveSession() or session_builder().getOrCreate()

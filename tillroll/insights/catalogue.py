@@ -27,7 +27,7 @@ def revenue_classes(shop: Shop) -> DataFrame:
         shop.products.select("product_id").join(sold, "product_id", "left").fillna({"cents": 0})
     )
     ranked = (
-        SlicedWindow(catalogue, [], [-F.col("cents"), "product_id"])
+        SlicedWindow.over(catalogue, [], [-F.col("cents"), "product_id"])
         .with_columns(catalogue, position=running_total(F.lit(1)), reached=running_total("cents"))
         .withColumn("all_cents", catalogue.agg(F.sum("cents")).scalar())
     )

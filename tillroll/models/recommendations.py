@@ -46,7 +46,7 @@ def suggestions(shop: Shop, cutoff: date = CUTOFF, limit: int = TOP) -> DataFram
     history = materialize(lookup(bought, shop.customers, "customer_id", "left_semi"))
     owners = history.groupBy("customer_id").agg(F.count("*").alias("owned"))
     entries = materialize(_list_entries(history, owners))
-    lists = SlicedWindow(entries, ["list"], [-F.col("score"), "product_id"]).with_columns(
+    lists = SlicedWindow.over(entries, ["list"], [-F.col("score"), "product_id"]).with_columns(
         entries, rank=running_total(F.lit(1))
     )
 

@@ -4,33 +4,37 @@ Spark sorts a whole window partition in one task, and adaptive execution cannot
 the orders of a category, or walking the timeline of a guest account, would funnel a large share of
 the table through a single core. A :class:`SlicedWindow` instead
 
-1. samples cut points that divide large groups into ordered slices of similar size,
+1. takes cut points from a sample, which divide the large groups into slices of similar size,
 2. evaluates the window function inside each slice, and
 3. corrects the result with what the group's other slices contribute.
 
-The corrections take one row per slice of a cut group. There are at most twice as many of those as
-cut points, whatever the size of the data, so they are broadcast. The sample only affects how evenly
-the work is spread, never the result.
+Cut points and corrections take one entry per slice. There are about ``MAX_SLICES`` of those at
+most, whatever the size of the data, so both are broadcast. The sample only affects how evenly the
+work is spread, never the result. If no group is large, what remains is a plain window.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from tillroll.functions import as_column
 from tillroll.session import shuffle_partitions
+from tillroll.sources.scratch import materialize
 
-SLICES_PER_SHUFFLE_PARTITION = 8
-MAX_SLICES = 65_536
-SAMPLES_PER_SLICE = 16
+SLICES_PER_SHUFFLE_PARTITION = 32
+MAX_SLICES = 131_072
+MIN_SLICE_ROWS = 4_000
+SAMPLES_PER_SLICE = 8
 
-_KEY, _SLICE, _SPREAD = "_sort_key", "_slice", "_spread"
+_GROUP, _KEY, _CUTS = "_group", "_sort_key", "_cuts"
+# Slices are numbered across all cut groups. The rows of other groups have no slice.
+_SLICE, _FIRST_SLICE = "_slice", "_first_slice"
+_SPREAD = "_spread"
 
 
 @dataclass(frozen=True)
@@ -47,21 +51,19 @@ class WindowFunction:
 
 def previous(value: Column | str) -> WindowFunction:
     """The value of the row before, like ``lag``."""
-    return _neighbour(value, F.max_by, F.lag)
+    return _neighbour(as_column(value), F.max_by, "lag")
 
 
 def following(value: Column | str) -> WindowFunction:
     """The value of the row after, like ``lead``."""
-    return _neighbour(value, F.min_by, F.lead)
+    return _neighbour(as_column(value), F.min_by, "lead")
 
 
-def _neighbour(value: Column | str, at_edge: Callable, shifted: Callable) -> WindowFunction:
-    # Boxing tells a neighbour whose value is null from no neighbour in this slice.
-    boxed = F.struct(as_column(value).alias("value"))
+def _neighbour(value: Column, at_edge: Callable, shift: str) -> WindowFunction:
     return WindowFunction(
-        summary=lambda key: at_edge(boxed, key),
-        carry=lambda edge, slices: shifted(edge).over(slices),
-        finish=lambda carried, rows: F.coalesce(shifted(boxed).over(rows), carried)["value"],
+        summary=lambda key: at_edge(value, key),
+        carry=lambda edge, slices: F.call_function(shift, edge).over(slices),
+        finish=lambda carried, rows: F.call_function(shift, value, F.lit(1), carried).over(rows),
     )
 
 
@@ -84,189 +86,182 @@ def last_known(value: Column | str) -> WindowFunction:
     )
 
 
-def _before(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _so_far(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
-def _or_zero(value: Column | str) -> Column:
-    return F.coalesce(value, F.lit(0))
+def slicing_sample(table: DataFrame) -> DataFrame:
+    """Enough rows of a stored table to place cut points; about a million at most."""
+    slices = min(MAX_SLICES, shuffle_partitions(table) * SLICES_PER_SHUFFLE_PARTITION)
+    slice_rows = max(MIN_SLICE_ROWS, table.count() / slices)
+    return table.sample(SAMPLES_PER_SLICE / slice_rows, seed=0)
 
 
 class SlicedWindow:
     """``PARTITION BY group_by ORDER BY order_by`` with large groups spread over many tasks.
 
     The order is ascending with nulls first (negate a number to descend) and has to be unique
-    within a group. Creating the window counts and samples ``source``, and each use scans it once
-    more for the corrections, so it should be a stored table. Each use shuffles the rows once.
+    within a group. A group is cut after every ``SAMPLES_PER_SLICE`` of its rows in ``sample``,
+    which should come from :func:`slicing_sample`. Each use of the window shuffles the rows once.
     """
 
     def __init__(
-        self,
-        source: DataFrame,
-        group_by: Sequence[str],
-        order_by: Sequence[Column | str],
-        slices: int | None = None,
+        self, sample: DataFrame, group_by: Sequence[str], order_by: Sequence[Column | str]
     ) -> None:
-        self.row_count = source.count()
-        self._source = source
         self._groups = list(group_by)
-        self._order = {f"_order_{index}": as_column(each) for index, each in enumerate(order_by)}
-        group_hash = F.xxhash64(F.lit(0), *self._groups)
-        self._key = F.struct(group_hash.alias("group_hash"), *self._order)
-        cuts = self._sample_cuts(slices or _default_slices(source))
-        self._is_cut = group_hash.isin(sorted({cut["group_hash"] for cut in cuts}))
-        self._search_steps = self._binary_search(cuts)
-        self._slice_keys = [_SPREAD, _SLICE, *self._groups]
-        self._across_slices = Window.partitionBy(*self._groups).orderBy(_SLICE)
+        self._order = [as_column(each) for each in order_by]
+        self._key = F.struct(*(each.alias(f"by_{at}") for at, each in enumerate(self._order)))
+        # In a struct, null is an ordinary value to a join. Without groups there is one bucket.
+        self._group = F.struct(*self._groups) if self._groups else F.hash(self._key) % 1
+        self._cut_groups, self._search_depth = self._choose_cuts(sample)
+
+    @classmethod
+    def over(
+        cls, table: DataFrame, group_by: Sequence[str], order_by: Sequence[Column | str]
+    ) -> SlicedWindow:
+        """The window with cut points that suit a stored table."""
+        return cls(slicing_sample(table), group_by, order_by)
 
     def with_columns(
-        self, rows: DataFrame, dimension: DataFrame | None = None, /, **functions: WindowFunction
+        self, table: DataFrame, dimension: DataFrame | None = None, /, **functions: WindowFunction
     ) -> DataFrame:
-        """Add one column per function. ``rows`` are the source's rows, with any other columns.
+        """Add one column per function to a table, which is scanned twice and should be stored.
 
         A ``dimension`` with at most one row per group is left-joined on the way. Its rows are sent
-        to the slices of their groups, which spares ``rows`` a second shuffle.
+        to the slices of their groups, which spares the table a second shuffle.
         """
         inflow = {name: f"_into_{name}" for name in functions}
+        summaries = (each.summary(self._key).alias(name) for name, each in functions.items())
+        carries = (
+            each.carry(F.col(name), _across_slices()).alias(inflow[name])
+            for name, each in functions.items()
+        )
         corrections = (
-            self._rows_of_cut_groups()
-            .groupBy(*self._groups, _SLICE)
-            .agg(*(function.summary(F.col(_KEY)).alias(name) for name, function in functions.items()))
-            .select(
-                *self._groups,
-                _SLICE,
-                *(
-                    function.carry(F.col(name), self._across_slices).alias(inflow[name])
-                    for name, function in functions.items()
-                ),
-            )
+            self._sliced(table, how="inner")
+            .groupBy(_FIRST_SLICE, _SLICE)
+            .agg(*summaries)
+            .select(_SLICE, *carries)
         )
-        in_order = Window.partitionBy(*self._slice_keys).orderBy(*self._order)
+        partition = [_SPREAD, *self._groups]
+        in_order = Window.partitionBy(*partition).orderBy(*self._order)
         values = {
-            name: function.finish(F.col(inflow[name]), in_order)
-            for name, function in functions.items()
+            name: each.finish(F.col(inflow[name]), in_order) for name, each in functions.items()
         }
-        result = self._placed(rows, corrections).withColumns(values)
+        rows = self._sliced(table).join(F.broadcast(corrections), _SLICE, "left")
+        rows = rows.withColumns(values)
         if dimension is not None:
-            result = result.join(self._in_every_slice(dimension, corrections), self._slice_keys, "left")
-        return result.drop(_SPREAD, _SLICE, *self._order, *inflow.values())
+            rows = rows.join(self._in_every_slice(dimension), partition, "left")
+        return rows.drop(_SPREAD, _SLICE, _FIRST_SLICE, *inflow.values())
 
     def with_ranks(self, rows: DataFrame, rank: str, dense_rank: str, row_number: str) -> DataFrame:
         """Add the three ranks as ``bigint`` columns of the given names.
 
         Rows tie if they agree in the first order column, which must not be null. The other order
-        columns decide the row number, and let even one enormous tie be cut into slices.
+        columns decide the row number, and let even one enormous tie be cut into slices. The rows
+        are read once, and the result comes from a scratch table.
         """
-        within_slice = Window.partitionBy(*self._slice_keys)
-        by_value = within_slice.orderBy("_order_0")
-        local_rank = F.rank().over(by_value)
-        local_number = F.row_number().over(within_slice.orderBy(*self._order))
-        ahead = F.when(local_rank == 1, F.col("_rows_before_tie")).otherwise(F.col("_rows_before"))
-        ranks = {
-            rank: _or_zero(ahead) + local_rank,
-            dense_rank: _or_zero("_values_before") + F.dense_rank().over(by_value),
-        }
+        whole_group = F.when(F.isnull(_SLICE), self._group)
+        by_value = Window.partitionBy(_SPREAD, _GROUP).orderBy("_value")
         # The finer order comes first, so that the coarser one needs no sort of its own.
-        return (
-            self._placed(rows, self._rank_corrections())
-            .withColumn(row_number, _or_zero("_rows_before") + local_number)
-            .withColumns(ranks)
-            .select(*rows.columns, rank, dense_rank, row_number)
+        within_slices = materialize(
+            self._sliced(rows)
+            .withColumns({_GROUP: whole_group, "_value": self._order[0]})
+            .withColumn("_number", F.row_number().over(by_value.orderBy("_value", *self._order[1:])))
+            .withColumns({"_rank": F.rank().over(by_value), "_dense": F.dense_rank().over(by_value)})
+            .drop(_SPREAD, _GROUP)
         )
-
-    def _rank_corrections(self) -> DataFrame:
-        """Per slice: the rows before it, and the rows and different values below its first one."""
-        summaries = (
-            self._rows_of_cut_groups()
-            .groupBy(*self._groups, _SLICE, F.col("_order_0").alias("_value"))
-            .agg(F.count("*").alias("_tied"))
-            .groupBy(*self._groups, _SLICE)
-            .agg(
-                F.sum("_tied").alias("_rows"),
-                F.count("*").alias("_values"),
-                F.min("_value").alias("_first"),
-                F.max("_value").alias("_last"),
-                F.max_by("_tied", "_value").alias("_tied_last"),
-            )
-        )
-        slices, rows_before = self._across_slices, F.col("_rows_before")
-        placed = summaries.withColumns(
-            {
-                "_rows_before": _or_zero(F.sum("_rows").over(_before(slices))),
-                "_continues_tie": F.lag("_last").over(slices).eqNullSafe(F.col("_first")),
-            }
-        )
-        continues_tie = F.col("_continues_tie")
-        opens_last_tie = ~continues_tie | (F.col("_values") > 1)
-        before_last_tie = F.when(opens_last_tie, rows_before + F.col("_rows") - F.col("_tied_last"))
-        new_values = F.col("_values") - continues_tie.cast("int")
-        return placed.select(
-            *self._groups,
-            _SLICE,
-            rows_before,
-            F.when(continues_tie, F.max(before_last_tie).over(_before(slices)))
-            .otherwise(rows_before)
-            .alias("_rows_before_tie"),
-            (F.sum(new_values).over(_so_far(slices)) - F.col("_values")).alias("_values_before"),
+        ahead = F.when(F.col("_rank") == 1, F.col("_rows_before_tie")).otherwise(F.col("_rows_before"))
+        return within_slices.join(F.broadcast(_rank_offsets(within_slices)), _SLICE, "left").select(
+            *rows.columns,
+            (_or_zero(ahead) + F.col("_rank")).alias(rank),
+            (_or_zero("_values_before") + F.col("_dense")).alias(dense_rank),
+            (_or_zero("_rows_before") + F.col("_number")).alias(row_number),
         )
 
-    def _sample_cuts(self, slices: int) -> list[dict]:
-        """About ``slices`` evenly spaced sort keys, from a sample whose size is fixed too."""
-        fraction = min(1.0, slices * SAMPLES_PER_SLICE / max(self.row_count, 1))
-        stride = max(1, min(SAMPLES_PER_SLICE, self.row_count // slices))
-        keys = F.sort_array(F.collect_list(_KEY))
-        cuts = F.filter(keys, lambda _, index: index % stride == stride - 1)
-        sample = self._keyed(self._source).select(_KEY).sample(fraction, seed=0)
-        return json.loads(sample.agg(F.to_json(cuts)).first()[0])
+    def _choose_cuts(self, sample: DataFrame) -> tuple[DataFrame, int]:
+        """The groups to cut, with their cut points, and the steps that a search among these takes.
 
-    def _binary_search(self, cuts: list[dict]) -> list[Column]:
-        """The steps of a search among the cut points; each appends one bit to the slice number.
+        They are fetched once, so that every task and every retry slices in the same way.
+        """
+        keys = F.sort_array(F.collect_list(self._key))
+        cuts = F.filter(keys, lambda _, index: (index + 1) % SAMPLES_PER_SLICE == 0)
+        groups = sample.groupBy(self._group.alias(_GROUP)).agg(cuts.alias(_CUTS))
+        chosen = groups.where(F.size(_CUTS) > 0).toArrow()
+        depth = max(map(len, chosen[_CUTS]), default=0).bit_length()
+        first_slices = pa.array([index << depth for index in range(len(chosen))], pa.int64())
+        numbered = chosen.append_column(_FIRST_SLICE, first_slices)
+        return sample.sparkSession.createDataFrame(numbered), depth
+
+    def _with_cuts(self, rows: DataFrame, how: str) -> DataFrame:
+        grouped = rows.withColumn(_GROUP, self._group)
+        return grouped.join(F.broadcast(self._cut_groups), _GROUP, how).drop(_GROUP)
+
+    def _sliced(self, rows: DataFrame, how: str = "left") -> DataFrame:
+        """Each row with its slice, found by a binary search among its group's cut points.
 
         Unlike a loop in a higher-order function, separate steps are compiled to JVM code.
         """
-        points_type = ArrayType(self._keyed(self._source).schema[_KEY].dataType)
-        key, so_far, steps = F.col(_KEY), F.col(_SLICE), []
-        for bit in reversed(range(len(cuts).bit_length())):
-            points = F.from_json(F.lit(json.dumps(cuts[2**bit - 1 :: 2 ** (bit + 1)])), points_type)
-            steps.append(so_far * 2 + F.when(F.get(points, so_far) <= key, 1).otherwise(0))
-        return steps
-
-    def _keyed(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumns(self._order).withColumns({_KEY: self._key, _SLICE: F.lit(0)})
-
-    def _searched(self, rows: DataFrame) -> DataFrame:
-        rows = self._keyed(rows)
-        for step in self._search_steps:
-            rows = rows.withColumn(_SLICE, step)
-        return rows
-
-    def _rows_of_cut_groups(self) -> DataFrame:
-        return self._searched(self._source.where(self._is_cut))
-
-    def _placed(self, rows: DataFrame, corrections: DataFrame) -> DataFrame:
-        """Each row with its slice and that slice's corrections."""
-        return self._with_slice_of(self._searched(rows), corrections, [*self._groups, _SLICE])
-
-    def _in_every_slice(self, dimension: DataFrame, corrections: DataFrame) -> DataFrame:
+        passed = F.col("_passed")
+        rows = self._with_cuts(rows, how).withColumns({_KEY: self._key, "_passed": F.lit(0)})
+        for step in (2**bit for bit in reversed(range(self._search_depth))):
+            beyond = F.get(_CUTS, passed + (step - 1)) < F.col(_KEY)
+            rows = rows.withColumn("_passed", passed + F.when(beyond, step).otherwise(0))
+        return self._placed(rows, passed).drop(_KEY, "_passed")
+
+    def _in_every_slice(self, dimension: DataFrame) -> DataFrame:
         """Each row of the dimension once for every slice of its group."""
-        slices = corrections.select(*self._groups, _SLICE)
-        return self._with_slice_of(dimension, slices, self._groups)
-
-    def _with_slice_of(self, rows: DataFrame, slices: DataFrame, on: Sequence[str]) -> DataFrame:
-        """Join the slices of the cut groups. A group that is not cut is all in slice 0."""
-        renamed = {name: f"_of_{name}" for name in (*self._groups, _SLICE)}
-        matches = [F.col(name).eqNullSafe(F.col(renamed[name])) for name in on]
-        number = _or_zero(renamed[_SLICE])
-        return (
-            rows.join(F.broadcast(slices.withColumnsRenamed(renamed)), matches, "left")
-            .withColumns({_SLICE: number, _SPREAD: F.xxhash64(number, *self._groups)})
-            .drop(_KEY, *renamed.values())
+        offsets = F.explode_outer(F.sequence(F.lit(0), F.array_size(_CUTS)))
+        copies = self._with_cuts(dimension, "left").withColumn("_offset", offsets)
+        return self._placed(copies, F.col("_offset")).select(_SPREAD, *dimension.columns)
+
+    def _placed(self, rows: DataFrame, offset: Column) -> DataFrame:
+        number = F.col(_FIRST_SLICE) + offset
+        spread = F.coalesce(number, F.xxhash64(self._group))
+        return rows.withColumns({_SLICE: number, _SPREAD: spread}).drop(_CUTS)
+
+
+def _rank_offsets(within_slices: DataFrame) -> DataFrame:
+    """Per slice: the rows before it, and the rows and different values below its first one."""
+    slices = _across_slices()
+    summaries = (
+        within_slices.where(F.isnotnull(_SLICE))
+        .groupBy(_SLICE)
+        .agg(
+            F.max(_FIRST_SLICE).alias(_FIRST_SLICE),
+            F.count("*").alias("rows"),
+            F.max("_dense").alias("values"),
+            F.max("_rank").alias("last_rank"),
+            F.min("_value").alias("first"),
+            F.max("_value").alias("last"),
         )
+        .withColumns(
+            {
+                "_rows_before": _or_zero(F.sum("rows").over(_before(slices))),
+                "continues_tie": F.lag("last").over(slices).eqNullSafe(F.col("first")),
+            }
+        )
+    )
+    rows_before, continues_tie = F.col("_rows_before"), F.col("continues_tie")
+    opens_last_tie = ~continues_tie | (F.col("values") > 1)
+    before_last_tie = F.when(opens_last_tie, rows_before + F.col("last_rank") - 1)
+    new_values = F.col("values") - continues_tie.cast("int")
+    return summaries.select(
+        _SLICE,
+        rows_before,
+        F.when(continues_tie, F.max(before_last_tie).over(_before(slices)))
+        .otherwise(rows_before)
+        .alias("_rows_before_tie"),
+        (F.sum(new_values).over(_so_far(slices)) - F.col("values")).alias("_values_before"),
+    )
 
 
-def _default_slices(rows: DataFrame) -> int:
-    return min(MAX_SLICES, shuffle_partitions(rows) * SLICES_PER_SHUFFLE_PARTITION)
+def _across_slices() -> WindowSpec:
+    return Window.partitionBy(_FIRST_SLICE).orderBy(_SLICE)
+
+
+def _before(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _so_far(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _or_zero(value: Column | str) -> Column:
+    return F.coalesce(value, F.lit(0))

@@ -20,18 +20,23 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_ACTIONS = 8
 
-
-def build_session(app_name: str = "tillroll") -> SparkSession:
-    """A session for the command line; master and sizing are left to ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
-    )
+RECOMMENDED_SETTINGS = {
+    # Joins leave the choice of a broadcast, and the splitting of hot keys, to measured sizes.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A full run generates several hundred classes; Spark would keep only a hundred compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
+
+def session_builder(app_name: str = "tillroll") -> SparkSession.Builder:
+    """A builder with the recommended settings; master and sizing are left to the caller."""
+    return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

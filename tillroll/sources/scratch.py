@@ -46,7 +46,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = _unused_path(spark, "scratch")
     files.make_temporary_folder(spark, path)
-    rows.write.mode("append").parquet(path)
+    # Building dictionaries costs more than it saves for a table that is read only a few times.
+    rows.write.mode("append").option("parquet.enable.dictionary", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
