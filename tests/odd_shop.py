@@ -9,6 +9,14 @@ from datetime import UTC, datetime
 
 NAN, INF = float("nan"), float("inf")
 MAX_INT = 2**31 - 1
+BAD_DATES = [
+    "2023-02-29",
+    "0000-01-01",
+    "2020-1-05",
+    " 2020-01-05",
+    "2020-01-05\n",
+    "2020-01-05T00",
+]
 
 
 def at(month: int, day: int, hour: int = 12, minute: int = 0, second: int = 0) -> datetime:
@@ -31,12 +39,7 @@ CUSTOMERS = [
     (None, "No Id", "Reno", "NV", "2020-01-01"),
     (None, "No Id", "Reno", "NV", "2020-01-01"),
     ("", None, None, None, None),
-    *(
-        (f"D{number}", "Bad Date", "Reno", "NV", day)
-        for number, day in enumerate(
-            ["2023-02-29", "0000-01-01", "2020-1-05", " 2020-01-05", "2020-01-05\n", "2020-01-05T00"]
-        )
-    ),
+    *((f"D{number}", "Bad Date", "Reno", "NV", day) for number, day in enumerate(BAD_DATES)),
     *(
         (f"T{number}", name, city, "OH", "2022-03-04")
         for number, (name, city) in enumerate(

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -13,9 +15,12 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tillroll.session import session_builder
+from tillroll.session import session_builder, status_frame
 from tillroll.sources.schemas import INPUT_TABLES
 
+# On tables this small, the JVM's optimising compiler never earns back its own time.
+_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g"
+
 
 def local_session(scratch: Path) -> SparkSession:
     """A session in an awkward time zone, so that any dependence on the zone shows."""
@@ -26,8 +31,7 @@ def local_session(scratch: Path) -> SparkSession:
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config("spark.checkpoint.dir", str(scratch))
         .config("spark.driver.memory", "4g")
-        # On tables this small, the JVM's optimising compiler never earns back its own time.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g")
+        .config("spark.driver.extraJavaOptions", _JVM_OPTIONS)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -54,6 +58,33 @@ def write_data_folder(folder: Path, **tables: Iterable[Sequence]) -> str:
     return str(folder)
 
 
+def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """The rows as a frame. NaN stays apart from null, and timestamps keep their instant."""
+    return status_frame(spark, rows, schema)
+
+
+def derived_folder(source_dir: str, folder: Path, **statements: str) -> str:
+    """A copy of a data folder in which some tables are replaced by the results of SQL over it."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for table in INPUT_TABLES:
+        rows = run_sql(source_dir, statements.get(table, f"FROM {table}"))
+        pq.write_table(rows, folder / f"{table}.parquet")
+    return str(folder)
+
+
+def stored_files(folder: Path) -> dict[str, int]:
+    """Every file below a folder with its time of change, to tell whether anything was rewritten."""
+    return {str(path): path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
+def final_plan(result: DataFrame) -> str:
+    """Run a frame and return the physical plan that Spark ended up with."""
+    result.toArrow()
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue().split("== Initial Plan ==")[0]
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run SQL in DuckDB, with the input tables of a data folder as views."""
     with duckdb.connect() as connection:

@@ -87,7 +87,7 @@ def prices_when_sent(orders: DataFrame, products: DataFrame, change_log: DataFra
         "product_id", F.col("sent_at").alias("at"), "order_id", "quantity", "discount"
     )
     events = materialize(price_events.unionByName(sent, allowMissingColumns=True))
-    # Nulls come first: the exported price before all else, and a change before its instant's orders.
+    # Nulls come first: the exported price before all else, a change before its instant's orders.
     timelines = SlicedWindow.over(events, ["product_id"], ["at", "order_id"])
     return (
         timelines.with_columns(

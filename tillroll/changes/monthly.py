@@ -55,7 +55,8 @@ class MonthlySales:
             .count()
             .where(F.col("count") == 1)
         )
-        months = sorted(row[0] for row in on_one_side_only.select("year_month").distinct().collect())
+        touched = on_one_side_only.select("year_month").distinct()
+        months = sorted(row.year_month for row in touched.collect())
         if months:
             restated = stored.join(changes, "order_id", "left_anti").unionByName(incoming)
             in_months = F.col("year_month").isin(months)

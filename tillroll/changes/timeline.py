@@ -43,7 +43,8 @@ class SalesTimeline:
         batch = materialize(sales.select(*_SALE_COLUMNS, F.lit(version).alias("added_in")))
         new = without_keys_of(batch, stored, "order_id")
         customers = batch.select("customer_id").distinct()
-        affected = materialize(new.unionByName(lookup(stored, customers, "customer_id", "left_semi")))
+        their_sales = lookup(stored, customers, "customer_id", "left_semi")
+        affected = materialize(new.unionByName(their_sales))
 
         is_new = F.col("added_in") == version
         sale = F.struct("revenue", is_new.alias("is_new"))

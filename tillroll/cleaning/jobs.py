@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.cleaning.feeds import CUSTOMERS, ORDERS, PRODUCTS, Feed
-from tillroll.sources.tables import read_input
+from tillroll.sources.exports import raw_feed
 
 
 def clean_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """One valid, tidy row per id of the given feed."""
-    return feed.clean(read_input(spark, data_dir, feed.raw_table))
+    return feed.clean(raw_feed(spark, data_dir, feed.name))
 
 
 def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The command line: ``run`` for the batch stages, ``job`` for any single job, ``sql``, ``verify``."""
+"""The command line: run the batch stages or any single job, check outputs, ask in SQL."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans.batch import STAGES
-from tillroll.plans.jobs import run_csv_exports
+from tillroll.plans.jobs import run_stages
 from tillroll.plans.verify import OK, IncompleteOutputError, check_outputs
 from tillroll.plans.warehouse import Warehouse
 from tillroll.session import session_builder
@@ -65,7 +65,7 @@ def _parser() -> argparse.ArgumentParser:
     result.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
     result.add_argument("--save", metavar="PATH", help="write all rows to a new Parquet folder")
 
-    run = commands.add_parser("run", help="take CSV exports through the five batch stages")
+    run = commands.add_parser("run", help="take the exports through the five batch stages")
     run.add_argument("input_dir", help="folder with the customers, products and orders files")
     run.add_argument("output_dir")
     scope = run.add_mutually_exclusive_group()
@@ -84,7 +84,7 @@ def _parser() -> argparse.ArgumentParser:
 
     job = commands.add_parser("job", parents=[result], help="run one job on a data folder")
     job.add_argument("name", choices=all_jobs(), metavar="name", help="see 'tillroll jobs'")
-    job.add_argument("data_dir", help="folder with the input tables as Parquet")
+    job.add_argument("data_dir", help="folder with the inputs, or the output folder of a run")
     job.add_argument("--output-dir", help="where a job that stores tables puts them")
     job.set_defaults(command=_job, reject=job.error)
 
@@ -93,7 +93,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _run(options: argparse.Namespace) -> int:
-    run_csv_exports(_spark(), options.input_dir, options.output_dir, options.stage, options.resume)
+    run_stages(_spark(), options.input_dir, options.output_dir, options.stage, options.resume)
     return 0
 
 

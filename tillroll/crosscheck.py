@@ -2,7 +2,7 @@
 
 Each statement is a file in the ``sql`` folder beside the code that it checks. It reads the input
 tables under their own names, and may use other statements as tables after naming them in a line
-``-- uses: first, second``. The statements favour obviousness over speed and are meant for small data.
+``-- uses: first, second``. They favour obviousness over speed and are meant for small data.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""The dashboard's tables and charts, straight from the raw exports in a data folder."""
+"""The dashboard's tables for a folder of raw exports, or for the output folder of a run."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.dashboard import breakdowns, slicers, trends
 from tillroll.dashboard.star import StarSchema, calendar
+from tillroll.plans.warehouse import open_shop
 from tillroll.shop import Shop
 from tillroll.sources import files
 from tillroll.sources.scratch import output_folder
@@ -28,12 +29,12 @@ def star_integrity_check(
 
 def date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day from the first sale to the last, so that charts show quiet days too."""
-    return calendar(Shop.from_raw(spark, data_dir).sales)
+    return calendar(open_shop(spark, data_dir).sales)
 
 
 def executive_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, orders, average order and units, as the front page opens: without any filter."""
-    return slicers.executive_cards(Shop.from_raw(spark, data_dir))
+    return slicers.executive_cards(open_shop(spark, data_dir))
 
 
 def sliced_cards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,62 +65,62 @@ def sliced_top_states(spark: SparkSession, data_dir: str) -> DataFrame:
 def slicer_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store and return the cards for every combination of single filter values."""
     path = files.child(output_folder(spark, output_dir), "slicer_totals")
-    return store(slicers.filter_cube(Shop.from_raw(spark, data_dir)), path)
+    return store(slicers.filter_cube(open_shop(spark, data_dir)), path)
 
 
 def category_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The slices of the category pie, for each year and for all years."""
-    return breakdowns.category_shares(Shop.from_raw(spark, data_dir))
+    return breakdowns.category_shares(open_shop(spark, data_dir))
 
 
 def orders_per_customer_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many buyers placed 1 to 5 orders, 6 to 10, and so on."""
-    return breakdowns.order_count_bins(Shop.from_raw(spark, data_dir))
+    return breakdowns.order_count_bins(open_shop(spark, data_dir))
 
 
 def customers_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bubbles of the customer map."""
-    return breakdowns.customers_per_state(Shop.from_raw(spark, data_dir))
+    return breakdowns.customers_per_state(open_shop(spark, data_dir))
 
 
 def top_orders_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's ten largest orders, and any that tie with them."""
-    return breakdowns.largest_orders(Shop.from_raw(spark, data_dir))
+    return breakdowns.largest_orders(open_shop(spark, data_dir))
 
 
 def last_twelve_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue line of the front page: the year up to the latest sale."""
-    return trends.latest_months(Shop.from_raw(spark, data_dir))
+    return trends.latest_months(open_shop(spark, data_dir))
 
 
 def weekday_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which days of the week sell best."""
-    return trends.by_weekday(Shop.from_raw(spark, data_dir))
+    return trends.by_weekday(open_shop(spark, data_dir))
 
 
 def revenue_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars of the month-to-month waterfall chart."""
-    return trends.waterfall(Shop.from_raw(spark, data_dir))
+    return trends.waterfall(open_shop(spark, data_dir))
 
 
 def calendar_month_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-over-month growth as the dashboard shows it, strictly by the calendar."""
-    return trends.calendar_growth(Shop.from_raw(spark, data_dir))
+    return trends.calendar_growth(open_shop(spark, data_dir))
 
 
 def period_comparison_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the latest month compares with the one before, card by card."""
-    return trends.latest_month_cards(Shop.from_raw(spark, data_dir))
+    return trends.latest_month_cards(open_shop(spark, data_dir))
 
 
 def rolling_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smoothed trend lines per category: 7 and 28 days, year to date and a year ago."""
-    return trends.rolling_by_category(Shop.from_raw(spark, data_dir))
+    return trends.rolling_by_category(open_shop(spark, data_dir))
 
 
 def _stored_star(spark: SparkSession, data_dir: str, output_dir: str | None) -> StarSchema:
-    return StarSchema.store(Shop.from_raw(spark, data_dir), output_folder(spark, output_dir))
+    return StarSchema.store(open_shop(spark, data_dir), output_folder(spark, output_dir))
 
 
 def _shop_and_slicers(spark: SparkSession, data_dir: str) -> tuple[Shop, DataFrame]:
-    return Shop.from_raw(spark, data_dir), read_input(spark, data_dir, "saved_slicers")
+    return open_shop(spark, data_dir), read_input(spark, data_dir, "saved_slicers")

@@ -38,7 +38,7 @@ def narrowed(
         return rows
 
     sales = shop.with_customer(shop.sales, "state") if states else shop.sales
-    return Shop(apply(sales), apply(shop.products), lambda: apply(shop.customers))
+    return Shop(lambda: apply(sales), apply(shop.products), lambda: apply(shop.customers))
 
 
 def executive_cards(shop: Shop) -> DataFrame:

@@ -59,7 +59,9 @@ def _wide_order_cents(quantity: Column, price: Column, discount: Column) -> Colu
     fractions = (exact_price % 1).cast("decimal(20,20)") * hundreds
     whole = (F.floor(exact_price) * hundreds + F.floor(fractions)).cast("decimal(18,0)")
     fraction = (fractions % 1).cast("decimal(18,18)")
-    kept = (1 - discount.cast("decimal(19,18)")).cast("decimal(19,18)")
+    # However small it is, a discount takes an exact half cent below the half.
+    share_off = F.when(discount > 0, F.greatest(discount, F.lit(1e-18))).otherwise(discount)
+    kept = (1 - share_off.cast("decimal(19,18)")).cast("decimal(19,18)")
     net = (whole * kept).cast("decimal(36,18)") + F.floor(fraction * kept, F.lit(18))
     return F.round(net).cast("bigint")
 

@@ -24,11 +24,12 @@ def unique_buyers(shop: Shop) -> DataFrame:
     Each sale goes into one HyperLogLog sketch. The totals merge these sketches, because a
     customer who buys in two months must not count twice.
     """
+    sketch = F.hll_sketch_agg("customer_id", SKETCH_BITS)
     return (
         shop.with_customer(shop.sales, "state")
         .where(F.isnotnull("state"))
         .groupBy("state", "month_start")
-        .agg(F.count("*").alias("orders"), F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("ids"))
+        .agg(F.count("*").alias("orders"), sketch.alias("ids"))
         .withColumn("year_month", year_month("month_start"))
         .cube("state", "year_month")
         .agg(
@@ -62,5 +63,6 @@ def sales_extract(shop: Shop, one_in: int = 100, seed: int = 0) -> DataFrame:
     """A weighted sample of the sales in which every category and year is present."""
     strata = ["category", "order_year"]
     details = ["order_id", "order_date", "customer_id", "product_id", "revenue"]
-    drawn = stratified_sample(shop.sales.select(*strata, *details), strata, "order_id", one_in, seed)
+    sales = shop.sales.select(*strata, *details)
+    drawn = stratified_sample(sales, strata, "order_id", one_in, seed)
     return drawn.select(*strata, "draw_no", *details, "weight")

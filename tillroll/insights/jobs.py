@@ -1,11 +1,11 @@
-"""The follow-up analyses, straight from the raw exports in a data folder."""
+"""The follow-up analyses for a folder of raw exports, or for the output folder of a run."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.insights import baskets, catalogue, customers, estimates
-from tillroll.shop import Shop
+from tillroll.plans.warehouse import open_shop
 from tillroll.sources import files
 from tillroll.sources.scratch import materialize, output_folder
 from tillroll.sources.tables import write_csv
@@ -13,53 +13,53 @@ from tillroll.sources.tables import write_csv
 
 def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """One profile per customer, to decide whom to win back and with what."""
-    return customers.lifetime_profiles(Shop.from_raw(spark, data_dir))
+    return customers.lifetime_profiles(open_shop(spark, data_dir))
 
 
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recency, frequency and spend scores of each buyer, to pick a campaign's audience."""
-    return customers.rfm_scores(Shop.from_raw(spark, data_dir))
+    return customers.rfm_scores(open_shop(spark, data_dir))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the shop keeps the buyers that it won in each month."""
-    return customers.cohorts(Shop.from_raw(spark, data_dir))
+    return customers.cohorts(open_shop(spark, data_dir))
 
 
 def product_revenue_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """An ABC analysis of the catalogue, to decide what to stock and what to drop."""
-    return catalogue.revenue_classes(Shop.from_raw(spark, data_dir))
+    return catalogue.revenue_classes(open_shop(spark, data_dir))
 
 
 def discount_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue given up at each discount level of each category."""
-    return catalogue.discount_levels(Shop.from_raw(spark, data_dir))
+    return catalogue.discount_levels(open_shop(spark, data_dir))
 
 
 def discount_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether deeper discounts go with larger orders, category by category."""
-    return catalogue.discount_lines(Shop.from_raw(spark, data_dir))
+    return catalogue.discount_lines(open_shop(spark, data_dir))
 
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidates for bundles: pairs that three or more customers bought within one day."""
-    return baskets.product_pairs(Shop.from_raw(spark, data_dir).sales)
+    return baskets.product_pairs(open_shop(spark, data_dir).sales)
 
 
 def approx_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated reach by state and month, with all subtotals."""
-    return estimates.unique_buyers(Shop.from_raw(spark, data_dir))
+    return estimates.unique_buyers(open_shop(spark, data_dir))
 
 
 def approx_revenue_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a typical and what an exceptional order is worth in each category."""
-    return estimates.revenue_percentiles(Shop.from_raw(spark, data_dir))
+    return estimates.revenue_percentiles(open_shop(spark, data_dir))
 
 
 def stratified_sales_sample(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write a weighted 1% of the sales as CSV, for desktop tools, and return it."""
-    extract = materialize(estimates.sales_extract(Shop.from_raw(spark, data_dir)))
+    extract = materialize(estimates.sales_extract(open_shop(spark, data_dir)))
     write_csv(extract, files.child(output_folder(spark, output_dir), "sales_extract"))
     return extract

@@ -1,83 +1,83 @@
-"""Each KPI straight from the raw exports in a data folder."""
+"""Each KPI for a folder of raw exports, or for the output folder of a run."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.kpis import overview, reports
-from tillroll.shop import Shop
+from tillroll.plans.warehouse import open_shop
 
 
 def kpi_total_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the shop earned in all, and with how many orders."""
-    return reports.total_revenue(Shop.from_raw(spark, data_dir))
+    return reports.total_revenue(open_shop(spark, data_dir))
 
 
 def kpi_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and orders month by month, to show trend and seasons."""
-    return reports.monthly_revenue(Shop.from_raw(spark, data_dir))
+    return reports.monthly_revenue(open_shop(spark, data_dir))
 
 
 def kpi_revenue_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the revenue comes from: totals and different buyers per state."""
-    return reports.revenue_by_state(Shop.from_raw(spark, data_dir))
+    return reports.revenue_by_state(open_shop(spark, data_dir))
 
 
 def kpi_revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each category earns, in all and per order."""
-    return reports.revenue_by_category(Shop.from_raw(spark, data_dir))
+    return reports.revenue_by_category(open_shop(spark, data_dir))
 
 
 def kpi_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most valuable known customers."""
-    return reports.top_customers(Shop.from_raw(spark, data_dir))
+    return reports.top_customers(open_shop(spark, data_dir))
 
 
 def kpi_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products that earn most."""
-    return reports.top_products(Shop.from_raw(spark, data_dir))
+    return reports.top_products(open_shop(spark, data_dir))
 
 
 def kpi_units_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories by the number of units they move."""
-    return reports.units_by_category(Shop.from_raw(spark, data_dir))
+    return reports.units_by_category(open_shop(spark, data_dir))
 
 
 def kpi_average_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """What an order is worth on average."""
-    return reports.average_order_value(Shop.from_raw(spark, data_dir))
+    return reports.average_order_value(open_shop(spark, data_dir))
 
 
 def kpi_customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a buyer spends in all: on average, at least and at most."""
-    return reports.customer_spend(Shop.from_raw(spark, data_dir))
+    return reports.customer_spend(open_shop(spark, data_dir))
 
 
 def kpi_customers_without_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who signed up but never bought, as a list for a welcome campaign."""
-    return reports.customers_without_orders(Shop.from_raw(spark, data_dir))
+    return reports.customers_without_orders(open_shop(spark, data_dir))
 
 
 def kpi_products_never_sold(spark: SparkSession, data_dir: str) -> DataFrame:
     """What sits in the catalogue unsold, as a list to promote or delist."""
-    return reports.products_never_sold(Shop.from_raw(spark, data_dir))
+    return reports.products_never_sold(open_shop(spark, data_dir))
 
 
 def kpi_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """By how many percent revenue moved between successive months with sales."""
-    return reports.monthly_growth(Shop.from_raw(spark, data_dir))
+    return reports.monthly_growth(open_shop(spark, data_dir))
 
 
 def kpi_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, orders and the average order day by day."""
-    return reports.daily_trend(Shop.from_raw(spark, data_dir))
+    return reports.daily_trend(open_shop(spark, data_dir))
 
 
 def headline_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key figures of all KPIs side by side in one row."""
-    return overview.headlines(Shop.from_raw(spark, data_dir))
+    return overview.headlines(open_shop(spark, data_dir))
 
 
 def describe_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation and range of each sale's quantity, price, discount and revenue."""
-    return overview.describe(Shop.from_raw(spark, data_dir))
+    return overview.describe(open_shop(spark, data_dir))

@@ -47,6 +47,7 @@ def _fit_daily_cents(past: DataFrame, offset: Column) -> Column:
     month, weekday = F.month("order_date"), F.dayofweek("order_date")
     flags = [*(month == each for each in range(1, 13)), *(weekday == each for each in range(1, 8))]
     features = [flag.cast("double") for flag in flags]
-    season = F.exp(LinearScore.fit(history, F.col("cents") / usual, features, "poisson").of(features))
+    model = LinearScore.fit(history, F.col("cents") / usual, features, "poisson")
+    season = F.exp(model.of(features))
     level = history.where(offset >= -LEVEL_DAYS).agg(F.sum("cents") / F.sum(season)).first()[0]
     return season * steady(level)

@@ -1,4 +1,4 @@
-"""The models, each trained on the raw exports in a data folder and applied to them."""
+"""The models, each trained on a folder of raw exports or on the output folder of a run."""
 
 from __future__ import annotations
 
@@ -6,42 +6,41 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.cleaning.jobs import clean_products
 from tillroll.models.categories import predict_categories
 from tillroll.models.forecast import FIRST_DAY, revenue_forecast
 from tillroll.models.recommendations import suggestions
 from tillroll.models.retention import CUTOFF, churn_risk, expected_spend
 from tillroll.models.segments import segment_buyers
-from tillroll.shop import Shop
+from tillroll.plans.warehouse import open_shop
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five groups of similar buyers, from the occasional to the most valuable."""
-    return segment_buyers(Shop.from_raw(spark, data_dir))
+    return segment_buyers(open_shop(spark, data_dir))
 
 
 def forecast_daily_revenue(
     spark: SparkSession, data_dir: str, cutoff: date = FIRST_DAY
 ) -> DataFrame:
     """The expected revenue of each of the 92 days from ``cutoff``, beside the actual one."""
-    return revenue_forecast(Shop.from_raw(spark, data_dir), cutoff)
+    return revenue_forecast(open_shop(spark, data_dir), cutoff)
 
 
 def predict_customer_churn(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """Each buyer's risk of staying away for the half year from ``cutoff``."""
-    return churn_risk(Shop.from_raw(spark, data_dir), cutoff)
+    return churn_risk(open_shop(spark, data_dir), cutoff)
 
 
 def predict_customer_spend(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """What each buyer is expected to spend in the half year from ``cutoff``."""
-    return expected_spend(Shop.from_raw(spark, data_dir), cutoff)
+    return expected_spend(open_shop(spark, data_dir), cutoff)
 
 
 def recommend_products(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """Ten products to offer each known buyer, going by the sales before ``cutoff``."""
-    return suggestions(Shop.from_raw(spark, data_dir), cutoff)
+    return suggestions(open_shop(spark, data_dir), cutoff)
 
 
 def predict_missing_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """A category for each product as its name suggests, to fill the catalogue's gaps."""
-    return predict_categories(clean_products(spark, data_dir))
+    return predict_categories(open_shop(spark, data_dir).products)

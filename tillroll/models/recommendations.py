@@ -56,7 +56,8 @@ def suggestions(shop: Shop, cutoff: date = CUTOFF, limit: int = TOP) -> DataFram
         .groupBy("customer_id")
         .agg(F.array_append(F.collect_list("product_id"), _POPULAR).alias("lists"))
         .join(owners, "customer_id")
-        .select("customer_id", F.explode("lists").alias("list"), (F.col("owned") + limit).alias("depth"))
+        .withColumn("depth", F.col("owned") + limit)
+        .select("customer_id", F.explode("lists").alias("list"), "depth")
     )
     offers = lookup(repeat_rows(followed, "depth", "rank"), lists, ["list", "rank"])
     # Owned products join the offers without a score, so one grouping both merges and removes.
@@ -92,7 +93,8 @@ def _list_entries(history: DataFrame, owners: DataFrame) -> DataFrame:
         .select("product_id", F.array(*ahead).alias("nearby"))
         .select("product_id", F.explode("nearby").alias("other"))
         .where(F.isnotnull("other"))
-        .groupBy(F.least("product_id", "other").alias("a"), F.greatest("product_id", "other").alias("b"))
+        .withColumns({"a": F.least("product_id", "other"), "b": F.greatest("product_id", "other")})
+        .groupBy("a", "b")
         .count()
         .where(F.col("count") > 1)
         .select("count", F.inline(F.array(*both_ways)))

@@ -38,7 +38,8 @@ class LinearScore:
             model = learner.fit(examples)
         finally:
             examples.unpersist()
-        return cls(round(model.intercept, 6), [round(float(each), 6) for each in model.coefficients])
+        weights = [round(float(each), 6) for each in model.coefficients]
+        return cls(round(model.intercept, 6), weights)
 
     def of(self, features: Sequence[Column]) -> Column:
         """The score of a row, before the family's link is undone."""

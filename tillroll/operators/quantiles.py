@@ -21,6 +21,7 @@ def exact_quantiles(rows: DataFrame, group: str, value: str, parts: int) -> Data
     band = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_E_FOLD)
     banded = rows.withColumn("band", band)
     whole_group = Window.partitionBy(group)
+    within_band = Window.partitionBy(group, "cut_no").orderBy(value)
     place = F.col("place")
     targets = (
         banded.groupBy(group, "band")
@@ -36,7 +37,7 @@ def exact_quantiles(rows: DataFrame, group: str, value: str, parts: int) -> Data
         banded.groupBy(group, "band", value)
         .count()
         .join(targets, [group, "band"])
-        .withColumn("reached", F.sum("count").over(Window.partitionBy(group, "cut_no").orderBy(value)))
+        .withColumn("reached", F.sum("count").over(within_band))
         .where(_holds(place))
         .select(group, "cut_no", value)
     )

@@ -158,15 +158,18 @@ class SlicedWindow:
         """
         whole_group = F.when(F.isnull(_SLICE), self._group)
         by_value = Window.partitionBy(_SPREAD, _GROUP).orderBy("_value")
+        tied_ranks = {"_rank": F.rank().over(by_value), "_dense": F.dense_rank().over(by_value)}
+        number = F.row_number().over(by_value.orderBy("_value", *self._order[1:]))
         # The finer order comes first, so that the coarser one needs no sort of its own.
         within_slices = materialize(
             self._sliced(rows)
             .withColumns({_GROUP: whole_group, "_value": self._order[0]})
-            .withColumn("_number", F.row_number().over(by_value.orderBy("_value", *self._order[1:])))
-            .withColumns({"_rank": F.rank().over(by_value), "_dense": F.dense_rank().over(by_value)})
+            .withColumn("_number", number)
+            .withColumns(tied_ranks)
             .drop(_SPREAD, _GROUP)
         )
-        ahead = F.when(F.col("_rank") == 1, F.col("_rows_before_tie")).otherwise(F.col("_rows_before"))
+        leads_slice = F.col("_rank") == 1
+        ahead = F.when(leads_slice, F.col("_rows_before_tie")).otherwise(F.col("_rows_before"))
         return within_slices.join(F.broadcast(_rank_offsets(within_slices)), _SLICE, "left").select(
             *rows.columns,
             (_or_zero(ahead) + F.col("_rank")).alias(rank),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import logging
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,10 +18,13 @@ from tillroll.sources import files
 from tillroll.sources.schemas import BIGINT, DATE, DOUBLE, INT, TEXT, columns
 from tillroll.sources.tables import MissingInputError, read_parquet
 
+log = logging.getLogger(__name__)
+
 ENRICHED = "orders_enriched"
 MASTER_PARQUET = "master_enriched_final"
 MASTER_CSV = "master_orders_enriched"
 REPORT_FILE = "summary_report.txt"
+PROGRESS_FILE = "progress.json"
 
 RANK_COLUMNS = ("rank_in_category", "dense_rank_in_category", "row_num_in_category")
 
@@ -91,6 +96,21 @@ class Warehouse:
         """Where an output lies."""
         return files.child(self.folder, name)
 
+    def finished_stages(self) -> dict[str, int]:
+        """The stages whose output is complete and current, with their row counts."""
+        path = self.path(PROGRESS_FILE)
+        if not files.exists(self.spark, path):
+            return {}
+        try:
+            return json.loads(files.read_text(self.spark, path))
+        except json.JSONDecodeError:
+            log.warning("%s was cut off; no stage counts as finished", path)
+            return {}
+
+    def record_stages(self, finished: dict[str, int]) -> None:
+        """Replace the record of the finished stages."""
+        files.write_text(self.spark, self.path(PROGRESS_FILE), json.dumps(finished))
+
     def table(self, name: str) -> DataFrame:
         """One of the stored Parquet tables."""
         if not files.exists(self.spark, self.path(name)):
@@ -99,11 +119,11 @@ class Warehouse:
 
     def shop(self) -> Shop:
         """The stored tables as a shop: any report runs on it without cleaning or pricing again."""
-        sales = self.table(ENRICHED).select(
-            "*", to_cents("revenue").alias("cents"), *calendar_fields("month_start")
-        )
+        derived = (to_cents("revenue").alias("cents"), *calendar_fields("month_start"))
         return Shop(
-            sales, self.table(PRODUCTS.clean_table), partial(self.table, CUSTOMERS.clean_table)
+            lambda: self.table(ENRICHED).select("*", *derived),
+            self.table(PRODUCTS.clean_table),
+            partial(self.table, CUSTOMERS.clean_table),
         )
 
     def register_views(self) -> None:
@@ -116,3 +136,14 @@ class Warehouse:
         """Run Spark SQL over the three views; ``:name`` in the statement is a parameter."""
         self.register_views()
         return self.spark.sql(statement, parameters)
+
+
+def open_shop(spark: SparkSession, folder: str) -> Shop:
+    """The shop in a folder of raw exports, or in the output folder of a run that has enriched them.
+
+    The latter is far cheaper to report on, as nothing has to be cleaned or priced again.
+    """
+    warehouse = Warehouse(spark, folder)
+    if "enrich" in warehouse.finished_stages():
+        return warehouse.shop()
+    return Shop.from_raw(spark, folder)

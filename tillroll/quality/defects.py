@@ -85,15 +85,16 @@ def duplicates(percent: float) -> Defect:
 def write_with_defects(
     feed: Feed, clean: DataFrame, defects: Sequence[Defect], path: str, seed: int = 0
 ) -> tuple[int, dict[str, int]]:
-    """Store a dirty copy in the feed's raw schema; returns the clean rows and the hits by defect."""
+    """Store a dirty copy in the feed's raw schema; returns the clean rows and hits by defect."""
     values = {field.name: F.col(field.name).cast(field.dataType) for field in feed.raw_schema}
     values[_COPIES] = F.lit(1)
     hits, draws_taken = {}, defaultdict(int)
     for defect in defects:
-        draw = F.xxhash64(feed.key, F.lit(f"{defect.column}/{seed}"))
+        ticket = F.xxhash64(feed.key, F.lit(f"{defect.column}/{seed}"))
+        draw = F.pmod(ticket, 100 * _DRAWS_PER_PERCENT)
         first = draws_taken[defect.column]
         draws_taken[defect.column] += round(defect.percent * _DRAWS_PER_PERCENT)
-        is_hit = F.pmod(draw, 100 * _DRAWS_PER_PERCENT).between(first, draws_taken[defect.column] - 1)
+        is_hit = draw.between(first, draws_taken[defect.column] - 1)
         values[defect.column] = F.when(is_hit, defect.value).otherwise(values[defect.column])
         hits[defect.name] = F.count_if(is_hit).alias(defect.name)
 

@@ -16,13 +16,14 @@ from tillroll.quality.duplicates import duplicate_groups
 from tillroll.quality.heavy_keys import heavy_keys
 from tillroll.session import concurrently, status_frame
 from tillroll.sources import files
+from tillroll.sources.exports import raw_feed, raw_feeds
 from tillroll.sources.scratch import output_folder
-from tillroll.sources.tables import parquet_feeds, read_input, store
+from tillroll.sources.tables import store, table_path
 
 
 def quality_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each feed and named rule, how many raw rows fail it."""
-    feeds = parquet_feeds(spark, data_dir)
+    feeds = raw_feeds(spark, data_dir)
     reports = (rules.rule_report(feed, feeds[feed.name]) for feed in FEEDS)
     return reduce(DataFrame.unionByName, reports)
 
@@ -31,7 +32,7 @@ def quarantine_rejected_rows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store what cleaning discards in ``<feed>_quarantine`` and list each row's id and reasons."""
-    feeds, folder = parquet_feeds(spark, data_dir), output_folder(spark, output_dir)
+    feeds, folder = raw_feeds(spark, data_dir), output_folder(spark, output_dir)
 
     def quarantine(feed: Feed) -> DataFrame:
         rejected = rules.rejected_rows(feed, feeds[feed.name])
@@ -45,17 +46,17 @@ def quarantine_rejected_rows(
 
 def order_row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every raw order row: dropped for which reason, or sold to whom."""
-    return lineage.order_outcomes(parquet_feeds(spark, data_dir))
+    return lineage.order_outcomes(raw_feeds(spark, data_dir))
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that orders point to in vain, with the cause and the orders affected."""
-    return lineage.missing_references(parquet_feeds(spark, data_dir))
+    return lineage.missing_references(raw_feeds(spark, data_dir))
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer and product ids that fill half a percent or more of the raw orders."""
-    return heavy_keys(read_input(spark, data_dir, ORDERS.raw_table), ["customer_id", "product_id"])
+    return heavy_keys(raw_feed(spark, data_dir, ORDERS.name), ["customer_id", "product_id"])
 
 
 def duplicate_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +80,7 @@ def inject_feed_defects(
     }
 
     def inject(feed: Feed, choose: Callable[[], list[defects.Defect]]) -> list[tuple]:
-        path = files.child(folder, f"{feed.raw_table}.parquet")
+        path = table_path(folder, feed.raw_table)
         rows, hits = defects.write_with_defects(feed, clean[feed], choose(), path, seed)
         return [(feed.name, name, rows, hit) for name, hit in hits.items()]
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.cleaning.feeds import CUSTOMERS, ORDERS, PRODUCTS, Feed
 from tillroll.operators.joins import lookup
-from tillroll.sources.tables import RawFeeds
+from tillroll.sources.exports import RawFeeds
 
 
 def order_outcomes(feeds: RawFeeds) -> DataFrame:
@@ -61,7 +61,7 @@ def order_outcomes(feeds: RawFeeds) -> DataFrame:
 def missing_references(feeds: RawFeeds) -> DataFrame:
     """The customer and product ids that clean orders name but the clean tables lack.
 
-    The ``cause`` is ``rejected`` if cleaning dropped the id and ``absent`` if it was never exported.
+    The ``cause`` is ``rejected`` if cleaning dropped the id, ``absent`` if it was never exported.
     """
     dimensions = {"customer": CUSTOMERS, "product": PRODUCTS}
     references = [

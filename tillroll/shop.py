@@ -31,7 +31,7 @@ def price_orders(orders: DataFrame, products: DataFrame) -> DataFrame:
 
 @cache
 def sales_measures() -> tuple[Column, ...]:
-    """The three figures of a set of sales that can be added up: ``cents``, ``orders``, ``units``."""
+    """The three figures of sales that can be added up: ``cents``, ``orders``, ``units``."""
     return (
         F.sum("cents").alias("cents"),
         F.count("*").alias("orders"),
@@ -59,7 +59,7 @@ class Shop:
     the sales have been added up.
     """
 
-    sales: DataFrame
+    load_sales: Callable[[], DataFrame]
     products: DataFrame
     load_customers: Callable[[], DataFrame]
     subtotals: tuple[DataFrame, ...] = ()
@@ -68,12 +68,17 @@ class Shop:
     def from_raw(cls, spark: SparkSession, data_dir: str) -> Shop:
         """The shop whose raw exports lie in ``data_dir``, cleaned on the fly."""
         products = clean_products(spark, data_dir)
-        sales = price_orders(clean_orders(spark, data_dir), products)
-        return cls(
-            sales.select("*", *calendar_fields("order_year", "order_month", "month_start")),
-            products,
-            partial(clean_customers, spark, data_dir),
-        )
+
+        def load_sales() -> DataFrame:
+            sales = price_orders(clean_orders(spark, data_dir), products)
+            return sales.select("*", *calendar_fields("order_year", "order_month", "month_start"))
+
+        return cls(load_sales, products, partial(clean_customers, spark, data_dir))
+
+    @cached_property
+    def sales(self) -> DataFrame:
+        """The sales."""
+        return self.load_sales()
 
     @cached_property
     def customers(self) -> DataFrame:

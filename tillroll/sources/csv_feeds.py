@@ -14,7 +14,7 @@ from tillroll.functions.dates import is_iso_date
 from tillroll.operators.selection import first_per_key
 from tillroll.sources import files
 from tillroll.sources.schemas import DOUBLE, INT, RAW_FEEDS
-from tillroll.sources.tables import MissingInputError, RawFeeds
+from tillroll.sources.tables import MissingInputError
 
 _NUMBER_PARSERS = {INT: csv.parse_int, DOUBLE: csv.parse_double}
 _BYTE_ORDER_MARK = chr(0xFEFF)
@@ -24,11 +24,6 @@ _BYTE_ORDER_MARK = chr(0xFEFF)
 _WHOLE_LINES = {"header": True, "sep": chr(0xFDD0), "quote": "", "lineSep": "\n"}
 
 
-def csv_feeds(spark: SparkSession, input_dir: str) -> RawFeeds:
-    """The three feeds from their CSV files, malformed lines included."""
-    return {feed: read_feed_files(spark, input_dir, feed).drop("is_malformed") for feed in RAW_FEEDS}
-
-
 def read_feed_files(spark: SparkSession, input_dir: str, feed: str) -> DataFrame:
     """The typed rows of one feed, with the flag ``is_malformed``.
 
@@ -38,7 +33,7 @@ def read_feed_files(spark: SparkSession, input_dir: str, feed: str) -> DataFrame
     pattern = f"{feed}{{,.csv*,_*.csv*}}"
     paths = [files.glob_escape(entry.path) for entry in files.listing(spark, input_dir, pattern)]
     if not paths:
-        raise MissingInputError(feed, files.child(input_dir, f"{feed}*.csv"))
+        raise MissingInputError(feed, input_dir)
     lines = spark.read.options(**_WHOLE_LINES).csv(paths, "line_text string")
     without_line_end = lines.withColumn("line_text", F.rtrim("line_text", F.lit("\r")))
     return parse_lines(without_line_end, RAW_FEEDS[feed])

@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.sources import files
-from tillroll.sources.schemas import INPUT_TABLES, RAW_FEEDS
-
-RawFeeds = Mapping[str, DataFrame]
-"""The raw rows of a shop by feed name, wherever they were read from."""
+from tillroll.sources.schemas import INPUT_TABLES
 
 BY_MONTH = ("order_year", "order_month")
 
@@ -31,15 +28,24 @@ class MissingInputError(FileNotFoundError):
     """A feed or table that a job needs is not there."""
 
     def __init__(self, name: str, location: str) -> None:
-        super().__init__(f"input '{name}' is missing: nothing found at {location}")
+        super().__init__(f"input '{name}' is missing: not found at {location}")
+
+
+def table_path(data_dir: str, name: str) -> str:
+    """Where the input table ``name`` belongs in ``data_dir``, as one file or a folder of files."""
+    return files.child(data_dir, f"{name}.parquet")
+
+
+def has_input(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether ``data_dir`` holds the input table ``name``."""
+    return files.exists(spark, table_path(data_dir, name))
 
 
 def input_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Where the input table ``name`` lies in ``data_dir``, as one file or as a folder of files."""
-    path = files.child(data_dir, f"{name}.parquet")
-    if not files.exists(spark, path):
-        raise MissingInputError(name, path)
-    return path
+    """The path of an input table that has to be there."""
+    if not has_input(spark, data_dir, name):
+        raise MissingInputError(name, table_path(data_dir, name))
+    return table_path(data_dir, name)
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -47,11 +53,6 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(input_path(spark, data_dir, name))
 
 
-def parquet_feeds(spark: SparkSession, data_dir: str) -> RawFeeds:
-    """The three feeds from the tables ``raw_customers``, ``raw_products`` and ``raw_orders``."""
-    return {feed: read_input(spark, data_dir, f"raw_{feed}") for feed in RAW_FEEDS}
-
-
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A stored table with its columns in schema order, partition columns included."""
     return spark.read.schema(schema).parquet(path).select(*schema.names)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.operators.selection import first_per_key
+from tillroll.session import status_frame
 from tillroll.sources import files
 from tillroll.sources.tables import read_parquet, write_parquet
 
@@ -24,14 +25,22 @@ class VersionedTable:
     the folders ("layers") of the new version. Its cost thus follows the size of the change, not
     of the table. Committed files are never touched again: a job that stops midway leaves nothing
     that a reader can see, and every earlier version stays as it was. There is one writer at a time.
+
+    A table with a declared ``schema`` reads as empty before its first version.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], max_layers: int = MAX_LAYERS
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        schema: str | None = None,
+        max_layers: int = MAX_LAYERS,
     ) -> None:
         self.spark = spark
         self.path = str(path)
         self.keys = list(keys)
+        self._schema = schema
         self._max_layers = max_layers
 
     def has(self, version: int) -> bool:
@@ -61,7 +70,10 @@ class VersionedTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as of a version, by default the latest."""
-        commit = self._commit(self.next_version() - 1 if version is None else version)
+        version = self.next_version() - 1 if version is None else version
+        if version < 0 and self._schema:
+            return status_frame(self.spark, [], self._schema)
+        commit = self._commit(version)
         return self._overlay(commit["layers"], StructType.fromJson(commit["schema"]))
 
     def upserted_in(self, version: int) -> DataFrame:

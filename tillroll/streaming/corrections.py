@@ -13,6 +13,9 @@ from tillroll.sources import files
 from tillroll.sources.versioned import VersionedTable
 from tillroll.streaming.totals import accumulated
 
+_TOTALS = (
+    "category string, total_revenue double, cents bigint, order_count bigint, units_sold bigint"
+)
 _MEASURES = ["cents", "order_count", "units_sold"]
 
 
@@ -25,7 +28,8 @@ class CorrectedOrders:
 
     def __init__(self, spark: SparkSession, folder: str, products: DataFrame) -> None:
         self.orders = FeedTable(spark, folder, ORDERS)
-        self._totals = VersionedTable(spark, files.child(folder, "category_totals"), ["category"])
+        path = files.child(folder, "category_totals")
+        self._totals = VersionedTable(spark, path, ["category"], _TOTALS)
         self._products = products
 
     def load(self, clean_orders: DataFrame) -> None:

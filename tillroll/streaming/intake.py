@@ -25,7 +25,7 @@ from tillroll.streaming.micro_batches import BATCH_ID, AppendTable
 
 
 class DailyLog:
-    """An :class:`AppendTable` of rows with a ``sent_day``, of which single days are cheap to read."""
+    """An :class:`AppendTable` of rows with a ``sent_day``; single days are cheap to read."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
         schema = joined(schema, columns(sent_day=DATE, sent_week=DATE))

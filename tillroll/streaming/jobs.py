@@ -83,7 +83,8 @@ def stream_quality_monitor(
 ) -> DataFrame:
     """Count hour by hour what is wrong with the live feed."""
     folder = output_folder(spark, output_dir)
-    intake, hours = Intake(spark, folder), HourlyQuality(spark, folder, _price_list(spark, data_dir))
+    intake = Intake(spark, folder)
+    hours = HourlyQuality(spark, folder, _price_list(spark, data_dir))
 
     def count(received: DataFrame, batch_id: int) -> None:
         hours.add(received, intake.first_arrivals(received, batch_id), batch_id)
@@ -113,9 +114,10 @@ def stream_takings_ticker(
 ) -> DataFrame:
     """Keep each day's checkout takings current, counting messages up to ``max_delay`` late."""
     folder = output_folder(spark, output_dir)
-    table = VersionedTable(spark, files.child(folder, "takings"), ["sent_day"])
     messages = read_stream(spark, data_dir, "live_orders", pace)
     takings = takings_by_sent_day(messages, _price_list(spark, data_dir), max_delay)
+    path = files.child(folder, "takings")
+    table = VersionedTable(spark, path, ["sent_day"], takings.schema.toDDL())
     run_stream(takings, table.upsert, folder, pace, output_mode="update")
     return table.read()
 

@@ -22,7 +22,13 @@ def takings_by_sent_day(
     messages: DataFrame, products: DataFrame, max_delay: str = MAX_DELAY
 ) -> DataFrame:
     """Revenue, orders and units per UTC day of sending. The watermark bounds all state."""
-    once = messages.withWatermark("sent_at", max_delay).dropDuplicatesWithinWatermark(["order_id"])
+    # Copies are first dropped per input split, so that a flood of them does not meet in one task.
+    once = (
+        messages.withWatermark("sent_at", max_delay)
+        .withColumn("split", F.spark_partition_id())
+        .dropDuplicatesWithinWatermark(["order_id", "split"])
+        .dropDuplicatesWithinWatermark(["order_id"])
+    )
     return (
         sales_of(once, products)
         .groupBy(F.window("sent_at", "1 day"))

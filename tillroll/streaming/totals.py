@@ -28,14 +28,32 @@ from tillroll.streaming.orders import sales_of
 
 WINDOW_DAYS = 7
 
+# Each table keeps the exact ``cents`` beside its published columns, for the next batch to add to.
+_DAYS = (
+    "order_date date, daily_revenue double, daily_orders bigint, avg_daily_order_value double, "
+    "cents bigint"
+)
+_HOURS = (
+    "hour_start timestamp, rows_received bigint, order_count bigint, repeated_rows bigint, "
+    "invalid_orders bigint, late_orders bigint, unknown_product_orders bigint"
+)
+_CUSTOMERS = (
+    "customer_id string, order_count bigint, total_spend double, cents bigint, "
+    "last_order_id string, last_order_date date, last_order_revenue double, "
+    "prev_order_id string, prev_order_date date, prev_order_revenue double"
+)
+_LEADERS = (
+    "window_start date, position int, product_id string, total_revenue double, "
+    "units_sold bigint, cents bigint"
+)
+
 
 def accumulated(
     table: VersionedTable, version: int, increments: DataFrame, measures: Sequence[str]
 ) -> DataFrame:
     """The table's measures before ``version`` plus the increments, by the table's keys."""
-    rows = increments.select(*table.keys, *measures)
-    if version:
-        rows = rows.unionByName(table.read(version - 1).select(*rows.columns))
+    names = [*table.keys, *measures]
+    rows = increments.select(*names).unionByName(table.read(version - 1).select(*names))
     sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in measures)
     return rows.groupBy(*table.keys).agg(*sums)
 
@@ -44,7 +62,8 @@ class DailyTrend:
     """Revenue, orders and the average order for each order date."""
 
     def __init__(self, spark: SparkSession, folder: str, products: DataFrame) -> None:
-        self._table = VersionedTable(spark, files.child(folder, "daily_trend"), ["order_date"])
+        path = files.child(folder, "daily_trend")
+        self._table = VersionedTable(spark, path, ["order_date"], _DAYS)
         self._products = products
 
     def add(self, messages: DataFrame, batch_id: int) -> None:
@@ -68,7 +87,8 @@ class HourlyQuality:
     """Repeats, invalid orders, late orders and unknown products for each UTC hour of sending."""
 
     def __init__(self, spark: SparkSession, folder: str, products: DataFrame) -> None:
-        self._table = VersionedTable(spark, files.child(folder, "hourly_quality"), ["hour_start"])
+        path = files.child(folder, "hourly_quality")
+        self._table = VersionedTable(spark, path, ["hour_start"], _HOURS)
         self._known_products = products.select("product_id", F.lit(True).alias("is_known"))
 
     def add(self, received: DataFrame, first_arrivals: DataFrame, batch_id: int) -> None:
@@ -103,7 +123,8 @@ class CustomerTotals:
     """Each customer's orders, spend and two latest sales. A batch rewrites only its customers."""
 
     def __init__(self, spark: SparkSession, folder: str, products: DataFrame) -> None:
-        self._table = VersionedTable(spark, files.child(folder, "customer_totals"), ["customer_id"])
+        path = files.child(folder, "customer_totals")
+        self._table = VersionedTable(spark, path, ["customer_id"], _CUSTOMERS)
         self._products = products
 
     def add(self, messages: DataFrame, batch_id: int) -> None:
@@ -111,10 +132,9 @@ class CustomerTotals:
         sales = sales_of(messages, self._products).select(
             "customer_id", "order_id", "order_date", "revenue", "cents", F.lit(1).alias("orders")
         )
-        if batch_id:
-            customers = sales.select("customer_id").distinct()
-            known = self._table.read(batch_id - 1).join(customers, "customer_id", "left_semi")
-            sales = sales.unionByName(self._as_sales(known))
+        customers = sales.select("customer_id").distinct()
+        known = self._table.read(batch_id - 1).join(customers, "customer_id", "left_semi")
+        sales = sales.unionByName(self._as_sales(known))
 
         totals = sales.groupBy("customer_id").agg(
             F.sum("orders").alias("order_count"),
@@ -168,7 +188,7 @@ class WeeklyLeaders:
             columns(product_id=TEXT, cents=BIGINT, units=BIGINT),
         )
         self._table = VersionedTable(
-            spark, files.child(folder, "weekly_leaders"), ["window_start", "position"]
+            spark, files.child(folder, "weekly_leaders"), ["window_start", "position"], _LEADERS
         )
         self._products = products
         self._limit = limit
