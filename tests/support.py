@@ -82,7 +82,7 @@ def final_plan(result: DataFrame) -> str:
     result.toArrow()
     with redirect_stdout(io.StringIO()) as text:
         result.explain()
-    return text.getvalue().split("== Initial Plan ==")[0]
+    return text.getvalue().split("\n+- == Initial Plan ==")[0]
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:

@@ -81,6 +81,11 @@ def test_lookup_is_an_ordinary_join(spark, how):
     assert_same_table(lookup(facts, dimension, "key", how), facts.join(dimension, "key", how))
 
 
+def test_lookup_tells_keys_apart_whose_hashes_collide(spark, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda key: F.col(key) % 2)
+    assert_same_table(lookup(spark.range(10), spark.range(4), "id"), spark.range(4))
+
+
 def test_lookup_lets_spark_split_a_hot_key_between_two_groupings_of_it(spark, configure):
     configure(
         {

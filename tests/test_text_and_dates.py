@@ -41,6 +41,7 @@ def test_only_ascii_white_space_is_collapsed(spark):
 def test_only_real_dates_in_the_exact_format_pass(spark):
     good = ["2024-02-29", "0001-01-01", "1582-10-10", "9999-12-31"]
     bad = ["2023-02-29", "0000-01-01", "2020-1-05", " 2020-01-05", "2020-01-05\n", "2020", "", None]
+    bad += ["10000-01-01", "+10000-01-01", "-0001-01-01", "2020-01-1T", "2020-01-05 00:00"]
     assert applied(spark, dates.is_iso_date, good + bad) == [True] * len(good) + [False] * len(bad)
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.cleaning.feeds import Feed
+from tillroll.operators.joins import lookup
 from tillroll.operators.selection import first_per_key
 from tillroll.session import concurrently
 from tillroll.sources import files
@@ -101,7 +102,7 @@ class FeedTable:
     def difference(self, version: int) -> tuple[DataFrame, DataFrame]:
         """What a merge did: the rows that it replaced or removed, and the rows that it put in."""
         upserted = self.versions.upserted_in(version)
-        earlier = self.read(version - 1).join(upserted, self.feed.key, "left_semi")
+        earlier = lookup(self.read(version - 1), upserted, self.feed.key, "left_semi")
         return earlier, self._existing(upserted)
 
     def _existing(self, rows: DataFrame) -> DataFrame:

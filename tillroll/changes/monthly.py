@@ -11,6 +11,7 @@ from tillroll.changes.merge import last_changes
 from tillroll.cleaning.feeds import ORDERS
 from tillroll.functions.dates import calendar_fields
 from tillroll.functions.money import dollars
+from tillroll.operators.joins import lookup
 from tillroll.shop import price_orders
 from tillroll.sources import files
 from tillroll.sources.schemas import BIGINT, INT, TEXT, columns, joined
@@ -48,7 +49,7 @@ class MonthlySales:
         changes = materialize(last_changes(ORDERS, change_log))
         stored = self.sales()
         incoming = _sales(changes.where(~F.col("is_deleted")), products)
-        outgoing = stored.join(changes, "order_id", "left_semi")
+        outgoing = lookup(stored, changes, "order_id", "left_semi")
         on_one_side_only = (
             outgoing.unionByName(incoming)
             .groupBy(*_SALES_SCHEMA.names)
@@ -58,7 +59,7 @@ class MonthlySales:
         touched = on_one_side_only.select("year_month").distinct()
         months = sorted(row.year_month for row in touched.collect())
         if months:
-            restated = stored.join(changes, "order_id", "left_anti").unionByName(incoming)
+            restated = lookup(stored, changes, "order_id", "left_anti").unionByName(incoming)
             in_months = F.col("year_month").isin(months)
             self._commit(restated.where(in_months), self.totals.next_version(), months)
         return months

@@ -103,14 +103,18 @@ class Feed:
         """The rows with empty text as null."""
         return raw.withColumns(self._empty_as_null)
 
-    def candidates(self, raw: DataFrame) -> DataFrame:
+    def beside_original(self, raw: DataFrame) -> DataFrame:
+        """The normalized rows, each with its values as they came in the struct ``original``."""
+        return self.normalized(raw.withColumn("original", F.struct(*self.columns)))
+
+    def candidates(self, raw: DataFrame, *tie_breakers: str) -> DataFrame:
         """The one normalized row that speaks for each id, whether or not it is valid.
 
         It is the first by the other columns, nulls last. The choice thus depends on neither row
         order nor partitioning, and exact repeats go in the same single shuffle.
         """
         with_id = self.normalized(raw.where(F.col(self.key) != ""))
-        return first_per_key(with_id, [self.key], self._nulls_last)
+        return first_per_key(with_id, [self.key], [*self._nulls_last, *tie_breakers])
 
     def accepted(self, rows: DataFrame) -> DataFrame:
         """The valid ones among normalized rows, tidied. Other columns pass through."""

@@ -11,15 +11,18 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import as_column
 
-_ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _SECONDS_PER_HOUR = 3_600
 _SECONDS_PER_DAY = 86_400
 
 
 def is_iso_date(text: Column | str) -> Column:
-    """Whether the text is a real date written exactly ``yyyy-MM-dd``; never null."""
+    """Whether the text is a real date from year 1 on, written exactly ``yyyy-MM-dd``; never null.
+
+    A cast also accepts short fields, spaces and times, so the date has to print as it was given.
+    """
     text = as_column(text)
-    return text.rlike(_ISO_DATE) & text.try_cast("date").isNotNull()
+    prints_the_same = text.try_cast("date").cast("string") == text
+    return F.coalesce((text >= "0001") & prints_the_same, F.lit(False))
 
 
 def year_month(date: Column | str) -> Column:

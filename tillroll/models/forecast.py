@@ -18,6 +18,8 @@ HORIZON_DAYS = 92
 # The factors come from the last two years, so that a shop's slow start does not pass for a season.
 SEASON_DAYS = 730
 LEVEL_DAYS = 184
+# A day counts for no more than this quantile of all days, so that one freak day makes no season.
+PEAK_QUANTILE = 0.99
 
 
 def revenue_forecast(
@@ -40,10 +42,13 @@ def revenue_forecast(
 def _fit_daily_cents(past: DataFrame, offset: Column) -> Column:
     """A Poisson regression on month and weekday, rescaled to match the latest half year."""
     earning_days = past.where(F.col("cents") > 0)
-    opened, last, usual = earning_days.agg(F.min(offset), F.max(offset), F.avg("cents")).first()
+    quantiles = F.percentile_approx("cents", [0.5, PEAK_QUANTILE])
+    opened, last, sizes = earning_days.agg(F.min(offset), F.max(offset), quantiles).first()
     if opened is None or last < -LEVEL_DAYS:
         return F.lit(0.0)
+    usual, peak = sizes
     history = past.where(offset >= max(opened, -SEASON_DAYS))
+    history = history.withColumn("cents", F.least("cents", F.lit(peak)))
     month, weekday = F.month("order_date"), F.dayofweek("order_date")
     flags = [*(month == each for each in range(1, 13)), *(weekday == each for each in range(1, 8))]
     features = [flag.cast("double") for flag in flags]

@@ -1,12 +1,12 @@
 """Product suggestions from what other buyers of the same products bought around the same time.
 
-Two products are related if several customers bought them within a few purchases of each other. A
-customer's score for a product is its strongest relation to one of the customer's favourites, or its
-general popularity if that is higher.
+The model is a set of association rules: "of those who bought A, this share bought B within a few
+purchases of it". Every order of a customer votes for the products that its rules lead to. A
+product's score is the sum of those votes, or its general popularity if that is higher.
 
-Because the score is a maximum over ranked lists, the best ten need no pass over the catalogue: for
-someone who owns m products, they are among the first m + 10 entries of those lists. The result is
-the exact top of the model, from work that is linear in the history.
+The best ten need no pass over the catalogue. For someone who owns m products, they are among the
+products with a vote and the m + 10 most popular ones. The result is thus the exact top of the
+model, from work that is linear in the history.
 """
 
 from __future__ import annotations
@@ -25,15 +25,15 @@ from tillroll.operators.sliced_window import SlicedWindow, running_total
 from tillroll.shop import Shop
 from tillroll.sources.scratch import materialize
 
-FAVOURITES = 3
 NEARBY_PURCHASES = 4
+MIN_CONFIDENCE = 0.05
 
-# Damps the relations of products that few have bought.
+# Damps the rules of products that few have bought.
 _PRIOR_BUYERS = 10
+# Votes are whole numbers, so that their sums do not depend on the order of adding.
+_FULL_VOTE = 1_000_000
 # A longer history is dealt into strands of about this many products, each a timeline of its own.
 _STRAND_LENGTH = 2_000
-# The name of the popularity list. No clean product has an empty id.
-_POPULAR = ""
 
 
 def suggestions(shop: Shop, cutoff: date = CUTOFF, limit: int = TOP) -> DataFrame:
@@ -45,39 +45,30 @@ def suggestions(shop: Shop, cutoff: date = CUTOFF, limit: int = TOP) -> DataFram
     )
     history = materialize(lookup(bought, shop.customers, "customer_id", "left_semi"))
     owners = history.groupBy("customer_id").agg(F.count("*").alias("owned"))
-    entries = materialize(_list_entries(history, owners))
-    lists = SlicedWindow.over(entries, ["list"], [-F.col("score"), "product_id"]).with_columns(
-        entries, rank=running_total(F.lit(1))
-    )
+    products = materialize(history.groupBy("product_id").agg(F.count("*").alias("buyers")))
 
-    most_bought = [F.desc("orders"), F.desc("last_bought"), "product_id"]
-    followed = (
-        top_per_group(history, ["customer_id"], most_bought, FAVOURITES)
-        .groupBy("customer_id")
-        .agg(F.array_append(F.collect_list("product_id"), _POPULAR).alias("lists"))
-        .join(owners, "customer_id")
-        .withColumn("depth", F.col("owned") + limit)
-        .select("customer_id", F.explode("lists").alias("list"), "depth")
+    voted = lookup(history, _rules(history, owners, products), "product_id").select(
+        "customer_id",
+        F.col("leads_to").alias("product_id"),
+        (F.col("orders") * F.col("vote")).alias("votes"),
     )
-    offers = lookup(repeat_rows(followed, "depth", "rank"), lists, ["list", "rank"])
-    # Owned products join the offers without a score, so one grouping both merges and removes.
+    popularity = F.try_divide(F.max("buyers"), F.lit(history.count()))
+    score = F.greatest(F.sum("votes") / _FULL_VOTE, popularity)
+    # Owned products join the offers, so that one grouping both merges and removes.
     new_products = (
-        offers.unionByName(history, allowMissingColumns=True)
+        voted.unionByName(_most_popular(products, owners, limit), allowMissingColumns=True)
+        .unionByName(history, allowMissingColumns=True)
         .groupBy("customer_id", "product_id")
-        .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_owned"))
-        .where(~F.col("is_owned"))
+        .agg(score.alias("score"), F.max("orders").alias("orders"))
+        .where(F.isnull("orders"))
     )
     customer = [F.xxhash64("customer_id"), "customer_id"]
     best = top_per_group(new_products, customer, [F.desc("score"), "product_id"], limit)
     return best.select("customer_id", "position", "product_id", "score")
 
 
-def _list_entries(history: DataFrame, owners: DataFrame) -> DataFrame:
-    """``(list, product_id, score)`` for the relations of every product and for popularity."""
-    buyers = history.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    share = F.col("buyers") / history.agg(F.count("*")).scalar()
-    popular = buyers.select(F.lit(_POPULAR).alias("list"), "product_id", share.alias("score"))
-
+def _rules(history: DataFrame, owners: DataFrame, products: DataFrame) -> DataFrame:
+    """``(product_id, leads_to, vote)`` for every rule that is confident enough."""
     shuffled = F.xxhash64("customer_id", "product_id")
     strand = F.pmod(shuffled, F.ceil(F.col("owned") / _STRAND_LENGTH))
     timeline = Window.partitionBy(F.xxhash64("customer_id", strand), "customer_id", strand).orderBy(
@@ -85,7 +76,7 @@ def _list_entries(history: DataFrame, owners: DataFrame) -> DataFrame:
     )
     ahead = (F.lead("product_id", steps).over(timeline) for steps in range(1, NEARBY_PURCHASES + 1))
     both_ways = (
-        F.struct(F.col(one).alias("list"), F.col(other).alias("product_id"))
+        F.struct(F.col(one).alias("product_id"), F.col(other).alias("leads_to"))
         for one, other in ("ab", "ba")
     )
     together = (
@@ -100,6 +91,17 @@ def _list_entries(history: DataFrame, owners: DataFrame) -> DataFrame:
         .select("count", F.inline(F.array(*both_ways)))
     )
     # One customer in common is put down to chance.
-    strength = (F.col("count") - 1) / (F.col("buyers") + _PRIOR_BUYERS)
-    related = lookup(together, buyers.toDF("list", "buyers"), "list")
-    return popular.unionByName(related.select("list", "product_id", strength.alias("score")))
+    confidence = (F.col("count") - 1) / (F.col("buyers") + _PRIOR_BUYERS)
+    return (
+        lookup(together, products, "product_id")
+        .where(confidence >= MIN_CONFIDENCE)
+        .select("product_id", "leads_to", F.floor(confidence * _FULL_VOTE).alias("vote"))
+    )
+
+
+def _most_popular(products: DataFrame, owners: DataFrame, limit: int) -> DataFrame:
+    """For each customer, so many of the most popular products that ``limit`` must be new."""
+    ranking = SlicedWindow.over(products, [], [-F.col("buyers"), "product_id"])
+    ranked = ranking.with_columns(products, rank=running_total(F.lit(1)))
+    depths = owners.select("customer_id", (F.col("owned") + limit).alias("depth"))
+    return lookup(repeat_rows(depths, "depth", "rank"), ranked, "rank").drop("rank")

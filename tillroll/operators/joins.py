@@ -13,23 +13,27 @@ _KEY_HASH = "_key_hash"
 def lookup(
     facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An equi-join in which a single key, such as a guest account, may hold most of the facts.
+    """An inner or left equi-join in which one key, such as a guest account, may hold most facts.
 
     Nothing is forced into a broadcast: Spark broadcasts the dimension if its measured size allows
     it, and otherwise splits the oversized shuffle partitions of the facts over many tasks.
 
-    Spark only splits a join whose two sides are shuffled for that join alone and whose output
-    partitioning nothing relies on. A dimension that was just deduplicated by the key, or a
-    ``groupBy`` of the key afterwards, would silently turn the splitting off. Joining on a private
-    hash of the key as well rules out both cases.
+    Rows are paired by a hash of the key, and the key itself is then compared, for two reasons:
+
+    * Spark only splits a join whose sides are shuffled for that join alone and whose output
+      partitioning nothing relies on. A dimension that was just deduplicated by the key, or a
+      ``groupBy`` of the key afterwards, would silently turn the splitting off.
+    * Spark sorts by a single number with a radix sort, several times faster than by text ids.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    theirs = {name: f"_their_{name}" for name in (_KEY_HASH, *keys)}
     key_hash = F.xxhash64(*keys)
-    return (
-        facts.withColumn(_KEY_HASH, key_hash)
-        .join(dimension.withColumn(_KEY_HASH, key_hash), [_KEY_HASH, *keys], how)
-        .drop(_KEY_HASH)
-    )
+    facts, dimension = (side.withColumn(_KEY_HASH, key_hash) for side in (facts, dimension))
+    # Written with "=", the comparison would become part of the join key.
+    same_keys = (F.col(key).between(F.col(theirs[key]), F.col(theirs[key])) for key in keys)
+    matches = [F.col(_KEY_HASH) == F.col(theirs[_KEY_HASH]), *same_keys]
+    joined = facts.join(dimension.withColumnsRenamed(theirs), matches, how)
+    return joined.drop(_KEY_HASH, *theirs.values())
 
 
 def without_keys_of(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:
@@ -38,5 +42,5 @@ def without_keys_of(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:
     A plain anti-join can only broadcast the table, and so would shuffle it. Fetching the matching
     keys first lets Spark merely scan the table for as long as the batch is small.
     """
-    matching = table.select(key).join(batch.select(key), key, "left_semi")
-    return batch.join(matching, key, "left_anti")
+    matching = lookup(table.select(key), batch.select(key), key, "left_semi")
+    return lookup(batch, matching, key, "left_anti")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.cleaning.feeds import CUSTOMERS, ORDERS, PRODUCTS, Feed
@@ -12,7 +12,19 @@ from tillroll.sources.exports import RawFeeds
 
 def order_outcomes(feeds: RawFeeds) -> DataFrame:
     """Raw order rows by the first thing that happened to them; the counts add up to the feed."""
-    has_id = F.isnotnull("order_id")
+    rules = ORDERS.rules
+    faults = {
+        "bad_quantity": rules["bad_quantity"],
+        "bad_discount": rules["bad_discount"],
+        "bad_date": rules["bad_date"],
+        "missing_reference": rules["missing_customer"] | rules["missing_product"],
+    }
+    matches = {
+        "product_absent": F.isnull("product_is_valid"),
+        "product_rejected": ~F.col("product_is_valid"),
+        "sold_unknown_customer": ~F.col("customer_is_valid").eqNullSafe(True),
+        "sold_known_customer": F.lit(True),
+    }
     orders = (
         ORDERS.normalized(feeds[ORDERS.name])
         .groupBy(*ORDERS.columns)
@@ -23,28 +35,19 @@ def order_outcomes(feeds: RawFeeds) -> DataFrame:
             F.count("*").alias("variants"),
             F.min(ORDERS.precedence).alias("winner"),
         )
-        .select("order_id", "rows", "variants", "winner.*")
+        .select(F.isnotnull("order_id").alias("has_id"), "rows", "variants", "winner.*")
+        .withColumn("fault", _first_that_applies(faults))
     )
     for feed, flag in ((PRODUCTS, "product_is_valid"), (CUSTOMERS, "customer_is_valid")):
         orders = lookup(orders, _validity(feed, feeds, flag), feed.key, "left")
 
-    rules = ORDERS.rules
-    fates = {
-        "bad_quantity": rules["bad_quantity"],
-        "bad_discount": rules["bad_discount"],
-        "bad_date": rules["bad_date"],
-        "missing_reference": rules["missing_customer"] | rules["missing_product"],
-        "product_absent": F.isnull("product_is_valid"),
-        "product_rejected": ~F.col("product_is_valid"),
-        "sold_unknown_customer": ~F.col("customer_is_valid").eqNullSafe(True),
-        "sold_known_customer": F.lit(True),
-    }
-    fate = F.when(has_id, F.coalesce(*(F.when(applies, name) for name, applies in fates.items())))
+    has_id = F.col("has_id")
+    fate = F.when(has_id, F.coalesce("fault", _first_that_applies(matches)))
     counts = {
         "missing_id": F.sum(F.when(~has_id, F.col("rows"))),
         "exact_repeat": F.sum(F.when(has_id, F.col("rows") - F.col("variants"))),
         "conflicting_repeat": F.sum(F.when(has_id, F.col("variants") - 1)),
-        **{name: F.count_if(F.col("fate") == name) for name in fates},
+        **{name: F.count_if(F.col("fate") == name) for name in (*faults, *matches)},
     }
     entries = [
         F.struct(
@@ -97,6 +100,10 @@ def missing_references(feeds: RawFeeds) -> DataFrame:
     )
 
 
+def _first_that_applies(conditions: dict[str, Column]) -> Column:
+    return F.coalesce(*(F.when(applies, name) for name, applies in conditions.items()))
+
+
 def _validity(feed: Feed, feeds: RawFeeds, flag: str) -> DataFrame:
     """Every exported id of a feed, and whether cleaning keeps it."""
     return feed.candidates(feeds[feed.name]).select(feed.key, feed.is_valid.alias(flag))

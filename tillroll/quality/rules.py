@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tillroll.cleaning.feeds import Feed
 from tillroll.functions.money import percent
 from tillroll.operators.joins import lookup
-from tillroll.operators.repeat import repeat_rows
 from tillroll.sources.scratch import materialize
 
 REPEATED_ID = "repeated_id"
@@ -48,36 +47,20 @@ def rejected_rows(feed: Feed, raw: DataFrame) -> DataFrame:
     """Every raw row that cleaning does not keep, exactly as it came, with its ``reasons``.
 
     A row that loses to another of its id has the one reason ``repeated_id``; any other lists the
-    rules that it breaks. The rows of an id are never gathered in one place: an aggregate finds
-    the winner, and a join that can be split finds the losers.
+    rules that it breaks. The rows of an id are never gathered in one place: the few suspects are
+    stored with a row number, by which the winner of each id is then told from its copies.
     """
-    rows = feed.normalized(raw.withColumn("original", F.struct(*feed.columns)))
-    with_id = rows.where(F.isnotnull(feed.key))
-    winner = F.min(F.struct(feed.precedence, "original", feed.is_valid.alias("is_valid")))
-    troubled = materialize(
-        with_id.groupBy(F.xxhash64(feed.key), feed.key)
-        .agg(winner.alias("winner"), (F.count("*") > 1).alias("is_repeated"))
-        .select(feed.key, "winner.original", "winner.is_valid", "is_repeated")
-        .where(F.col("is_repeated") | ~F.col("is_valid"))
+    repeated = raw.groupBy(feed.key).count().where(F.col("count") > 1)
+    suspects = materialize(
+        feed.beside_original(lookup(raw, repeated, feed.key, "left"))
+        .where(F.isnotnull("count") | ~feed.is_valid)
+        .select("original.*", F.monotonically_increasing_id().alias("row_no"))
     )
-    invalid = (
-        troubled.where(~F.col("is_valid"))
-        .select("original")
-        .unionByName(rows.where(F.isnull(feed.key)).select("original"))
-    )
-    explained = feed.normalized(invalid.select("original", "original.*")).select(
-        "original.*", feed.broken_rules.alias("reasons")
-    )
-    winners = troubled.where("is_repeated").select(feed.key, F.col("original").alias("winner"))
-    losers = _losers(lookup(with_id, winners, feed.key))
-    return explained.unionByName(losers.withColumn("reasons", F.array(F.lit(REPEATED_ID))))
-
-
-def _losers(contenders: DataFrame) -> DataFrame:
-    """All ``original`` rows except for one copy of each ``winner``."""
-    surplus = (
-        contenders.groupBy("original", (F.col("original") == F.col("winner")).alias("wins"))
-        .count()
-        .select("original.*", (F.col("count") - F.col("wins").cast("int")).alias("copies"))
+    winners = feed.candidates(suspects, "row_no").select("row_no", F.lit(True).alias("wins"))
+    loses = F.isnotnull(feed.key) & F.isnull("wins")
+    reasons = F.when(loses, F.array(F.lit(REPEATED_ID))).otherwise(feed.broken_rules)
+    return (
+        feed.beside_original(suspects.join(winners, "row_no", "left"))
+        .where(loses | ~feed.is_valid)
+        .select("original.*", reasons.alias("reasons"))
     )
-    return repeat_rows(surplus, "copies").drop("copy_no")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillroll.operators.joins import lookup
 from tillroll.operators.selection import first_per_key
 from tillroll.session import status_frame
 from tillroll.sources import files
@@ -94,7 +95,7 @@ class VersionedTable:
         return version
 
     def _overlay(self, layers: list[dict], schema: StructType) -> DataFrame:
-        """For each key the row of the newest layer. The large first layer is never sorted."""
+        """For each key the row of the newest layer. The large first layer is only filtered."""
         base, *newer = (
             read_parquet(self.spark, files.child(self.path, layer["folder"]), schema)
             for layer in layers
@@ -103,7 +104,7 @@ class VersionedTable:
             return base
         numbered = (layer.withColumn("_layer", F.lit(age)) for age, layer in enumerate(newer))
         changes = reduce(DataFrame.unionByName, numbered)
-        untouched = base.join(changes, self.keys, "left_anti")
+        untouched = lookup(base, changes, self.keys, "left_anti")
         if len(newer) > 1:
             changes = first_per_key(changes, self.keys, [F.desc("_layer")])
         return changes.drop("_layer").unionByName(untouched)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tillroll.cleaning.feeds import ORDERS
@@ -43,7 +42,7 @@ class CleanOrders:
 
     def add(self, messages: DataFrame, batch_id: int) -> None:
         """Sort a batch into the two tables."""
-        rows = ORDERS.normalized(messages.withColumn("original", F.struct(*ORDERS.columns)))
+        rows = ORDERS.beside_original(messages)
         invalid = rows.where(~ORDERS.is_valid).select(
             "original.*", "sent_at", ORDERS.broken_rules.alias("reasons")
         )
