@@ -1,20 +1,6 @@
 -- Every customer row of the export and the change log, tidied, with its place among its id's rows.
-WITH postal (code, full_name) AS (VALUES
-    ('AL', 'Alabama'), ('AK', 'Alaska'), ('AZ', 'Arizona'), ('AR', 'Arkansas'),
-    ('CA', 'California'), ('CO', 'Colorado'), ('CT', 'Connecticut'), ('DE', 'Delaware'),
-    ('FL', 'Florida'), ('GA', 'Georgia'), ('HI', 'Hawaii'), ('ID', 'Idaho'),
-    ('IL', 'Illinois'), ('IN', 'Indiana'), ('IA', 'Iowa'), ('KS', 'Kansas'),
-    ('KY', 'Kentucky'), ('LA', 'Louisiana'), ('ME', 'Maine'), ('MD', 'Maryland'),
-    ('MA', 'Massachusetts'), ('MI', 'Michigan'), ('MN', 'Minnesota'), ('MS', 'Mississippi'),
-    ('MO', 'Missouri'), ('MT', 'Montana'), ('NE', 'Nebraska'), ('NV', 'Nevada'),
-    ('NH', 'New Hampshire'), ('NJ', 'New Jersey'), ('NM', 'New Mexico'), ('NY', 'New York'),
-    ('ND', 'North Dakota'), ('OH', 'Ohio'), ('OK', 'Oklahoma'), ('OR', 'Oregon'),
-    ('PA', 'Pennsylvania'), ('RI', 'Rhode Island'), ('SC', 'South Carolina'),
-    ('SD', 'South Dakota'), ('TN', 'Tennessee'), ('TX', 'Texas'), ('UT', 'Utah'),
-    ('VT', 'Vermont'), ('VA', 'Virginia'), ('WA', 'Washington'), ('WV', 'West Virginia'),
-    ('WI', 'Wisconsin'), ('WY', 'Wyoming')
-),
-source AS (
+-- uses: us_states
+WITH source AS (
     SELECT * REPLACE (nullif(customer_id, '') AS customer_id,
                       nullif(customer_name, '') AS customer_name,
                       nullif(city, '') AS city, nullif(state, '') AS state,
@@ -32,10 +18,10 @@ SELECT origin, change_id, changed_at, change_type, customer_id,
                                       lambda word: upper(word[1]) || lower(word[2:])), ' '),
        'Unknown') AS state,
        CASE WHEN regexp_full_match(source.registration_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
-             AND source.registration_date >= '0001' THEN try_cast(source.registration_date AS DATE) END
-           AS registration_date,
+             AND source.registration_date >= '0001'
+            THEN try_cast(source.registration_date AS DATE) END AS registration_date,
        row_number() OVER (
            PARTITION BY customer_id, change_id
            ORDER BY source.customer_name NULLS LAST, source.city NULLS LAST,
                     source.state NULLS LAST, source.registration_date NULLS LAST) AS place
-FROM source LEFT JOIN postal ON code = upper(trim(state, ' '))
+FROM source LEFT JOIN us_states ON code = upper(trim(state, ' ')) AND code != 'NC'

@@ -5,14 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.dashboard import breakdowns, slicers, trends
+from tillroll.dashboard.pages import PUBLISHED_VISUAL_SCHEMA, publish_pages
 from tillroll.dashboard.star import StarSchema, calendar
 from tillroll.plans.warehouse import open_shop
+from tillroll.session import status_frame
 from tillroll.shop import Shop
 from tillroll.sources import files
 from tillroll.sources.scratch import output_folder
 from tillroll.sources.tables import read_input, store
 
 
+def publish_dashboard(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write the data of every visual on the five pages as CSV, and return the size of each."""
+    shop = open_shop(spark, data_dir, for_many_reports=True)
+    published = publish_pages(shop, output_folder(spark, output_dir))
+    return status_frame(spark, published, PUBLISHED_VISUAL_SCHEMA)
+
+
 def build_star_schema(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import as_column
 
-# Postal codes that cleaning expands to state names. NC is left out on purpose: existing reports
-# list that spelling as a state of its own, "Nc", and their figures have to stay comparable.
-STATE_NAMES = {
+# The fifty US states by postal code.
+US_STATES = {
     "AL": "Alabama",
     "AK": "Alaska",
     "AZ": "Arizona",
@@ -44,6 +43,7 @@ STATE_NAMES = {
     "NJ": "New Jersey",
     "NM": "New Mexico",
     "NY": "New York",
+    "NC": "North Carolina",
     "ND": "North Dakota",
     "OH": "Ohio",
     "OK": "Oklahoma",
@@ -63,6 +63,10 @@ STATE_NAMES = {
     "WY": "Wyoming",
 }
 
+# The postal codes that cleaning expands. NC is left out on purpose: existing reports list that
+# spelling as a state of its own, "Nc", and their figures have to stay comparable.
+STATE_NAMES = {code: name for code, name in US_STATES.items() if code != "NC"}
+
 
 def null_if_empty(text: Column | str) -> Column:
     """Empty text as null. Text of only spaces is not empty."""
@@ -82,13 +86,14 @@ def single_spaced(text: Column | str) -> Column:
 
 def state_name(state: Column | str) -> Column:
     """The full name for a postal code in any case; any other spelling is title-cased."""
-    return F.coalesce(_translate(STATE_NAMES, F.upper(F.trim(state))), title_case(state))
+    return F.coalesce(translate(STATE_NAMES, F.upper(F.trim(state))), title_case(state))
 
 
 def state_code(state: Column | str) -> Column:
     """The postal code of a full state name; null for any other text."""
-    return _translate({name: code for code, name in STATE_NAMES.items()}, as_column(state))
+    return translate({name: code for code, name in STATE_NAMES.items()}, as_column(state))
 
 
-def _translate(table: dict[str, str], key: Column) -> Column:
+def translate(table: dict[str, str], key: Column) -> Column:
+    """A key's value in a small fixed table, which Spark folds into a constant; else null."""
     return F.try_element_at(F.from_json(F.lit(json.dumps(table)), "map<string,string>"), key)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.insights import baskets, catalogue, customers, estimates
+from tillroll.insights import baskets, catalogue, customers, estimates, movements
 from tillroll.plans.warehouse import open_shop
 from tillroll.sources import files
 from tillroll.sources.scratch import materialize, output_folder
@@ -26,6 +26,16 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.cohorts(open_shop(spark, data_dir))
 
 
+def monthly_customer_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many buyers each month won, kept, won back and lost."""
+    return movements.buyer_flow(open_shop(spark, data_dir))
+
+
+def monthly_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a category's revenue moved because of units, of their prices or of discounts."""
+    return movements.revenue_effects(open_shop(spark, data_dir))
+
+
 def product_revenue_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """An ABC analysis of the catalogue, to decide what to stock and what to drop."""
     return catalogue.revenue_classes(open_shop(spark, data_dir))

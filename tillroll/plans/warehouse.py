@@ -138,12 +138,14 @@ class Warehouse:
         return self.spark.sql(statement, parameters)
 
 
-def open_shop(spark: SparkSession, folder: str) -> Shop:
+def open_shop(spark: SparkSession, folder: str, for_many_reports: bool = False) -> Shop:
     """The shop in a folder of raw exports, or in the output folder of a run that has enriched them.
 
-    The latter is far cheaper to report on, as nothing has to be cleaned or priced again.
+    The latter is far cheaper to report on, as nothing has to be cleaned or priced again. Raw
+    exports are cleaned anew by each report, or just once into scratch space ``for_many_reports``.
     """
     warehouse = Warehouse(spark, folder)
     if "enrich" in warehouse.finished_stages():
         return warehouse.shop()
-    return Shop.from_raw(spark, folder)
+    shop = Shop.from_raw(spark, folder)
+    return shop.materialized() if for_many_reports else shop

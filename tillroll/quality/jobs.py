@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillroll.cleaning.feeds import CUSTOMERS, FEEDS, ORDERS, PRODUCTS, Feed
 from tillroll.cleaning.jobs import clean_customers, clean_feed
 from tillroll.functions.text import null_if_empty
-from tillroll.quality import defects, lineage, rules
+from tillroll.quality import defects, lineage, repairs, rules
 from tillroll.quality.duplicates import duplicate_groups
 from tillroll.quality.heavy_keys import heavy_keys
 from tillroll.session import concurrently, status_frame
@@ -54,6 +54,16 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineage.missing_references(raw_feeds(spark, data_dir))
 
 
+def repairable_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orphan ids that are merely padded or in the wrong case, with the id that was meant."""
+    return repairs.repairable_ids(raw_feeds(spark, data_dir))
+
+
+def stray_state_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spellings that show up as states of their own in reports, with the state meant."""
+    return repairs.stray_states(clean_customers(spark, data_dir))
+
+
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer and product ids that fill half a percent or more of the raw orders."""
     return heavy_keys(raw_feed(spark, data_dir, ORDERS.name), ["customer_id", "product_id"])

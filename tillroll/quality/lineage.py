@@ -9,6 +9,8 @@ from tillroll.cleaning.feeds import CUSTOMERS, ORDERS, PRODUCTS, Feed
 from tillroll.operators.joins import lookup
 from tillroll.sources.exports import RawFeeds
 
+_DIMENSIONS = {"customer": CUSTOMERS, "product": PRODUCTS}
+
 
 def order_outcomes(feeds: RawFeeds) -> DataFrame:
     """Raw order rows by the first thing that happened to them; the counts add up to the feed."""
@@ -66,10 +68,9 @@ def missing_references(feeds: RawFeeds) -> DataFrame:
 
     The ``cause`` is ``rejected`` if cleaning dropped the id, ``absent`` if it was never exported.
     """
-    dimensions = {"customer": CUSTOMERS, "product": PRODUCTS}
     references = [
         F.struct(F.lit(name).alias("dimension"), F.col(feed.key).alias("missing_id"))
-        for name, feed in dimensions.items()
+        for name, feed in _DIMENSIONS.items()
     ]
     used = (
         ORDERS.clean(feeds[ORDERS.name])
@@ -82,14 +83,9 @@ def missing_references(feeds: RawFeeds) -> DataFrame:
             F.max("order_date").alias("last_order_date"),
         )
     )
-    customers, products = (
-        _validity(feed, feeds, "is_valid").select(
-            F.lit(name).alias("dimension"), F.col(feed.key).alias("missing_id"), "is_valid"
-        )
-        for name, feed in dimensions.items()
-    )
+    exported = exported_ids(feeds).withColumnRenamed("id", "missing_id")
     return (
-        used.join(customers.unionByName(products), ["dimension", "missing_id"], "left")
+        lookup(used, exported, ["dimension", "missing_id"], "left")
         .where(~F.col("is_valid").eqNullSafe(True))
         .select(
             "dimension",
@@ -100,6 +96,17 @@ def missing_references(feeds: RawFeeds) -> DataFrame:
     )
 
 
+def exported_ids(feeds: RawFeeds) -> DataFrame:
+    """``(dimension, id, is_valid)`` for every customer and product id that was exported."""
+    customers, products = (
+        _validity(feed, feeds, "is_valid").select(
+            F.lit(name).alias("dimension"), F.col(feed.key).alias("id"), "is_valid"
+        )
+        for name, feed in _DIMENSIONS.items()
+    )
+    return customers.unionByName(products)
+
+
 def _first_that_applies(conditions: dict[str, Column]) -> Column:
     return F.coalesce(*(F.when(applies, name) for name, applies in conditions.items()))
 

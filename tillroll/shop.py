@@ -85,6 +85,13 @@ class Shop:
         """The clean customers."""
         return self.load_customers()
 
+    def materialized(self) -> Shop:
+        """The same shop, computed once into scratch tables."""
+        tables = (self.sales, self.products, self.customers)
+        writes = [partial(materialize, rows) for rows in tables]
+        sales, products, customers = concurrently(self.products.sparkSession, writes)
+        return Shop(lambda: sales, products, lambda: customers)
+
     def totals(self, *keys: str) -> DataFrame:
         """``cents``, ``orders`` and ``units`` for each combination of the given sales columns."""
         for subtotal in self.subtotals:

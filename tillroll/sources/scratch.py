@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import threading
 import uuid
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.sources import files
 
+log = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _choosing_folder = threading.Lock()
@@ -33,8 +36,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
-    """The folder that the caller chose for a job's output, or else a new shared one."""
-    return str(chosen) if chosen else _unused_path(spark, "output")
+    """The folder that the caller chose for a job's output, or else a new shared one that stays."""
+    folder = str(chosen) if chosen else _unused_path(spark, "output")
+    log.info("output goes to %s", folder)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
