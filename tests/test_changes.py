@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import random
 from datetime import date
 
@@ -47,6 +48,8 @@ def test_invalid_upserts_are_counted_once_each(spark, odd_dir, tmp_path):
     table = loaded_table(spark, odd_dir, tmp_path, PRODUCTS)
     report = table.merge(change_log(spark, PRODUCTS, odd_shop.PRODUCT_CHANGES * 2))
     assert (report.version, report.dropped_upserts) == (1, 1)
+    (kept,) = (tmp_path / "products" / "_reports").glob("*.json")
+    assert json.loads(kept.read_text()) == {"version": 1, "dropped_upserts": 1}
 
 
 def test_a_merge_that_fails_leaves_the_table_as_it_was(spark, odd_dir, tmp_path):

@@ -46,6 +46,11 @@ def test_a_job_can_start_from_csv_files(exports, capsys):
     assert "Jan 2024" in capsys.readouterr().out
 
 
+def test_a_model_takes_its_cutoff(odd_dir, capsys):
+    assert main(["job", "forecast_daily_revenue", odd_dir, "--cutoff", "2025-03-01"]) == 0
+    assert "2025-03-01" in capsys.readouterr().out
+
+
 def test_an_output_folder_is_refused_for_a_job_that_stores_nothing(odd_dir, tmp_path):
     with pytest.raises(SystemExit):
         main(["job", "clean_products", odd_dir, "--output-dir", str(tmp_path)])

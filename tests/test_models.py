@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import derived_folder, run_sql
+from tests.support import derived_folder, run_sql, write_data_folder
 from tillroll import crosscheck
 from tillroll.models import jobs
 
@@ -51,7 +51,21 @@ def area_under_curve(scores: pd.Series, outcomes: pd.Series) -> float:
     return (scores.rank()[outcomes].mean() - (positives + 1) / 2) / negatives
 
 
-@pytest.fixture(params=["odd_dir", "empty_dir"])
+@pytest.fixture(scope="module")
+def lopsided_dir(tmp_path_factory):
+    """Buyers who look exactly alike and then differ by orders a billion times the usual size."""
+    days = [("A", 1, "2023-05-05"), ("B", 1, "2023-05-05")]
+    days += [("A", 2**31 - 1, f"2024-0{month}-01") for month in (3, 8)]
+    days += [("C", 1, f"2024-09-{day}") for day in range(10, 30)]
+    return write_data_folder(
+        tmp_path_factory.mktemp("lopsided"),
+        raw_customers=[(customer, "Al", "Reno", "NV", "2020-01-01") for customer in "ABC"],
+        raw_products=[("P", "Amp", "Toys", 5.0)],
+        raw_orders=[(who + day, who, "P", quantity, 0.0, day) for who, quantity, day in days],
+    )
+
+
+@pytest.fixture(params=["odd_dir", "lopsided_dir", "empty_dir"])
 def tiny_dir(request):
     return request.getfixturevalue(request.param)
 
@@ -199,4 +213,4 @@ class TestCategories:
         assert len(products) == len(run_sql(tiny_dir, crosscheck.statement("clean_products")))
         assert products.is_labelled.tolist() == [bool(each) for each in products.category]
         learned = products[products.is_labelled & ~products.is_held_out].category
-        assert set(products.predicted_category) <= set(learned)
+        assert set(products.predicted_category) <= (set(learned) or {None})

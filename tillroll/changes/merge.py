@@ -7,6 +7,7 @@ feed's rules is dropped and changes nothing.
 
 from __future__ import annotations
 
+import json
 import logging
 from functools import partial
 from typing import NamedTuple
@@ -76,7 +77,10 @@ class FeedTable:
         self.versions.upsert(before_all_changes(clean), version=0)
 
     def merge(self, change_log: DataFrame, version: int | None = None) -> MergeReport:
-        """Apply a batch of changes as the next version, or as the named one if that is missing."""
+        """Apply a batch of changes as the next version, or as the named one if that is missing.
+
+        The report is also logged, and kept in the table's folder under ``_reports``.
+        """
         key = self.feed.key
         # Rows that no change has set yet are skipped by their Parquet statistics.
         applied = (
@@ -92,7 +96,7 @@ class FeedTable:
                 [partial(self.versions.upsert, news, version), self._dropped(change_log).count],
             )
         )
-        log.info("%s: version %d stored, %d invalid upserts dropped", self.feed.name, *report)
+        self._keep(report)
         return report
 
     def read(self, version: int | None = None) -> DataFrame:
@@ -105,6 +109,12 @@ class FeedTable:
         earlier = lookup(self.read(version - 1), upserted, self.feed.key, "left_semi")
         return earlier, self._existing(upserted)
 
+    def _keep(self, report: MergeReport) -> None:
+        path = files.child(self.versions.path, "_reports", f"{report.version:08d}.json")
+        files.write_text(self.versions.spark, path, json.dumps(report._asdict()))
+        level = logging.WARNING if report.dropped_upserts else logging.INFO
+        log.log(level, "%s: version %d stored, %d invalid upserts dropped", self.feed.name, *report)
+
     def _existing(self, rows: DataFrame) -> DataFrame:
         last_change = F.col("change_id").alias("last_change_id")
         return rows.where(~F.col("is_deleted")).select(*self.feed.columns, last_change)

@@ -7,6 +7,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from datetime import date
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from tillroll.plans.verify import OK, IncompleteOutputError, check_outputs
 from tillroll.plans.warehouse import Warehouse
 from tillroll.session import session_builder
 from tillroll.sources.tables import MissingInputError
+from tillroll.streaming.micro_batches import Pace
 
 JOB_PACKAGES = (
     "sources",
@@ -86,6 +88,8 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("name", choices=all_jobs(), metavar="name", help="see 'tillroll jobs'")
     job.add_argument("data_dir", help="folder with the inputs, or the output folder of a run")
     job.add_argument("--output-dir", help="where a job that stores tables puts them")
+    job.add_argument("--cutoff", type=date.fromisoformat, help="first day that a model predicts")
+    job.add_argument("--interval", help="keep a stream running, with a batch this often")
     job.set_defaults(command=_job, reject=job.error)
 
     commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)
@@ -111,9 +115,17 @@ def _sql(options: argparse.Namespace) -> int:
 
 def _job(options: argparse.Namespace) -> int:
     job = all_jobs()[options.name]
-    extra = {"output_dir": options.output_dir} if options.output_dir else {}
-    if extra and "output_dir" not in inspect.signature(job).parameters:
-        options.reject(f"{options.name} stores no tables; use --save to keep its result")
+    given = {
+        "--output-dir": ("output_dir", options.output_dir),
+        "--cutoff": ("cutoff", options.cutoff),
+        "--interval": ("pace", options.interval and Pace(interval=options.interval)),
+    }
+    extra = {}
+    for flag, (parameter, value) in given.items():
+        if value and parameter not in inspect.signature(job).parameters:
+            options.reject(f"{options.name} does not take {flag}")
+        elif value:
+            extra[parameter] = value
     return _deliver(job(_spark(), options.data_dir, **extra), options)
 
 

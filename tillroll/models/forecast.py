@@ -1,22 +1,25 @@
-"""Daily revenue as a current level times a factor for the month and one for the weekday."""
+"""Daily revenue as a current level times a factor for the month and one for the weekday.
+
+The sales are first added up by day. All windows here then see the same fixed stretch of the
+calendar, however many sales there are.
+"""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import dollars
-from tillroll.models.regression import LinearScore, steady
 from tillroll.shop import Shop
-from tillroll.sources.scratch import materialize
 
 FIRST_DAY = date(2024, 10, 1)
 HORIZON_DAYS = 92
 
 # The factors come from the last two years, so that a shop's slow start does not pass for a season.
 SEASON_DAYS = 730
+# The level comes from the last half year, which is how the forecast follows the trend.
 LEVEL_DAYS = 184
 # A day counts for no more than this quantile of all days, so that one freak day makes no season.
 PEAK_QUANTILE = 0.99
@@ -26,33 +29,44 @@ def revenue_forecast(
     shop: Shop, first_day: date = FIRST_DAY, horizon_days: int = HORIZON_DAYS
 ) -> DataFrame:
     """A forecast for each day of the horizon from the sales before it, beside what was earned."""
-    offset = F.datediff("order_date", F.lit(first_day))
-    calendar = shop.sales.sparkSession.range(-SEASON_DAYS, horizon_days, numPartitions=1).select(
-        F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("order_date")
+    offset = F.col("offset")
+    calendar = (
+        shop.sales.sparkSession.range(-SEASON_DAYS, horizon_days, numPartitions=1)
+        .select(F.col("id").cast("int").alias("offset"))
+        .withColumn("order_date", F.date_add(F.lit(first_day), offset))
+    )
+    days = calendar.join(shop.totals("order_date"), "order_date", "left").fillna({"cents": 0})
+
+    is_recent = (offset >= -LEVEL_DAYS) & F.isnotnull("evidence")
+    earned, expected = (
+        F.sum(F.when(is_recent, F.col(name))).over(_all_days()) for name in ("evidence", "season")
     )
-    earned = calendar.join(shop.totals("order_date"), "order_date", "full")
-    days = materialize(earned.select("order_date", F.coalesce("cents", F.lit(0)).alias("cents")))
-    return days.where(offset.between(0, horizon_days - 1)).select(
-        "order_date",
-        dollars("cents").alias("actual_revenue"),
-        dollars(F.rint(_fit_daily_cents(days.where(offset < 0), offset))).alias("forecast_revenue"),
+    forecast = F.coalesce(F.rint(F.col("season") * F.try_divide(earned, expected)), F.lit(0.0))
+    return (
+        days.withColumn("evidence", _evidence(offset))
+        .withColumn("season", _factor(F.month("order_date")) * _factor(F.dayofweek("order_date")))
+        .withColumn("forecast_revenue", dollars(forecast))
+        .where(offset >= 0)
+        .select("order_date", dollars("cents").alias("actual_revenue"), "forecast_revenue")
     )
 
 
-def _fit_daily_cents(past: DataFrame, offset: Column) -> Column:
-    """A Poisson regression on month and weekday, rescaled to match the latest half year."""
-    earning_days = past.where(F.col("cents") > 0)
-    quantiles = F.percentile_approx("cents", [0.5, PEAK_QUANTILE])
-    opened, last, sizes = earning_days.agg(F.min(offset), F.max(offset), quantiles).first()
-    if opened is None or last < -LEVEL_DAYS:
-        return F.lit(0.0)
-    usual, peak = sizes
-    history = past.where(offset >= max(opened, -SEASON_DAYS))
-    history = history.withColumn("cents", F.least("cents", F.lit(peak)))
-    month, weekday = F.month("order_date"), F.dayofweek("order_date")
-    flags = [*(month == each for each in range(1, 13)), *(weekday == each for each in range(1, 8))]
-    features = [flag.cast("double") for flag in flags]
-    model = LinearScore.fit(history, F.col("cents") / usual, features, "poisson")
-    season = F.exp(model.of(features))
-    level = history.where(offset >= -LEVEL_DAYS).agg(F.sum("cents") / F.sum(season)).first()[0]
-    return season * steady(level)
+def _evidence(offset: Column) -> Column:
+    """The cents to learn from: null before the shop's first earnings and within the horizon."""
+    earned_before = (offset < 0) & (F.col("cents") > 0)
+    opened = F.min(F.when(earned_before, offset)).over(_all_days())
+    peak = F.percentile_approx(F.when(earned_before, F.col("cents")), PEAK_QUANTILE)
+    return F.when(offset.between(opened, -1), F.least("cents", peak.over(_all_days())))
+
+
+def _factor(kind_of_day: Column) -> Column:
+    """How days of the same kind compare with the average day; 1 if none has been seen yet."""
+    mean = F.avg("evidence")
+    ratio = F.try_divide(mean.over(_all_days(kind_of_day)), mean.over(_all_days()))
+    return F.coalesce(ratio, F.lit(1.0))
+
+
+def _all_days(*of_one_kind: Column) -> WindowSpec:
+    """The order makes sums of doubles come out the same in every run."""
+    days = Window.partitionBy(*of_one_kind).orderBy("offset")
+    return days.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

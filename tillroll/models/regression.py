@@ -1,4 +1,4 @@
-"""Generalised linear models as column expressions."""
+"""Logistic regression whose fitted model is a plain column expression."""
 
 from __future__ import annotations
 
@@ -19,20 +19,18 @@ def steady(value: float) -> float:
 
 
 @dataclass(frozen=True)
-class LinearScore:
-    """The linear part of a fitted model."""
+class LogisticModel:
+    """The chance of an outcome, given a row's features."""
 
     intercept: float
     weights: Sequence[float]
 
     @classmethod
-    def fit(
-        cls, rows: DataFrame, label: Column, features: Sequence[Column], family: str
-    ) -> LinearScore:
+    def fit(cls, rows: DataFrame, outcome: Column, features: Sequence[Column]) -> LogisticModel:
         """Fit with a light ridge penalty. Each of the few passes is one distributed aggregate."""
         vector = array_to_vector(F.array(*features).cast("array<double>"))
-        examples = rows.select(label.cast("double").alias("label"), vector.alias("features"))
-        learner = GeneralizedLinearRegression(family=family, regParam=RIDGE, tol=1e-4)
+        examples = rows.select(outcome.cast("double").alias("label"), vector.alias("features"))
+        learner = GeneralizedLinearRegression(family="binomial", regParam=RIDGE, tol=1e-4)
         examples.persist()
         try:
             model = learner.fit(examples)
@@ -41,7 +39,7 @@ class LinearScore:
         weights = [round(float(each), 6) for each in model.coefficients]
         return cls(round(model.intercept, 6), weights)
 
-    def of(self, features: Sequence[Column]) -> Column:
-        """The score of a row, before the family's link is undone."""
+    def probability(self, features: Sequence[Column]) -> Column:
+        """The chance for a row with these features, in the order in which they were fitted."""
         terms = (feature * weight for feature, weight in zip(features, self.weights, strict=True))
-        return sum(terms, F.lit(self.intercept))
+        return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import dollars
-from tillroll.models.regression import LinearScore, steady
+from tillroll.models.regression import LogisticModel, steady
 from tillroll.shop import Shop
 from tillroll.sources.scratch import materialize
 
@@ -98,8 +98,8 @@ def _fit_churn(customers: DataFrame) -> Callable[[str], Column]:
     count, churned = examples.agg(F.count("*"), F.count_if(_churned(_THEN))).first()
     if churned in (0, count):
         return lambda snapshot: F.lit((churned + 1) / (count + 2))
-    score = LinearScore.fit(examples, _churned(_THEN), _features(_THEN), "binomial")
-    return lambda snapshot: 1 / (1 + F.exp(-score.of(_features(snapshot))))
+    model = LogisticModel.fit(examples, _churned(_THEN), _features(_THEN))
+    return lambda snapshot: model.probability(_features(snapshot))
 
 
 def _features(snapshot: str) -> list[Column]:

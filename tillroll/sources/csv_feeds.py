@@ -24,14 +24,21 @@ _BYTE_ORDER_MARK = chr(0xFEFF)
 _WHOLE_LINES = {"header": True, "sep": chr(0xFDD0), "quote": "", "lineSep": "\n"}
 
 
+def feed_files(spark: SparkSession, input_dir: str, feed: str) -> list[files.Entry]:
+    """Where the lines of a feed lie.
+
+    The feed ``orders`` is the file ``orders.csv``, files like ``orders_0001.csv``, or a folder
+    ``orders``. Files may be compressed.
+    """
+    return files.listing(spark, input_dir, f"{feed}{{,.csv*,_*.csv*}}")
+
+
 def read_feed_files(spark: SparkSession, input_dir: str, feed: str) -> DataFrame:
     """The typed rows of one feed, with the flag ``is_malformed``.
 
-    The feed ``orders`` is the file ``orders.csv``, files like ``orders_0001.csv``, or a folder
-    ``orders``; files may be compressed. Spark splits large files and drops each file's header.
+    Spark splits large files and drops each file's header.
     """
-    pattern = f"{feed}{{,.csv*,_*.csv*}}"
-    paths = [files.glob_escape(entry.path) for entry in files.listing(spark, input_dir, pattern)]
+    paths = [files.glob_escape(entry.path) for entry in feed_files(spark, input_dir, feed)]
     if not paths:
         raise MissingInputError(feed, input_dir)
     lines = spark.read.options(**_WHOLE_LINES).csv(paths, "line_text string")

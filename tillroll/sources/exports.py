@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.sources.csv_feeds import read_feed_files
+from tillroll.sources import files
+from tillroll.sources.csv_feeds import feed_files, read_feed_files
 from tillroll.sources.schemas import RAW_FEEDS
 from tillroll.sources.tables import has_input, read_input
 
@@ -24,3 +26,10 @@ def raw_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
 def raw_feeds(spark: SparkSession, data_dir: str) -> RawFeeds:
     """Customers, products and orders; an error names the first one that is missing."""
     return {feed: raw_feed(spark, data_dir, feed) for feed in RAW_FEEDS}
+
+
+def fingerprint(spark: SparkSession, data_dir: str) -> str:
+    """A digest of the paths, sizes and times of the feeds, to notice when they are replaced."""
+    entries = files.listing(spark, data_dir, "raw_*.parquet")
+    entries += [entry for feed in RAW_FEEDS for entry in feed_files(spark, data_dir, feed)]
+    return hashlib.sha256(repr(entries).encode()).hexdigest()
