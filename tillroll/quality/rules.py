@@ -50,7 +50,8 @@ def rejected_rows(feed: Feed, raw: DataFrame) -> DataFrame:
     rules that it breaks. The rows of an id are never gathered in one place: the few suspects are
     stored with a row number, by which the winner of each id is then told from its copies.
     """
-    repeated = raw.groupBy(feed.key).count().where(F.col("count") > 1)
+    # Stored, their size is known in time to spare the feed a shuffle if they are few.
+    repeated = materialize(raw.groupBy(feed.key).count().where(F.col("count") > 1))
     suspects = materialize(
         feed.beside_original(lookup(raw, repeated, feed.key, "left"))
         .where(F.isnotnull("count") | ~feed.is_valid)
