@@ -93,6 +93,12 @@ def test_a_dimension_reaches_every_slice_without_another_shuffle(spark, configur
     assert final_plan(actual).count("Exchange hashpartitioning(_spread") == 2
 
 
+def test_an_oversized_sample_is_refused_instead_of_broadcast(rows, monkeypatch):
+    monkeypatch.setattr("tillroll.operators.sliced_window.MAX_SLICES", 4)
+    with pytest.raises(ValueError, match="too many cut points"):
+        SlicedWindow(rows, ["team"], ["id"])
+
+
 def test_a_group_with_half_of_all_rows_is_spread_over_the_tasks(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     account = F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id") % 10_000)

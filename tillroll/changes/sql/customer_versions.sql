@@ -1,7 +1,8 @@
 -- Each customer's periods of equal values.
 -- uses: customer_events
 WITH instants AS (
-    SELECT *, if(is_delete, NULL, struct_pack(customer_name, city, state, registration_date)) AS held
+    SELECT *,
+           if(is_delete, NULL, struct_pack(customer_name, city, state, registration_date)) AS held
     FROM customer_events
     QUALIFY row_number() OVER (PARTITION BY customer_id, changed_at ORDER BY change_id DESC) = 1
 ),

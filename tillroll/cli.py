@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans.batch import STAGES
 from tillroll.plans.jobs import run_stages
+from tillroll.plans.load import show
 from tillroll.plans.verify import OK, IncompleteOutputError, check_outputs
-from tillroll.plans.warehouse import Warehouse
+from tillroll.plans.warehouse import ENRICHED, Warehouse
 from tillroll.session import session_builder
 from tillroll.sources.tables import MissingInputError
 from tillroll.streaming.micro_batches import Pace
@@ -97,7 +98,10 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _run(options: argparse.Namespace) -> int:
-    run_stages(_spark(), options.input_dir, options.output_dir, options.stage, options.resume)
+    spark, output_dir = _spark(), options.output_dir
+    results = run_stages(spark, options.input_dir, output_dir, options.stage, options.resume)
+    if any(result.stage == "enrich" for result in results):
+        show({ENRICHED: Warehouse(spark, output_dir).table(ENRICHED)})
     return 0
 
 

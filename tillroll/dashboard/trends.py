@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import month_number, year_month
 from tillroll.functions.money import dollars, percent
 from tillroll.kpis.reports import label_months
+from tillroll.session import shuffle_partitions
 from tillroll.shop import Shop, summed_measures
 from tillroll.sources.scratch import materialize
 
@@ -110,6 +111,7 @@ def rolling_by_category(shop: Shop) -> DataFrame:
     quiet_days = (
         daily.select("category")
         .distinct()
+        .repartition(shuffle_partitions(daily), "category")
         .withColumn("period", period)
         .select("category", F.explode("period").alias("order_date"), F.lit(0).alias("cents"))
     )

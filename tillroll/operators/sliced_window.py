@@ -186,7 +186,10 @@ class SlicedWindow:
         cuts = F.filter(keys, lambda _, index: (index + 1) % SAMPLES_PER_SLICE == 0)
         groups = sample.groupBy(self._group.alias(_GROUP)).agg(cuts.alias(_CUTS))
         chosen = groups.where(F.size(_CUTS) > 0).toArrow()
-        depth = max(map(len, chosen[_CUTS]), default=0).bit_length()
+        cut_counts = [len(points) for points in chosen[_CUTS]]
+        if sum(cut_counts) > 2 * MAX_SLICES:
+            raise ValueError("too many cut points to broadcast; use slicing_sample")
+        depth = max(cut_counts, default=0).bit_length()
         first_slices = pa.array([index << depth for index in range(len(chosen))], pa.int64())
         numbered = chosen.append_column(_FIRST_SLICE, first_slices)
         return sample.sparkSession.createDataFrame(numbered), depth

@@ -1,7 +1,7 @@
 -- Columns and rows of each published KPI.
 -- uses: total_revenue, monthly_revenue, revenue_by_state, revenue_by_category, top_customers
--- uses: top_products, units_by_category, average_order_value, customer_spend, customers_without_orders
--- uses: products_never_sold, monthly_growth, daily_trend
+-- uses: top_products, units_by_category, average_order_value, customer_spend
+-- uses: customers_without_orders, products_never_sold, monthly_growth, daily_trend
 SELECT * FROM (VALUES
     ('kpi_total_revenue', 1, 2, (SELECT count(*) FROM total_revenue)),
     ('kpi_monthly_revenue', 2, 4, (SELECT count(*) FROM monthly_revenue)),
