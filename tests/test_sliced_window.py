@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_table, final_plan, frame
 from tillroll.operators.sliced_window import (
+    MAX_SLICES,
+    SAMPLES_PER_SLICE,
     SlicedWindow,
     following,
     last_known,
@@ -93,6 +95,13 @@ def test_a_dimension_reaches_every_slice_without_another_shuffle(spark, configur
     assert final_plan(actual).count("Exchange hashpartitioning(_spread") == 2
 
 
+def test_as_many_cut_points_as_a_large_cluster_gets(spark):
+    window = SlicedWindow(spark.range(MAX_SLICES * SAMPLES_PER_SLICE), [], ["id"])
+    table = spark.range(0, 1_000_000, 100_000)
+    expected = table.withColumn("before", F.lag("id").over(Window.orderBy("id")))
+    assert_same_table(window.with_columns(table, before=previous("id")), expected)
+
+
 def test_an_oversized_sample_is_refused_instead_of_broadcast(rows, monkeypatch):
     monkeypatch.setattr("tillroll.operators.sliced_window.MAX_SLICES", 4)
     with pytest.raises(ValueError, match="too many cut points"):

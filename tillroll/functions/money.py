@@ -54,13 +54,13 @@ def _wide_order_cents(quantity: Column, price: Column, discount: Column) -> Colu
     The full product needs more than Spark's 38 digits, so whole cents and their fraction are
     discounted separately.
     """
-    exact_price = price.cast("decimal(36,20)")
-    hundreds = (quantity * 100).cast("decimal(12,0)")
-    fractions = (exact_price % 1).cast("decimal(20,20)") * hundreds
-    whole = (F.floor(exact_price) * hundreds + F.floor(fractions)).cast("decimal(18,0)")
+    hundreds = quantity * 100
+    below_a_dollar = (price.cast("decimal(36,20)") % 1).cast("decimal(20,20)")
+    fractions = below_a_dollar * hundreds.cast("decimal(12,0)")
+    whole = (F.floor(price) * hundreds + fractions.cast("bigint")).cast("decimal(18,0)")
     fraction = (fractions % 1).cast("decimal(18,18)")
     # However small it is, a discount takes an exact half cent below the half.
-    share_off = F.when(discount > 0, F.greatest(discount, F.lit(1e-18))).otherwise(discount)
+    share_off = F.greatest(discount, F.signum(discount) * 1e-18)
     kept = (1 - share_off.cast("decimal(19,18)")).cast("decimal(19,18)")
     net = (whole * kept).cast("decimal(36,18)") + F.floor(fraction * kept, F.lit(18))
     return F.round(net).cast("bigint")

@@ -208,18 +208,27 @@ class SlicedWindow:
         for step in (2**bit for bit in reversed(range(self._search_depth))):
             beyond = F.get(_CUTS, passed + (step - 1)) < F.col(_KEY)
             rows = rows.withColumn("_passed", passed + F.when(beyond, step).otherwise(0))
-        return self._placed(rows, passed).drop(_KEY, "_passed")
+        return self._placed(rows, F.array(passed)).drop(_KEY, "_passed")
 
     def _in_every_slice(self, dimension: DataFrame) -> DataFrame:
         """Each row of the dimension once for every slice of its group."""
-        offsets = F.explode_outer(F.sequence(F.lit(0), F.array_size(_CUTS)))
-        copies = self._with_cuts(dimension, "left").withColumn("_offset", offsets)
-        return self._placed(copies, F.col("_offset")).select(_SPREAD, *dimension.columns)
+        offsets = F.sequence(F.lit(0), F.array_size(_CUTS))
+        copies = self._placed(self._with_cuts(dimension, "left"), offsets)
+        return copies.select(_SPREAD, *dimension.columns)
 
-    def _placed(self, rows: DataFrame, offset: Column) -> DataFrame:
-        number = F.col(_FIRST_SLICE) + offset
+    def _placed(self, rows: DataFrame, offsets: Column) -> DataFrame:
+        """Each row in the slices at these offsets within its group.
+
+        The generator is needed even for a single offset. Without it Spark traces a join key back
+        through the steps of the search, and the expression doubles in size with each of them.
+        """
+        number = F.col(_FIRST_SLICE) + F.col("_offset")
         spread = F.coalesce(number, F.xxhash64(self._group))
-        return rows.withColumns({_SLICE: number, _SPREAD: spread}).drop(_CUTS)
+        return (
+            rows.withColumn("_offset", F.explode_outer(offsets))
+            .withColumns({_SLICE: number, _SPREAD: spread})
+            .drop(_CUTS, "_offset")
+        )
 
 
 def _rank_offsets(within_slices: DataFrame) -> DataFrame:
