@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -18,6 +19,7 @@ from tillroll.streaming.micro_batches import Pace
 from tillroll.streaming.orders import CleanOrders
 
 FILE_BY_FILE = Pace(files_per_batch=1)
+PATIENT_TICKER = partial(jobs.stream_takings_ticker, max_delay="365 days")
 
 STREAMS = {
     "valid_live_orders": (jobs.stream_clean_orders, "live_orders"),
@@ -27,6 +29,7 @@ STREAMS = {
     "weekly_leaders": (jobs.stream_top_products, "live_orders"),
     "hourly_quality": (jobs.stream_quality_monitor, "live_orders"),
     "corrected_category_totals": (jobs.stream_order_changes, "order_changes"),
+    "takings_by_sent_day": (PATIENT_TICKER, "live_orders"),
 }
 
 
@@ -78,9 +81,9 @@ def test_disorder_repeats_and_a_crash_change_nothing(
     assert_same_table(result, run_sql(odd_dir, crosscheck.statement(statement)))
 
 
-@pytest.mark.parametrize("statement", [*STREAMS, "takings_by_sent_day"])
+@pytest.mark.parametrize("statement", STREAMS)
 def test_a_stream_may_start_before_its_first_file(spark, odd_dir, tmp_path, statement):
-    job, table = STREAMS.get(statement, (jobs.stream_takings_ticker, "live_orders"))
+    job, table = STREAMS[statement]
     nothing_yet = {table: f"FROM '{odd_dir}/{table}.parquet' LIMIT 0"}
     expected = run_sql(odd_dir, crosscheck.expanded(crosscheck.statement(statement), **nothing_yet))
     assert_same_table(job(spark, Inbox(tmp_path, table).data_dir), expected)

@@ -11,7 +11,7 @@ from tillroll.functions.money import whole_quotient
 from tillroll.operators.joins import lookup
 from tillroll.session import shuffle_partitions
 
-_BUCKETS_PER_SHUFFLE_PARTITION = 32
+_MIN_BUCKET_BITS = 9
 
 
 def stratified_sample(
@@ -23,7 +23,8 @@ def stratified_sample(
     and every run draws the same. Hashes are uniform: counting rows by their leading bits shows
     which buckets hold the lowest ones. Only those are sorted, and each by itself.
     """
-    bits = (shuffle_partitions(rows) * _BUCKETS_PER_SHUFFLE_PARTITION).bit_length()
+    # Enough buckets for each to fit a task, yet few enough to be counted before the shuffle.
+    bits = max(_MIN_BUCKET_BITS, shuffle_partitions(rows).bit_length())
     ticket = F.xxhash64(F.lit(seed), key)
     bucket = ["_stratum", "_bucket"]
     tickets = rows.withColumns(

@@ -15,14 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.cleaning.feeds import ORDERS
 from tillroll.cleaning.jobs import clean_customers, clean_orders, clean_products
 from tillroll.session import concurrently
-from tillroll.sources import files
 from tillroll.sources.scratch import materialize, output_folder
-from tillroll.sources.versioned import VersionedTable
 from tillroll.streaming.corrections import CorrectedOrders
 from tillroll.streaming.intake import Intake
 from tillroll.streaming.micro_batches import UNTIL_CAUGHT_UP, Pace, read_stream, run_stream
 from tillroll.streaming.orders import CleanOrders, LiveSales
-from tillroll.streaming.ticker import MAX_DELAY, takings_by_sent_day
+from tillroll.streaming.ticker import MAX_DELAY, Takings, once_within
 from tillroll.streaming.totals import CustomerTotals, DailyTrend, HourlyQuality, WeeklyLeaders
 
 
@@ -114,12 +112,10 @@ def stream_takings_ticker(
 ) -> DataFrame:
     """Keep each day's checkout takings current, counting messages up to ``max_delay`` late."""
     folder = output_folder(spark, output_dir)
-    messages = read_stream(spark, data_dir, "live_orders", pace)
-    takings = takings_by_sent_day(messages, _price_list(spark, data_dir), max_delay)
-    path = files.child(folder, "takings")
-    table = VersionedTable(spark, path, ["sent_day"], takings.schema.toDDL())
-    run_stream(takings, table.upsert, folder, pace, output_mode="update")
-    return table.read()
+    takings = Takings(spark, folder, _price_list(spark, data_dir))
+    messages = once_within(read_stream(spark, data_dir, "live_orders", pace), max_delay)
+    run_stream(messages, takings.add, folder, pace)
+    return takings.read()
 
 
 def _price_list(spark: SparkSession, data_dir: str) -> DataFrame:

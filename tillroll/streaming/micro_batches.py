@@ -42,17 +42,12 @@ def read_stream(spark: SparkSession, data_dir: str, table: str, pace: Pace) -> D
 
 
 def run_stream(
-    stream: DataFrame,
-    write_batch: Callable[[DataFrame, int], None],
-    folder: str,
-    pace: Pace,
-    output_mode: str = "append",
+    stream: DataFrame, write_batch: Callable[[DataFrame, int], None], folder: str, pace: Pace
 ) -> None:
     """Hand each micro-batch and its id to ``write_batch``, with the checkpoint in ``folder``."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(write_batch)
+        stream.writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", files.child(folder, "_checkpoint"))
         .trigger(**trigger)
         .start()
