@@ -1,4 +1,8 @@
-"""Working space in the folder that the cluster shares under ``spark.checkpoint.dir``."""
+"""Working space in the folder that the cluster shares under ``spark.checkpoint.dir``.
+
+A scratch table is removed when the :func:`scratch_scope` around it ends, or once no plan reads it
+any more, and at the latest with the application.
+"""
 
 from __future__ import annotations
 
@@ -6,54 +10,138 @@ import logging
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from dataclasses import dataclass
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.java_gateway import JavaObject
+from pyspark import SparkContext
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from tillroll.session import shuffle_partitions
 from tillroll.sources import files
 
 log = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_choosing_folder = threading.Lock()
+
+@dataclass(eq=False)
+class _Table:
+    """A scratch table, with a weak reference to the file index that all its scans share."""
+
+    remove: Callable[[], None]
+    index: JavaObject
+
+
+_lock = threading.Lock()
+_local_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
+_tables: WeakKeyDictionary[SparkContext, set[_Table]] = WeakKeyDictionary()
+_scope: ContextVar[list[_Table]] = ContextVar("scratch_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach.
 
-    Only a local session without the setting gets a temporary folder. On a cluster that folder
-    would be a different one on each machine, so the missing setting is an error there.
+    Only a local session without the setting gets a temporary folder, which goes with the
+    application. On a cluster that folder would be a different one on each machine, so the missing
+    setting is an error there.
     """
     context = spark.sparkContext
-    with _choosing_folder:
-        folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-        if folder:
-            return folder
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tillroll-"))
-        return context.getCheckpointDir()
+    if folder := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
+        return folder
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    with _lock:
+        if context not in _local_folders:
+            folder = files.child(tempfile.gettempdir(), f"tillroll-{uuid.uuid4().hex}")
+            files.make_temporary_folder(spark, folder)
+            _local_folders[context] = folder
+        return _local_folders[context]
 
 
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
-    """The folder that the caller chose for a job's output, or else a new shared one that stays."""
+    """The folder that the caller chose for a job's output, or else a new one in the shared one."""
     folder = str(chosen) if chosen else _unused_path(spark, "output")
     log.info("output goes to %s", folder)
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str = "snappy") -> DataFrame:
     """Compute ``rows`` once into a scratch table and return a scan of it.
 
     This cuts the lineage, survives the loss of executors, and gives later joins a measured size
-    to plan with. The table lasts until the application ends.
+    to plan with.
+    """
+
+    def store(writer: DataFrameWriter, path: str) -> DataFrame:
+        writer.parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    return _scratch_table(rows, compression, store)
+
+
+def materialize_in_buckets(rows: DataFrame, key: str, compression: str = "snappy") -> DataFrame:
+    """Like :func:`materialize`, but grouping or joining the table by ``key`` never shuffles it.
+
+    A task writes one file for each bucket that it meets, so it should hold only a few keys.
     """
     spark = rows.sparkSession
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+
+    def store(writer: DataFrameWriter, path: str) -> DataFrame:
+        # Only the catalog can tell a scan about buckets. The scan outlives the entry.
+        name = f"tillroll_scratch_{uuid.uuid4().hex}"
+        writer.bucketBy(min(shuffle_partitions(rows), most), key)
+        writer.saveAsTable(name, format="parquet", path=path)
+        try:
+            return spark.table(name)
+        finally:
+            spark.sql(f"DROP TABLE {name}")
+
+    return _scratch_table(rows, compression, store)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made inside when the block ends; none may be read afterwards."""
+    made: list[_Table] = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        _release(spark, made.__contains__)
+
+
+def _scratch_table(
+    rows: DataFrame, compression: str, store: Callable[[DataFrameWriter, str], DataFrame]
+) -> DataFrame:
+    spark = rows.sparkSession
+    _release(spark, lambda table: table.index.refersTo(None))
     path = _unused_path(spark, "scratch")
-    files.make_temporary_folder(spark, path)
+    remove = files.make_temporary_folder(spark, path)
     # Building dictionaries costs more than it saves for a table that is read only a few times.
-    rows.write.mode("append").option("parquet.enable.dictionary", False).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    writer = rows.write.mode("append").option("parquet.enable.dictionary", False)
+    scan = store(writer.option("compression", compression), path)
+
+    index = scan._jdf.queryExecution().analyzed().collectLeaves().head().relation().location()
+    table = _Table(remove, spark._jvm.java.lang.ref.WeakReference(index))
+    with _lock:
+        _tables.setdefault(spark.sparkContext, set()).add(table)
+    _scope.get([]).append(table)
+    return scan
+
+
+def _release(spark: SparkSession, is_done: Callable[[_Table], bool]) -> None:
+    with _lock:
+        tables = _tables.get(spark.sparkContext, set())
+        done = set(filter(is_done, tables))
+        tables -= done
+    for table in done:
+        table.remove()
 
 
 def _unused_path(spark: SparkSession, purpose: str) -> str:
