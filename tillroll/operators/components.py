@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import lookup
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import materialize, scratch_scope
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,25 +20,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     The label is one of the component's nodes. Edges from a node to itself are ignored.
     """
-    contractions: list[DataFrame] = []
-    edges = _simple_graph(edges)
-    while not edges.isEmpty():
-        contractions.append(materialize(_representatives(edges, seed=len(contractions))))
-        for end in ("a", "b"):
-            edges = _relabel(edges, end, contractions[-1])
-        edges = _simple_graph(edges)
+    with scratch_scope(edges.sparkSession) as keep_result:
+        contractions: list[DataFrame] = []
+        edges = materialize(_simple_graph(edges))
+        while not edges.isEmpty():
+            contractions.append(materialize(_representatives(edges, seed=len(contractions))))
+            for end in ("a", "b"):
+                edges = _relabel(edges, end, contractions[-1])
+            edges = materialize(_simple_graph(edges))
 
-    labels = edges.toDF("node", "component")
-    for contraction in reversed(contractions):
-        labels = _relabel(contraction, "component", labels)
-    return labels
+        labels = edges.toDF("node", "component")
+        for contraction in reversed(contractions):
+            labels = _relabel(contraction, "component", labels)
+        return keep_result(labels)
 
 
 def _simple_graph(edges: DataFrame) -> DataFrame:
-    """Each edge once, stored so that the plan does not grow from pass to pass."""
+    """Each edge once."""
     proper = edges.where(F.col("a") != F.col("b"))
     ordered = proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ordered.distinct())
+    return ordered.distinct()
 
 
 def _representatives(edges: DataFrame, seed: int) -> DataFrame:

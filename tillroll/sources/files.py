@@ -6,7 +6,7 @@ These are for markers, reports and listings. Tables are always read and written
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -38,16 +38,25 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its file system."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def listing(spark: SparkSession, folder: str, pattern: str = "*") -> list[Entry]:
     """What a folder holds under a glob pattern, sorted by path; nothing if there is no folder."""
     file_system, location = _locate(spark, child(glob_escape(folder), pattern))
-    entries = []
-    for status in file_system.globStatus(location) or []:
-        path = status.getPath()
-        entries.append(
-            Entry(path.toString(), path.getName(), status.getLen(), status.getModificationTime())
-        )
-    return sorted(entries, key=lambda entry: entry.path)
+    return _entries(file_system.globStatus(location) or [])
+
+
+def files_below(spark: SparkSession, path: str) -> list[Entry]:
+    """The files in a folder and all its subfolders, sorted by path; of a file, the file itself."""
+    file_system, location = _locate(spark, path)
+    found, statuses = file_system.listFiles(location, True), []
+    while found.hasNext():
+        statuses.append(found.next())
+    return _entries(statuses)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -98,6 +107,16 @@ def make_temporary_folder(spark: SparkSession, path: str) -> Callable[[], None]:
     return remove
 
 
+def _entries(statuses: Iterable) -> list[Entry]:
+    entries = []
+    for status in statuses:
+        path = status.getPath()
+        entries.append(
+            Entry(path.toString(), path.getName(), status.getLen(), status.getModificationTime())
+        )
+    return sorted(entries, key=lambda entry: entry.path)
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

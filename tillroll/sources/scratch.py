@@ -12,16 +12,17 @@ import threading
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from dataclasses import dataclass
+from functools import partial
 from weakref import WeakKeyDictionary
 
 from py4j.java_gateway import JavaObject
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from tillroll.session import shuffle_partitions
 from tillroll.sources import files
+from tillroll.sources.tables import bucket_count, read_buckets, save_in_buckets
 
 log = logging.getLogger(__name__)
 
@@ -88,29 +89,25 @@ def materialize_in_buckets(rows: DataFrame, key: str, compression: str = "snappy
 
     A task writes one file for each bucket that it meets, so it should hold only a few keys.
     """
-    spark = rows.sparkSession
-    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    spark, buckets = rows.sparkSession, bucket_count(rows)
 
     def store(writer: DataFrameWriter, path: str) -> DataFrame:
-        # Only the catalog can tell a scan about buckets. The scan outlives the entry.
-        name = f"tillroll_scratch_{uuid.uuid4().hex}"
-        writer.bucketBy(min(shuffle_partitions(rows), most), key)
-        writer.saveAsTable(name, format="parquet", path=path)
-        try:
-            return spark.table(name)
-        finally:
-            spark.sql(f"DROP TABLE {name}")
+        save_in_buckets(spark, writer, path, key, buckets)
+        return read_buckets(spark, path, rows.schema, key, buckets)
 
     return _scratch_table(rows, compression, store)
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch tables made inside when the block ends; none may be read afterwards."""
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the scratch tables made inside when the block ends; none may be read afterwards.
+
+    Yields a :func:`materialize` for results, whose tables outlast the block.
+    """
     made: list[_Table] = []
-    token = _scope.set(made)
+    outside, token = copy_context(), _scope.set(made)
     try:
-        yield
+        yield partial(outside.run, materialize)
     finally:
         _scope.reset(token)
         _release(spark, made.__contains__)

@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillroll.session import shuffle_partitions
 from tillroll.sources import files
 from tillroll.sources.schemas import INPUT_TABLES
 
 BY_MONTH = ("order_year", "order_month")
 
+# Written last into the folder of a finished table, with the number of its rows.
+ROW_COUNT_FILE = "_ROW_COUNT"
+
 # RFC 4180 as spreadsheets and BI tools expect it: quotes are doubled and spaces are kept.
 _CSV_DIALECT = {
     "header": True,
@@ -72,7 +78,7 @@ def write_parquet(
         .partitionBy(*partition_by)
         .parquet(path)
     )
-    return observation.get["rows"]
+    return _seal(rows.sparkSession, path, observation)
 
 
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -89,6 +95,38 @@ def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *partition_by) if partition_by else rows
 
 
+def save_in_buckets(
+    spark: SparkSession, writer: DataFrameWriter, path: str, key: str, buckets: int
+) -> None:
+    """Write Parquet with the rows of each task in one file for every hash bucket of ``key``."""
+    location = files.qualified(spark, path)
+    with _catalog_entry(spark) as name:
+        writer.bucketBy(buckets, key).saveAsTable(name, format="parquet", path=location)
+
+
+def read_buckets(
+    spark: SparkSession, path: str, schema: StructType, key: str, buckets: int
+) -> DataFrame:
+    """Read what :func:`save_in_buckets` wrote.
+
+    Joining or grouping by ``key`` does not shuffle these rows, and a filter on it opens only the
+    buckets of its values. Only the catalog can tell a scan so, but the scan outlives the entry.
+    """
+    with _catalog_entry(spark) as name:
+        location = files.qualified(spark, path).replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(
+            f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet "
+            f"CLUSTERED BY (`{key}`) INTO {buckets} BUCKETS LOCATION '{location}'"
+        )
+        return spark.table(name)
+
+
+def bucket_count(rows: DataFrame) -> int:
+    """As many buckets as the session has shuffle partitions, or as many as Spark allows."""
+    most = int(rows.sparkSession.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    return min(shuffle_partitions(rows), most)
+
+
 def write_csv(rows: DataFrame, path: str) -> int:
     """Store rows as CSV in place of the earlier output; returns the records written.
 
@@ -96,7 +134,7 @@ def write_csv(rows: DataFrame, path: str) -> int:
     """
     counted, observation = _counting(rows)
     counted.write.mode("overwrite").options(**_CSV_DIALECT).csv(path)
-    return observation.get["rows"]
+    return _seal(rows.sparkSession, path, observation)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -108,6 +146,22 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     )
 
 
+@contextmanager
+def _catalog_entry(spark: SparkSession) -> Iterator[str]:
+    """A new name for an external table, which is dropped afterwards; that leaves its files."""
+    name = f"tillroll_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def _seal(spark: SparkSession, path: str, observation: Observation) -> int:
+    written = observation.get["rows"]
+    files.write_text(spark, files.child(path, ROW_COUNT_FILE), str(written))
+    return written
+
+
 def _counting(rows: DataFrame) -> tuple[DataFrame, Observation]:
     """Count rows in the writing stage, where Spark counts a retried task only once."""
     observation = Observation()

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from tillroll.session import status_frame
 from tillroll.sources import files
 from tillroll.sources.schemas import BIGINT, INPUT_TABLES, columns, joined
+from tillroll.sources.scratch import scratch_scope
 from tillroll.sources.tables import clustered, input_path
 
 BATCH_ID = "batch_id"
@@ -46,8 +47,13 @@ def run_stream(
 ) -> None:
     """Hand each micro-batch and its id to ``write_batch``, with the checkpoint in ``folder``."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
+
+    def write_and_tidy(rows: DataFrame, batch_id: int) -> None:
+        with scratch_scope(rows.sparkSession):
+            write_batch(rows, batch_id)
+
     query = (
-        stream.writeStream.foreachBatch(write_batch)
+        stream.writeStream.foreachBatch(write_and_tidy)
         .option("checkpointLocation", files.child(folder, "_checkpoint"))
         .trigger(**trigger)
         .start()
