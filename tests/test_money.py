@@ -6,10 +6,12 @@ import random
 from fractions import Fraction
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import frame, tuples
+from tests.support import frame, tuples, write_data_folder
 from tillroll.functions import money
+from tillroll.kpis import jobs as kpis
 
 ORDER_SCHEMA = "quantity int, price double, discount double"
 
@@ -33,6 +35,9 @@ def exact_cents(quantity: int, price: float, discount: float) -> int:
         ((1, 0.005, 5e-324), 0),
         ((1, 5e-324, 0.0), 0),
         ((2**31 - 1, 1499.99, 0.0), 322_120_399_566_353),
+        ((2**31 - 1, 5e6, 0.0), 1_073_741_823_500_000_000),
+        ((2**31 - 1, 50_000_000.01, 0.5), 5_368_709_118_573_741_824),
+        ((3, 1e17, 0.25), 225 * 10**17),
         ((1, None, 0.0), None),
     ],
 )
@@ -40,6 +45,23 @@ def test_order_value_at_the_edges(spark, order, cents):
     assert tuples(frame(spark, ORDER_SCHEMA, [order]).select(money.order_cents())) == [(cents,)]
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_a_huge_order_counts_in_full_and_an_impossible_one_fails(spark, configure, tmp_path, ansi):
+    configure({"spark.sql.ansi.enabled": ansi})
+    data_dir = write_data_folder(
+        tmp_path,
+        raw_products=[("P1", "Planet", "Toys", 1e17), ("P2", "Amp", "Toys", 4096.0)],
+        raw_orders=[(f"O{n}", "C", f"P{n}", 1, 0.0, f"2024-0{3 - n}-01") for n in (1, 2)],
+    )
+    total = 1e17 + 4096
+    assert tuples(kpis.kpi_average_order_value(spark, data_dir)) == [(total / 2, total, 2)]
+    growth = kpis.kpi_monthly_growth(spark, data_dir).collect()[-1].growth_rate_pct
+    assert growth == 1e19 / 4096 - 100
+    assert spark.range(1).select(money.to_cents(F.lit(1e17))).first()[0] == 10**19
+    with pytest.raises(PySparkException, match="dollars or more"):
+        frame(spark, ORDER_SCHEMA, [(2, 1e300, 0.0)]).select(money.order_cents()).collect()
+
+
 def test_order_value_is_exact_for_short_and_long_fractions(spark):
     draw = random.Random(1)
     orders = [

@@ -14,12 +14,12 @@ from tillroll.functions.money import dollars
 from tillroll.operators.joins import lookup
 from tillroll.shop import price_orders
 from tillroll.sources import files
-from tillroll.sources.schemas import BIGINT, INT, TEXT, columns, joined
+from tillroll.sources.schemas import INT, TEXT, WHOLE_CENTS, columns, joined
 from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import read_parquet, write_parquet
 from tillroll.sources.versioned import VersionedTable
 
-_SALES_SCHEMA = joined(ORDERS.clean_schema, columns(cents=BIGINT, year_month=TEXT))
+_SALES_SCHEMA = joined(ORDERS.clean_schema, columns(cents=WHOLE_CENTS, year_month=TEXT))
 
 
 class MonthlySales:

@@ -1,8 +1,9 @@
 """Exact money arithmetic.
 
-Amounts are whole cents in a ``bigint`` while they are added up, and become ``double`` dollars only
-in results. Totals are therefore exact and the same for every partitioning of the data. One order
-may be worth up to 10^16 dollars and a total up to 9 * 10^16 dollars.
+Amounts are whole cents of 38 digits while they are added up, and become ``double`` dollars only
+in results. Totals are therefore exact and the same for every partitioning of the data. An
+order with a list value of 10^24 dollars or more is an error, in and out of ANSI mode; a total has
+room for a trillion orders just below that.
 """
 
 from __future__ import annotations
@@ -14,10 +15,15 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import as_column
 
+CENTS = "decimal(38,0)"
+
 # Prices and discounts with at most four decimals are whole numbers at this scale.
 _SCALE = 10_000
 # Below this many dollars per order the scaled product fits into 64 bits.
 _SCALED_LIMIT = 9e10
+# Below this many, the whole cents have 18 digits at most.
+_WIDE_LIMIT = 9e15
+_ORDER_LIMIT = 1e24
 
 
 def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
@@ -43,12 +49,17 @@ def order_cents(price: str = "price", discount: str | None = "discount") -> Colu
     )
     scaled = quantity * scaled_price.cast("bigint") * (_SCALE - scaled_off.cast("bigint"))
     one_cent = _SCALE * _SCALE // 100
-    return F.when(fits_integers, whole_quotient(scaled + one_cent // 2, one_cent)).otherwise(
-        _wide_order_cents(quantity, unit_price, share_off)
+    too_large = F.concat(F.lit("an order is worth 10^24 dollars or more, at price "), unit_price)
+    return (
+        F.when(fits_integers, whole_quotient(scaled + one_cent // 2, one_cent))
+        .when(quantity * unit_price < _WIDE_LIMIT, _wide_cents(quantity, unit_price, share_off))
+        .when(quantity * unit_price >= _ORDER_LIMIT, F.raise_error(too_large))
+        .otherwise(_huge_cents(quantity, unit_price, share_off))
+        .cast(CENTS)
     )
 
 
-def _wide_order_cents(quantity: Column, price: Column, discount: Column) -> Column:
+def _wide_cents(quantity: Column, price: Column, discount: Column) -> Column:
     """The same amount for up to 20 decimals of price and 18 of discount.
 
     The full product needs more than Spark's 38 digits, so whole cents and their fraction are
@@ -59,28 +70,40 @@ def _wide_order_cents(quantity: Column, price: Column, discount: Column) -> Colu
     fractions = below_a_dollar * hundreds.cast("decimal(12,0)")
     whole = (F.floor(price) * hundreds + fractions.cast("bigint")).cast("decimal(18,0)")
     fraction = (fractions % 1).cast("decimal(18,18)")
-    # However small it is, a discount takes an exact half cent below the half.
-    share_off = F.greatest(discount, F.signum(discount) * 1e-18)
-    kept = (1 - share_off.cast("decimal(19,18)")).cast("decimal(19,18)")
+    kept = _share_kept(discount)
     net = (whole * kept).cast("decimal(36,18)") + F.floor(fraction * kept, F.lit(18))
     return F.round(net).cast("bigint")
 
 
+def _huge_cents(quantity: Column, price: Column, discount: Column) -> Column:
+    """The same amount at a price of millions, rounded from a millionth of a cent."""
+    hundreds = (quantity * 100).cast("decimal(12,0)") * _share_kept(discount)
+    return F.round(price.cast("decimal(34,10)") * hundreds)
+
+
+def _share_kept(discount: Column) -> Column:
+    # However small it is, a discount takes an exact half cent below the half.
+    share_off = F.greatest(discount, F.signum(discount) * 1e-18)
+    return (1 - share_off.cast("decimal(19,18)")).cast("decimal(19,18)")
+
+
 def to_cents(amount: Column | str) -> Column:
     """The cents of a stored dollar amount that is already rounded to cents."""
-    return F.rint(as_column(amount) * 100).cast("bigint")
+    amount = as_column(amount)
+    everyday = F.when(F.abs(amount) < _SCALED_LIMIT, F.rint(amount * 100).cast("bigint"))
+    return everyday.otherwise((amount.cast("decimal(27,2)") * 100).cast(CENTS))
 
 
 def dollars(cents: Column | str) -> Column:
     """Cents as ``double`` dollars."""
-    return as_column(cents) / 100
+    return as_column(cents).cast("double") / 100
 
 
 def mean_dollars(cents: Column | str, count: Column | str) -> Column:
     """A non-negative total divided by a count, rounded half up to cents; null for no count."""
     cents, count = as_column(cents), as_column(count)
     half_or_more = ((cents % count) * 2 >= count).cast("int")
-    return F.when(count > 0, dollars(whole_quotient(cents, count) + half_or_more))
+    return F.when(count > 0, dollars(_wide_quotient(cents, count) + half_or_more))
 
 
 def percent(part: Column | str, whole: Column | str) -> Column:
@@ -94,6 +117,13 @@ def rounded_growth_pct(current: Column | str, previous: Column | str) -> Column:
     Null where ``previous`` is null or 0.
     """
     change = as_column(current) - as_column(previous)
-    base = as_column(previous).cast("decimal(20,0)")
-    hundredths = whole_quotient(F.abs(change).cast("decimal(20,0)") * 20_000 + base, base * 2)
-    return F.when(base > 0, F.when(change < 0, -hundredths).otherwise(hundredths) / 100)
+    base = as_column(previous).cast(CENTS)
+    hundredths = _wide_quotient(F.abs(change).cast(CENTS) * 20_000 + base, base * 2)
+    signed = F.when(change < 0, -hundredths).otherwise(hundredths)
+    return F.when(base > 0, signed.cast("double") / 100)
+
+
+def _wide_quotient(dividend: Column, divisor: Column) -> Column:
+    """Integer division whose result need not fit into 64 bits."""
+    dividend = dividend.cast(CENTS)
+    return (dividend - dividend % divisor) / divisor

@@ -33,8 +33,8 @@ def revenue_classes(shop: Shop) -> DataFrame:
     )
 
     def starts_below(limit_pct: int) -> Column:
-        earlier = (F.col("reached") - F.col("cents")).cast("decimal(20,0)")
-        return earlier * 100 < F.col("all_cents").cast("decimal(20,0)") * limit_pct
+        earlier = F.col("reached") - F.col("cents")
+        return earlier * 100 < F.col("all_cents") * limit_pct
 
     return ranked.select(
         "product_id",

@@ -49,7 +49,7 @@ def expected_spend(
     customers = _snapshots(shop, cutoff, horizon_days)
     churn = _fit_churn(customers)
     usual_order = customers.agg(F.try_divide(F.sum(f"{_NOW}.cents"), F.sum(f"{_NOW}.orders")))
-    prior_cents = _PRIOR_ORDERS * (usual_order.first()[0] or 0.0)
+    prior_cents = _PRIOR_ORDERS * float(usual_order.first()[0] or 0)
 
     def daily_cents(snapshot: str) -> Column:
         past = F.col(snapshot)

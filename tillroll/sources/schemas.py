@@ -6,6 +6,7 @@ from pyspark.sql.types import (
     ArrayType,
     DataType,
     DateType,
+    DecimalType,
     DoubleType,
     IntegerType,
     LongType,
@@ -16,7 +17,7 @@ from pyspark.sql.types import (
 )
 
 TEXT, INT, BIGINT, DOUBLE = StringType(), IntegerType(), LongType(), DoubleType()
-DATE, TIMESTAMP = DateType(), TimestampType()
+DATE, TIMESTAMP, WHOLE_CENTS = DateType(), TimestampType(), DecimalType(38, 0)
 
 
 def columns(**types: DataType) -> StructType:

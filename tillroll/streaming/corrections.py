@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from tillroll.changes.merge import FeedTable
 from tillroll.cleaning.feeds import ORDERS
-from tillroll.functions.money import dollars
+from tillroll.functions.money import CENTS, dollars
 from tillroll.shop import price_orders
 from tillroll.sources import files
 from tillroll.sources.versioned import VersionedTable
 from tillroll.streaming.totals import accumulated
 
 _TOTALS = (
-    "category string, total_revenue double, cents bigint, order_count bigint, units_sold bigint"
+    f"category string, total_revenue double, cents {CENTS}, order_count bigint, units_sold bigint"
 )
 _MEASURES = ["cents", "order_count", "units_sold"]
 
