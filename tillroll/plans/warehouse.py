@@ -28,7 +28,6 @@ PROGRESS_FILE = "progress.json"
 
 RANK_COLUMNS = ("rank_in_category", "dense_rank_in_category", "row_num_in_category")
 
-# Ranks are stored as int where that is wide enough; Spark reads either width as bigint.
 ENRICHED_SCHEMA = columns(
     customer_id=TEXT,
     product_id=TEXT,
