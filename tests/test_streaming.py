@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import random
-from functools import partial
 from pathlib import Path
 
 import pytest
@@ -19,7 +18,6 @@ from tillroll.streaming.micro_batches import Pace
 from tillroll.streaming.orders import CleanOrders
 
 FILE_BY_FILE = Pace(files_per_batch=1)
-PATIENT_TICKER = partial(jobs.stream_takings_ticker, max_delay="365 days")
 
 STREAMS = {
     "valid_live_orders": (jobs.stream_clean_orders, "live_orders"),
@@ -29,7 +27,7 @@ STREAMS = {
     "weekly_leaders": (jobs.stream_top_products, "live_orders"),
     "hourly_quality": (jobs.stream_quality_monitor, "live_orders"),
     "corrected_category_totals": (jobs.stream_order_changes, "order_changes"),
-    "takings_by_sent_day": (PATIENT_TICKER, "live_orders"),
+    "takings_by_sent_day": (jobs.stream_takings_ticker, "live_orders"),
 }
 
 
@@ -98,15 +96,15 @@ def test_an_invalid_order_is_quarantined_once_with_its_reasons(spark, tmp_path):
     assert tuples(quarantined) == [(*invalid, ["bad_quantity", "missing_customer"])]
 
 
-def test_the_ticker_counts_each_message_once_until_its_delay_has_passed(spark, tmp_path):
+def test_the_ticker_counts_each_message_once_however_late_it_is(spark, tmp_path):
     def message(order_id, sent_at):
         return order_id, "C1", "P2", 1, 0.0, "2025-01-01", sent_at
 
     first, newest = message("first", at(2, 1)), message("newest", at(2, 10))
-    late, too_late = message("late", at(2, 1)), message("too late", at(1, 1))
+    late, very_late = message("late", at(2, 1)), message("very late", at(1, 1))
     inbox, output = Inbox(tmp_path / "in", "live_orders"), str(tmp_path / "out")
-    for batches in ([[first, first], [first, newest]], [[first, late, too_late]]):
+    for batches in ([[first, first], [first, newest]], [[first, late, very_late], [very_late]]):
         inbox.deliver(*batches)
         takings = jobs.stream_takings_ticker(spark, inbox.data_dir, output)
     counts = {row.sent_day: row.order_count for row in takings.collect()}
-    assert counts == {at(2, 1).date(): 2, at(2, 10).date(): 1}
+    assert counts == {at(1, 1).date(): 1, at(2, 1).date(): 2, at(2, 10).date(): 1}

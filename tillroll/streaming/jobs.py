@@ -20,7 +20,7 @@ from tillroll.streaming.corrections import CorrectedOrders
 from tillroll.streaming.intake import Intake
 from tillroll.streaming.micro_batches import UNTIL_CAUGHT_UP, Pace, read_stream, run_stream
 from tillroll.streaming.orders import CleanOrders, LiveSales
-from tillroll.streaming.ticker import MAX_DELAY, Takings, once_within
+from tillroll.streaming.ticker import Takings
 from tillroll.streaming.totals import CustomerTotals, DailyTrend, HourlyQuality, WeeklyLeaders
 
 
@@ -104,17 +104,12 @@ def stream_order_changes(
 
 
 def stream_takings_ticker(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    pace: Pace = UNTIL_CAUGHT_UP,
-    max_delay: str = MAX_DELAY,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
-    """Keep each day's checkout takings current, counting messages up to ``max_delay`` late."""
+    """Keep the checkout's takings current for each day of sending."""
     folder = output_folder(spark, output_dir)
     takings = Takings(spark, folder, _price_list(spark, data_dir))
-    messages = once_within(read_stream(spark, data_dir, "live_orders", pace), max_delay)
-    run_stream(messages, takings.add, folder, pace)
+    _follow_orders(spark, data_dir, folder, pace, takings.add)
     return takings.read()
 
 

@@ -1,46 +1,22 @@
-"""A low-latency count of takings that remembers order ids in Spark's state store.
-
-The other streams are exact for any delay and pay for it with an archive that each batch reads and
-writes. This one keeps no archive, and in return ignores a message that turns up more than
-``max_delay`` behind the newest one seen.
-"""
+"""The checkout's takings by the day on which it sent them, for a live display."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.cleaning.feeds import ORDERS
-from tillroll.functions.dates import utc_date
-from tillroll.functions.money import dollars
-from tillroll.shop import price_orders
+from tillroll.functions.money import CENTS, dollars
 from tillroll.sources import files
 from tillroll.sources.versioned import VersionedTable
+from tillroll.streaming.orders import sales_of
 from tillroll.streaming.totals import accumulated
 
-MAX_DELAY = "14 days"
-
-_SALTS = 4_096
 _TAKINGS = (
-    "sent_day date, total_revenue double, cents bigint, order_count bigint, units_sold bigint"
+    f"sent_day date, total_revenue double, cents {CENTS}, order_count bigint, units_sold bigint"
 )
 _MEASURES = ["cents", "order_count", "units_sold"]
 
 
-def once_within(messages: DataFrame, max_delay: str = MAX_DELAY) -> DataFrame:
-    """A stream of Parquet files without its repeats. The watermark bounds the state.
-
-    Repeats are first dropped per salt, so that a flood of them does not meet in one task.
-    """
-    return (
-        messages.withColumn("salt", F.col("_metadata.row_index") % _SALTS)
-        .withWatermark("sent_at", max_delay)
-        .dropDuplicatesWithinWatermark(["order_id", "salt"])
-        .dropDuplicatesWithinWatermark(["order_id"])
-        .drop("salt")
-    )
-
-
 class Takings:
     """Revenue, orders and units for each UTC day of sending."""
 
@@ -49,25 +25,11 @@ class Takings:
         self._products = products
 
     def add(self, messages: DataFrame, batch_id: int) -> None:
-        """Count a batch from :func:`once_within`.
-
-        Spark does not split hot join keys in a stream with state, so orders that are alike are
-        counted before they are priced.
-        """
-        if self._table.has(batch_id):
-            # The state store takes in a replayed batch only if all of its rows are read.
-            messages.count()
-            return
-        day, orders = utc_date("sent_at").alias("sent_day"), F.col("order_count")
-        alike = (
-            ORDERS.accepted(ORDERS.normalized(messages))
-            .groupBy(day, "product_id", "quantity", "discount")
-            .agg(F.count("*").alias("order_count"))
-        )
-        increments = price_orders(alike, self._products).withColumns(
-            {"cents": F.col("cents") * orders, "units_sold": F.col("quantity") * orders}
+        """Count a batch of first arrivals; however late one is, it adds to its own day."""
+        sales = sales_of(messages, self._products).withColumns(
+            {"order_count": F.lit(1), "units_sold": F.col("quantity")}
         )
-        days = accumulated(self._table, batch_id, increments, _MEASURES)
+        days = accumulated(self._table, batch_id, sales, _MEASURES)
         revenue = dollars("cents").alias("total_revenue")
         self._table.replace(days.select("sent_day", revenue, *_MEASURES), batch_id)
 
