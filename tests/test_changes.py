@@ -12,7 +12,16 @@ from pyspark.sql import functions as F
 
 from tests import odd_shop
 from tests.odd_shop import at
-from tests.support import assert_same_rows, assert_same_table, frame, run_sql, stored_files, tuples
+from tests.support import (
+    assert_same_rows,
+    assert_same_table,
+    final_plan,
+    frame,
+    run_sql,
+    stored_files,
+    tuples,
+    write_data_folder,
+)
 from tillroll import crosscheck
 from tillroll.changes import jobs
 from tillroll.changes.merge import FeedTable
@@ -114,3 +123,46 @@ def test_appending_batches_equals_loading_them_together(spark, tmp_path):
 def test_loading_a_batch_again_adds_nothing(spark, odd_dir, tmp_path):
     assert not jobs.append_new_orders(spark, odd_dir, str(tmp_path)).isEmpty()
     assert jobs.append_new_orders(spark, odd_dir, str(tmp_path)).isEmpty()
+
+
+def test_an_append_reads_only_the_days_around_its_sales(spark, tmp_path, monkeypatch):
+    def sale(order_id, day):
+        return order_id, "guest", "P", 1, 0.0, date(2024, 1, day), float(day)
+
+    schema = f"{ORDERS.clean_schema.toDDL()}, revenue double"
+    timeline, read = SalesTimeline(spark, str(tmp_path)), []
+    timeline.load(frame(spark, schema, [sale(f"O{day}", day) for day in range(1, 31, 3)]))
+
+    def recording(wanted, read_matching=timeline.versions.read_matching):
+        read.extend(row.order_id for row in read_matching(wanted).collect())
+        return read_matching(wanted)
+
+    monkeypatch.setattr(timeline.versions, "read_matching", recording)
+    written = timeline.append(frame(spark, schema, [sale("late", 12)]))
+    assert sorted(read) == ["O10", "O13"]
+    assert_same_rows(
+        tuples(written.select("order_id", "prev_order_revenue", "next_order_revenue")),
+        [("O10", 7.0, 12.0), ("late", 10.0, 13.0), ("O13", 12.0, 16.0)],
+    )
+
+
+def test_earlier_versions_follow_a_grown_log_or_refuse_it(spark, configure, tmp_path):
+    def run(*changed_at):
+        log = [
+            (number, instant, "upsert", f"N{number}", "C", "P", 1, 0.0, "2024-01-01")
+            for number, instant in enumerate(changed_at)
+        ]
+        export = [("O", "C", "P", 1, 0.0, "2024-01-01")]
+        data_dir = write_data_folder(tmp_path / "in", raw_orders=export, order_changes=log)
+        return jobs.orders_as_of(spark, data_dir, str(tmp_path / "out"))
+
+    def order_counts(result):
+        return [row.order_count for row in sorted(result.collect())]
+
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    first = run(at(1, 5), at(3, 5))
+    assert final_plan(first).count("rows-00000000") == 1
+    assert order_counts(first) == [1, 2, 2, 3]
+    assert order_counts(run(at(1, 5), at(3, 5), at(3, 6))) == [1, 2, 2, 4]
+    with pytest.raises(jobs.ClosedPeriodError, match="version 2"):
+        run(at(1, 5), at(3, 5), at(3, 6), at(2, 5))

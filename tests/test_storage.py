@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+import re
 from datetime import date
 from types import SimpleNamespace
 
@@ -9,7 +11,14 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, assert_same_table, frame, stored_files, tuples
+from tests.support import (
+    assert_same_rows,
+    assert_same_table,
+    final_plan,
+    frame,
+    stored_files,
+    tuples,
+)
 from tillroll.sources import files, scratch, tables
 from tillroll.sources.versioned import VersionedTable
 
@@ -50,6 +59,24 @@ class TestScratch:
         stored = scratch.materialize(spark.range(10)).inputFiles()
         assert stored and all(shared in path for path in stored)
 
+    def test_a_scope_removes_its_tables_but_not_its_result(self, spark):
+        with scratch.scratch_scope(spark) as keep_result:
+            step = scratch.materialize(spark.range(10))
+            result = keep_result(step.where("id < 3"))
+        assert not any(files.exists(spark, path) for path in step.inputFiles())
+        assert result.count() == 3
+
+    def test_a_table_goes_once_no_plan_reads_it(self, spark):
+        in_use = scratch.materialize(spark.range(10)).where("id < 3")
+        forgotten = scratch.materialize(spark.range(10)).inputFiles()[0]
+        for _ in range(20):
+            gc.collect()
+            spark._jvm.System.gc()
+            scratch.materialize(spark.range(1))
+            if not files.exists(spark, forgotten):
+                break
+        assert not files.exists(spark, forgotten) and in_use.count() == 3
+
     def test_a_cluster_has_to_name_a_shared_folder(self):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
         with pytest.raises(RuntimeError, match=scratch.SHARED_FOLDER_SETTING):
@@ -57,8 +84,10 @@ class TestScratch:
 
 
 class TestVersionedTable:
-    def test_every_version_stays_readable_through_compactions(self, spark, tmp_path):
-        table = VersionedTable(spark, tmp_path, ["key"], max_layers=3)
+    @pytest.mark.parametrize("bucket_by", [None, "key"])
+    def test_every_version_stays_readable_through_compactions(self, spark, tmp_path, bucket_by):
+        folder = tmp_path / "the shop's 100%"
+        table = VersionedTable(spark, folder, ["key"], max_layers=3, bucket_by=bucket_by)
         batches = [range(40), [1, 2], [2, 50], [3], [], range(30, 70), [50]]
         states = [{}]
         for number, keys in enumerate(batches):
@@ -68,6 +97,27 @@ class TestVersionedTable:
         for number, state in enumerate(states[1:]):
             assert_same_rows(tuples(table.read(number)), state.items())
 
+        chosen = [0, 2, 6]
+        expected = [(*row, number) for number in chosen for row in states[number + 1].items()]
+        assert_same_rows(tuples(table.read_versions(chosen)), expected)
+
+    def test_a_lookup_opens_only_its_buckets_and_shuffles_none(self, spark, configure, tmp_path):
+        table = VersionedTable(spark, tmp_path, ["key"], bucket_by="key")
+        table.upsert(frame(spark, PAIRS, [(key, "old") for key in range(5_000)]))
+        table.upsert(frame(spark, PAIRS, [(7, "new"), (9_000, "new")]))
+        configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+        configure({"spark.sql.shuffle.partitions": "13"})
+
+        few = table.read_matching(frame(spark, "key int", [(7,), (7,), (8,)]))
+        assert re.search("SelectedBucketsCount: [12] out of 8", final_plan(few))
+        assert_same_rows(tuples(few), [(7, "new"), (8, "old")])
+
+        wanted = frame(spark, "key int", zip(range(1, 10_000, 2)))
+        plan = final_plan(table.read_matching(wanted, version=0))
+        assert "Bucketed: true" in plan and plan.count("Exchange") == 1
+        expected = [(key, "new" if key == 7 else "old") for key in range(1, 5_000, 2)]
+        assert_same_rows(tuples(table.read_matching(wanted)), expected)
+
     def test_a_named_version_is_written_once(self, spark, tmp_path):
         table = VersionedTable(spark, tmp_path, ["key"])
         table.upsert(frame(spark, PAIRS, [(1, "first")]), version=0)

@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
-from functools import partial, reduce
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.changes.history import prices_when_sent, version_history
@@ -30,6 +30,10 @@ from tillroll.sources.tables import read_input, store
 MONTH_ENDS = (datetime(2025, 2, 1, tzinfo=UTC), datetime(2025, 3, 1, tzinfo=UTC))
 
 
+class ClosedPeriodError(RuntimeError):
+    """A stored version, which is never altered, no longer agrees with the change log."""
+
+
 def merge_order_changes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -72,18 +76,28 @@ def orders_as_of(
     """Commit the order changes period by period, then read each version back by month.
 
     Version 0 is the export, version n holds the changes before the n-th of the rising ``cutoffs``,
-    and the last version holds them all.
+    and the last version holds them all. On a later run into the same folder, new changes after the
+    last cutoff are merged as well. The earlier periods are closed: if their changes are no longer
+    those that were stored, that is a :class:`ClosedPeriodError`.
     """
     table = _loaded_table(spark, data_dir, output_dir, ORDERS)
     change_log = read_input(spark, data_dir, ORDERS.change_table)
-    passed = [(F.col("changed_at") >= cutoff).cast("int") for cutoff in cutoffs]
-    versions = range(len(cutoffs) + 2)
-    for version in versions[1:]:
-        table.merge(change_log.where(sum(passed, F.lit(1)) == version), version)
-    states = (table.read(version).withColumn("version_no", F.lit(version)) for version in versions)
+    period = sum(((F.col("changed_at") >= cutoff).cast("int") for cutoff in cutoffs), F.lit(1))
+    digests, open_period = _digests(change_log, period), len(cutoffs) + 1
+    for number in range(1, open_period):
+        if not table.versions.has(number):
+            table.merge(change_log.where(period == number), number, digests.get(number))
+        elif table.versions.source_of(number) != digests.get(number):
+            raise ClosedPeriodError(f"version {number} was stored from other changes")
+    latest = table.versions.next_version() - 1
+    if latest < open_period or table.versions.source_of(latest) != digests.get(open_period):
+        recent = change_log.where(period == open_period)
+        latest = table.merge(recent, source=digests.get(open_period)).version
+
+    version_no = F.least("version", F.lit(open_period)).alias("version_no")
     return (
-        reduce(DataFrame.unionByName, states)
-        .groupBy("version_no", F.trunc("order_date", "month").alias("month_start"))
+        table.read_versions([*range(open_period), latest])
+        .groupBy(version_no, F.trunc("order_date", "month").alias("month_start"))
         .agg(
             F.count("*").alias("order_count"),
             F.sum("quantity").alias("units"),
@@ -142,6 +156,13 @@ def price_at_order_time(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _digests(change_log: DataFrame, period: Column) -> dict[int, str]:
+    """For each period with changes, a digest of them that ignores their order and repeats."""
+    changes = change_log.select(period.alias("period"), F.xxhash64("*").alias("hash")).distinct()
+    digest = F.concat_ws("-", F.count("*"), F.hex(F.bit_xor("hash")))
+    return dict(changes.groupBy("period").agg(digest).collect())
+
+
 def _valid_live_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return ORDERS.accepted(ORDERS.candidates(read_input(spark, data_dir, "live_orders")))
 

@@ -9,17 +9,17 @@ from __future__ import annotations
 
 import json
 import logging
-from functools import partial
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.cleaning.feeds import Feed
-from tillroll.operators.joins import lookup
 from tillroll.operators.selection import first_per_key
 from tillroll.session import concurrently
 from tillroll.sources import files
+from tillroll.sources.scratch import materialize, scratch_scope
 from tillroll.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -70,32 +70,32 @@ class FeedTable:
 
     def __init__(self, spark: SparkSession, folder: str, feed: Feed) -> None:
         self.feed = feed
-        self.versions = VersionedTable(spark, files.child(folder, feed.name), [feed.key])
+        path = files.child(folder, feed.name)
+        self.versions = VersionedTable(spark, path, [feed.key], bucket_by=feed.key)
 
     def load(self, clean: DataFrame) -> None:
         """Store the clean rows as version 0, unless the table exists already."""
         self.versions.upsert(before_all_changes(clean), version=0)
 
-    def merge(self, change_log: DataFrame, version: int | None = None) -> MergeReport:
+    def merge(
+        self, change_log: DataFrame, version: int | None = None, source: str | None = None
+    ) -> MergeReport:
         """Apply a batch of changes as the next version, or as the named one if that is missing.
 
         The report is also logged, and kept in the table's folder under ``_reports``.
         """
-        key = self.feed.key
-        # Rows that no change has set yet are skipped by their Parquet statistics.
-        applied = (
-            self.versions.read()
-            .where(F.isnotnull("change_id"))
-            .select(F.col(key).alias("applied_to"), _stamp().alias("applied"))
-        )
-        is_outdated = (F.col(key) == F.col("applied_to")) & (_stamp() <= F.col("applied"))
-        news = last_changes(self.feed, change_log).join(applied, is_outdated, "left_anti")
-        report = MergeReport(
-            *concurrently(
-                self.versions.spark,
-                [partial(self.versions.upsert, news, version), self._dropped(change_log).count],
-            )
-        )
+        key, spark = self.feed.key, self.versions.spark
+
+        def store() -> int:
+            with scratch_scope(spark):
+                changes = materialize(last_changes(self.feed, change_log))
+                applied = self.versions.read_matching(changes).where(F.isnotnull("change_id"))
+                applied = applied.select(F.col(key).alias("applied_to"), _stamp().alias("applied"))
+                is_outdated = (F.col(key) == F.col("applied_to")) & (_stamp() <= F.col("applied"))
+                news = changes.join(applied, is_outdated, "left_anti")
+                return self.versions.upsert(news, version, source)
+
+        report = MergeReport(*concurrently(spark, [store, self._dropped(change_log).count]))
         self._keep(report)
         return report
 
@@ -103,11 +103,15 @@ class FeedTable:
         """The rows that exist in a version, by default the latest, with ``last_change_id``."""
         return self._existing(self.versions.read(version))
 
+    def read_versions(self, versions: Sequence[int]) -> DataFrame:
+        """The rows that exist in each of these versions, with that ``version``."""
+        return self._existing(self.versions.read_versions(versions), "version")
+
     def difference(self, version: int) -> tuple[DataFrame, DataFrame]:
         """What a merge did: the rows that it replaced or removed, and the rows that it put in."""
         upserted = self.versions.upserted_in(version)
-        earlier = lookup(self.read(version - 1), upserted, self.feed.key, "left_semi")
-        return earlier, self._existing(upserted)
+        earlier = self.versions.read_matching(upserted, version - 1)
+        return self._existing(earlier), self._existing(upserted)
 
     def _keep(self, report: MergeReport) -> None:
         path = files.child(self.versions.path, "_reports", f"{report.version:08d}.json")
@@ -115,9 +119,9 @@ class FeedTable:
         level = logging.WARNING if report.dropped_upserts else logging.INFO
         log.log(level, "%s: version %d stored, %d invalid upserts dropped", self.feed.name, *report)
 
-    def _existing(self, rows: DataFrame) -> DataFrame:
+    def _existing(self, rows: DataFrame, *more: str) -> DataFrame:
         last_change = F.col("change_id").alias("last_change_id")
-        return rows.where(~F.col("is_deleted")).select(*self.feed.columns, last_change)
+        return rows.where(~F.col("is_deleted")).select(*self.feed.columns, last_change, *more)
 
     def _dropped(self, change_log: DataFrame) -> DataFrame:
         invalid = self.feed.normalized(change_log).where(~_is_delete() & ~self.feed.is_valid)

@@ -2,61 +2,109 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.cleaning.feeds import ORDERS
-from tillroll.operators.joins import lookup, without_keys_of
+from tillroll.operators.joins import lookup
 from tillroll.operators.sliced_window import following, previous, slicing_sample
 from tillroll.plans.enrich import customer_timelines, neighbour_revenues
+from tillroll.session import concurrently
 from tillroll.sources import files
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import materialize, scratch_scope
 from tillroll.sources.versioned import VersionedTable
 
 _SALE_COLUMNS = (*ORDERS.columns, "revenue")
+_DAY = ["customer_id", "order_date"]
 
 
 class SalesTimeline:
     """Stored sales, each with the revenue of its customer's sale before and after it.
 
-    ``added_in`` is the version of the table that brought a sale.
+    ``added_in`` is the version of the table that brought a sale. The sales lie in buckets by
+    customer and day, which spreads even a guest account. Two narrow tables beside them tell which
+    order ids are there and on which days each customer bought, so no batch has to scan the sales.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.versions = VersionedTable(spark, files.child(folder, "sales_timeline"), ["order_id"])
+        def table(name: str, keys: list[str], bucket_by: str) -> VersionedTable:
+            return VersionedTable(spark, files.child(folder, name), keys, bucket_by=bucket_by)
+
+        self._spark = spark
+        self.versions = table("sales_timeline", ["order_id"], "customer_day")
+        self._order_ids = table("sales_timeline_ids", ["order_id"], "order_id")
+        self._days = table("sales_timeline_days", _DAY, "customer_id")
 
     def load(self, sales: DataFrame) -> None:
         """Store the first sales as version 0, unless the table exists already."""
-        if not self.versions.has(0):
-            rows = materialize(sales.select(*_SALE_COLUMNS, F.lit(0).alias("added_in")))
+        if self.versions.has(0):
+            return
+        with scratch_scope(self._spark):
+            rows = materialize(_as_stored(sales, 0))
             timelines = customer_timelines(slicing_sample(rows))
             self.versions.upsert(timelines.with_columns(rows, **neighbour_revenues()), version=0)
 
     def append(self, sales: DataFrame) -> DataFrame:
         """Add the sales that are not stored yet; returns all rows written, flagged ``is_new``.
 
-        A late order may land between two stored ones. Only the timelines of the batch's customers
-        are sorted, and only the new sales and their direct neighbours are written.
+        A late order may land between two stored ones. Only the days around each new sale are read
+        and sorted, and only the new sales and their direct neighbours are written.
         """
         version = self.versions.next_version()
-        stored = self.versions.read().select(*_SALE_COLUMNS, "added_in")
-        batch = materialize(sales.select(*_SALE_COLUMNS, F.lit(version).alias("added_in")))
-        new = without_keys_of(batch, stored, "order_id")
-        customers = batch.select("customer_id").distinct()
-        their_sales = lookup(stored, customers, "customer_id", "left_semi")
-        affected = materialize(new.unionByName(their_sales))
+        updates = [partial(self._catch_up, each, version) for each in (self._order_ids, self._days)]
+        concurrently(self._spark, updates)
 
         is_new = F.col("added_in") == version
         sale = F.struct("revenue", is_new.alias("is_new"))
-        repaired = (
-            customer_timelines(slicing_sample(affected))
-            .with_columns(affected, before=previous(sale), after=following(sale))
-            .where(is_new | F.col("before.is_new") | F.col("after.is_new"))
-            .select(
-                *stored.columns,
-                F.col("before.revenue").alias("prev_order_revenue"),
-                F.col("after.revenue").alias("next_order_revenue"),
+
+        def repaired(stored: str, neighbour: str) -> Column:
+            has_changed = is_new | F.col(neighbour)["is_new"]
+            revenue = F.when(has_changed, F.col(neighbour)["revenue"]).otherwise(F.col(stored))
+            return revenue.alias(stored)
+
+        with scratch_scope(self._spark):
+            batch = materialize(_as_stored(sales, version))
+            known = self._order_ids.read_matching(batch)
+            new = materialize(lookup(batch, known, "order_id", "left_anti"))
+            around = self.versions.read_matching(self._days_around(new))
+            affected = materialize(new.unionByName(around, allowMissingColumns=True))
+            touched = (
+                customer_timelines(slicing_sample(affected))
+                .with_columns(affected, before=previous(sale), after=following(sale))
+                .where(is_new | F.col("before.is_new") | F.col("after.is_new"))
+                .select(
+                    *new.columns,
+                    repaired("prev_order_revenue", "before"),
+                    repaired("next_order_revenue", "after"),
+                )
             )
-        )
-        self.versions.upsert(repaired, version)
+            self.versions.upsert(touched, version)
         return self.versions.upserted_in(version).withColumn("is_new", is_new)
+
+    def _catch_up(self, narrow_table: VersionedTable, versions: int) -> None:
+        """Derive what a narrow table lacks from the committed sales, so no crash can part them."""
+        for version in range(narrow_table.next_version(), versions):
+            keys = self.versions.upserted_in(version).select(*narrow_table.keys)
+            narrow_table.upsert(keys.distinct(), version)
+
+    def _days_around(self, new: DataFrame) -> DataFrame:
+        """The ``customer_day`` of each new sale, and that customer's days just before and after."""
+        stored = self._days.read_matching(new).withColumn("has_new", F.lit(False))
+        nearby = Window.partitionBy("customer_id").orderBy("order_date").rowsBetween(-1, 1)
+        return (
+            stored.unionByName(new.select(*_DAY, F.lit(True).alias("has_new")))
+            .groupBy(*_DAY)
+            .agg(F.max("has_new").alias("has_new"))
+            .select(_customer_day(), F.max("has_new").over(nearby).alias("is_near"))
+            .where("is_near")
+        )
+
+
+def _customer_day() -> Column:
+    return F.xxhash64(*_DAY).alias("customer_day")
+
+
+def _as_stored(sales: DataFrame, version: int) -> DataFrame:
+    return sales.select(*_SALE_COLUMNS, F.lit(version).alias("added_in"), _customer_day())

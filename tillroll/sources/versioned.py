@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,10 +14,20 @@ from tillroll.operators.joins import lookup
 from tillroll.operators.selection import first_per_key
 from tillroll.session import status_frame
 from tillroll.sources import files
-from tillroll.sources.tables import read_parquet, write_parquet
+from tillroll.sources.scratch import materialize
+from tillroll.sources.tables import (
+    bucket_count,
+    read_buckets,
+    read_parquet,
+    save_in_buckets,
+    write_parquet,
+)
 
 MAX_LAYERS = 12
 
+# Up to this many wanted values are named in the scan. More would touch nearly every bucket anyway.
+_NAMED_VALUES = 500
+
 
 class VersionedTable:
     """A table with one row per key, in versions numbered from 0. Upserted keys are never null.
@@ -27,7 +37,10 @@ class VersionedTable:
     of the table. Committed files are never touched again: a job that stops midway leaves nothing
     that a reader can see, and every earlier version stays as it was. There is one writer at a time.
 
-    A table with a declared ``schema`` reads as empty before its first version.
+    A large table names a column to ``bucket_by``, whose value never changes for a key. The first
+    layer and the compacted ones are then stored in sorted hash buckets of it, for
+    :meth:`read_matching`. A table with a declared ``schema`` reads as empty before its first
+    version.
     """
 
     def __init__(
@@ -37,12 +50,14 @@ class VersionedTable:
         keys: Sequence[str],
         schema: str | None = None,
         max_layers: int = MAX_LAYERS,
+        bucket_by: str | None = None,
     ) -> None:
         self.spark = spark
         self.path = str(path)
         self.keys = list(keys)
         self._schema = schema
         self._max_layers = max_layers
+        self._bucket_by = bucket_by
 
     def has(self, version: int) -> bool:
         """Whether the version has been committed."""
@@ -58,53 +73,96 @@ class VersionedTable:
                 step //= 2
         return count
 
-    def upsert(self, rows: DataFrame, version: int | None = None) -> int:
+    def upsert(self, rows: DataFrame, version: int | None = None, source: str | None = None) -> int:
         """Commit a version in which ``rows`` replace or add their keys, and return its number.
 
         Naming the ``version`` makes the call repeatable: if it exists already, nothing happens.
+        ``source`` is a note of what the rows were made from.
         """
-        return self._add_version(rows, version, keep_other_keys=True)
+        return self._add_version(rows, version, source, keep_other_keys=True)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> int:
         """Like :meth:`upsert`, but the new version holds ``rows`` and nothing else."""
-        return self._add_version(rows, version, keep_other_keys=False)
+        return self._add_version(rows, version, None, keep_other_keys=False)
+
+    def source_of(self, version: int) -> str | None:
+        """The note that a version was committed with."""
+        return self._commit(version).get("source")
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as of a version, by default the latest."""
-        version = self.next_version() - 1 if version is None else version
-        if version < 0 and self._schema:
-            return status_frame(self.spark, [], self._schema)
-        commit = self._commit(version)
-        return self._overlay(commit["layers"], StructType.fromJson(commit["schema"]))
+        return self._read(version, lambda layer: layer)
+
+    def read_matching(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
+        """Only the rows that agree with any of ``wanted`` in the column that the buckets go by.
+
+        Each layer is filtered before they are overlaid. The wanted values are sent to the buckets,
+        which are never shuffled, and a few values open only the buckets that they fall into.
+        """
+        column = self._bucket_by
+        values = materialize(wanted.select(column).distinct())
+        some = [value for (value,) in values.take(_NAMED_VALUES + 1)]
+        if len(some) <= _NAMED_VALUES:
+            is_wanted = F.col(column).isin(some)
+            return self._read(version, lambda layer: layer.where(is_wanted))
+        return self._read(version, lambda layer: layer.join(values, column, "left_semi"))
+
+    def read_versions(self, versions: Sequence[int]) -> DataFrame:
+        """Several versions of a table that has only had upserts, from one scan of its rows.
+
+        Each row comes once for every ``version`` in which it holds.
+        """
+        base, last = self.upserted_in(0), max(versions)
+        periods = base.withColumns({"_from": F.lit(0), "_until": F.lit(None).cast("int")})
+        if last:
+            later = (self.upserted_in(n).withColumn("_from", F.lit(n)) for n in range(1, last + 1))
+            changes = reduce(DataFrame.unionByName, later)
+            first_changes = changes.groupBy(*self.keys).agg(F.min("_from").alias("_until"))
+            next_change = F.lead("_from").over(Window.partitionBy(*self.keys).orderBy("_from"))
+            periods = lookup(periods.drop("_until"), first_changes, self.keys, "left")
+            periods = periods.unionByName(changes.withColumn("_until", next_change))
+        holds = F.filter(
+            F.lit(list(versions)),
+            lambda each: (F.col("_from") <= each) & (each < F.coalesce("_until", F.lit(last + 1))),
+        )
+        return periods.select(*base.columns, F.explode(holds).alias("version"))
 
     def upserted_in(self, version: int) -> DataFrame:
         """Only the rows that a version replaced or added."""
         schema = StructType.fromJson(self._commit(version)["schema"])
         return read_parquet(self.spark, files.child(self.path, f"rows-{version:08d}"), schema)
 
-    def _add_version(self, rows: DataFrame, version: int | None, keep_other_keys: bool) -> int:
+    def _read(self, version: int | None, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        version = self.next_version() - 1 if version is None else version
+        if version < 0 and self._schema:
+            return status_frame(self.spark, [], self._schema)
+        commit = self._commit(version)
+        schema = StructType.fromJson(commit["schema"])
+        layers = [narrow(self._read_layer(layer, schema)) for layer in commit["layers"]]
+        return self._overlay(layers).select(*schema.names)
+
+    def _add_version(
+        self, rows: DataFrame, version: int | None, source: str | None, keep_other_keys: bool
+    ) -> int:
         version = self.next_version() if version is None else version
         if self.has(version):
             return version
         layers = self._commit(version - 1)["layers"] if version and keep_other_keys else []
-        layers.append(self._write_layer(rows, f"rows-{version:08d}"))
+        layers.append(self._write_layer(rows, f"rows-{version:08d}", is_large=not layers))
         if len(layers) > self._max_layers:
             layers = self._compacted(layers, rows.schema, f"compacted-{version:08d}")
-        commit = {"schema": rows.schema.jsonValue(), "layers": layers}
+        commit = {"schema": rows.schema.jsonValue(), "layers": layers, "source": source}
         files.publish_text(self.spark, self._commit_path(version), json.dumps(commit))
         return version
 
-    def _overlay(self, layers: list[dict], schema: StructType) -> DataFrame:
+    def _overlay(self, layers: list[DataFrame]) -> DataFrame:
         """For each key the row of the newest layer. The large first layer is only filtered."""
-        base, *newer = (
-            read_parquet(self.spark, files.child(self.path, layer["folder"]), schema)
-            for layer in layers
-        )
+        base, *newer = layers
         if not newer:
             return base
         numbered = (layer.withColumn("_layer", F.lit(age)) for age, layer in enumerate(newer))
         changes = reduce(DataFrame.unionByName, numbered)
-        untouched = lookup(base, changes, self.keys, "left_anti")
+        untouched = base.join(changes, self.keys, "left_anti")
         if len(newer) > 1:
             changes = first_per_key(changes, self.keys, [F.desc("_layer")])
         return changes.drop("_layer").unionByName(untouched)
@@ -113,10 +171,24 @@ class VersionedTable:
         """Fold the upserts into one layer, and the base too once they reach a quarter of it."""
         base, *newer = layers
         kept = [base] if 4 * sum(layer["rows"] for layer in newer) < base["rows"] else []
-        return [*kept, self._write_layer(self._overlay(layers[len(kept) :], schema), folder)]
-
-    def _write_layer(self, rows: DataFrame, folder: str) -> dict:
-        return {"folder": folder, "rows": write_parquet(rows, files.child(self.path, folder))}
+        folded = self._overlay([self._read_layer(layer, schema) for layer in layers[len(kept) :]])
+        return [*kept, self._write_layer(folded, folder, is_large=True)]
+
+    def _write_layer(self, rows: DataFrame, folder: str, is_large: bool) -> dict:
+        path, column = files.child(self.path, folder), self._bucket_by
+        if not (is_large and column):
+            return {"folder": folder, "rows": write_parquet(rows, path)}
+        buckets = bucket_count(rows)
+        writer = rows.repartition(buckets, column).write.mode("overwrite").sortBy(column)
+        save_in_buckets(self.spark, writer, path, column, buckets)
+        written = read_parquet(self.spark, path, rows.schema).count()
+        return {"folder": folder, "rows": written, "buckets": buckets}
+
+    def _read_layer(self, layer: dict, schema: StructType) -> DataFrame:
+        path = files.child(self.path, layer["folder"])
+        if self._bucket_by and "buckets" in layer:
+            return read_buckets(self.spark, path, schema, self._bucket_by, layer["buckets"])
+        return read_parquet(self.spark, path, schema)
 
     def _commit(self, version: int) -> dict:
         if not self.has(version):

@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from tillroll.cleaning.feeds import ORDERS
 from tillroll.functions.dates import is_one_of, utc_hour
-from tillroll.functions.money import dollars, mean_dollars
+from tillroll.functions.money import CENTS, dollars, mean_dollars
 from tillroll.kpis.reports import TOP
 from tillroll.operators.joins import lookup
 from tillroll.operators.selection import top_per_group
 from tillroll.shop import sales_measures
 from tillroll.sources import files
-from tillroll.sources.schemas import BIGINT, TEXT, columns
+from tillroll.sources.schemas import BIGINT, TEXT, WHOLE_CENTS, columns
+from tillroll.sources.scratch import materialize
 from tillroll.sources.versioned import VersionedTable
 from tillroll.streaming.intake import DailyLog, sent_days
 from tillroll.streaming.micro_batches import BATCH_ID
@@ -31,20 +32,20 @@ WINDOW_DAYS = 7
 # Each table keeps the exact ``cents`` beside its published columns, for the next batch to add to.
 _DAYS = (
     "order_date date, daily_revenue double, daily_orders bigint, avg_daily_order_value double, "
-    "cents bigint"
+    f"cents {CENTS}"
 )
 _HOURS = (
     "hour_start timestamp, rows_received bigint, order_count bigint, repeated_rows bigint, "
     "invalid_orders bigint, late_orders bigint, unknown_product_orders bigint"
 )
 _CUSTOMERS = (
-    "customer_id string, order_count bigint, total_spend double, cents bigint, "
+    f"customer_id string, order_count bigint, total_spend double, cents {CENTS}, "
     "last_order_id string, last_order_date date, last_order_revenue double, "
     "prev_order_id string, prev_order_date date, prev_order_revenue double"
 )
 _LEADERS = (
     "window_start date, position int, product_id string, total_revenue double, "
-    "units_sold bigint, cents bigint"
+    f"units_sold bigint, cents {CENTS}"
 )
 
 
@@ -124,7 +125,8 @@ class CustomerTotals:
 
     def __init__(self, spark: SparkSession, folder: str, products: DataFrame) -> None:
         path = files.child(folder, "customer_totals")
-        self._table = VersionedTable(spark, path, ["customer_id"], _CUSTOMERS)
+        key = "customer_id"
+        self._table = VersionedTable(spark, path, [key], _CUSTOMERS, bucket_by=key)
         self._products = products
 
     def add(self, messages: DataFrame, batch_id: int) -> None:
@@ -132,9 +134,8 @@ class CustomerTotals:
         sales = sales_of(messages, self._products).select(
             "customer_id", "order_id", "order_date", "revenue", "cents", F.lit(1).alias("orders")
         )
-        customers = sales.select("customer_id").distinct()
-        known = self._table.read(batch_id - 1).join(customers, "customer_id", "left_semi")
-        sales = sales.unionByName(self._as_sales(known))
+        sales = materialize(sales)
+        sales = sales.unionByName(self._as_sales(self._table.read_matching(sales, batch_id - 1)))
 
         totals = sales.groupBy("customer_id").agg(
             F.sum("orders").alias("order_count"),
@@ -185,7 +186,7 @@ class WeeklyLeaders:
         self._product_days = DailyLog(
             spark,
             files.child(folder, "product_days"),
-            columns(product_id=TEXT, cents=BIGINT, units=BIGINT),
+            columns(product_id=TEXT, cents=WHOLE_CENTS, units=BIGINT),
         )
         self._table = VersionedTable(
             spark, files.child(folder, "weekly_leaders"), ["window_start", "position"], _LEADERS
