@@ -11,7 +11,7 @@ import pytest
 
 from tests.support import assert_same_rows, frame, tuples
 from tillroll.sources.csv_feeds import parse_lines, read_feed_files
-from tillroll.sources.exports import raw_feeds
+from tillroll.sources.exports import fingerprint, raw_feeds
 from tillroll.sources.schemas import RAW_CUSTOMERS, RAW_PRODUCTS
 from tillroll.sources.tables import MissingInputError
 
@@ -68,6 +68,23 @@ def test_a_feed_may_be_spread_over_files_of_different_kinds(spark, tmp_path):
     )
 
 
+def test_a_blank_first_line_is_the_header(spark, tmp_path):
+    (tmp_path / "products.csv").write_text("\nP1,Amp,Toys,1\nP2,Amp,Toys,2\n")
+    (tmp_path / "products_2.csv").write_bytes(" \r\n\r\nP3,Amp,Toys,3\r\n".encode("utf-8-sig"))
+    (tmp_path / "products_3.csv").write_text(f"{HEADER}\n\nP4,Amp,Toys,4\n")
+    expected = [(f"P{number}", "Amp", "Toys", float(number), False) for number in range(1, 5)]
+    assert_same_rows(tuples(read_feed_files(spark, str(tmp_path), "products")), expected)
+
+
+def test_the_fingerprint_notices_a_file_that_changes_inside_a_feed_folder(spark, tmp_path):
+    (tmp_path / "orders" / "2024").mkdir(parents=True)
+    digests = set()
+    for content in ("order_id\nO1\n", "order_id\nO1\nO2\n"):
+        (tmp_path / "orders" / "2024" / "a.csv").write_text(content)
+        digests |= {fingerprint(spark, str(tmp_path)) for _ in range(2)}
+    assert len(digests) == 2
+
+
 def test_one_large_file_is_read_by_many_tasks(spark, configure, tmp_path):
     configure({"spark.sql.files.maxPartitionBytes": "4k"})
     lines = [f"P{number},Amp,Toys,{number}" for number in range(2_000)]

@@ -21,7 +21,8 @@ _BYTE_ORDER_MARK = chr(0xFEFF)
 
 # With no quoting and a Unicode noncharacter as the separator, Spark's CSV source handles headers,
 # compression and file splits, but passes each line on as a single field.
-_WHOLE_LINES = {"header": True, "sep": chr(0xFDD0), "quote": "", "lineSep": "\n"}
+_LINES = {"lineSep": "\n", "recursiveFileLookup": True}
+_WHOLE_LINES = {"header": True, "sep": chr(0xFDD0), "quote": "", **_LINES}
 
 
 def feed_files(spark: SparkSession, input_dir: str, feed: str) -> list[files.Entry]:
@@ -36,16 +37,35 @@ def feed_files(spark: SparkSession, input_dir: str, feed: str) -> list[files.Ent
 def read_feed_files(spark: SparkSession, input_dir: str, feed: str) -> DataFrame:
     """The typed rows of one feed, with the flag ``is_malformed``.
 
-    Spark splits large files and drops each file's header.
+    Spark splits large files and drops each file's header, which is its first line even if blank.
     """
     paths = [files.glob_escape(entry.path) for entry in feed_files(spark, input_dir, feed)]
     if not paths:
         raise MissingInputError(feed, input_dir)
     lines = spark.read.options(**_WHOLE_LINES).csv(paths, "line_text string")
+    lines = lines.union(_lines_after_blank_headers(spark, paths))
     without_line_end = lines.withColumn("line_text", F.rtrim("line_text", F.lit("\r")))
     return parse_lines(without_line_end, RAW_FEEDS[feed])
 
 
+def _lines_after_blank_headers(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The records that Spark's CSV source takes for a header, as it passes over blank lines."""
+    first_blocks = (
+        spark.read.options(**_LINES)
+        .text(paths)
+        .where(F.col("_metadata.file_block_start") == 0)
+        .select("value", "_metadata.file_path", F.monotonically_increasing_id().alias("place"))
+    )
+    filled_place = F.when(F.col("value").rlike(r"[^\x00-\x20]"), F.col("place"))
+    starts_blank = F.min(filled_place) > F.min("place")
+    return (
+        first_blocks.groupBy(F.xxhash64("file_path"))
+        .agg(F.when(starts_blank, F.min_by("value", filled_place)).alias("line_text"))
+        .select("line_text")
+        .dropna()
+    )
+
+
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Replace the column ``line_text`` by the schema's columns and ``is_malformed``.
 

@@ -29,7 +29,8 @@ def raw_feeds(spark: SparkSession, data_dir: str) -> RawFeeds:
 
 
 def fingerprint(spark: SparkSession, data_dir: str) -> str:
-    """A digest of the paths, sizes and times of the feeds, to notice when they are replaced."""
+    """A digest of the paths, sizes and times of the feeds' files, to notice when any changes."""
     entries = files.listing(spark, data_dir, "raw_*.parquet")
     entries += [entry for feed in RAW_FEEDS for entry in feed_files(spark, data_dir, feed)]
-    return hashlib.sha256(repr(entries).encode()).hexdigest()
+    every_file = [each for entry in entries for each in files.files_below(spark, entry.path)]
+    return hashlib.sha256(repr(every_file).encode()).hexdigest()
