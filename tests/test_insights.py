@@ -6,15 +6,15 @@ import math
 import random
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
-from datetime import date
+from datetime import date, timedelta
 from itertools import combinations
 
 import pytest
 
-from tests.support import assert_same_rows, frame, run_sql, tuples
+from tests.support import assert_same_rows, frame, run_sql, tuples, write_data_folder
 from tillroll import crosscheck
 from tillroll.insights import jobs
-from tillroll.insights.baskets import product_pairs
+from tillroll.insights.baskets import bulk_candidates, product_pairs
 from tillroll.sources.tables import read_csv
 
 
@@ -27,7 +27,9 @@ def over_sales(data_dir, sql):
     return tuples(run_sql(data_dir, crosscheck.expanded(f"-- uses: sales\n{sql}")))
 
 
-@pytest.mark.parametrize(("min_supporters", "small_basket"), [(3, 100), (3, 20), (3, 4), (1, 4)])
+@pytest.mark.parametrize(
+    ("min_supporters", "small_basket"), [(3, 100), (3, 20), (3, 4), (3, 1), (2, 4), (1, 4)]
+)
 def test_pairs_are_exact_however_many_accounts_count_as_bulk(spark, min_supporters, small_basket):
     draw = random.Random(11)
     basket_sizes = {"guest": 35, "big 1": 15, "big 2": 12, "big 3": 12}
@@ -57,6 +59,35 @@ def test_pairs_are_exact_however_many_accounts_count_as_bulk(spark, min_supporte
     )
 
 
+@pytest.mark.parametrize("sharing_a_day", ["A", "AB"])
+def test_huge_baskets_propose_no_pairs_that_too_few_accounts_share(spark, sharing_a_day):
+    first_day = date(2020, 1, 1)
+    items = [
+        (who, first_day + timedelta(0 if who in sharing_a_day else number), f"P{number}", heft)
+        for who, heft in (("A", 1_000), ("B", 2_000), ("C", 3_000))
+        for number in range(1_000)
+    ]
+    schema = "customer_id string, order_date date, product_id string, largest_basket bigint"
+    assert bulk_candidates(frame(spark, schema, items), min_supporters=3, block_size=32).isEmpty()
+
+
+def test_buyers_are_lost_in_a_month_without_sales_and_the_flow_balances(spark, tmp_path):
+    visits = [("A", 1), ("B", 1), ("A", 4), ("C", 4), ("C", 5)]
+    data_dir = write_data_folder(
+        tmp_path,
+        raw_customers=[(who, "Al", "Reno", "NV", "2020-01-01") for who in "ABC"],
+        raw_products=[("P", "Amp", "Toys", 5.0)],
+        raw_orders=[(f"{who}{n}", who, "P", 1, 0.0, f"2024-0{n}-15") for who, n in visits],
+    )
+    assert sorted(tuples(jobs.monthly_customer_flow(spark, data_dir))) == [
+        ("2024-01", 2, 2, 0, 0, 0),
+        ("2024-02", 0, 0, 0, 0, 2),
+        ("2024-03", 0, 0, 0, 0, 0),
+        ("2024-04", 2, 1, 0, 1, 0),
+        ("2024-05", 1, 0, 1, 0, 1),
+    ]
+
+
 def test_estimated_buyers_are_within_five_percent(spark, data_dir):
     exact = over_sales(
         data_dir,

@@ -9,11 +9,14 @@ therefore treated in two ways, and the result is exact for both:
 
 A pair that only bulk accounts support has to become a candidate too. If it needs k supporters,
 the lightest of them is not among the k - 1 heaviest buyers of either product. So those heaviest
-buyers never have to propose a product, and the largest accounts propose nothing at all.
+buyers never have to propose a product, and the largest accounts propose nothing at all. What is
+left of a large basket is paired only within the parts that heavier baskets hold too.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,7 +54,7 @@ def product_pairs(
     pairs = _support_in_small_baskets(items.where(F.isnull("largest_basket")))
     pairs = pairs.where(F.col("supporters") + bulk_count >= min_supporters)
     if bulk_count >= min_supporters:
-        proposed = _proposals(bulk_items, min_supporters, small_basket)
+        proposed = bulk_candidates(bulk_items, min_supporters, small_basket)
         pairs = _added_up(pairs.unionByName(proposed.withColumn("supporters", F.lit(0))))
     pairs = _with_buyer_counts(pairs, items)
     if bulk_count:
@@ -81,31 +84,70 @@ def _support_in_small_baskets(items: DataFrame) -> DataFrame:
     )
 
 
-def _proposals(bulk_items: DataFrame, min_supporters: int, block_size: int) -> DataFrame:
+def bulk_candidates(bulk_items: DataFrame, min_supporters: int, block_size: int) -> DataFrame:
     """A superset of the pairs that bulk accounts alone could carry.
 
-    What is left of a basket is paired block by block, so that no task gets a whole one.
+    A ``group`` is what some baskets have in common, and ``weight`` ranks the heaviest of their
+    accounts. It starts as a basket, and takes on one heavier basket for each further supporter.
     """
-    holding = ["customer_id", "product_id"]
+    basket = F.xxhash64(*_BASKET).alias("group")
+    weight = F.struct("largest_basket", "customer_id").alias("weight")
+    holders = materialize(bulk_items.select("product_id", basket, weight))
     heaviest = top_per_group(
-        bulk_items.select(*holding, "largest_basket").distinct(),
-        ["product_id"],
-        [F.desc("largest_basket"), "customer_id"],
-        min_supporters - 1,
+        holders.drop("group").distinct(), ["product_id"], [F.desc("weight")], min_supporters - 1
+    )
+    groups = materialize(lookup(holders, heaviest, ["product_id", "weight"], "left_anti"))
+    undivided = []
+    for _ in range(min_supporters - 1):
+        if parts := _parts(groups, holders, block_size):
+            whole, groups = parts
+            undivided.append(whole)
+        else:
+            break
+    return _pairs_within(reduce(DataFrame.unionByName, undivided, groups), block_size)
+
+
+def _parts(
+    groups: DataFrame, holders: DataFrame, small_group: int
+) -> tuple[DataFrame, DataFrame] | None:
+    """Divide groups by the heavier baskets that hold their products, where that saves pairs.
+
+    Returns the groups that stay whole and the parts of the others, or nothing if none is worth it.
+    """
+    pairs = F.count("*") * (F.count("*") - 1)
+    holdings = holders.groupBy("product_id").agg(F.count("*").alias("baskets"))
+    promising = materialize(
+        lookup(groups, holdings, "product_id")
+        .groupBy("group")
+        .agg(F.count("*").alias("size"), pairs.alias("pairs"), F.sum("baskets").alias("effort"))
+        .where((F.col("size") > small_group) & (F.col("effort") < F.col("pairs")))
     )
-    rest = lookup(bulk_items, heaviest, holding, "left_anti")
-    blocks = rest.groupBy(*_BASKET).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    rest = materialize(lookup(rest, blocks, _BASKET))
-    own_block = F.pmod(F.xxhash64("product_id"), F.col("blocks"))
-    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    block = [*_BASKET, "block"]
-    firsts = rest.select(*_BASKET, own_block.alias("block"), F.col("product_id").alias("product_a"))
-    seconds = rest.select(
-        *_BASKET, every_block.alias("block"), F.col("product_id").alias("product_b")
+    if promising.isEmpty():
+        return None
+    others = holders.toDF("product_id", "other", "heavier")
+    shared = lookup(lookup(groups, promising, "group", "left_semi"), others, "product_id")
+    shared = materialize(shared.where(F.col("heavier") > F.col("weight")))
+    left = shared.groupBy("group", "other").agg(pairs.alias("left")).groupBy("group").sum("left")
+    divided = lookup(promising, left.toDF("group", "left"), "group", "left").where(
+        F.coalesce("left", F.lit(0)) <= F.col("pairs")
     )
+    parts = lookup(shared, divided, "group", "left_semi").select(
+        "product_id", F.xxhash64("group", "other").alias("group"), F.col("heavier").alias("weight")
+    )
+    return lookup(groups, divided, "group", "left_anti"), materialize(parts)
+
+
+def _pairs_within(groups: DataFrame, block_size: int) -> DataFrame:
+    """The pairs of each group, listed block by block, so that no task gets a whole one."""
+    blocks = groups.groupBy("group").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    groups = materialize(lookup(groups, blocks, "group"))
+    own_block = F.pmod(F.xxhash64("product_id"), F.col("blocks")).alias("block")
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
+    firsts = groups.select("group", own_block, F.col("product_id").alias("product_a"))
+    seconds = groups.select("group", every_block, F.col("product_id").alias("product_b"))
     return (
-        firsts.repartition(shuffle_partitions(rest), *block)
-        .join(seconds.hint("merge"), block)
+        firsts.repartition(shuffle_partitions(groups), "group", "block")
+        .join(seconds.hint("merge"), ["group", "block"])
         .where(F.col("product_a") < F.col("product_b"))
         .select(*_PAIR)
     )

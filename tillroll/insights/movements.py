@@ -43,24 +43,34 @@ def revenue_effects(shop: Shop) -> DataFrame:
 def buyer_flow(shop: Shop) -> DataFrame:
     """Each month's known buyers as new, retained from the month before, or returned after a gap.
 
-    ``lost_customers`` bought in the calendar month before and not in this one.
+    ``lost_customers`` bought in the calendar month before and not in this one. Every month from the
+    first buyer to the last has a row, so the new and returned less the lost add up to the active.
     """
     month = month_number("month_start")
     gap = month - F.lag(month).over(Window.partitionBy("customer_id").orderBy("month_start"))
-    # This window has no partitions, but it sees only one row per calendar month.
-    active_before = F.sum("active_customers").over(Window.orderBy(month).rangeBetween(-1, -1))
-    lost = F.coalesce(active_before, F.lit(0)) - F.col("retained_customers")
+    counts = {
+        "active_customers": F.count("*"),
+        "new_customers": F.count_if(F.isnull("gap")),
+        "retained_customers": F.count_if(F.col("gap") == 1),
+        "returned_customers": F.count_if(F.col("gap") > 1),
+    }
+    # These windows have no partitions, but they see only one row per calendar month.
+    next_month = F.lead("month_start").over(Window.orderBy("month_start"))
+    until_next = F.coalesce(F.add_months(next_month, -1), "month_start")
+    active_before = F.lag("active_customers", default=0).over(Window.orderBy("month"))
+    has_buyers = F.col("month") == F.col("month_start")
     return (
         shop.totals("customer_id", "month_start")
         .withColumn("gap", gap)
         .join(shop.customers, "customer_id", "left_semi")
         .groupBy("month_start")
-        .agg(
-            F.count("*").alias("active_customers"),
-            F.count_if(F.isnull("gap")).alias("new_customers"),
-            F.count_if(F.col("gap") == 1).alias("retained_customers"),
-            F.count_if(F.col("gap") > 1).alias("returned_customers"),
+        .agg(*(count.alias(name) for name, count in counts.items()))
+        .withColumn("months", F.sequence("month_start", until_next, F.expr("INTERVAL 1 MONTH")))
+        .withColumn("month", F.explode("months"))
+        .withColumns({name: F.when(has_buyers, F.col(name)).otherwise(0) for name in counts})
+        .select(
+            year_month("month").alias("year_month"),
+            *counts,
+            (active_before - F.col("retained_customers")).alias("lost_customers"),
         )
-        .select(year_month("month_start").alias("year_month"), "*", lost.alias("lost_customers"))
-        .drop("month_start")
     )
