@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import odd_shop
-from tests.support import assert_same_rows, assert_same_table, frame, tuples
+from tests.support import assert_same_rows, assert_same_table, frame, tuples, write_data_folder
 from tillroll.cleaning.feeds import FEEDS, ORDERS
 from tillroll.quality import jobs
 from tillroll.quality.duplicates import duplicate_groups
@@ -140,3 +140,15 @@ class TestPlantedDefects:
     def test_empty_feeds_still_get_their_report(self, spark, empty_dir):
         report = jobs.inject_feed_defects(spark, empty_dir).collect()
         assert [(row.clean_rows, row.rows_hit) for row in report] == [(0, 0)] * 21
+
+
+def test_a_rejected_id_is_as_repairable_as_an_absent_one(spark, tmp_path):
+    data_dir = write_data_folder(
+        tmp_path,
+        raw_products=[("P1", "Amp", "Toys", 5.0), ("p1", "Amp", "Toys", None)],
+        raw_orders=[(f"O{each}", "C", each, 1, 0.0, "2024-01-01") for each in ("p1", " P1", "P9")],
+    )
+    assert sorted(tuples(jobs.repairable_references(spark, data_dir))) == [
+        ("product", " P1", "absent", "P1", 1, 1),
+        ("product", "p1", "rejected", "P1", 1, 1),
+    ]

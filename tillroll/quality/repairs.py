@@ -20,9 +20,10 @@ SHORTEST_ABBREVIATION = 3
 
 
 def repairable_ids(feeds: RawFeeds) -> DataFrame:
-    """Never-exported ids in orders that are one clean id except for case and outer spaces.
+    """Orphan ids in orders that are one clean id except for case and outer spaces.
 
-    An id that fits several clean ones gets no proposal.
+    ``cause`` tells an id that was never exported from one whose own row cleaning rejected. An id
+    that fits several clean ones gets no proposal.
     """
 
     def with_plain_id(rows: DataFrame, column: str) -> DataFrame:
@@ -34,9 +35,9 @@ def repairable_ids(feeds: RawFeeds) -> DataFrame:
         .agg(F.min("id").alias("proposed_id"), F.count("*").alias("fits"))
         .where(F.col("fits") == 1)
     )
-    absent = with_plain_id(missing_references(feeds).where("cause = 'absent'"), "missing_id")
-    return lookup(absent, unambiguous, ["dimension", "plain_id"]).select(
-        "dimension", "missing_id", "proposed_id", "order_count", "units"
+    orphans = with_plain_id(missing_references(feeds), "missing_id")
+    return lookup(orphans, unambiguous, ["dimension", "plain_id"]).select(
+        "dimension", "missing_id", "cause", "proposed_id", "order_count", "units"
     )
 
 
