@@ -123,6 +123,23 @@ class TestForecast:
         blind = table(jobs.forecast_daily_revenue(spark, earlier))
         assert blind.forecast_revenue.equals(days.forecast_revenue)
 
+    def test_a_season_is_learnt_from_years_ago_but_not_from_one_freak_day(self, spark, tmp_path):
+        def december(name, quantity_on):
+            days = pd.date_range("2020-10-01", "2024-09-30").strftime("%Y-%m-%d")
+            orders = [
+                (day, "C", "P", quantity_on(day) + number % 5, 0.0, day)
+                for number, day in enumerate(days)
+            ]
+            products = [("P", "Amp", "Toys", 10.0)]
+            data_dir = write_data_folder(tmp_path / name, raw_products=products, raw_orders=orders)
+            return table(jobs.forecast_daily_revenue(spark, data_dir)).forecast_revenue[61:].mean()
+
+        steady = december("steady", lambda day: 8)
+        assert steady == pytest.approx(100, abs=1)
+        assert december("old", lambda day: 11 if day[:7] == "2021-12" else 8) > steady + 1
+        freak = december("freak", lambda day: 10**6 if day == "2023-12-05" else 8)
+        assert freak == pytest.approx(steady, abs=1)
+
     def test_odd_shops(self, spark, tiny_dir):
         days = table(jobs.forecast_daily_revenue(spark, tiny_dir))
         sales = over_sales(tiny_dir, "SELECT revenue FROM sales WHERE year_month >= '2024-10'")
@@ -150,6 +167,15 @@ class TestSegments:
         configure({"spark.sql.shuffle.partitions": "3"})
         assert table(jobs.customer_segments(spark, sample_dir)).equals(buyers)
 
+    def test_are_settled_on_all_buyers_from_any_start(self, spark, monkeypatch, sample_dir):
+        monkeypatch.setattr("tillroll.models.segments.SEED_POINTS", 40)
+        buyers = table(jobs.customer_segments(spark, sample_dir))
+        points = np.log1p(buyers[["recency_days", "order_count", "total_spend"]])
+        points = (points - points.mean()) / points.std(ddof=0)
+        centres = points.groupby(buyers.segment).mean()
+        distances = np.linalg.norm(points.to_numpy()[:, None] - centres.to_numpy(), axis=2)
+        assert (centres.index[distances.argmin(axis=1)] == buyers.segment).mean() >= 0.99
+
     def test_odd_shops(self, spark, tiny_dir):
         buyers = table(jobs.customer_segments(spark, tiny_dir))
         assert buyers.customer_id.tolist() == sorted(purchases(tiny_dir, "true"))
@@ -188,6 +214,20 @@ class TestRecommendations:
         earlier = without_sales_from(CUTOFF, sample_dir, tmp_path)
         assert self.checked_offers(spark, earlier) == offers
 
+    def test_a_pair_is_learnt_from_long_histories_and_full_baskets(self, spark, tmp_path):
+        days = pd.date_range("2023-01-01", periods=250).strftime("%Y-%m-%d")
+        # Both own 2,500 products, and their baskets of ten have only Y and Z in common.
+        bought = [("A", f"P{number}", days[number // 10]) for number in range(2_500)]
+        bought += [("B", f"P{number}", days[number % 250]) for number in range(2_500)]
+        bought += [(who, what, days[7]) for who, what in ("AY", "AZ", "BY", "BZ", "CY")]
+        data_dir = write_data_folder(
+            tmp_path,
+            raw_customers=[(who, "Al", "Reno", "NV", "2020-01-01") for who in "ABC"],
+            raw_products={(what, "Amp", "Toys", 5.0) for _, what, _ in bought},
+            raw_orders=[(who + what, who, what, 1, 0.0, day) for who, what, day in bought],
+        )
+        assert self.checked_offers(spark, data_dir)["C"][0] == "Z"
+
     def test_odd_shops(self, spark, tiny_dir):
         self.checked_offers(spark, tiny_dir)
 

@@ -1,72 +1,88 @@
-"""Daily revenue as a current level times a factor for the month and one for the weekday.
+"""Daily revenue as a trend times a factor for the month and one for the weekday.
 
-The sales are first added up by day. All windows here then see the same fixed stretch of the
-calendar, however many sales there are.
+Spark adds the sales up by day, and the model is fitted to all of these totals; the calendar, not
+the amount of data, bounds their number. It is a Poisson regression in which every day since the
+first earnings counts: an older one for less, and so does one that the rest cannot explain.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import dollars
+from tillroll.session import status_frame
 from tillroll.shop import Shop
 
 FIRST_DAY = date(2024, 10, 1)
 HORIZON_DAYS = 92
 
-# The factors come from the last two years, so that a shop's slow start does not pass for a season.
-SEASON_DAYS = 730
-# The level comes from the last half year, which is how the forecast follows the trend.
-LEVEL_DAYS = 184
-# A day counts for no more than this quantile of all days, so that one freak day makes no season.
-PEAK_QUANTILE = 0.99
+HALF_LIFE_DAYS = 365
+
+# A day that misses the model by this many times the usual miss counts half.
+_FREAK_MISS = 3.5
+# The pull of the trend and of each factor towards "no effect", in days of evidence.
+_SHRINKAGE = 1.0
+_PASSES = 50
 
 
 def revenue_forecast(
     shop: Shop, first_day: date = FIRST_DAY, horizon_days: int = HORIZON_DAYS
 ) -> DataFrame:
     """A forecast for each day of the horizon from the sales before it, beside what was earned."""
-    offset = F.col("offset")
-    calendar = (
-        shop.sales.sparkSession.range(-SEASON_DAYS, horizon_days, numPartitions=1)
-        .select(F.col("id").cast("int").alias("offset"))
-        .withColumn("order_date", F.date_add(F.lit(first_day), offset))
-    )
-    days = calendar.join(shop.totals("order_date"), "order_date", "left").fillna({"cents": 0})
-
-    is_recent = (offset >= -LEVEL_DAYS) & F.isnotnull("evidence")
-    earned, expected = (
-        F.sum(F.when(is_recent, F.col(name))).over(_all_days()) for name in ("evidence", "season")
+    totals = (
+        shop.totals("order_date")
+        .select(F.datediff("order_date", F.lit(first_day)).alias("offset"), dollars("cents"))
+        .where((F.col("offset") < horizon_days) & (F.col("cents") > 0))
+        .toArrow()
     )
-    forecast = F.coalesce(F.rint(F.col("season") * F.try_divide(earned, expected)), F.lit(0.0))
-    return (
-        days.withColumn("evidence", _evidence(offset))
-        .withColumn("season", _factor(F.month("order_date")) * _factor(F.dayofweek("order_date")))
-        .withColumn("forecast_revenue", dollars(forecast))
-        .where(offset >= 0)
-        .select("order_date", dollars("cents").alias("actual_revenue"), "forecast_revenue")
+    with_earnings, earnings = (column.to_numpy() for column in totals.columns)
+    offsets = np.arange(with_earnings.min(initial=0), horizon_days)
+    revenue = np.zeros(len(offsets))
+    revenue[np.searchsorted(offsets, with_earnings)] = earnings
+
+    days, is_past = np.datetime64(first_day) + offsets, offsets < 0
+    forecast = np.zeros(horizon_days)
+    if is_past.any():
+        design = _design(days, offsets)
+        weights = _fit(design[is_past], revenue[is_past], -offsets[is_past])
+        forecast = np.round(np.exp(design[~is_past] @ weights), 2)
+    columns = (each.tolist() for each in (days[~is_past], revenue[~is_past], forecast))
+    return status_frame(
+        shop.products.sparkSession,
+        zip(*columns, strict=True),
+        "order_date date, actual_revenue double, forecast_revenue double",
     )
 
 
-def _evidence(offset: Column) -> Column:
-    """The cents to learn from: null before the shop's first earnings and within the horizon."""
-    earned_before = (offset < 0) & (F.col("cents") > 0)
-    opened = F.min(F.when(earned_before, offset)).over(_all_days())
-    peak = F.percentile_approx(F.when(earned_before, F.col("cents")), PEAK_QUANTILE)
-    return F.when(offset.between(opened, -1), F.least("cents", peak.over(_all_days())))
-
-
-def _factor(kind_of_day: Column) -> Column:
-    """How days of the same kind compare with the average day; 1 if none has been seen yet."""
-    mean = F.avg("evidence")
-    ratio = F.try_divide(mean.over(_all_days(kind_of_day)), mean.over(_all_days()))
-    return F.coalesce(ratio, F.lit(1.0))
-
-
-def _all_days(*of_one_kind: Column) -> WindowSpec:
-    """The order makes sums of doubles come out the same in every run."""
-    days = Window.partitionBy(*of_one_kind).orderBy("offset")
-    return days.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+def _design(days: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """A constant, the trend, and an indicator for each month and weekday.
+
+    The trend flattens over the years, so that the distant past has little leverage on it.
+    """
+    month, weekday = days.astype("datetime64[M]").astype(int) % 12, days.astype(int) % 7
+    indicators = (month[:, None] == np.arange(12), weekday[:, None] == np.arange(7))
+    return np.column_stack([np.ones(len(days)), 2 * np.tanh(offsets / 730), *indicators])
+
+
+def _fit(design: np.ndarray, revenue: np.ndarray, age: np.ndarray) -> np.ndarray:
+    """Iteratively reweighted least squares, with Cauchy weights on the relative misses."""
+    recency = np.maximum(0.5 ** (age / HALF_LIFE_DAYS), 1e-9)
+    penalty = np.diag([0.0, *[_SHRINKAGE] * (design.shape[1] - 1)])
+    weights = np.zeros(design.shape[1])
+    weights[0] = np.log(np.average(revenue, weights=recency))
+    for _ in range(_PASSES):
+        expected = np.exp(design @ weights)
+        miss = revenue / expected - 1
+        usual = max(np.median(np.abs(miss[revenue > 0])), 0.01)
+        trust = recency * expected / (1 + (miss / (_FREAK_MISS * usual)) ** 2)
+        trust *= recency.sum() / trust.sum()
+        slope = design.T @ (trust * miss) - penalty @ weights
+        step = np.linalg.solve(design.T * trust @ design + penalty, slope)
+        weights += step / max(1, np.abs(step).max())
+        if np.abs(step).max() < 1e-7:
+            break
+    return weights

@@ -1,8 +1,9 @@
-"""Product suggestions from what other buyers of the same products bought around the same time.
+"""Product suggestions from what other buyers of the same products bought along with them.
 
-The model is a set of association rules: "of those who bought A, this share bought B within a few
-purchases of it". Every order of a customer votes for the products that its rules lead to. A
-product's score is the sum of those votes, or its general popularity if that is higher.
+The model is a set of association rules: "of those who bought A, this share bought B on the same
+day". They are counted exactly, over baskets and histories of any size. Every order of a customer
+votes for the products that its rules lead to. A product's score is the sum of those votes, or its
+general popularity if that is higher.
 
 The best ten need no pass over the catalogue. For someone who owns m products, they are among the
 products with a vote and the m + 10 most popular ones. The result is thus the exact top of the
@@ -13,41 +14,40 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.insights.baskets import product_pairs
 from tillroll.kpis.reports import TOP
 from tillroll.models.retention import CUTOFF
 from tillroll.operators.joins import lookup
 from tillroll.operators.repeat import repeat_rows
 from tillroll.operators.selection import top_per_group
 from tillroll.operators.sliced_window import SlicedWindow, running_total
+from tillroll.session import shuffle_partitions
 from tillroll.shop import Shop
 from tillroll.sources.scratch import materialize
 
-NEARBY_PURCHASES = 4
 MIN_CONFIDENCE = 0.05
 
 # Damps the rules of products that few have bought.
 _PRIOR_BUYERS = 10
 # Votes are whole numbers, so that their sums do not depend on the order of adding.
 _FULL_VOTE = 1_000_000
-# A longer history is dealt into strands of about this many products, each a timeline of its own.
-_STRAND_LENGTH = 2_000
 
 
 def suggestions(shop: Shop, cutoff: date = CUTOFF, limit: int = TOP) -> DataFrame:
     """For each known buyer before the cutoff, the best products that are new to them."""
-    bought = (
-        shop.sales.where(F.col("order_date") < cutoff)
-        .groupBy("customer_id", "product_id")
-        .agg(F.count("*").alias("orders"), F.max("order_date").alias("last_bought"))
+    earlier = shop.sales.where(F.col("order_date") < cutoff)
+    earlier = earlier.select("customer_id", "product_id", "order_date")
+    sales = materialize(lookup(earlier, shop.customers, "customer_id", "left_semi"))
+    history = materialize(
+        sales.groupBy("customer_id", "product_id").agg(F.count("*").alias("orders"))
     )
-    history = materialize(lookup(bought, shop.customers, "customer_id", "left_semi"))
     owners = history.groupBy("customer_id").agg(F.count("*").alias("owned"))
     products = materialize(history.groupBy("product_id").agg(F.count("*").alias("buyers")))
 
-    voted = lookup(history, _rules(history, owners, products), "product_id").select(
+    voted = lookup(history, _rules(sales), "product_id").select(
         "customer_id",
         F.col("leads_to").alias("product_id"),
         (F.col("orders") * F.col("vote")).alias("votes"),
@@ -67,41 +67,36 @@ def suggestions(shop: Shop, cutoff: date = CUTOFF, limit: int = TOP) -> DataFram
     return best.select("customer_id", "position", "product_id", "score")
 
 
-def _rules(history: DataFrame, owners: DataFrame, products: DataFrame) -> DataFrame:
+def _rules(sales: DataFrame) -> DataFrame:
     """``(product_id, leads_to, vote)`` for every rule that is confident enough."""
-    shuffled = F.xxhash64("customer_id", "product_id")
-    strand = F.pmod(shuffled, F.ceil(F.col("owned") / _STRAND_LENGTH))
-    timeline = Window.partitionBy(F.xxhash64("customer_id", strand), "customer_id", strand).orderBy(
-        "last_bought", shuffled, "product_id"
-    )
-    ahead = (F.lead("product_id", steps).over(timeline) for steps in range(1, NEARBY_PURCHASES + 1))
     both_ways = (
-        F.struct(F.col(one).alias("product_id"), F.col(other).alias("leads_to"))
+        F.struct(
+            F.col(f"product_{one}").alias("product_id"),
+            F.col(f"product_{other}").alias("leads_to"),
+            F.col(f"customers_{one}").alias("buyers"),
+        )
         for one, other in ("ab", "ba")
     )
-    together = (
-        lookup(history, owners, "customer_id")
-        .select("product_id", F.array(*ahead).alias("nearby"))
-        .select("product_id", F.explode("nearby").alias("other"))
-        .where(F.isnotnull("other"))
-        .withColumns({"a": F.least("product_id", "other"), "b": F.greatest("product_id", "other")})
-        .groupBy("a", "b")
-        .count()
-        .where(F.col("count") > 1)
-        .select("count", F.inline(F.array(*both_ways)))
-    )
     # One customer in common is put down to chance.
-    confidence = (F.col("count") - 1) / (F.col("buyers") + _PRIOR_BUYERS)
+    confidence = (F.col("pair_customers") - 1) / (F.col("buyers") + _PRIOR_BUYERS)
     return (
-        lookup(together, products, "product_id")
+        product_pairs(sales, min_supporters=2)
+        .select("pair_customers", F.inline(F.array(*both_ways)))
         .where(confidence >= MIN_CONFIDENCE)
         .select("product_id", "leads_to", F.floor(confidence * _FULL_VOTE).alias("vote"))
     )
 
 
 def _most_popular(products: DataFrame, owners: DataFrame, limit: int) -> DataFrame:
-    """For each customer, so many of the most popular products that ``limit`` must be new."""
+    """For each customer, so many of the most popular products that ``limit`` must be new.
+
+    Everybody needs the first ranks, so the lower a rank is, the more copies of it are joined.
+    """
     ranking = SlicedWindow.over(products, [], [-F.col("buyers"), "product_id"])
     ranked = ranking.with_columns(products, rank=running_total(F.lit(1)))
     depths = owners.select("customer_id", (F.col("owned") + limit).alias("depth"))
-    return lookup(repeat_rows(depths, "depth", "rank"), ranked, "rank").drop("rank")
+    needs = repeat_rows(depths, "depth", "rank")
+    copies = F.ceil(shuffle_partitions(owners) * limit / F.greatest("rank", F.lit(limit)))
+    needs = needs.withColumn("copy", F.pmod(F.xxhash64("customer_id"), copies))
+    offers = ranked.withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1)))
+    return lookup(needs, offers, ["rank", "copy"]).drop("rank", "copy")

@@ -2,74 +2,122 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.insights.customers import rfm_values
 from tillroll.models.regression import steady
 from tillroll.shop import Shop
-from tillroll.sources.scratch import materialize
 
 SEGMENTS = 5
+SEED_POINTS = 10_000
 
 _MEASURES = ("recency_days", "order_count", "total_spend")
 _AXES = ("x", "y", "z")
-# Edge lengths of a grid cell in standard deviations, tried in turn until enough cells are filled.
-_CELL_SIZES = tuple(10.0**-digits for digits in range(1, 9))
-_ENOUGH_CELLS = 500
-# A fixed layout of the cells makes the seeded start of k-means the same on any cluster.
-_CELL_PARTITIONS = 4
+_STARTS = 4
+_MOST_PASSES = 50
+# The share of the buyers who may still change their segment in the last pass.
+_SETTLED = 0.005
 
 
 def segment_buyers(shop: Shop, segments: int = SEGMENTS, seed: int = 0) -> DataFrame:
     """Each known buyer with a segment, numbered from 1 by rising mean spend.
 
-    The segments are k-means clusters of the standardised logarithms of the three measures. Buyers
-    are first counted on a fine grid and the weighted cells are clustered, so the iterations cost
-    about the same for a thousand buyers as for billions.
+    The segments are k-means clusters of the standardised logarithms of the three measures. The
+    centres start from a sample of at most ``SEED_POINTS`` and are then settled on all buyers.
     """
     buyers = rfm_values(shop)
-    count, axes = _standardised(buyers)
-    points = buyers.withColumns(axes)
-    centres = _centres(points, count, segments, seed) if count else [[0.0] * len(_AXES)]
-    distances = F.array(*(_squared_distance(centre) for centre in centres))
-    clustered = points.withColumn("distances", distances).withColumn(
-        "cluster", F.array_position("distances", F.array_min("distances"))
-    )
+    points = buyers.withColumns(_standardised(buyers))
+    centres = _first_centres(points, segments, seed)
+    clustered = points.withColumn("cluster", _settled(points, centres))
     spends = clustered.groupBy("cluster").agg(F.sum("cents") / F.count("*")).collect()
     by_spend = [cluster for _, cluster in sorted((spend, cluster) for cluster, spend in spends)]
     segment = F.array_position(F.lit(by_spend).cast("array<bigint>"), F.col("cluster"))
     return clustered.select("customer_id", *_MEASURES, segment.cast("int").alias("segment"))
 
 
-def _standardised(buyers: DataFrame) -> tuple[int, dict[str, Column]]:
-    """The number of buyers and their coordinates; a measure that never varies is 0."""
+def _standardised(buyers: DataFrame) -> dict[str, Column]:
+    """The coordinates of the buyers; a measure that never varies is 0."""
     logs = [F.log1p(measure) for measure in _MEASURES]
     summaries = (F.struct(F.avg(log), F.stddev_pop(log), F.min(log) < F.max(log)) for log in logs)
-    count, *spreads = buyers.agg(F.count("*"), *summaries).first()
-    return count, {
+    spreads = buyers.agg(*summaries).first()
+    return {
         axis: (log - steady(mean)) / steady(deviation) if varies else F.lit(0.0)
         for axis, log, (mean, deviation, varies) in zip(_AXES, logs, spreads, strict=True)
     }
 
 
-def _centres(points: DataFrame, count: int, segments: int, seed: int) -> list[list[float]]:
-    for size in _CELL_SIZES:
-        corner = ((F.rint(F.col(axis) / size) * size).alias(axis) for axis in _AXES)
-        cells = materialize(points.groupBy(*corner).count())
-        if cells.count() >= min(_ENOUGH_CELLS, count):
-            break
-    examples = (
-        cells.repartition(_CELL_PARTITIONS, *_AXES)
-        .sortWithinPartitions(*_AXES)
-        .select(array_to_vector(F.array(*_AXES)).alias("features"), "count")
+def _first_centres(points: DataFrame, segments: int, seed: int) -> np.ndarray:
+    """The best of several k-means++ runs on a priority sample of the different points.
+
+    A point that many buyers share is sure to be drawn, and the others stand in for those left out.
+    """
+    chance = (F.pmod(F.xxhash64(F.lit(seed), *_MEASURES), F.lit(2**53)) + 1) / 2**53
+    drawn = (
+        points.groupBy(*_MEASURES, *_AXES)
+        .count()
+        .select(*_AXES, "count", (F.col("count") / chance).alias("priority"))
+        .orderBy(F.desc("priority"), *_AXES)
+        .limit(SEED_POINTS)
+        .toArrow()
     )
-    learner = KMeans(k=segments, weightCol="count", seed=seed, maxIter=100, tol=0.02 * size)
-    return [centre.tolist() for centre in learner.fit(examples).clusterCenters()]
+    if not len(drawn):
+        return np.zeros((1, len(_AXES)))
+    sample = np.column_stack([drawn[axis].to_numpy() for axis in _AXES])
+    weights = np.maximum(drawn["count"].to_numpy(), drawn["priority"][-1].as_py())
+    draw = np.random.default_rng(seed)
+    starts = [_k_means(sample, weights, segments, draw) for _ in range(_STARTS)]
+    return min(starts, key=lambda start: start[0])[1]
+
+
+def _k_means(
+    sample: np.ndarray, weights: np.ndarray, k: int, draw: np.random.Generator
+) -> tuple[float, np.ndarray]:
+    """The scatter and the centres of one run."""
+
+    def distances(centres: np.ndarray) -> np.ndarray:
+        return sum((sample[:, [axis]] - centres[:, axis]) ** 2 for axis in range(len(_AXES)))
+
+    centres, odds = np.empty((0, len(_AXES))), weights
+    while len(centres) < k and odds.any():
+        centres = np.vstack([centres, draw.choice(sample, p=odds / odds.sum())])
+        odds = weights * distances(centres).min(axis=1)
+    for _ in range(_MOST_PASSES):
+        nearest = distances(centres).argmin(axis=1)
+        members = (nearest == np.unique(nearest)[:, None]) * weights
+        moved = members @ sample / members.sum(axis=1, keepdims=True)
+        if np.array_equal(moved, centres):
+            break
+        centres = moved
+    return weights @ distances(centres).min(axis=1), centres
+
+
+def _settled(points: DataFrame, centres: np.ndarray) -> Column:
+    """Each point's cluster after exact Lloyd passes over all points.
+
+    They end when hardly any point changes sides, or before a cluster would be left empty. Sums are
+    taken in decimals, so that they do not depend on the order of adding.
+    """
+    cluster = earlier = _nearest(centres)
+    sums = [F.sum(F.col(axis).cast("decimal(24,15)")).alias(axis) for axis in _AXES]
+    for number in range(_MOST_PASSES):
+        placed = points.withColumns({"cluster": cluster, "earlier": earlier}).groupBy("cluster")
+        movers = F.count_if(F.col("cluster") != F.col("earlier")).alias("moved")
+        rows = sorted(placed.agg(F.count("*").alias("n"), movers, *sums).collect())
+        if len(rows) < len(centres):
+            return earlier
+        if number and sum(row.moved for row in rows) <= _SETTLED * sum(row.n for row in rows):
+            break
+        centres = np.array([[float(row[axis]) / row.n for axis in _AXES] for row in rows])
+        cluster, earlier = _nearest(centres), cluster
+    return cluster
+
 
+def _nearest(centres: np.ndarray) -> Column:
+    def squared_distance(centre: list[float]) -> Column:
+        gaps = (F.col(axis) - place for axis, place in zip(_AXES, centre, strict=True))
+        return sum(gap * gap for gap in gaps)
 
-def _squared_distance(centre: list[float]) -> Column:
-    gaps = (F.col(axis) - coordinate for axis, coordinate in zip(_AXES, centre, strict=True))
-    return sum(gap * gap for gap in gaps)
+    distances = F.array(*map(squared_distance, centres.tolist()))
+    return F.array_position(distances, F.array_min(distances))
