@@ -22,6 +22,13 @@ SINGLE_PASS_JOBS = [
     dashboard.sliced_cards,
     dashboard.sliced_customer_and_product_cards,
     dashboard.sliced_top_customers,
+    dashboard.sliced_daily_trend,
+    dashboard.sliced_monthly_trend,
+    dashboard.sliced_weekday_revenue,
+    dashboard.sliced_category_revenue,
+    dashboard.sliced_orders_per_customer_bins,
+    dashboard.sliced_customers_by_state,
+    dashboard.sliced_revenue_by_state,
     dashboard.top_orders_per_category,
     dashboard.last_twelve_months,
     dashboard.period_comparison_cards,
@@ -65,3 +72,16 @@ def test_a_report_without_customers_does_not_read_them(spark, small_dir):
 def test_a_top_ten_is_not_a_full_sort(spark, small_dir):
     plan = final_plan(kpis.kpi_top_customers(spark, small_dir))
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
+
+
+def test_unsold_products_are_found_without_pricing_the_orders(spark, configure, small_dir):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = final_plan(kpis.kpi_products_never_sold(spark, small_dir))
+    assert plan.count("Join") == 1 and "LeftAnti" in plan
+
+
+def test_the_largest_orders_are_limited_before_they_are_shuffled(spark, configure, small_dir):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = final_plan(dashboard.top_orders_per_category(spark, small_dir))
+    assert re.search(r"WindowGroupLimit \[category.* rank\(.*, 10, Partial", plan)
+    assert plan.count("Join") == 2

@@ -34,6 +34,8 @@ JOB_PACKAGES = (
     "models",
 )
 
+_FILTERS = {"years": int, "months": int, "states": str, "categories": str}
+
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """By name, every function of a ``jobs`` module that needs just a session and a data folder."""
@@ -91,6 +93,9 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--output-dir", help="where a job that stores tables puts them")
     job.add_argument("--cutoff", type=date.fromisoformat, help="first day that a model predicts")
     job.add_argument("--interval", help="keep a stream running, with a batch this often")
+    selection = job.add_argument_group("filter selection for publish_dashboard")
+    for name, kind in _FILTERS.items():
+        selection.add_argument(f"--{name}", type=kind, nargs="+")
     job.set_defaults(command=_job, reject=job.error)
 
     commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)
@@ -123,6 +128,7 @@ def _job(options: argparse.Namespace) -> int:
         "--output-dir": ("output_dir", options.output_dir),
         "--cutoff": ("cutoff", options.cutoff),
         "--interval": ("pace", options.interval and Pace(interval=options.interval)),
+        **{f"--{name}": (name, getattr(options, name)) for name in _FILTERS},
     }
     extra = {}
     for flag, (parameter, value) in given.items():

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import dollars, percent, whole_quotient
 from tillroll.kpis.reports import TOP
-from tillroll.operators.joins import lookup
-from tillroll.operators.selection import top_per_group
 from tillroll.shop import Shop
 
+BIN_WIDTH = 5
+
 
 def category_shares(shop: Shop) -> DataFrame:
     """Each category's part of the revenue, per year and (with a null year) over all years."""
@@ -28,13 +28,17 @@ def category_shares(shop: Shop) -> DataFrame:
     )
 
 
-def order_count_bins(shop: Shop, width: int = 5) -> DataFrame:
+def order_count_bins(shop: Shop, width: int = BIN_WIDTH) -> DataFrame:
     """A histogram of the buying ids by their number of orders, in bins of the given width."""
+    return binned(shop.totals("customer_id"), width)
+
+
+def binned(buyers: DataFrame, width: int, *keys: str) -> DataFrame:
+    """Totals by buyer as such a histogram, one for each value of the keys."""
     lowest = whole_quotient(F.col("orders") - 1, width) * width + 1
-    return (
-        shop.totals("customer_id")
-        .groupBy(lowest.alias("min_orders"), (lowest + (width - 1)).alias("max_orders"))
-        .agg(F.count("*").alias("customer_count"), F.sum("orders").alias("order_count"))
+    bounds = lowest.alias("min_orders"), (lowest + (width - 1)).alias("max_orders")
+    return buyers.groupBy(*keys, *bounds).agg(
+        F.count("*").alias("customer_count"), F.sum("orders").alias("order_count")
     )
 
 
@@ -54,19 +58,11 @@ def customers_per_state(shop: Shop) -> DataFrame:
 def largest_orders(shop: Shop, limit: int = TOP) -> DataFrame:
     """The sales whose rank by revenue in their category is ``limit`` or better, ties included.
 
-    The different amounts are ranked, not the sales, and are then joined back. A tie of any size
-    is thus one row of the window.
+    Spark applies the limit on the rank in every task, and shuffles only sales that can still win.
     """
-    # Inside a struct, the null category is an ordinary value to the join.
-    sales = shop.sales.drop("rank_in_category").withColumn("category_key", F.struct("category"))
-    amounts = sales.groupBy("category_key", "cents").agg(F.count("*").alias("tied"))
-    falling = Window.partitionBy("category_key").orderBy(F.desc("cents"))
-    ranked = (
-        top_per_group(amounts, ["category_key"], [F.desc("cents")], limit)
-        .withColumn("rank_in_category", F.sum("tied").over(falling) - F.col("tied") + 1)
-        .where(F.col("rank_in_category") <= limit)
-    )
-    leaders = lookup(sales, ranked, ["category_key", "cents"])
+    rank = F.rank().over(Window.partitionBy("category").orderBy(F.desc("cents")))
+    ranked = shop.sales.withColumn("rank_in_category", rank)
+    leaders = ranked.where(F.col("rank_in_category") <= limit)
     return shop.with_customer(leaders, "customer_name").select(
         "order_id",
         "category",

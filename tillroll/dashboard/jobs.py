@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.dashboard import breakdowns, slicers, trends
+from tillroll.dashboard import breakdowns, sliced_visuals, slicers, trends
 from tillroll.dashboard.pages import PUBLISHED_VISUAL_SCHEMA, publish_pages
 from tillroll.dashboard.star import StarSchema, calendar
 from tillroll.plans.warehouse import open_shop
@@ -16,10 +18,20 @@ from tillroll.sources.tables import read_input, store
 
 
 def publish_dashboard(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    years: Sequence[int] | None = None,
+    months: Sequence[int] | None = None,
+    states: Sequence[str] | None = None,
+    categories: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Write the data of every visual on the five pages as CSV, and return the size of each."""
+    """Write the data of every visual on the five pages as CSV, and return the size of each.
+
+    The four lists are a filter selection for all pages; a missing one lets everything pass.
+    """
     shop = open_shop(spark, data_dir, for_many_reports=True)
+    shop = slicers.narrowed(shop, years, months, states, categories)
     published = publish_pages(shop, output_folder(spark, output_dir))
     return status_frame(spark, published, PUBLISHED_VISUAL_SCHEMA)
 
@@ -73,6 +85,41 @@ def sliced_top_states(spark: SparkSession, data_dir: str) -> DataFrame:
     return slicers.top_states(*_shop_and_slicers(spark, data_dir))
 
 
+def sliced_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily revenue line for each selection in ``saved_slicers``."""
+    return sliced_visuals.daily_trend(*_shop_and_slicers(spark, data_dir))
+
+
+def sliced_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly growth, waterfall and last twelve months for each selection in ``saved_slicers``."""
+    return sliced_visuals.monthly_trend(*_shop_and_slicers(spark, data_dir))
+
+
+def sliced_weekday_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue by day of the week for each selection in ``saved_slicers``."""
+    return sliced_visuals.weekdays(*_shop_and_slicers(spark, data_dir))
+
+
+def sliced_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, share and units by category for each selection in ``saved_slicers``."""
+    return sliced_visuals.categories(*_shop_and_slicers(spark, data_dir))
+
+
+def sliced_orders_per_customer_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyers by their number of orders for each selection in ``saved_slicers``."""
+    return sliced_visuals.order_count_bins(*_shop_and_slicers(spark, data_dir))
+
+
+def sliced_customers_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bubbles of the customer map for each selection in ``saved_slicers``."""
+    return slicers.customer_map(*_shop_and_slicers(spark, data_dir))
+
+
+def sliced_revenue_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full state table for each selection in ``saved_slicers``."""
+    return slicers.state_table(*_shop_and_slicers(spark, data_dir))
+
+
 def slicer_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store and return the cards for every combination of single filter values."""
     path = files.child(output_folder(spark, output_dir), "slicer_totals")

@@ -41,6 +41,15 @@ def narrowed(
     return Shop(lambda: apply(sales), apply(shop.products), lambda: apply(shop.customers))
 
 
+def sliced_totals(shop: Shop, slicers: DataFrame, *keys: str) -> DataFrame:
+    """``cents``, ``orders`` and ``units`` by ``slicer_id`` and the given sales columns.
+
+    The sales are added up before they are handed to the selections that they pass.
+    """
+    in_slices = _in_slices(_cells(shop, *keys), slicers)
+    return in_slices.groupBy("slicer_id", *keys).agg(*summed_measures())
+
+
 def executive_cards(shop: Shop) -> DataFrame:
     """One row with revenue, orders, average order and units."""
     return shop.totals().select(*_cards())
@@ -48,7 +57,7 @@ def executive_cards(shop: Shop) -> DataFrame:
 
 def cards(shop: Shop, slicers: DataFrame) -> DataFrame:
     """The executive cards of each saved selection, also of those that select nothing."""
-    totals = _in_slices(_cells(shop), slicers).groupBy("slicer_id").agg(*summed_measures())
+    totals = sliced_totals(shop, slicers)
     every_slicer = slicers.select("slicer_id").join(totals, "slicer_id", "left")
     return every_slicer.select("slicer_id", *_cards())
 
@@ -59,12 +68,16 @@ def customer_and_product_cards(shop: Shop, slicers: DataFrame) -> DataFrame:
     Whoever bought in a slice passes its state filter, and whatever sold passes its category
     filter. Idle and unsold are therefore differences of counts and need no anti-join.
     """
-    is_known = F.isnotnull("state").alias("is_known")
-    by_customer, by_product = ["slicer_id", "customer_id", "is_known"], ["slicer_id", "product_id"]
+    ids = ("customer_id", "product_id")
+    by_either_id = (
+        shop.with_customer(shop.sales, "state")
+        .groupingSets([[name, *FILTER_COLUMNS] for name in ids], *ids, *FILTER_COLUMNS)
+        .agg(F.sum("cents").alias("cents"))
+    )
+    is_known = (F.isnotnull("customer_id") & F.isnotnull("state")).alias("is_known")
     active = (
-        _sliced_sales(shop, slicers)
-        .select("slicer_id", "customer_id", is_known, "product_id", "cents")
-        .groupingSets([by_customer, by_product], *by_customer, "product_id")
+        _in_slices(by_either_id, slicers)
+        .groupBy("slicer_id", *ids, is_known)
         .agg(F.sum("cents").alias("cents"))
         .groupBy("slicer_id")
         .agg(
@@ -109,9 +122,8 @@ def top_products(shop: Shop, slicers: DataFrame, limit: int = TOP) -> DataFrame:
 
     All sales of a product are at its catalogue price, which is therefore their mean price too.
     """
-    sold = _sliced_sales(shop, slicers).groupBy("slicer_id", "product_id").agg(*sales_measures())
     return (
-        _leaders(sold, "product_id", limit)
+        _leaders(sliced_totals(shop, slicers, "product_id"), "product_id", limit)
         .join(shop.products, "product_id")
         .select(
             "slicer_id",
@@ -125,20 +137,39 @@ def top_products(shop: Shop, slicers: DataFrame, limit: int = TOP) -> DataFrame:
     )
 
 
+def state_table(shop: Shop, slicers: DataFrame) -> DataFrame:
+    """Revenue, orders and different buyers of every state with sales, per saved selection."""
+    return _state_totals(shop, slicers).select("slicer_id", *_state_columns())
+
+
 def top_states(shop: Shop, slicers: DataFrame, limit: int = TOP) -> DataFrame:
     """The states that earned most, per saved selection; position 1 is the top state."""
-    states = (
-        _known_buyers(shop, slicers)
-        .groupBy("slicer_id", "state")
-        .agg(*summed_measures(), F.count("*").alias("unique_customers"))
+    leaders = _leaders(_state_totals(shop, slicers), "state", limit)
+    return leaders.select("slicer_id", "position", *_state_columns())
+
+
+def customer_map(shop: Shop, slicers: DataFrame) -> DataFrame:
+    """Registered customers, buyers and revenue of each state that a saved selection lets pass.
+
+    Only the state filter concerns the registered customers, so a state without sales is shown too.
+    """
+    registered = shop.customers.groupBy("state").agg(F.count("*").alias("customer_count"))
+    # Each state is offered under its name, and once more to the selections that name none.
+    offered = registered.withColumn("choice", F.explode(F.array("state", F.lit(None))))
+    named = F.when(_is_open("state_list"), F.array(F.lit(None).cast("string"))).otherwise(
+        F.array_compact(F.array_distinct("state_list"))
     )
-    return _leaders(states, "state", limit).select(
-        "slicer_id",
-        "position",
-        "state",
-        dollars("cents").alias("total_revenue"),
-        F.col("orders").alias("order_count"),
-        "unique_customers",
+    choices = slicers.select("slicer_id", F.explode(named).alias("chosen"))
+    return (
+        offered.join(choices, F.col("choice").eqNullSafe(F.col("chosen")))
+        .join(_state_totals(shop, slicers), ["slicer_id", "state"], "left")
+        .select(
+            "slicer_id",
+            "state",
+            "customer_count",
+            F.coalesce("unique_customers", F.lit(0)).alias("buying_customers"),
+            dollars(F.coalesce("cents", F.lit(0))).alias("total_revenue"),
+        )
     )
 
 
@@ -170,18 +201,28 @@ def _cards() -> list[Column]:
     ]
 
 
-def _cells(shop: Shop) -> DataFrame:
-    """Totals at the finest grain that a filter can tell apart."""
-    return shop.with_customer(shop.sales, "state").groupBy(*FILTER_COLUMNS).agg(*sales_measures())
+def _cells(shop: Shop, *keys: str) -> DataFrame:
+    """Totals by the keys, at the finest grain that a filter can tell apart."""
+    grain = dict.fromkeys((*keys, *FILTER_COLUMNS))
+    return shop.with_customer(shop.sales, "state").groupBy(*grain).agg(*sales_measures())
 
 
-def _sliced_sales(shop: Shop, slicers: DataFrame) -> DataFrame:
-    return _in_slices(shop.with_customer(shop.sales, "state"), slicers)
+def _known_buyers(shop: Shop, slicers: DataFrame) -> DataFrame:
+    return sliced_totals(shop, slicers, "customer_id", "state").where(F.isnotnull("state"))
 
 
-def _known_buyers(shop: Shop, slicers: DataFrame) -> DataFrame:
-    known = _sliced_sales(shop, slicers).where(F.isnotnull("state"))
-    return known.groupBy("slicer_id", "customer_id", "state").agg(*sales_measures())
+def _state_totals(shop: Shop, slicers: DataFrame) -> DataFrame:
+    by_state = _known_buyers(shop, slicers).groupBy("slicer_id", "state")
+    return by_state.agg(*summed_measures(), F.count("*").alias("unique_customers"))
+
+
+def _state_columns() -> list[Column | str]:
+    return [
+        "state",
+        dollars("cents").alias("total_revenue"),
+        F.col("orders").alias("order_count"),
+        "unique_customers",
+    ]
 
 
 def _leaders(totals: DataFrame, name: str, limit: int) -> DataFrame:

@@ -32,17 +32,21 @@ def latest_months(shop: Shop, months: int = 12) -> DataFrame:
 
 def by_weekday(shop: Shop) -> DataFrame:
     """Revenue and orders for each day of the week, from Sunday."""
+    return weekday_totals(shop.totals("order_date")).orderBy("order_dayofweek")
+
+
+def weekday_totals(days: DataFrame, *keys: str) -> DataFrame:
+    """Totals by day added up by day of the week, for each value of the keys."""
     return (
-        shop.totals("order_date")
-        .groupBy(F.dayofweek("order_date").alias("order_dayofweek"))
+        days.groupBy(*keys, F.dayofweek("order_date").alias("order_dayofweek"))
         .agg(*summed_measures())
         .select(
+            *keys,
             "order_dayofweek",
             F.element_at(F.lit(DAY_NAMES), F.col("order_dayofweek")).alias("day_name"),
             dollars("cents").alias("total_revenue"),
             F.col("orders").alias("order_count"),
         )
-        .orderBy("order_dayofweek")
     )
 
 
@@ -86,9 +90,9 @@ def latest_month_cards(shop: Shop) -> DataFrame:
         return F.struct(
             F.lit(measure).alias("measure"),
             year_month("month_start").alias("year_month"),
-            (current / per_unit).alias("current_value"),
-            (earlier / per_unit).alias("previous_value"),
-            ((current - earlier) / per_unit).alias("change_value"),
+            (current.cast("double") / per_unit).alias("current_value"),
+            (earlier.cast("double") / per_unit).alias("previous_value"),
+            ((current - earlier).cast("double") / per_unit).alias("change_value"),
             percent(current - earlier, earlier).alias("change_pct"),
         )
 

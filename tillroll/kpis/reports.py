@@ -144,7 +144,7 @@ def customers_without_orders(shop: Shop) -> DataFrame:
 def products_never_sold(shop: Shop) -> DataFrame:
     """Catalogue products without a single sale, by category and name."""
     return (
-        shop.products.join(shop.totals("product_id"), "product_id", "left_anti")
+        shop.products.join(shop.ordered_product_ids(), "product_id", "left_anti")
         .select("product_id", "product_name", "category", "price")
         .orderBy("category", "product_name", "product_id")
     )

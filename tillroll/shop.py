@@ -63,17 +63,20 @@ class Shop:
     products: DataFrame
     load_customers: Callable[[], DataFrame]
     subtotals: tuple[DataFrame, ...] = ()
+    load_orders: Callable[[], DataFrame] | None = None
 
     @classmethod
     def from_raw(cls, spark: SparkSession, data_dir: str) -> Shop:
         """The shop whose raw exports lie in ``data_dir``, cleaned on the fly."""
         products = clean_products(spark, data_dir)
+        load_orders = partial(clean_orders, spark, data_dir)
+        load_customers = partial(clean_customers, spark, data_dir)
 
         def load_sales() -> DataFrame:
-            sales = price_orders(clean_orders(spark, data_dir), products)
+            sales = price_orders(load_orders(), products)
             return sales.select("*", *calendar_fields("order_year", "order_month", "month_start"))
 
-        return cls(load_sales, products, partial(clean_customers, spark, data_dir))
+        return cls(load_sales, products, load_customers, load_orders=load_orders)
 
     @cached_property
     def sales(self) -> DataFrame:
@@ -99,6 +102,14 @@ class Shop:
                 return subtotal.groupBy(*keys).agg(*summed_measures())
         return self.sales.groupBy(*keys).agg(*sales_measures())
 
+    def ordered_product_ids(self) -> DataFrame:
+        """The ids of all sold products, and perhaps some that the catalogue lacks.
+
+        Where the sales are yet to be priced, the orders tell that without the join.
+        """
+        rows = self.load_orders() if self.load_orders else self.totals("product_id")
+        return rows.select("product_id").distinct()
+
     def with_subtotals(self, *grains: Sequence[str]) -> Shop:
         """The same shop with totals stored at the given grains, smallest first.
 
