@@ -45,24 +45,34 @@ LOOK_ALIKES = {
 }
 # What is put between letters to pull a word apart.
 SPACERS = " .-_*"
+# A word that may well stand before one that is spelt out.
+ONE_LETTER_WORDS = "a"
 
-# The cost of each change, as a negative log-probability.
+# The cost of each change: the log-odds of the character being meant as it stands. Among the letters
+# of a word that is spelt out, a gap is more likely a spacer than not.
 SUBSTITUTION_COST = 2.0
-SPACER_COST = 0.7
+SPACER_COST = -2.0
+WORD_GAP_COST = 3.0
 INNER_MARK_COST = 3.0
-DOUBLING_COST = 5.0
+DOUBLING_COST = 8.0
 STRETCHING_COST = 0.2
 
 # The model reads a to z, and one symbol each for these kinds of characters. Accents are ignored.
 _LETTER, _DIGIT, _SPACE, _STOP, _EXCLAMATION, _SIGN = range(26, 32)
+# The chance of such a kind is divided among about this many characters.
+_CHARACTERS_OF_KIND = {_DIGIT: 10, _STOP: 2, _EXCLAMATION: 2, _SIGN: 10}
+# However often a context has been seen, something new may follow it.
+_LEAST_NOVELTY = 0.1
 _BITS, _ORDER = 5, 4
 _CONTEXT = _ORDER - 1
 _STATES = 1 << _BITS * _CONTEXT
 _NOTHING = -1
+_SIGNS_IN_A_ROW = 6
 
 # A stretch is decoded in steps of at most this many characters, to bound the memory of a lattice.
 _STRETCH = 256
 _STRETCHES_AT_ONCE = 4096
+_COST_STEPS = 1 << 16
 # Texts are laid end to end between code points that no text has.
 _BORDER = 0x110000
 
@@ -88,7 +98,7 @@ class CharacterModel:
 
 
 def fit_character_model(docs: DataFrame) -> CharacterModel:
-    """Count the character 4-grams of all texts, and smooth them by Witten and Bell's method.
+    """Count the character 4-grams of all texts.
 
     There are 32 symbols, so the counts that are collected never exceed a million.
     """
@@ -97,24 +107,34 @@ def fit_character_model(docs: DataFrame) -> CharacterModel:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(_STATES << _BITS, np.int64)
         for batch in in_slices(batches):
-            symbols = symbol_of[_code_points(Texts.of(batch["text"]))].astype(np.int32)
-            pairs = symbols[:-1] << _BITS | symbols[1:]
-            np.add.at(counts, pairs[:-2] << 2 * _BITS | pairs[2:], 1)
+            np.add.at(counts, _grams(symbol_of[_code_points(Texts.of(batch["text"]))]), 1)
         grams = np.flatnonzero(counts)
         yield pa.record_batch({"gram": grams, "count": counts[grams]})
 
     counted = docs.select(F.col("text").cast("string")).mapInArrow(count, "gram long, count long")
-    totals = counted.groupBy("gram").agg(F.sum("count").alias("count")).toArrow()
-    counts = np.zeros(_STATES << _BITS)
-    counts[totals["gram"].to_numpy()] = totals["count"].to_numpy()
+    totals = counted.groupBy("gram").agg(F.sum("count")).toArrow()
+    counts = np.bincount(*(column.to_numpy() for column in totals.columns), _STATES << _BITS)
+    return CharacterModel(symbol_of, _smoothed_costs(counts))
 
-    counts = counts.reshape((1 << _BITS,) * _ORDER)
+
+def _grams(symbols: np.ndarray) -> np.ndarray:
+    pairs = symbols[:-1].astype(np.int32) << _BITS | symbols[1:]
+    return pairs[:-2] << 2 * _BITS | pairs[2:]
+
+
+def _smoothed_costs(counts: np.ndarray) -> np.ndarray:
+    """Mix each context with the next shorter one, by Witten and Bell's method."""
+    # A gram that occurs once is not counted, so that no disguise can vouch for itself.
+    counts = np.maximum(counts - 1, 0).reshape((1 << _BITS,) * _ORDER)
     chances = np.full(1 << _BITS, 1 / (1 << _BITS))
     for dropped in range(_CONTEXT, -1, -1):
         seen = counts.sum(axis=tuple(range(dropped)))
-        kinds = np.maximum(np.count_nonzero(seen, axis=-1, keepdims=True), 1)
-        chances = (seen + kinds * chances) / (seen.sum(axis=-1, keepdims=True) + kinds)
-    return CharacterModel(symbol_of, -np.log(chances).astype(np.float32).ravel())
+        total, kinds = seen.sum(axis=-1, keepdims=True), (seen > 0).sum(axis=-1, keepdims=True)
+        novelty = np.maximum(kinds, 1) + _LEAST_NOVELTY * total
+        chances = (seen + novelty * chances) / (total + novelty)
+    for symbol, characters in _CHARACTERS_OF_KIND.items():
+        chances[..., symbol] /= characters
+    return -np.log(chances).astype(np.float32).ravel()
 
 
 @dataclass(frozen=True)
@@ -127,35 +147,38 @@ class _Lattice:
 
     @classmethod
     def of(cls, points: np.ndarray, symbols: np.ndarray) -> _Lattice:
+        plain = np.minimum(points, 127).astype(np.uint8)
+        is_letter, is_sign = symbols <= _LETTER, _is_among(plain, "".join(LOOK_ALIKES))
+        in_word, is_spacer = is_letter | is_sign, _is_among(plain, SPACERS)
+
+        is_alone = in_word & ~_at(-1, in_word) & ~_at(1, in_word)
+        is_gap = is_spacer & _at(-1, is_alone) & _at(1, is_alone)
+        # One gap between two short words is ordinary; it takes two alike to spell a word out.
+        continues = is_gap & _at(-2, is_gap) & (plain == _at(-2, plain))
+        is_spacing = continues | _at(2, continues)
+        follows_word = is_spacing & ~continues & _at(-1, _is_among(plain, ONE_LETTER_WORDS))
+        is_inner_mark = is_spacer & (symbols != _SPACE) & _at(-1, is_letter) & _at(1, is_letter)
+        is_double = in_word & (points == _at(-1, points))
+        is_stretched = is_double & (_at(-1, is_double) | _at(1, is_double))
+
+        # A number stays a number, and an exclamation mark that ends a word stays one.
+        letter_behind, letter_ahead = is_letter.copy(), is_letter.copy()
+        for _ in range(_SIGNS_IN_A_ROW):
+            letter_behind |= is_sign & _at(-1, letter_behind)
+            letter_ahead |= is_sign & _at(1, letter_ahead)
+        is_suspect = letter_ahead | letter_behind & (symbols != _EXCLAMATION)
+        is_suspect |= _at(-1, is_spacing) | _at(1, is_spacing)
+
+        places = np.flatnonzero(is_suspect & (is_sign | is_double) | is_spacing | is_inner_mark)
         letters = np.full((128, 3), _NOTHING, np.int8)
         for sign, meanings in LOOK_ALIKES.items():
             letters[ord(sign), : len(meanings)] = [ord(each) - ord("a") for each in meanings]
-        plain = np.minimum(points, 127).astype(np.uint8)
-
-        def is_among(characters: str) -> np.ndarray:
-            table = bytes(chr(code) in characters for code in range(256))
-            return np.frombuffer(plain.tobytes().translate(table), bool)
-
-        def at(distance: int, mask: np.ndarray) -> np.ndarray:
-            return np.roll(mask, -distance)
-
-        is_sign, is_spacer = is_among("".join(LOOK_ALIKES)), is_among(SPACERS)
-        in_word = (symbols <= _LETTER) | is_sign
-        is_alone = in_word & ~at(-1, in_word) & ~at(1, in_word)
-        is_spacing = is_spacer & at(-1, is_alone) & at(1, is_alone)
-        # One gap between two short words is ordinary; it takes two to spell a word out.
-        is_spacing &= at(-2, is_spacing) | at(2, is_spacing)
-        is_inner_mark = is_spacer & (symbols != _SPACE) & at(-1, in_word) & at(1, in_word)
-        is_double = in_word & (points == at(-1, points))
-        is_stretched = is_double & (at(-1, is_double) | at(1, is_double))
-        may_be_letter = is_sign & (~is_alone | at(-1, is_spacing) | at(1, is_spacing))
-
-        places = np.flatnonzero(may_be_letter | is_spacing | is_inner_mark | is_double)
         readings = letters[plain[places]]
         costs = np.where(readings == _NOTHING, np.inf, SUBSTITUTION_COST).astype(np.float32)
+        droppable = (is_stretched, follows_word, is_spacing, is_inner_mark, is_double)
         costs[:, -1] = np.select(
-            [each[places] for each in (is_stretched, is_spacing, is_inner_mark, is_double)],
-            [STRETCHING_COST, SPACER_COST, INNER_MARK_COST, DOUBLING_COST],
+            [each[places] for each in droppable],
+            [STRETCHING_COST, WORD_GAP_COST, SPACER_COST, INNER_MARK_COST, DOUBLING_COST],
             np.inf,
         )
         return cls(places, readings, costs)
@@ -169,6 +192,16 @@ class _Lattice:
         return starts, np.minimum(np.repeat(ends, parts) - starts + 1, _STRETCH)
 
 
+def _is_among(plain: np.ndarray, characters: str) -> np.ndarray:
+    table = bytes(chr(code) in characters for code in range(256))
+    return np.frombuffer(plain.tobytes().translate(table), bool)
+
+
+def _at(distance: int, values: np.ndarray) -> np.ndarray:
+    """For each place, the value so many places further on."""
+    return np.roll(values, -distance)
+
+
 def _viterbi(
     costs: np.ndarray,
     symbols: np.ndarray,
@@ -207,7 +240,7 @@ def _viterbi(
         # Of the paths that reach one state, or the end of their stretch, the cheapest goes on.
         is_over = lengths[stretch] == step + 1
         meeting = stretch * _STATES + np.where(is_over, 0, state)
-        order = np.argsort(meeting << 32 | cost.view(np.int32), kind="stable")
+        order = np.argsort((meeting << 32) + (cost * _COST_STEPS).astype(np.int64), kind="stable")
         best = order[runs(meeting[order])[0]]
         changed = best[best >= unchanged]
         log.append(np.stack([latest[changed], place[parent[changed]], reading[changed]]))

@@ -106,7 +106,8 @@ def fit_noisy_or(examples: pa.Table, n_cues: int) -> tuple[np.ndarray, float]:
     example, cue = example[is_toxic[example]], cue[is_toxic[example]]
     chances, background = np.bincount(cue, minlength=n_cues) / (seen + _DOUBT) / 2, 0.01
     for _ in range(_EM_PASSES):
-        harmless = np.log1p(-background) + np.bincount(example, np.log1p(-chances)[cue], len(examples))
+        harmless = np.bincount(example, np.log1p(-chances)[cue], len(examples))
+        harmless = harmless + np.log1p(-background)
         blame = is_toxic / np.maximum(-np.expm1(harmless), 1e-12)
         chances = chances * np.bincount(cue, blame[example], n_cues) / (seen + _DOUBT)
         background *= blame.sum() / (len(examples) + 2 * is_toxic.sum() + _DOUBT)
