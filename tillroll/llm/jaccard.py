@@ -235,7 +235,7 @@ def _components(nodes: DataFrame, similarity: Similarity, tile_shingles: int) ->
         hubs = links[-1].select("leader", F.col("b").alias("node")).distinct()
         open_ones = finalists.where((F.col("parts") > 1) & (F.col("node") != F.col("leader")))
         finalists = _in_parts(lookup(open_ones, hubs, ["leader", "node"]), tile_shingles)
-    components = materialize(connected_components(reduce(DataFrame.union, links).select("a", "b")))
+    components = connected_components(reduce(DataFrame.union, links).select("a", "b"))
 
     divided = _labelled(members.where(F.col("parts") > 1), "node", components, "component")
     late_links = search(_stray_seats(materialize(divided), similarity, tile_shingles))

@@ -231,7 +231,7 @@ _RESTRICTED = (
     ("research-only", WORDING, "research", "for (?:academic )?research (?:purposes|use) only"),
     ("reserved", NAME, "vorbehalten", "alle rechte vorbehalten"),
     ("reserved", NAME, "voorbehouden", "alle rechten voorbehouden"),
-    ("reserved", NAME, "réservés rÉservÉs", "tous droits r[éÉ]serv[éÉ]s"),
+    ("reserved", NAME, "droits", "tous droits r[éÉ]serv[éÉ]s"),
     ("reserved", NAME, "reservados", "todos (?:los derechos|os direitos) reservados"),
     ("reserved", NAME, "riservati", "tutti i diritti (?:sono )?riservati"),
     ("reserved", NAME, "zastrzeżone", "wszelkie prawa zastrzeżone"),
@@ -276,11 +276,12 @@ def _gnu_rules() -> Iterator[Rule]:
     for short, word, name, versions in _GNU:
         yield Rule(short, NAME, word, f"(?:gnu )?{name}")
         yield Rule(short, MENTION, short, f"(?:gnu )?{short}")
+        abbreviated = f"{short}(?: {_V}|v)?"
         for version in versions:
             label = f"{short}-{version.replace(' ', '.')}"
             number = version.replace(" 0", "(?: 0)?")
             keywords = f"{word} {short} {short}{version[0]} {short}v{version[0]}"
-            stated = f"(?:gnu )?(?:{name} (?:{_BY_FSF} (?:either )?)?|{short} ?){_V}{number}"
+            stated = f"(?:gnu )?(?:{name} (?:{_BY_FSF} (?:either )?)?{_V}|{abbreviated}){number}"
             yield Rule(label, VERSION, keywords, stated)
             later = f"{stated} (?:of the {_LICENSE} )?{_OR_LATER}"
             yield Rule(f"{label}-or-later", WORDING, keywords, later)

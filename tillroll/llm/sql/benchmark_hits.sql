@@ -1,3 +1,5 @@
+-- The words of each document inside ten words of a benchmark item, and those items.
+-- Ids have to be unique and not null.
 WITH split AS (
     SELECT * EXCLUDE (text), regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),

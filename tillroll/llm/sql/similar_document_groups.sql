@@ -1,3 +1,5 @@
+-- The smallest id that each document reaches at a Jaccard index of 0.85 on 4-word shingles.
+-- Ids have to be unique and not null.
 WITH RECURSIVE split AS (
     SELECT doc_id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
