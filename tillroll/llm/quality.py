@@ -44,7 +44,9 @@ _WORD_LENGTHS = (2, 4, 7, 12, 25)
 N_FEATURES = len(_BYTE_KINDS) + len(_WORD_LENGTHS) + 9
 
 _SCORE_BINS = 1000
-_WEIGHT_DECAY = 0.05
+_WEIGHT_DECAY = 0.001
+# A feature says nothing while it stays about one standard deviation from that of trusted text.
+_ORDINARY = 1.0
 
 
 @dataclass(frozen=True)
@@ -106,7 +108,7 @@ def fit_weights(positives: np.ndarray, unlabelled: np.ndarray, prior: float) ->
     """Minimise the non-negative risk of the logistic loss."""
     if not len(positives) or not len(unlabelled):
         return np.zeros(positives.shape[1])
-    decay = np.append(np.full(positives.shape[1] - 1, _WEIGHT_DECAY / len(positives) ** 0.5), 0)
+    decay = np.append(np.full(positives.shape[1] - 1, _WEIGHT_DECAY), 0)
 
     def gradient(weights: np.ndarray) -> np.ndarray:
         good, mixed = positives @ weights, unlabelled @ weights
@@ -175,8 +177,9 @@ def _repetition(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.
 
 def _deviations(features: np.ndarray, centre: np.ndarray, spread: np.ndarray) -> np.ndarray:
     distance = np.arcsinh((features - centre) / spread)
-    intercept = np.full(len(features), 3.0)
-    return np.column_stack([np.maximum(distance, 0), np.maximum(-distance, 0), intercept])
+    above, below = (np.maximum(side - _ORDINARY, 0) for side in (distance, -distance))
+    # The constant is as large as a marked deviation, so that its weight is learnt as quickly.
+    return np.column_stack([above, below, np.full(len(features), 3.0)])
 
 
 def _feature_lists(column: pa.Array) -> pa.Array:
