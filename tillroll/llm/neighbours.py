@@ -90,7 +90,7 @@ def build_index(
         return (_ratios(distances) <= closure) & (np.arange(distances.shape[1]) < replicas)
 
     beam = max(_POSTING_BEAM, replicas)
-    postings = materialize(_to_lists(vectors, graph, beam, near_enough))
+    postings = materialize(_to_lists(vectors.distinct(), graph, beam, near_enough))
     counts = postings.groupBy("list_id").agg(F.count_distinct("vec_id")).toArrow()
     sizes = np.bincount(*(column.to_numpy() for column in counts.columns), n_lists)
     return PostingIndex(graph, vectors, postings, sizes.astype(np.int64))
