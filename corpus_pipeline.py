@@ -32,12 +32,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates or repeated rows: one with its smallest id."""
+    """Keep one row of each group of near duplicates or repeated rows: one with its smallest id.
 
-    def firsts(rows: DataFrame) -> DataFrame:
-        return near_duplicate_groups(rows, jobs.SHINGLE_WORDS, jobs.SIMILARITY).where("is_first")
-
-    return _in_own_columns(docs, firsts)
+    Documents are near duplicates from a Jaccard index of 0.8 on their five-word shingles.
+    """
+    return _in_own_columns(docs, lambda rows: near_duplicate_groups(rows).where("is_first"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
