@@ -20,7 +20,7 @@ from tillroll.llm.learning import training_labels
 from tillroll.llm.packing import pack_documents
 from tillroll.llm.suffix_trees import remove_repeated_passages
 from tillroll.llm.toxicity import fit_toxicity, score_toxicity
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import scratch_scope
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -84,7 +84,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take ``documents`` through all stages; each result is written as Parquet and read again."""
     docs = jobs.read_table(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        with scratch_scope(spark) as keep_result:
+            docs = keep_result(stage(spark, docs, sf_dir))
     return docs
 
 
