@@ -48,7 +48,9 @@ def find_contamination(
 
     Adds ``n_words``, ``n_hit``, ``hit_spans`` (maximal runs, from word ``start`` up to ``end``) and
     ``item_ids`` (distinct, as sorted strings). An item without words hits nothing; one without an
-    id hits, but is not listed. An empty benchmark leaves every document clean.
+    id hits, but is not listed. An empty benchmark leaves every document clean. A null text has no
+    words, and repeated rows or null ids are judged like any other.
+    Other columns pass through unless a result column has their name; no rows give no rows.
     """
     if not 0 < containment <= 1 or shingle_words < 1 or (window is not None and window < 1):
         raise ValueError("sizes must be positive, and containment above 0 and at most 1")

@@ -32,7 +32,9 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     * ``licenses``: their distinct labels, sorted;
     * ``score``: their highest priority as a share of the highest possible, or 0.
 
-    A null text has no words, and empty arrays like any text without a notice.
+    A null text has no words, and empty arrays like any text without a notice. Every row is scanned
+    by itself and to its end, whatever its id.
+    Other columns pass through unless a result column has their name; no rows give no rows.
     """
     labels, priorities = (
         _constant([getattr(rule, name) for rule in rules], f"array<{kind}>")

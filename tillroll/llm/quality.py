@@ -95,7 +95,11 @@ def fit_quality(docs: DataFrame, trusted: DataFrame, sample_size: int = 50_000)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """Add ``score``, from 0 to 1, which depends on the text alone; one without words scores 0."""
+    """Add ``score``, from 0 to 1, which depends on the text alone; one without words scores 0.
+
+    A null text is empty, a long one is read to its end, and repeated rows score alike.
+    Other columns pass through unless a result column has their name; no rows give no rows.
+    """
 
     def score(column: pa.Array) -> pa.Array:
         features = text_features(Texts.of(column))

@@ -54,8 +54,9 @@ def remove_repeated_bytes(
     rows remove each other. No string spans two documents; a null or short text loses nothing.
 
     Adds ``n_bytes``, ``removed_spans`` (the maximal removed runs, from ``start`` up to ``end``)
-    and ``kept_bytes``, which is binary because a cut may fall inside a character. The sizes and
-    ``crowd`` only divide the work.
+    and ``kept_bytes``, which is binary because a cut may fall inside a character.
+    Other columns pass through unless a result column has their name; no rows give no rows.
+    The sizes and ``crowd`` only divide the work.
     """
     blocks = Blocks.of(docs, block_bytes)
     grams = (length // 6, length * 7 // 8)

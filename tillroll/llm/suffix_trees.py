@@ -59,6 +59,7 @@ def remove_repeated_passages(
     ``text`` loses the passages and the space after them, and is otherwise unchanged; null stays
     null. Adds ``n_words`` of the original and ``removed_spans``: the maximal removed runs, from
     word ``start`` up to ``end``, with the smallest ``source_id`` that any of their windows has.
+    Other columns pass through unless a result column has their name; no rows give no rows.
     The sizes and ``crowd`` only divide the work.
     """
     blocks = Blocks.of(docs, block_bytes)

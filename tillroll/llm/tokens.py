@@ -97,6 +97,9 @@ def attribute_tokens(
     with its ``last`` one (so a word is not pulled back by the space before it), or for each by its
     ``share`` of characters. Under every rule, sections that tile a text add up to its total. Each
     section comes back with ``n_tokens`` and ``n_crossing``, the tokens that lie partly in it.
+
+    A null text is empty, and every row is counted by itself and to its end, whatever its id.
+    Other columns pass through unless a result column has their name; no rows give no rows.
     """
     if rule not in RULES:
         raise ValueError(f"the rule must be one of {RULES}")
