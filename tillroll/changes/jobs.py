@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,11 +19,9 @@ from tillroll.changes.timeline import SalesTimeline
 from tillroll.cleaning.feeds import CUSTOMERS, ORDERS, PRODUCTS, Feed
 from tillroll.cleaning.jobs import clean_feed, clean_orders, clean_products
 from tillroll.functions.dates import year_month
-from tillroll.operators.joins import without_keys_of
-from tillroll.session import concurrently
 from tillroll.shop import price_orders
 from tillroll.sources import files
-from tillroll.sources.scratch import materialize, output_folder
+from tillroll.sources.scratch import materialize, output_folder, scratch_scope
 from tillroll.sources.tables import read_input, store
 
 MONTH_ENDS = (datetime(2025, 2, 1, tzinfo=UTC), datetime(2025, 3, 1, tzinfo=UTC))
@@ -125,17 +122,16 @@ def append_new_orders(
 ) -> DataFrame:
     """Add ``live_orders`` to the stored sales as one batch; returns the rows that this touched.
 
-    Orders that the export has already are skipped, whether or not they became sales there.
+    Orders that the export has already are skipped, whether or not they became sales there. Only
+    the first run into a folder reads the exported orders.
     """
-    inputs = (
-        clean_orders(spark, data_dir),
-        clean_products(spark, data_dir).select("product_id", "price"),
-        _valid_live_orders(spark, data_dir),
-    )
-    orders, products, batch = concurrently(spark, [partial(materialize, rows) for rows in inputs])
+    products = materialize(clean_products(spark, data_dir).select("product_id", "price"))
     timeline = SalesTimeline(spark, output_folder(spark, output_dir))
-    timeline.load(price_orders(orders, products))
-    touched = timeline.append(price_orders(without_keys_of(batch, orders, "order_id"), products))
+    if not timeline.versions.has(0):
+        with scratch_scope(spark):
+            orders = materialize(clean_orders(spark, data_dir))
+            timeline.load(price_orders(orders, products), orders)
+    touched = timeline.append(price_orders(_valid_live_orders(spark, data_dir), products))
     return touched.select(
         "order_id",
         "customer_id",

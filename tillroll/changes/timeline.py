@@ -37,10 +37,15 @@ class SalesTimeline:
         self._order_ids = table("sales_timeline_ids", ["order_id"], "order_id")
         self._days = table("sales_timeline_days", _DAY, "customer_id")
 
-    def load(self, sales: DataFrame) -> None:
-        """Store the first sales as version 0, unless the table exists already."""
+    def load(self, sales: DataFrame, orders: DataFrame | None = None) -> None:
+        """Store the first sales as version 0, unless the table exists already.
+
+        Given the ``orders`` that they come from, the ids of all of those count as stored.
+        """
         if self.versions.has(0):
             return
+        if orders is not None:
+            self._order_ids.upsert(orders.select("order_id"), version=0)
         with scratch_scope(self._spark):
             rows = materialize(_as_stored(sales, 0))
             timelines = customer_timelines(slicing_sample(rows))
