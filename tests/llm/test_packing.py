@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, odd_rows
 from tests.support import assert_same_table, frame, tuples
-from tillroll.llm.packing import optimal_buckets, pack_documents, pack_lengths
-from tillroll.llm.tokens import token_count
+from tillroll.llm.packing import optimal_buckets, pack_documents, pack_lengths, token_batches
+from tillroll.llm.tokens import token_count, token_ids
 
 HISTOGRAMS = st.dictionaries(st.integers(1, 60), st.integers(1, 10**9), min_size=1, max_size=9)
 
@@ -68,3 +68,21 @@ def test_odd_documents_are_packed_with_all_their_tokens(spark):
     totals = pack_documents(docs).agg(F.sum("n_tokens"), F.count_if(F.col("piece") == 0))
     expected = docs.select(token_count(spark).alias("n")).agg(F.sum("n"), F.count("*"))
     assert tuples(totals) == tuples(expected)
+
+
+def test_the_batches_follow_the_plan_and_give_every_text_back(spark):
+    docs = documents(spark, [*enumerate(text for _, text in odd_rows()), (-1, "a"), (-1, "b")])
+    slots, restored = [], defaultdict(list)
+    for batch in token_batches(docs, -7, 64, 4, 512).collect():
+        for each in batch.sequences:
+            assert each.input_ids[each.n_tokens :] == [-7] * (batch.bucket_length - each.n_tokens)
+            slots.append((each.doc_id, each.piece, batch.batch_id, each.slot))
+            restored[each.doc_id].append((each.piece, each.input_ids[: each.n_tokens]))
+
+    plan = pack_documents(docs, 64, 4, 512).select("doc_id", "piece", "batch_id", "slot").dropna()
+    assert sorted(slots) == sorted(tuples(plan))
+    expected = defaultdict(list)
+    for doc_id, tokens in sorted(tuples(docs.select("doc_id", token_ids(spark)))):
+        expected[doc_id] += tokens
+    for doc_id, tokens in expected.items():
+        assert [token for _, piece in sorted(restored[doc_id]) for token in piece] == tokens

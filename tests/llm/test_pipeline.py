@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import random
-from datetime import UTC, datetime
 from functools import partial
 
 import pytest
@@ -35,6 +34,11 @@ OPERATORS = {
         docs, fit_toxicity(docs, docs.withColumn("label", F.lit(1)))
     ),
 }
+ODD_TYPES = [
+    "timestamp_seconds(1) AS seen",
+    "map('a', array(struct(1.5 AS b, X'00' AS c))) AS nested",
+    "NULL AS nothing",
+]
 WORKING_NAMES = "block row other c0 digest node features half label _ odd.name".split()
 RESULT_NAMES = "n_words n_bytes score n_tokens sections is_first n_hit removed_spans".split()
 
@@ -43,7 +47,7 @@ RESULT_NAMES = "n_words n_bytes score n_tokens sections is_first n_hit removed_s
 def test_other_columns_pass_through_whatever_their_names_and_empty_stays_empty(spark, operator):
     plain = documents(spark, [(1, "some words"), (None, None)])
     extra = {name: F.lit("theirs") for name in WORKING_NAMES + RESULT_NAMES}
-    crowded = plain.withColumns(extra | {"seen": F.lit(datetime(2024, 1, 1, tzinfo=UTC))})
+    crowded = plain.withColumns(extra).selectExpr("*", *ODD_TYPES)
 
     def run(docs):
         return operator(docs).toArrow().sort_by("doc_id")

@@ -6,18 +6,23 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillroll.llm.tokens import token_count
+from tillroll.llm.tokens import token_count, token_ids
 from tillroll.operators.joins import lookup
 from tillroll.operators.repeat import repeat_rows
+from tillroll.operators.selection import first_per_key
 from tillroll.session import shuffle_partitions
 from tillroll.sources.scratch import materialize
 
+MAX_LENGTH = 2048
+N_BUCKETS = 16
+BATCH_TOKENS = 65_536
+
 
 def pack_documents(
     docs: DataFrame,
-    max_length: int = 2048,
-    n_buckets: int = 16,
-    batch_tokens: int = 65536,
+    max_length: int = MAX_LENGTH,
+    n_buckets: int = N_BUCKETS,
+    batch_tokens: int = BATCH_TOKENS,
     vocabulary_path: str | None = None,
     seed: int = 0,
 ) -> DataFrame:
@@ -41,21 +46,15 @@ def pack_lengths(
     ``slot``. Null ids and repeated rows are packed like any other. A document with no tokens, or a
     null number of them, keeps one row with no bucket and no batch.
     """
-    if not 0 < max_length <= batch_tokens or n_buckets < 1:
-        raise ValueError("a batch must hold a sequence of the greatest length, in a bucket")
+    _check_sizes(max_length, n_buckets, batch_tokens)
     total = F.greatest(F.col("n_tokens").cast("long"), F.lit(0))
     first_tokens = F.sequence(F.lit(0), F.greatest(total - 1, F.lit(0)), F.lit(max_length))
     cut = F.posexplode(first_tokens).alias("piece", "first_token")
     in_piece = F.least(total - F.col("first_token"), F.lit(max_length))
     pieces = materialize(lengths.select("doc_id", "n_tokens", cut).withColumn("n_tokens", in_piece))
 
-    # The histogram has at most ``max_length`` rows.
     filled = pieces.where(F.col("n_tokens") > 0)
-    histogram = filled.groupBy("n_tokens").count().toArrow().sort_by("n_tokens")
-    limits = optimal_buckets(*(column.to_numpy() for column in histogram.columns), n_buckets)
-    fitting = F.filter(F.lit(limits).cast("array<long>"), lambda limit: limit >= F.col("n_tokens"))
-    batched = _batched(filled.withColumn("bucket_length", F.get(fitting, 0)), batch_tokens, seed)
-
+    batched = _batched(_bucketed(filled, n_buckets), batch_tokens, seed)
     empty = pieces.where(F.col("n_tokens") == 0)
     return batched.unionByName(empty, allowMissingColumns=True).select(
         "doc_id",
@@ -69,6 +68,43 @@ def pack_lengths(
     )
 
 
+def token_batches(
+    docs: DataFrame,
+    pad_id: int,
+    max_length: int = MAX_LENGTH,
+    n_buckets: int = N_BUCKETS,
+    batch_tokens: int = BATCH_TOKENS,
+    vocabulary_path: str | None = None,
+    seed: int = 0,
+) -> DataFrame:
+    """The batches of :func:`pack_documents` with their tokens, one row each, ready to train on.
+
+    A row has ``batch_id``, ``bucket_length`` and its ``sequences`` in the order of their slots,
+    each with ``doc_id``, ``piece``, ``n_tokens`` and ``input_ids`` filled up with ``pad_id``.
+    """
+    _check_sizes(max_length, n_buckets, batch_tokens)
+    starts = F.sequence(F.lit(1), F.size("tokens"), F.lit(max_length))
+    cut = F.posexplode(F.transform(starts, lambda start: F.slice("tokens", start, max_length)))
+    pieces = materialize(
+        docs.select("doc_id", token_ids(docs.sparkSession, vocabulary_path).alias("tokens"))
+        .where(F.size("tokens") > 0)
+        .select("doc_id", cut.alias("piece", "tokens"))
+        .withColumn("n_tokens", F.size("tokens").cast("long"))
+        .withColumn("digest", F.sha1(F.to_json("tokens")))
+    )
+    # The tokens stay behind while the pieces are numbered.
+    batched = _batched(_bucketed(pieces.drop("tokens"), n_buckets), batch_tokens, seed)
+    contents = first_per_key(pieces.select("digest", "tokens"), ["digest"], ["digest"])
+    n_padding = (F.col("bucket_length") - F.col("n_tokens")).cast("int")
+    padded = F.concat("tokens", F.array_repeat(F.lit(pad_id), n_padding))
+    sequence = F.struct("slot", "doc_id", "piece", "n_tokens", padded.alias("input_ids"))
+    return (
+        lookup(batched, contents, "digest")
+        .groupBy("batch_id", "bucket_length")
+        .agg(F.sort_array(F.collect_list(sequence)).alias("sequences"))
+    )
+
+
 def optimal_buckets(lengths: np.ndarray, counts: np.ndarray, n_buckets: int) -> list[int]:
     """At most ``n_buckets`` lengths to pad to, such that a histogram needs the least padding.
 
@@ -91,6 +127,19 @@ def optimal_buckets(lengths: np.ndarray, counts: np.ndarray, n_buckets: int) ->
     return limits[::-1]
 
 
+def _check_sizes(max_length: int, n_buckets: int, batch_tokens: int) -> None:
+    if not 0 < max_length <= batch_tokens or n_buckets < 1:
+        raise ValueError("there must be a bucket, and a batch must hold the longest sequence")
+
+
+def _bucketed(pieces: DataFrame, n_buckets: int) -> DataFrame:
+    """Add each piece's ``bucket_length``. The histogram has one row for each length at most."""
+    histogram = pieces.groupBy("n_tokens").count().toArrow().sort_by("n_tokens")
+    limits = optimal_buckets(*(column.to_numpy() for column in histogram.columns), n_buckets)
+    fitting = F.filter(F.lit(limits).cast("array<long>"), lambda limit: limit >= F.col("n_tokens"))
+    return pieces.withColumn("bucket_length", F.get(fitting, 0))
+
+
 def _batched(pieces: DataFrame, batch_tokens: int, seed: int) -> DataFrame:
     """Number the pieces of each bucket in the order of a hash, and cut the numbers into batches.
 
@@ -119,7 +168,7 @@ def _batched(pieces: DataFrame, batch_tokens: int, seed: int) -> DataFrame:
         return F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col(column)
 
     earlier_stripes = before("size", Window.partitionBy("bucket_length").orderBy("stripe"))
-    in_stripe = Window.partitionBy(*stripe).orderBy(ticket, "doc_id", "piece", "n_tokens")
+    in_stripe = Window.partitionBy(*stripe).orderBy(ticket, *pieces.columns)
     numbered = lookup(
         alike.withColumn("in_stripe", before("copies", in_stripe)),
         stripes.select(*stripe, earlier_stripes.alias("earlier")),

@@ -80,6 +80,11 @@ def token_count(spark: SparkSession, vocabulary_path: str | None = None) -> Colu
     return per_text(partial(_count, shared_vocabulary(spark, vocabulary_path)), "long")
 
 
+def token_ids(spark: SparkSession, vocabulary_path: str | None = None) -> Column:
+    """The tokens of the column ``text``; a null has none."""
+    return per_text(partial(_encode, shared_vocabulary(spark, vocabulary_path)), "array<int>")
+
+
 def attribute_tokens(
     docs: DataFrame,
     sections: Column | None = None,
@@ -155,6 +160,11 @@ def _count(vocabulary: Broadcast, column: pa.Array) -> pa.Array:
     return pa.array([len(vocabulary.value.encode(text)) for text in _strings(column)], pa.int64())
 
 
+def _encode(vocabulary: Broadcast, column: pa.Array) -> pa.Array:
+    encoded = [vocabulary.value.encode(text) for text in _strings(column)]
+    return lists(np.concatenate(encoded).astype(np.int32), list(map(len, encoded)))
+
+
 def _attribute(
     vocabulary: Broadcast, rule: str, column: pa.Array, given: pa.Array | None = None
 ) -> pa.Array:
