@@ -235,16 +235,27 @@ def _components(nodes: DataFrame, similarity: Similarity, tile_shingles: int) ->
         hubs = links[-1].select("leader", F.col("b").alias("node")).distinct()
         open_ones = finalists.where((F.col("parts") > 1) & (F.col("node") != F.col("leader")))
         finalists = _in_parts(lookup(open_ones, hubs, ["leader", "node"]), tile_shingles)
-    components = connected_components(reduce(DataFrame.union, links).select("a", "b"))
+    components = _connected(reduce(DataFrame.union, links))
 
     divided = _labelled(members.where(F.col("parts") > 1), "node", components, "component")
     late_links = search(_stray_seats(materialize(divided), similarity, tile_shingles))
     for end in ("a", "b"):
         late_links = _labelled(late_links, end, components, end)
-    merged = connected_components(late_links.select("a", "b"))
+    merged = _connected(materialize(late_links.where(F.col("a") != F.col("b"))))
     return _labelled(components, "component", merged, "component").union(merged).distinct()
 
 
+def _connected(links: DataFrame) -> DataFrame:
+    """The components of links that form stars: a node follows its hub; only hubs are searched."""
+    ends = links.select("a", "b").union(links.select("b", F.lit(None)))
+    hubs = ends.groupBy("a").agg(F.coalesce(F.min("b"), "a"))
+    hubs = materialize(hubs.toDF("node", "component"))
+    for end in ("a", "b"):
+        links = _labelled(links, end, hubs, end)
+    between_hubs = connected_components(links.select("a", "b"))
+    return materialize(_labelled(hubs, "component", between_hubs, "component"))
+
+
 def _stray_seats(members: DataFrame, similarity: Similarity, tile_shingles: int) -> DataFrame:
     """Seat the sets outside a circle's main component at every part that their size allows."""
     sizes = members.groupBy("leader", "component").agg(F.sum("size").alias("shingles"))
