@@ -36,6 +36,7 @@ from tillroll.sources.scratch import materialize
 
 TILE_SHINGLES = 1 << 19
 
+_TILE_SETS = 1024
 _WORD_BYTES = 6
 _SETS = "block long, row long, doc_id long, n_shingles long, digest binary"
 # ``prefix`` holds the set's rarest tokens but the ``n_own`` that no other set has. The first
@@ -281,7 +282,8 @@ def _stray_seats(members: DataFrame, similarity: Similarity, tile_shingles: int)
 
 def _in_parts(members: DataFrame, tile_shingles: int) -> DataFrame:
     """Deal the members of each circle into ``parts`` of about a tile; four make the least part."""
-    parts = F.ceil(F.least(F.sum("size") / tile_shingles, F.count("*") / 4))
+    load = F.sum(F.greatest("size", F.lit(tile_shingles / _TILE_SETS)))
+    parts = F.ceil(F.least(load / tile_shingles, F.count("*") / 4))
     members = members.select("leader", "node", "size", "n_own")
     dealt = lookup(members, members.groupBy("leader").agg(parts.alias("parts")), "leader")
     return materialize(dealt.withColumn("part", F.pmod(F.xxhash64("node", "parts"), "parts")))
