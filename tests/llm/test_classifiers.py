@@ -104,8 +104,8 @@ class TestToxicity:
         disguised = "1d10t,S T U P I D,looooser,m.o.r.0.n,$tuuupid,lo-ser,1 d 1 o t".split(",")
         plain = "idiot,stupid,loser,moron,stupid,loser,idiot".split(",")
         assert restored(toxicity.characters, *disguised) == plain
-        untouched = [HARMLESS.lower(), "", "zéün 🎁"]
-        assert restored(toxicity.characters, HARMLESS, None, "ZÉÜN 🎁") == untouched
+        untouched = [HARMLESS.lower(), "", "zéün 🎁", "1 0 5 3 1 0"]
+        assert restored(toxicity.characters, HARMLESS, None, "ZÉÜN 🎁", "1 0 5 3 1 0") == untouched
 
     def test_the_decoder_finds_the_cheapest_of_all_readings(self, toxicity):
         model, draw = toxicity.characters, random.Random(9)

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import merged_spans, offsets_of, ranges, runs
+from tillroll.llm.arrays import merged_spans, offsets_of, portions, ranges, runs
 from tillroll.llm.frames import in_slices
 from tillroll.llm.texts import Texts
 
@@ -71,7 +71,7 @@ _SIGNS_IN_A_ROW = 6
 
 # A stretch is decoded in steps of at most this many characters, to bound the memory of a lattice.
 _STRETCH = 256
-_STRETCHES_AT_ONCE = 4096
+_CHARACTERS_AT_ONCE = 1 << 15
 _COST_STEPS = 1 << 16
 # Texts are laid end to end between code points that no text has.
 _BORDER = 0x110000
@@ -90,8 +90,7 @@ class CharacterModel:
         symbols = self.symbol_of[points]
         lattice = _Lattice.of(points, symbols)
         starts, lengths = lattice.stretches()
-        for at in range(0, len(starts), _STRETCHES_AT_ONCE):
-            some = slice(at, at + _STRETCHES_AT_ONCE)
+        for some in portions(lengths, _CHARACTERS_AT_ONCE):
             places, readings = _viterbi(self.costs, symbols, lattice, starts[some], lengths[some])
             points[places] = np.where(readings == _NOTHING, _NOTHING, readings + ord("a"))
         return _as_texts(points[points != _NOTHING])
@@ -153,6 +152,8 @@ class _Lattice:
 
         is_alone = in_word & ~_at(-1, in_word) & ~_at(1, in_word)
         is_gap = is_spacer & _at(-1, is_alone) & _at(1, is_alone)
+        lone_letters = is_alone & is_letter
+        is_gap &= np.any([_at(distance, lone_letters) for distance in range(-7, 8, 2)], axis=0)
         # One gap between two short words is ordinary; it takes two alike to spell a word out.
         continues = is_gap & _at(-2, is_gap) & (plain == _at(-2, plain))
         is_spacing = continues | _at(2, continues)
