@@ -30,7 +30,7 @@ from tillroll.llm.arrays import (
     sliding_min,
 )
 from tillroll.llm.blocks import Blocks
-from tillroll.llm.census import BALLOTS, Census, ballots, poll, verdicts_on
+from tillroll.llm.census import BALLOTS, Census, ballots, poll, replies_to
 from tillroll.llm.frames import Columns
 from tillroll.llm.texts import Texts
 from tillroll.sources.scratch import materialize
@@ -99,9 +99,9 @@ class Sieve:
         shared = [np.empty(0, PIECE)]
         for level in range(levels):
             pieces = self._cut(values, first, count, level)
-            verdicts = verdicts_on(pieces["token"], answers)
-            shared.append(pieces[verdicts == _SHARED])
-            first, count = (pieces[name][verdicts == _CROWDED] for name in ("first", "count"))
+            replies = replies_to(pieces["token"], answers)
+            shared.append(pieces[replies == _SHARED])
+            first, count = (pieces[name][replies == _CROWDED] for name in ("first", "count"))
         return np.concatenate(shared), first, count
 
     def _cut(

@@ -5,8 +5,8 @@ tokens of that bucket. The number of buckets grows with the corpus, so about one
 stands for two fingerprints at any size. Such a fingerprint seems more frequent than it is, never
 less, which costs the filters built on a census some work but no result.
 
-A block sends each bucket one ballot, with its tokens and a value for each. The bucket comes to a
-verdict on every token, and returns those that are not zero.
+A block sends each bucket one ballot, with its tokens and a value for each. The bucket works out a
+reply to every token, and returns those that are not zero.
 """
 
 from __future__ import annotations
@@ -56,10 +56,10 @@ def ballots(block: int, tokens: np.ndarray, values: np.ndarray) -> Columns:
 
 
 def poll(cast: DataFrame, decide: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
-    """Answer ballots in kind, with verdicts as their values.
+    """Answer ballots in kind, with replies as their values.
 
     ``decide(token, values)`` gets the entries of a bucket, sorted by the token's number from 0,
-    and returns a verdict for each number.
+    and returns a reply for each number.
     """
     as_table = table_maker(BALLOTS)
 
@@ -68,21 +68,21 @@ def poll(cast: DataFrame, decide: Callable[[np.ndarray, np.ndarray], np.ndarray]
         # Sorting numbers with their place in the low half is much faster than an argsort.
         placed = np.sort(keys.astype(np.int64) << 32 | np.arange(len(keys)))
         order, token = placed & 0xFFFFFFFF, owners(runs(placed >> 32)[1])
-        verdicts = np.empty(len(keys), np.int32)
-        verdicts[order] = decide(token, flat(bucket["values"])[order])[token]
+        replies = np.empty(len(keys), np.int32)
+        replies[order] = decide(token, flat(bucket["values"])[order])[token]
 
-        answered = np.flatnonzero(verdicts)
+        answered = np.flatnonzero(replies)
         ballot = np.searchsorted(np.cumsum(list_lengths(bucket["keys"])), answered, "right")
         heads, lengths = runs(ballot)
         senders = {name: bucket[name].take(ballot[heads]) for name in ("block", "bucket")}
-        answers = {"keys": keys[answered], "values": verdicts[answered]}
+        answers = {"keys": keys[answered], "values": replies[answered]}
         return as_table(senders | {name: lists(each, lengths) for name, each in answers.items()})
 
     return cast.groupBy("bucket").applyInArrow(count, BALLOTS)
 
 
-def verdicts_on(tokens: np.ndarray, answers: pa.Table) -> np.ndarray:
-    """The verdict on each token of a block, from the answers that the block got."""
+def replies_to(tokens: np.ndarray, answers: pa.Table) -> np.ndarray:
+    """The reply to each token of a block, from the answers that the block got."""
     bucket = np.repeat(answers["bucket"].to_numpy(), list_lengths(answers["keys"]))
     known = bucket.astype(np.int64) << 32 | flat(answers["keys"]).astype(np.uint32)
     return np.append(flat(answers["values"]), 0)[index_in(known, tokens)]

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import gram_hashes, lists, offsets_of, owners, ranges, runs
 from tillroll.llm.blocks import BLOCK_BYTES, Blocks
-from tillroll.llm.census import BALLOTS, Census, ballots, poll, verdicts_on
+from tillroll.llm.census import BALLOTS, Census, ballots, poll, replies_to
 from tillroll.llm.divide_skip import InvertedLists
 from tillroll.llm.frames import Columns, table_maker
 from tillroll.llm.texts import Texts
@@ -98,7 +98,9 @@ def near_duplicate_groups(
 
     Adds ``n_shingles``, ``component_id``, the smallest id of the group (null only if all are), and
     ``is_first``, which holds for exactly one row of each group, one with that id. A text without
-    words is a group of its own. The sizes only divide the work.
+    words, or a null, is a group of its own; repeated rows with words are one group.
+    Other columns pass through unless a result column has their name; no rows give no rows.
+    The sizes only divide the work.
     """
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("the width must be positive, and the threshold above 0 and at most 1")
@@ -121,7 +123,7 @@ def near_duplicate_groups(
     rows = materialize(rows.withColumn("component", F.coalesce("component", "node")).drop("digest"))
     by_id = F.struct(F.isnull("doc_id"), "doc_id", "row")
     firsts = rows.groupBy("component").agg(F.min(by_id).alias("first"))
-    verdicts = lookup(rows, firsts, "component").select(
+    memberships = lookup(rows, firsts, "component").select(
         "block",
         "row",
         "n_shingles",
@@ -129,7 +131,7 @@ def near_duplicate_groups(
         (F.col("first.row") == F.col("row")).alias("is_first"),
     )
     return blocks.annotate(
-        verdicts, _in_row_order, "n_shingles long, component_id long, is_first boolean"
+        memberships, _in_row_order, "n_shingles long, component_id long, is_first boolean"
     )
 
 
@@ -141,9 +143,9 @@ def _describe(similarity: Similarity, block: int, documents: pa.Table) -> Column
     return known | {"n_shingles": sizes, "digest": pa.array(digests, pa.binary())}
 
 
-def _in_row_order(documents: pa.Table, verdicts: pa.Table) -> Columns:
-    verdicts = verdicts.sort_by("row")
-    return dict(zip(verdicts.column_names, verdicts.columns, strict=True))
+def _in_row_order(documents: pa.Table, memberships: pa.Table) -> Columns:
+    memberships = memberships.sort_by("row")
+    return dict(zip(memberships.column_names, memberships.columns, strict=True))
 
 
 def _nodes(blocks: Blocks, representatives: DataFrame, similarity: Similarity) -> DataFrame:
@@ -167,7 +169,7 @@ def _nodes(blocks: Blocks, representatives: DataFrame, similarity: Similarity) -
     def prefixes(block: int, documents: pa.Table, mail: pa.Table) -> Columns:
         rows, shingles, sizes = sets_of(documents, mail)
         tokens = census.tokens(shingles)
-        frequency = verdicts_on(tokens, mail.filter(mail["keys"].is_valid()))
+        frequency = replies_to(tokens, mail.filter(mail["keys"].is_valid()))
         return _with_prefixes(similarity, rows, shingles, sizes, tokens, frequency)
 
     answers = poll(blocks.join(representatives, vote, BALLOTS), frequency_if_shared)

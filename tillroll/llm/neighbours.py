@@ -140,7 +140,8 @@ def search(
 
     The score is the exact Euclidean distance, and ties go to the smaller id. Of queries that share
     an id, the least vector is asked. Without ``probing``, :func:`tune` chooses it. A long list,
-    and the queries of a popular one, are cut into tiles; nothing is left out.
+    and the queries of a popular one, are cut into tiles; nothing is left out. A query that takes
+    no part, or an empty index, gives no rows.
     """
     probing = probing or tune(index, queries, k)
     log.info("searching %d lists with %s", len(index.sizes), probing)
