@@ -40,12 +40,15 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 13-word passages that an earlier one has too."""
     docs = read_table(spark, data_dir).select("doc_id", "text")
     text = F.coalesce("text", F.lit(""))
-    kept_words = F.trim(F.regexp_replace(text, r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    # Plain replacements are several times faster than one pattern for all white space.
+    for blank in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(blank), F.lit(" "))
+    single_spaced = F.when(text.contains("  "), F.regexp_replace(text, " +", " ")).otherwise(text)
     return remove_repeated_passages(docs, PASSAGE_WORDS).select(
         "doc_id",
         "n_words",
         _covered("removed_spans").alias("n_removed"),
-        F.sha2(kept_words, 256).alias("kept_sha256"),
+        F.sha2(F.trim(single_spaced), 256).alias("kept_sha256"),
     )
 
 

@@ -73,8 +73,9 @@ def fit_toxicity(
         counts = np.bincount(owners(list_lengths(column))[place >= 0], minlength=len(column))
         return lists(place[place >= 0].astype(np.int32), counts)
 
-    reduced = examples.withColumn("places", F.arrow_udf(only_telling, "array<int>")("cues"))
-    sample = reduced.orderBy(F.xxhash64("cues")).select("label", "places").limit(sample_size)
+    places = F.arrow_udf(only_telling, "array<int>")("cues").alias("places")
+    reduced = examples.select(F.xxhash64("cues").alias("ticket"), "label", places)
+    sample = reduced.orderBy("ticket", "label").limit(sample_size)
     return ToxicityModel(characters, cues, *fit_noisy_or(sample.toArrow(), len(cues)))
 
 
