@@ -85,6 +85,11 @@ def sliced_top_states(spark: SparkSession, data_dir: str) -> DataFrame:
     return slicers.top_states(*_shop_and_slicers(spark, data_dir))
 
 
+def sliced_sales_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole trend page, by day, weekday and month, for each selection in ``saved_slicers``."""
+    return sliced_visuals.trend_page(*_shop_and_slicers(spark, data_dir))
+
+
 def sliced_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily revenue line for each selection in ``saved_slicers``."""
     return sliced_visuals.daily_trend(*_shop_and_slicers(spark, data_dir))
@@ -105,14 +110,29 @@ def sliced_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return sliced_visuals.categories(*_shop_and_slicers(spark, data_dir))
 
 
-def sliced_orders_per_customer_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+def sliced_category_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the revenue and units cards divide among the categories, for each saved selection."""
+    shown = ("slicer_id", "category", "total_revenue", "units_sold", "share_pct")
+    breakdown = sliced_category_revenue(spark, data_dir).select(*shown)
+    return breakdown.withColumnRenamed("units_sold", "total_units_sold")
+
+
+def sliced_order_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buyers by their number of orders for each selection in ``saved_slicers``."""
     return sliced_visuals.order_count_bins(*_shop_and_slicers(spark, data_dir))
 
 
+sliced_orders_per_customer_bins = sliced_order_bins
+
+
+def sliced_state_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers, buyers, orders and revenue by state for each selection in ``saved_slicers``."""
+    return slicers.state_breakdown(*_shop_and_slicers(spark, data_dir))
+
+
 def sliced_customers_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bubbles of the customer map for each selection in ``saved_slicers``."""
-    return slicers.customer_map(*_shop_and_slicers(spark, data_dir))
+    return sliced_state_breakdown(spark, data_dir).drop("order_count")
 
 
 def sliced_revenue_by_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,15 +6,15 @@ which a selection has one per month or category.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.dashboard.breakdowns import BIN_WIDTH, binned
 from tillroll.dashboard.slicers import sliced_totals
-from tillroll.dashboard.trends import weekday_totals
+from tillroll.dashboard.trends import day_name, weekday_totals
 from tillroll.functions.dates import month_number, year_month
 from tillroll.functions.money import dollars, mean_dollars, percent
-from tillroll.shop import Shop
+from tillroll.shop import Shop, summed_measures
 
 
 def daily_trend(shop: Shop, slicers: DataFrame) -> DataFrame:
@@ -34,20 +34,48 @@ def monthly_trend(shop: Shop, slicers: DataFrame) -> DataFrame:
     Growth is over the calendar month before, and 0 if that earned nothing in the selection. The
     waterfall steps from the last month with sales. The twelve months end with the selection's last.
     """
-    month = month_number("month_start")
-    selection = Window.partitionBy("slicer_id")
-    in_order = selection.orderBy(month)
-    before = F.sum("cents").over(in_order.rangeBetween(-1, -1))
-    step = F.col("cents") - F.coalesce(F.lag("cents").over(in_order), F.lit(0))
+    step, growth, is_recent = _month_figures("slicer_id")
+    so_far = Window.partitionBy("slicer_id").orderBy(month_number("month_start"))
     return sliced_totals(shop, slicers, "month_start").select(
         "slicer_id",
         year_month("month_start").alias("year_month"),
         dollars("cents").alias("monthly_revenue"),
         F.col("orders").alias("order_count"),
-        F.coalesce(percent(F.col("cents") - before, before), F.lit(0.0)).alias("growth_pct"),
-        dollars(step).alias("revenue_change"),
-        dollars(F.sum("cents").over(in_order)).alias("cumulative_revenue"),
-        (F.max(month).over(selection) - month < 12).alias("in_last_twelve_months"),
+        growth.alias("growth_pct"),
+        step.alias("revenue_change"),
+        dollars(F.sum("cents").over(so_far)).alias("cumulative_revenue"),
+        is_recent.alias("in_last_twelve_months"),
+    )
+
+
+def trend_page(shop: Shop, slicers: DataFrame) -> DataFrame:
+    """Every ``day``, ``weekday`` and ``month`` with sales, all rolled up from the daily totals.
+
+    Only the months have a step, a growth and a place in the last twelve: see :func:`monthly_trend`.
+    """
+    periods = {
+        "day": F.col("order_date").cast("string"),
+        "weekday": day_name(F.dayofweek("order_date")),
+        "month_start": F.trunc("order_date", "month"),
+    }
+    is_month = F.isnotnull("month_start")
+    grain = F.when(is_month, "month").when(F.isnotnull("day"), "day").otherwise("weekday")
+    step, growth, is_recent = _month_figures("slicer_id", "day", "weekday")
+    return (
+        sliced_totals(shop, slicers, "order_date")
+        .withColumns(periods)
+        .groupingSets([["slicer_id", name] for name in periods], "slicer_id", *periods)
+        .agg(*summed_measures())
+        .select(
+            "slicer_id",
+            grain.alias("grain"),
+            F.coalesce("day", "weekday", year_month("month_start")).alias("period"),
+            dollars("cents").alias("total_revenue"),
+            F.col("orders").alias("order_count"),
+            F.when(is_month, step).alias("revenue_change"),
+            F.when(is_month, growth).alias("growth_pct"),
+            F.when(is_month, is_recent).alias("in_last_twelve"),
+        )
     )
 
 
@@ -72,3 +100,15 @@ def categories(shop: Shop, slicers: DataFrame) -> DataFrame:
 def order_count_bins(shop: Shop, slicers: DataFrame, width: int = BIN_WIDTH) -> DataFrame:
     """A histogram of the buying ids by their number of orders within the selection."""
     return binned(sliced_totals(shop, slicers, "customer_id"), width, "slicer_id")
+
+
+def _month_figures(*series: str) -> tuple[Column, Column, Column]:
+    """Within a series of monthly totals: each month's step, growth and whether it is recent."""
+    month, whole = month_number("month_start"), Window.partitionBy(*series)
+    in_order = whole.orderBy(month)
+    before = F.sum("cents").over(in_order.rangeBetween(-1, -1))
+    return (
+        dollars(F.col("cents") - F.coalesce(F.lag("cents").over(in_order), F.lit(0))),
+        F.coalesce(percent(F.col("cents") - before, before), F.lit(0.0)),
+        F.max(month).over(whole) - month < 12,
+    )

@@ -148,8 +148,8 @@ def top_states(shop: Shop, slicers: DataFrame, limit: int = TOP) -> DataFrame:
     return leaders.select("slicer_id", "position", *_state_columns())
 
 
-def customer_map(shop: Shop, slicers: DataFrame) -> DataFrame:
-    """Registered customers, buyers and revenue of each state that a saved selection lets pass.
+def state_breakdown(shop: Shop, slicers: DataFrame) -> DataFrame:
+    """Registered customers, buyers, orders and revenue of each state that a selection lets pass.
 
     Only the state filter concerns the registered customers, so a state without sales is shown too.
     """
@@ -168,6 +168,7 @@ def customer_map(shop: Shop, slicers: DataFrame) -> DataFrame:
             "state",
             "customer_count",
             F.coalesce("unique_customers", F.lit(0)).alias("buying_customers"),
+            F.coalesce("orders", F.lit(0)).alias("order_count"),
             dollars(F.coalesce("cents", F.lit(0))).alias("total_revenue"),
         )
     )

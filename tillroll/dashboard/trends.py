@@ -35,6 +35,11 @@ def by_weekday(shop: Shop) -> DataFrame:
     return weekday_totals(shop.totals("order_date")).orderBy("order_dayofweek")
 
 
+def day_name(number: Column) -> Column:
+    """The English name of a day of the week; Sunday is 1."""
+    return F.element_at(F.lit(DAY_NAMES), number)
+
+
 def weekday_totals(days: DataFrame, *keys: str) -> DataFrame:
     """Totals by day added up by day of the week, for each value of the keys."""
     return (
@@ -43,7 +48,7 @@ def weekday_totals(days: DataFrame, *keys: str) -> DataFrame:
         .select(
             *keys,
             "order_dayofweek",
-            F.element_at(F.lit(DAY_NAMES), F.col("order_dayofweek")).alias("day_name"),
+            day_name(F.col("order_dayofweek")).alias("day_name"),
             dollars("cents").alias("total_revenue"),
             F.col("orders").alias("order_count"),
         )
