@@ -1,4 +1,4 @@
-"""What was true when: the versions of a dimension, and prices at the time of an order."""
+"""What was true when: the versions of a dimension, and its values at the time of an order."""
 
 from __future__ import annotations
 
@@ -6,15 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.changes.merge import before_all_changes, last_changes
-from tillroll.cleaning.feeds import PRODUCTS, Feed
+from tillroll.cleaning.feeds import CUSTOMERS, PRODUCTS, Feed
 from tillroll.functions.money import dollars, order_cents
-from tillroll.operators.sliced_window import (
-    SlicedWindow,
-    following,
-    last_known,
-    previous,
-    running_total,
-)
+from tillroll.operators.as_of import as_of_join
+from tillroll.operators.sliced_window import SlicedWindow, following, previous, running_total
 from tillroll.sources.scratch import materialize
 
 
@@ -64,44 +59,58 @@ def _timelines(events: DataFrame, feed: Feed) -> SlicedWindow:
     return SlicedWindow.over(events, [feed.key], ["changed_at"])
 
 
-def prices_when_sent(orders: DataFrame, products: DataFrame, change_log: DataFrame) -> DataFrame:
-    """Value each order at the price that held at its ``sent_at``, and at the exported price.
+def states_over_time(feed: Feed, clean: DataFrame, change_log: DataFrame, column: str) -> DataFrame:
+    """An id's ``column`` in the export, whose ``changed_at`` is null, and after each later instant.
 
-    This is an as-of join. Orders and price events are merged into one timeline per product, on
-    which the last price is carried forward. The work is linear even for a best seller that is
-    repriced all the time. A price is null while the product does not exist.
+    The value is null once the id has been deleted.
     """
-    # Boxed, a deletion is an event with no price rather than no event.
-    price_set = F.struct(F.when(~F.col("is_deleted"), F.col("price")).alias("price"))
-    price_events = (
-        before_all_changes(products)
-        .unionByName(last_changes(PRODUCTS, change_log, per_instant=True))
-        .select(
-            "product_id",
-            F.col("changed_at").alias("at"),
-            price_set.alias("price_set"),
-            F.when(F.isnull("changed_at"), F.col("price")).alias("exported_price"),
-        )
+    changes = last_changes(feed, change_log, per_instant=True)
+    value = F.when(~F.col("is_deleted"), F.col(column)).alias(column)
+    exported, changed = (
+        rows.select(feed.key, "changed_at", value) for rows in (before_all_changes(clean), changes)
     )
-    sent = orders.select(
-        "product_id", F.col("sent_at").alias("at"), "order_id", "quantity", "discount"
+    return exported.unionByName(changed)
+
+
+def values_when_sent(
+    orders: DataFrame, feed: Feed, clean: DataFrame, change_log: DataFrame, column: str
+) -> DataFrame:
+    """Add a dimension's ``<column>_then``, as of ``sent_at``, and its ``exported_<column>``.
+
+    A value is null while the id does not exist.
+    """
+    events = states_over_time(feed, clean, change_log, column).select(
+        feed.key,
+        F.col("changed_at").alias("sent_at"),
+        F.struct(column).alias("in_force"),
+        F.when(F.isnull("changed_at"), F.col(column)).alias(f"exported_{column}"),
     )
-    events = materialize(price_events.unionByName(sent, allowMissingColumns=True))
-    # Nulls come first: the exported price before all else, a change before its instant's orders.
-    timelines = SlicedWindow.over(events, ["product_id"], ["at", "order_id"])
-    return (
-        timelines.with_columns(
-            events, in_force=last_known("price_set"), catalogue_price=last_known("exported_price")
-        )
-        .where(F.isnotnull("order_id"))
-        .withColumn("price_then", F.col("in_force.price"))
-        .select(
-            "order_id",
-            "product_id",
-            F.col("at").alias("sent_at"),
-            "price_then",
-            "catalogue_price",
-            dollars(order_cents("price_then")).alias("revenue_then"),
-            dollars(order_cents("catalogue_price")).alias("catalogue_revenue"),
-        )
+    joined = as_of_join(orders, events, feed.key, "sent_at", "order_id")
+    return joined.withColumn(f"{column}_then", F.col(f"in_force.{column}")).drop("in_force")
+
+
+def prices_when_sent(orders: DataFrame, products: DataFrame, change_log: DataFrame) -> DataFrame:
+    """Value each order at the price that held at its ``sent_at``, and at the exported price."""
+    sent = orders.select("order_id", "product_id", "sent_at", "quantity", "discount")
+    return values_when_sent(sent, PRODUCTS, products, change_log, "price").select(
+        "order_id",
+        "product_id",
+        "sent_at",
+        "price_then",
+        F.col("exported_price").alias("catalogue_price"),
+        dollars(order_cents("price_then")).alias("revenue_then"),
+        dollars(order_cents("exported_price")).alias("catalogue_revenue"),
+    )
+
+
+def revenue_by_state_when_sent(
+    sales: DataFrame, customers: DataFrame, change_log: DataFrame
+) -> DataFrame:
+    """Revenue, orders and buyers for each pair of a state at ``sent_at`` and an exported state."""
+    sent = sales.select("order_id", "customer_id", "sent_at", "cents")
+    placed = values_when_sent(sent, CUSTOMERS, customers, change_log, "state")
+    return placed.groupBy("state_then", "exported_state").agg(
+        dollars(F.sum("cents")).alias("total_revenue"),
+        F.count("*").alias("order_count"),
+        F.count_distinct("customer_id").alias("unique_customers"),
     )

@@ -12,12 +12,13 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.changes.history import prices_when_sent, version_history
+from tillroll.changes.history import prices_when_sent, revenue_by_state_when_sent, version_history
 from tillroll.changes.merge import FeedTable
 from tillroll.changes.monthly import MonthlySales
 from tillroll.changes.timeline import SalesTimeline
 from tillroll.cleaning.feeds import CUSTOMERS, ORDERS, PRODUCTS, Feed
-from tillroll.cleaning.jobs import clean_feed, clean_orders, clean_products
+from tillroll.cleaning.jobs import clean_customers, clean_feed, clean_orders, clean_products
+from tillroll.cleaning.live import valid_live_orders
 from tillroll.functions.dates import year_month
 from tillroll.shop import price_orders
 from tillroll.sources import files
@@ -131,7 +132,7 @@ def append_new_orders(
         with scratch_scope(spark):
             orders = materialize(clean_orders(spark, data_dir))
             timeline.load(price_orders(orders, products), orders)
-    touched = timeline.append(price_orders(_valid_live_orders(spark, data_dir), products))
+    touched = timeline.append(price_orders(valid_live_orders(spark, data_dir), products))
     return touched.select(
         "order_id",
         "customer_id",
@@ -146,12 +147,21 @@ def append_new_orders(
 def price_at_order_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each live order was worth when it was sent, beside its value at the exported price."""
     return prices_when_sent(
-        _valid_live_orders(spark, data_dir),
+        valid_live_orders(spark, data_dir),
         clean_products(spark, data_dir),
         read_input(spark, data_dir, PRODUCTS.change_table),
     )
 
 
+def revenue_by_state_at_order_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live revenue by the state that the customer then lived in, beside the exported state."""
+    return revenue_by_state_when_sent(
+        price_orders(valid_live_orders(spark, data_dir), clean_products(spark, data_dir)),
+        clean_customers(spark, data_dir),
+        read_input(spark, data_dir, CUSTOMERS.change_table),
+    )
+
+
 def _digests(change_log: DataFrame, period: Column) -> dict[int, str]:
     """For each period with changes, a digest of them that ignores their order and repeats."""
     changes = change_log.select(period.alias("period"), F.xxhash64("*").alias("hash")).distinct()
@@ -159,10 +169,6 @@ def _digests(change_log: DataFrame, period: Column) -> dict[int, str]:
     return dict(changes.groupBy("period").agg(digest).collect())
 
 
-def _valid_live_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ORDERS.accepted(ORDERS.candidates(read_input(spark, data_dir, "live_orders")))
-
-
 def _loaded_table(
     spark: SparkSession, data_dir: str, output_dir: str | None, feed: Feed
 ) -> FeedTable:

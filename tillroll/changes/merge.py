@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.cleaning.feeds import Feed
+from tillroll.operators.joins import lookup
 from tillroll.operators.selection import first_per_key
 from tillroll.session import concurrently
 from tillroll.sources import files
@@ -39,6 +40,13 @@ def last_changes(feed: Feed, change_log: DataFrame, per_instant: bool = False) -
     return first_per_key(valid_changes(feed, change_log), keys, latest_first)
 
 
+def with_changes(feed: Feed, clean: DataFrame, change_log: DataFrame) -> DataFrame:
+    """The clean rows after a whole log; they may have had some of its changes already."""
+    changes = materialize(last_changes(feed, change_log))
+    untouched = lookup(clean, changes.select(feed.key), feed.key, "left_anti")
+    return untouched.unionByName(changes.where(~F.col("is_deleted")).select(*feed.columns))
+
+
 def before_all_changes(clean: DataFrame) -> DataFrame:
     """Clean rows in the shape of changes, with the null stamps of rows that were always there."""
     return clean.withColumns(
