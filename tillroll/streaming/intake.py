@@ -41,6 +41,12 @@ class DailyLog:
         mondays = {day - timedelta(days=day.weekday()) for day in days}
         return self._table.read_partitions(mondays).where(is_one_of("sent_day", days))
 
+    def read_since(self, day: date) -> DataFrame:
+        """The rows of this day and all later ones, with their ``batch_id``."""
+        mondays = map(date.fromisoformat, self._table.partitions())
+        recent = [monday for monday in mondays if (day - monday).days < 7]
+        return self._table.read_partitions(recent).where(F.col("sent_day") >= day)
+
 
 def sent_days(rows: DataFrame) -> list[date]:
     """The different ``sent_day`` values of a batch; the calendar bounds their number."""
@@ -62,3 +68,7 @@ class Intake:
         distinct = first_per_key(messages, ["order_id"], ["sent_at"])
         self._archive.append(without_keys_of(distinct, earlier, "order_id"), batch_id)
         return self._archive.read(days).where(F.col(BATCH_ID) == batch_id)
+
+    def sent_since(self, day: date, before_batch: int) -> DataFrame:
+        """One copy of each message of the earlier batches that was sent on this day or later."""
+        return self._archive.read_since(day).where(F.col(BATCH_ID) < before_batch)

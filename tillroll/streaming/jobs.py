@@ -12,13 +12,21 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.cleaning.feeds import ORDERS
+from tillroll.cleaning.feeds import ORDERS, PRODUCTS
 from tillroll.cleaning.jobs import clean_customers, clean_orders, clean_products
 from tillroll.session import concurrently
 from tillroll.sources.scratch import materialize, output_folder
 from tillroll.streaming.corrections import CorrectedOrders
+from tillroll.streaming.held import HeldOrders
 from tillroll.streaming.intake import Intake
-from tillroll.streaming.micro_batches import UNTIL_CAUGHT_UP, Pace, read_stream, run_stream
+from tillroll.streaming.micro_batches import (
+    UNTIL_CAUGHT_UP,
+    Pace,
+    part_of,
+    read_stream,
+    read_streams,
+    run_stream,
+)
 from tillroll.streaming.orders import CleanOrders, LiveSales
 from tillroll.streaming.ticker import Takings
 from tillroll.streaming.totals import CustomerTotals, DailyTrend, HourlyQuality, WeeklyLeaders
@@ -103,6 +111,20 @@ def stream_order_changes(
     return corrected.by_category()
 
 
+def stream_held_orders(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
+) -> DataFrame:
+    """Hold orders for unlisted products, and release them as ``product_changes`` lists these."""
+    folder, tables = output_folder(spark, output_dir), ("live_orders", PRODUCTS.change_table)
+    held = HeldOrders(spark, folder, _price_list(spark, data_dir))
+
+    def write_batch(received: DataFrame, batch_id: int) -> None:
+        held.add(*(part_of(received, table) for table in tables), batch_id)
+
+    run_stream(read_streams(spark, data_dir, tables, pace), write_batch, folder, pace)
+    return held.read()
+
+
 def stream_takings_ticker(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +43,22 @@ def read_stream(spark: SparkSession, data_dir: str, table: str, pace: Pace) -> D
     return reader.option("maxFilesPerTrigger", pace.files_per_batch).parquet(pattern)
 
 
+def read_streams(
+    spark: SparkSession, data_dir: str, tables: Sequence[str], pace: Pace
+) -> DataFrame:
+    """Several streams as one, so that they share a checkpoint; :func:`part_of` takes it apart."""
+    boxed = (
+        read_stream(spark, data_dir, table, pace).select(F.struct("*").alias(table))
+        for table in tables
+    )
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), boxed)
+
+
+def part_of(batch: DataFrame, table: str) -> DataFrame:
+    """The rows of one table in a batch of :func:`read_streams`."""
+    return batch.where(F.isnotnull(table)).select(f"{table}.*")
+
+
 def run_stream(
     stream: DataFrame, write_batch: Callable[[DataFrame, int], None], folder: str, pace: Pace
 ) -> None:
@@ -91,6 +108,11 @@ class AppendTable:
         """All rows, with their ``batch_id``."""
         return self._read([self.path])
 
+    def partitions(self) -> list[str]:
+        """The values of the first partition column, as they stand in the names of its folders."""
+        folders = files.listing(self.spark, self.path, f"{self.partition_by[0]}=*")
+        return [folder.name.partition("=")[2] for folder in folders]
+
     def read_partitions(self, values: Iterable[object]) -> DataFrame:
         """The rows with these values of the first partition column. No other folder is listed."""
         return self._read(files.child(self.path, f"{self.partition_by[0]}={one}") for one in values)
