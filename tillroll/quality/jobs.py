@@ -9,12 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.cleaning.feeds import CUSTOMERS, FEEDS, ORDERS, PRODUCTS, Feed
-from tillroll.cleaning.jobs import clean_customers, clean_feed
+from tillroll.cleaning.jobs import clean_customers, clean_feed, clean_orders, clean_products
+from tillroll.cleaning.live import valid_live_orders
 from tillroll.functions.text import null_if_empty
+from tillroll.operators.joins import lookup
 from tillroll.quality import defects, lineage, repairs, rules
+from tillroll.quality.drift import drift
 from tillroll.quality.duplicates import duplicate_groups
 from tillroll.quality.heavy_keys import heavy_keys
 from tillroll.session import concurrently, status_frame
+from tillroll.shop import price_orders
 from tillroll.sources import files
 from tillroll.sources.exports import raw_feed, raw_feeds
 from tillroll.sources.scratch import output_folder
@@ -74,6 +78,17 @@ def duplicate_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicate_groups(clean_customers(spark, data_dir))
 
 
+def sales_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the live sales differ from the exported ones, column by column."""
+    products = clean_products(spark, data_dir)
+    states = clean_customers(spark, data_dir).select("customer_id", "state")
+    old, new = (
+        lookup(price_orders(orders, products), states, "customer_id", "left")
+        for orders in (clean_orders(spark, data_dir), valid_live_orders(spark, data_dir))
+    )
+    return drift(old, new)
+
+
 def inject_feed_defects(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0
 ) -> DataFrame:
