@@ -23,6 +23,7 @@ log = logging.getLogger(__name__)
 ENRICHED = "orders_enriched"
 MASTER_PARQUET = "master_enriched_final"
 MASTER_CSV = "master_orders_enriched"
+CHANGED_SALES = "changed_sales"
 REPORT_FILE = "summary_report.txt"
 PROGRESS_FILE = "progress.json"
 
