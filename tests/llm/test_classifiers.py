@@ -107,6 +107,25 @@ class TestToxicity:
         untouched = [HARMLESS.lower(), "", "zéün 🎁", "1 0 5 3 1 0"]
         assert restored(toxicity.characters, HARMLESS, None, "ZÉÜN 🎁", "1 0 5 3 1 0") == untouched
 
+    def test_gaps_may_be_wide_mixed_or_invisible_and_every_letter_doubled(self, toxicity):
+        readings = {
+            "l  o  s  e  r": "loser",
+            "a l - o - s - e - r": "a loser",
+            "i. d. i. o. t": "idiot",
+            "s t u p i d  m o r o n": "stupid  moron",
+            "mo\u200bro\u00adn": "moron",
+            "ssttuuppiidd": "stupid",
+            "1d!07": "idiot",
+            "1 - 0 - 5 - 3": "1 - 0 - 5 - 3",
+        }
+        assert restored(toxicity.characters, *readings) == list(readings.values())
+
+    def test_a_reading_owes_nothing_to_the_neighbouring_texts(self, toxicity):
+        draw = random.Random(11)
+        texts = ["".join(draw.choices("adio10!  .-", k=draw.randrange(12))) for _ in range(300)]
+        one_by_one = [restored(toxicity.characters, text)[0] for text in texts]
+        assert restored(toxicity.characters, *texts) == one_by_one
+
     def test_the_decoder_finds_the_cheapest_of_all_readings(self, toxicity):
         model, draw = toxicity.characters, random.Random(9)
 

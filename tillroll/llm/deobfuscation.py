@@ -43,8 +43,11 @@ LOOK_ALIKES = {
     "@": "a",
     "|": "il",
 }
-# What is put between letters to pull a word apart.
+# What is put between letters to pull a word apart, and how many of these one gap may have.
 SPACERS = " .-_*"
+WIDEST_GAP = 3
+# Spacers that no reader sees: the soft hyphen and the characters of zero width.
+INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
 # A word that may well stand before one that is spelt out.
 ONE_LETTER_WORDS = "a"
 
@@ -150,24 +153,22 @@ class _Lattice:
         is_letter, is_sign = symbols <= _LETTER, _is_among(plain, "".join(LOOK_ALIKES))
         in_word, is_spacer = is_letter | is_sign, _is_among(plain, SPACERS)
 
-        is_alone = in_word & ~_at(-1, in_word) & ~_at(1, in_word)
-        is_gap = is_spacer & _at(-1, is_alone) & _at(1, is_alone)
-        lone_letters = is_alone & is_letter
-        is_gap &= np.any([_at(distance, lone_letters) for distance in range(-7, 8, 2)], axis=0)
-        # One gap between two short words is ordinary; it takes two alike to spell a word out.
-        continues = is_gap & _at(-2, is_gap) & (plain == _at(-2, plain))
-        is_spacing = continues | _at(2, continues)
-        follows_word = is_spacing & ~continues & _at(-1, _is_among(plain, ONE_LETTER_WORDS))
+        alone = np.flatnonzero(in_word & ~_at(-1, in_word) & ~_at(1, in_word))
+        is_spacing, follows_word = _spelling_gaps(plain, alone, is_letter, is_spacer)
         is_inner_mark = is_spacer & (symbols != _SPACE) & _at(-1, is_letter) & _at(1, is_letter)
         is_double = in_word & (points == _at(-1, points))
+        # Words do double a letter, but hardly triple one, or double three in a row.
+        amid_doubles = is_double & _at(-2, is_double) & _at(2, is_double)
         is_stretched = is_double & (_at(-1, is_double) | _at(1, is_double))
+        is_stretched |= amid_doubles | _at(-2, amid_doubles) | _at(2, amid_doubles)
 
         # A number stays a number, and an exclamation mark that ends a word stays one.
         letter_behind, letter_ahead = is_letter.copy(), is_letter.copy()
         for _ in range(_SIGNS_IN_A_ROW):
             letter_behind |= is_sign & _at(-1, letter_behind)
             letter_ahead |= is_sign & _at(1, letter_ahead)
-        is_suspect = letter_ahead | letter_behind & (symbols != _EXCLAMATION)
+        goes_on = in_word & (symbols != _EXCLAMATION)
+        is_suspect = letter_ahead | letter_behind & (goes_on | _at(1, goes_on))
         is_suspect |= _at(-1, is_spacing) | _at(1, is_spacing)
 
         places = np.flatnonzero(is_suspect & (is_sign | is_double) | is_spacing | is_inner_mark)
@@ -193,6 +194,33 @@ class _Lattice:
         return starts, np.minimum(np.repeat(ends, parts) - starts + 1, _STRETCH)
 
 
+def _spelling_gaps(
+    plain: np.ndarray, alone: np.ndarray, is_letter: np.ndarray, is_spacer: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The spacers between the characters that stand ``alone`` in a word that is spelt out.
+
+    Also returns those among them that may instead follow a word of one letter.
+    """
+    width = _at(1, alone) - alone - 1
+    is_gap, filling = (width > 0) & (width <= WIDEST_GAP), np.zeros(len(alone), np.int64)
+    for step in range(1, WIDEST_GAP + 1):
+        is_gap &= is_spacer[alone + step] | (width < step)
+        filling = np.where(width < step, filling, filling << 8 | plain[alone + step])
+    # A row of digits is no word: a letter has to stand in step with them nearby.
+    in_step = ((_at(each, alone), alone + each * (width + 1)) for each in range(-3, 5))
+    is_gap &= np.any([is_letter[place] & (place == due) for place, due in in_step], axis=0)
+    # One gap between two short words is ordinary; it takes two alike to spell a word out.
+    continues = is_gap & _at(-1, is_gap) & (filling == _at(-1, filling))
+    opens = _at(1, continues) & ~continues
+
+    def spacers(gaps: np.ndarray) -> np.ndarray:
+        marked = np.zeros(len(plain), bool)
+        marked[ranges(alone[gaps] + 1, width[gaps])] = True
+        return marked
+
+    return spacers(opens | continues), spacers(opens & _is_among(plain[alone], ONE_LETTER_WORDS))
+
+
 def _is_among(plain: np.ndarray, characters: str) -> np.ndarray:
     table = bytes(chr(code) in characters for code in range(256))
     return np.frombuffer(plain.tobytes().translate(table), bool)
@@ -274,14 +302,20 @@ def _symbol_table() -> np.ndarray:
 
 
 def _code_points(texts: Texts) -> np.ndarray:
-    """The texts in lower case, with borders as wide as a context around each."""
+    """What shows of the texts, in lower case, with borders as wide as a context around each."""
     border = _BORDER.to_bytes(4, "little") * _CONTEXT
     spans = pairwise(texts.offsets.tolist())
-    strings = (texts.data[start:end].decode(errors="replace").lower() for start, end in spans)
-    encoded = [each.encode("utf-32-le") for each in strings]
+    encoded = [_visible(texts.data[start:end]).lower().encode("utf-32-le") for start, end in spans]
     return np.frombuffer(bytearray(border).join([b"", *encoded, b""]), "<i4")
 
 
+def _visible(data: bytes) -> str:
+    text = data.decode(errors="replace")
+    for character in INVISIBLE:
+        text = text.replace(character, "")
+    return text
+
+
 def _as_texts(points: np.ndarray) -> Texts:
     borders = np.flatnonzero(points == _BORDER)[::_CONTEXT].tolist()
     encoded = [
