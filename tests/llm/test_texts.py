@@ -14,7 +14,7 @@ from tests.llm.corpora import documents, plain_words, prose, spaced_words
 from tests.support import final_plan
 from tillroll.llm.anchors import sift
 from tillroll.llm.blocks import Blocks
-from tillroll.llm.texts import NOT_ALPHANUMERIC, Texts
+from tillroll.llm.texts import NOT_ALPHANUMERIC, Texts, text_slices
 
 TEXTS = st.lists(st.none() | st.text("aAb \n\x00é.", max_size=40), max_size=6)
 
@@ -61,3 +61,8 @@ def test_no_anchor_keeps_a_crowd_of_different_pieces(spark):
         variants[piece["token"]].add(piece["variant"])
     assert len(sieve.censuses) == 2
     assert np.max([len(each) for each in variants.values()], initial=0) <= 100
+
+
+def test_a_slice_is_bounded_even_if_its_texts_are_empty():
+    slices = list(text_slices(pa.array(["", None] * 500_000)))
+    assert slices[-1].stop == 1_000_000 and max(each.stop - each.start for each in slices) < 20_000

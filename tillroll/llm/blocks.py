@@ -18,12 +18,11 @@ from pyspark.sql.types import StructType
 
 from tillroll.llm.arrays import offsets_of
 from tillroll.llm.frames import Columns, table_maker
+from tillroll.llm.texts import ROW_BYTES
 from tillroll.sources.scratch import materialize_in_buckets
 
 BLOCK_BYTES = 6 << 20
 
-# What a row counts for beside its text, so that a block of empty texts is bounded too.
-_ROW_BYTES = 64
 _BLOCKS_PER_TASK = 1 << 32
 
 
@@ -53,7 +52,7 @@ class Blocks:
         def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             seen = 0
             for batch in batches:
-                before = seen + offsets_of(batch["n_bytes"].to_numpy() + _ROW_BYTES)
+                before = seen + offsets_of(batch["n_bytes"].to_numpy() + ROW_BYTES)
                 block, seen = batch["block"].to_numpy() + before[:-1] // block_bytes, before[-1]
                 yield batch.set_column(0, batch.schema.field(0), pa.array(block))
 

@@ -16,6 +16,8 @@ WHITE_SPACE = b" \t\n\v\f\r"
 NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 
 SLICE_BYTES = 1 << 20
+# What a row counts for beside its text, so that a share of empty texts is bounded too.
+ROW_BYTES = 64
 
 _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
@@ -130,7 +132,7 @@ def text_bytes(column: pa.Array) -> np.ndarray:
 
 def text_slices(column: pa.Array) -> Iterator[slice]:
     """Slices of about a megabyte, which keep the arrays derived from them small."""
-    return portions(text_bytes(column), SLICE_BYTES)
+    return portions(text_bytes(column) + ROW_BYTES, SLICE_BYTES)
 
 
 def _binary(data: bytes, offsets: np.ndarray) -> pa.Array:
