@@ -18,9 +18,9 @@ from tillroll.llm.decontamination import find_contamination
 from tillroll.llm.jaccard import near_duplicate_groups
 from tillroll.llm.learning import training_labels
 from tillroll.llm.packing import pack_documents
+from tillroll.llm.stages import run_in_scratch, run_into_folder
 from tillroll.llm.suffix_trees import remove_repeated_passages
 from tillroll.llm.toxicity import fit_toxicity, score_toxicity
-from tillroll.sources.scratch import scratch_scope
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -80,13 +80,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take ``documents`` through all stages; each result is written as Parquet and read again."""
-    docs = jobs.read_table(spark, sf_dir)
-    for _, stage in STAGES:
-        with scratch_scope(spark) as keep_result:
-            docs = keep_result(stage(spark, docs, sf_dir))
-    return docs
+def run(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume: bool = False
+) -> DataFrame:
+    """Take ``documents`` through all stages; each result is written as Parquet and read again.
+
+    An ``output_dir`` keeps these results, and a run that stopped can ``resume`` from them. The
+    texts that the batches refer to are then in its folder ``decontamination``.
+    """
+    if output_dir is None:
+        return run_in_scratch(spark, STAGES, sf_dir)
+    return run_into_folder(spark, STAGES, sf_dir, output_dir, resume)
 
 
 def _in_own_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
