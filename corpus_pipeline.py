@@ -16,16 +16,18 @@ from pyspark.sql import functions as F
 from tillroll.llm import jobs
 from tillroll.llm.decontamination import find_contamination
 from tillroll.llm.jaccard import near_duplicate_groups
-from tillroll.llm.learning import training_labels
 from tillroll.llm.packing import pack_documents
 from tillroll.llm.stages import run_in_scratch, run_into_folder
 from tillroll.llm.suffix_trees import remove_repeated_passages
-from tillroll.llm.toxicity import fit_toxicity, score_toxicity
+from tillroll.llm.toxicity import score_toxicity
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that score 0.5 or more once their disguises are undone."""
-    model = fit_toxicity(docs, training_labels(jobs.read_table(spark, sf_dir, "labels"), "toxic"))
+    """Drop the documents that score 0.5 or more once their disguises are undone.
+
+    The model learns from the data folder's documents, since those are the texts that were labelled.
+    """
+    model = jobs.toxicity_model(spark, sf_dir)
     return _in_own_columns(
         docs, lambda rows: score_toxicity(rows, model).where(F.col("score") < jobs.TOXIC_FROM)
     )

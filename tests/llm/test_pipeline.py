@@ -107,6 +107,15 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     assert set(tuples(packed.select("doc_id"))) == set(tuples(docs.select("doc_id")))
 
 
+def test_labels_are_not_pinned_on_other_texts_with_their_ids(spark, tmp_path):
+    draw, toxic_ids = random.Random(14), range(100, 130)
+    # The insults are made up for the test.
+    texts = [(each, prose(draw, 9) + " idiot" * (each in toxic_ids)) for each in range(100, 220)]
+    data_dir = corpus_folder(spark, tmp_path, texts, toxic_ids, [])
+    others = documents(spark, [(100, "kind words"), (200, "you idiot")])
+    assert tuples(corpus_pipeline.drop_toxic(spark, others, data_dir)) == [(100, "kind words")]
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     packed = corpus_pipeline.run(spark, corpus_folder(spark, tmp_path, [], (), []))
     assert packed.isEmpty() and "batch_id" in packed.columns

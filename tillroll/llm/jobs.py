@@ -20,7 +20,7 @@ from tillroll.llm.quality import fit_quality, score_quality
 from tillroll.llm.suffix_arrays import remove_repeated_bytes
 from tillroll.llm.suffix_trees import remove_repeated_passages
 from tillroll.llm.tokens import attribute_tokens
-from tillroll.llm.toxicity import fit_toxicity, score_toxicity
+from tillroll.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from tillroll.sources.tables import input_path
 
 PASSAGE_WORDS = 13
@@ -135,11 +135,16 @@ def packing(spark: SparkSession, data_dir: str, vocabulary_path: str | None = No
     return pack_documents(read_table(spark, data_dir), vocabulary_path=vocabulary_path)
 
 
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model learnt from a folder's documents and their labels outside the held-out fifth."""
+    labels = training_labels(read_table(spark, data_dir, "labels"), "toxic")
+    return fit_toxicity(read_table(spark, data_dir), labels)
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's toxicity, learnt from the labels outside the held-out fifth."""
-    docs = read_table(spark, data_dir)
-    model = fit_toxicity(docs, training_labels(read_table(spark, data_dir, "labels"), "toxic"))
-    return _predictions(score_toxicity(docs, model), TOXIC_FROM)
+    """Each document's toxicity, once its disguised words are restored."""
+    scored = score_toxicity(read_table(spark, data_dir), toxicity_model(spark, data_dir))
+    return _predictions(scored, TOXIC_FROM)
 
 
 def _covered(spans: str) -> Column:
