@@ -22,7 +22,7 @@ from tests.llm.corpora import (
     statement_result,
 )
 from tests.support import assert_same_table
-from tillroll.llm import jobs
+from tillroll.llm import jaccard, jobs
 from tillroll.llm.divide_skip import InvertedLists
 from tillroll.llm.jaccard import near_duplicate_groups
 from tillroll.sources.scratch import materialize
@@ -95,6 +95,23 @@ def test_groups_that_span_many_tiles_lose_no_link(spark):
     assert_groups_are_exact(spark, rows, 5, 0.8, block_bytes=20_000, tile_shingles=1_000)
 
 
+def test_a_flood_of_near_copies_with_a_few_strays_is_searched_in_small_tiles(spark, monkeypatch):
+    draw, tile_rows, search = random.Random(5), [], jaccard._search
+    original = prose(draw, 100)
+    stray = edited(draw, original, 3)
+    texts = [original, *(edited(draw, original, 1) for _ in range(500))]
+    texts += [stray, f"{stray} more"]
+
+    def measured(nodes, similarity, seats):
+        tiles = seats.groupBy("leader", "part", "turn").count()
+        tile_rows.extend(tile["count"] for tile in tiles.collect())
+        return search(nodes, similarity, seats)
+
+    monkeypatch.setattr(jaccard, "_search", measured)
+    assert_groups_are_exact(spark, list(enumerate(texts)), 5, 0.8)
+    assert max(tile_rows) < 120
+
+
 def test_a_threshold_of_zero_is_refused(spark):
     with pytest.raises(ValueError, match="threshold"):
         near_duplicate_groups(documents(spark, []), threshold=0)

@@ -37,6 +37,8 @@ from tillroll.sources.scratch import materialize
 TILE_SHINGLES = 1 << 19
 
 _TILE_SETS = 1024
+# A part fills only this share of a tile where few sets have to visit every part of its circle.
+_LEAST_FILL = 1 / 16
 _WORD_BYTES = 6
 _SETS = "block long, row long, doc_id long, n_shingles long, digest binary"
 # ``prefix`` holds the set's rarest tokens but the ``n_own`` that no other set has. The first
@@ -227,7 +229,7 @@ def _circles(nodes: DataFrame) -> DataFrame:
 def _components(nodes: DataFrame, similarity: Similarity, tile_shingles: int) -> DataFrame:
     """``(node, component)`` for the sets that are similar to any other."""
     search = partial(_search, nodes, similarity)
-    members = _in_parts(_circles(nodes), tile_shingles)
+    members = _in_parts(_circles(nodes), tile_shingles, fill=_LEAST_FILL)
 
     # The sets that the tiles of one circle have gathered others around meet in the next pass.
     links, finalists = [], members
@@ -260,12 +262,18 @@ def _connected(links: DataFrame) -> DataFrame:
 
 
 def _stray_seats(members: DataFrame, similarity: Similarity, tile_shingles: int) -> DataFrame:
-    """Seat the sets outside a circle's main component at every part that their size allows."""
+    """Seat the sets outside a circle's main component at every part that their size allows.
+
+    The circle is dealt anew, into parts as large as its strays together. Few strays are thus spread
+    over many tasks, and many are copied to as few parts as memory permits.
+    """
     sizes = members.groupBy("leader", "component").agg(F.sum("size").alias("shingles"))
     largest = F.max(F.struct("shingles", "component"))["component"]
     mains = sizes.groupBy("leader").agg(largest.alias("main"))
     strays = lookup(members, mains, "leader").where(F.col("component") != F.col("main"))
     strays = _in_parts(strays, tile_shingles).withColumnRenamed("part", "turn")
+    fills = strays.groupBy("leader").agg(_tiles(tile_shingles).alias("fill"))
+    members = _in_parts(lookup(members, fills, "leader"), tile_shingles, fill=F.max("fill"))
 
     limit = similarity.largest_partner(F.col("size"), F.col("n_own"))
     parts = members.groupBy("leader", "part").agg(
@@ -282,12 +290,17 @@ def _stray_seats(members: DataFrame, similarity: Similarity, tile_shingles: int)
     )
 
 
-def _in_parts(members: DataFrame, tile_shingles: int) -> DataFrame:
-    """Deal the members of each circle into ``parts`` of about a tile; four make the least part."""
-    load = F.sum(F.greatest("size", F.lit(tile_shingles / _TILE_SETS)))
-    parts = F.ceil(F.least(load / tile_shingles, F.count("*") / 4))
-    members = members.select("leader", "node", "size", "n_own")
-    dealt = lookup(members, members.groupBy("leader").agg(parts.alias("parts")), "leader")
+def _tiles(tile_shingles: int) -> Column:
+    """How many tiles a group of sets would fill."""
+    return F.sum(F.greatest(F.col("size") / tile_shingles, F.lit(1 / _TILE_SETS)))
+
+
+def _in_parts(members: DataFrame, tile_shingles: int, fill: Column | float = 1.0) -> DataFrame:
+    """Deal each circle into ``parts`` that ``fill`` so much of a tile; four make the least part."""
+    fill = F.greatest(F.least(F.lit(fill), F.lit(1.0)), F.lit(_LEAST_FILL))
+    parts = F.ceil(F.least(_tiles(tile_shingles) / fill, F.count("*") / 4))
+    counts = members.groupBy("leader").agg(parts.alias("parts"))
+    dealt = lookup(members.select("leader", "node", "size", "n_own"), counts, "leader")
     return materialize(dealt.withColumn("part", F.pmod(F.xxhash64("node", "parts"), "parts")))
 
 
