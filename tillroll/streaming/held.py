@@ -60,8 +60,8 @@ class HeldOrders:
         orders = _valid(arrivals)
         if batch_id and not changes.isEmpty():
             orders = orders.unionByName(self._affected_by(changes, batch_id))
-        verdicts = self._judged(materialize(orders))
-        self._table.upsert(verdicts.withColumn("shelf", _shelf(F.xxhash64("order_id"))), batch_id)
+        judged = self._judged(materialize(orders))
+        self._table.upsert(judged.withColumn("shelf", _shelf(F.xxhash64("order_id"))), batch_id)
 
     def read(self) -> DataFrame:
         """Every held order; ``released_at``, ``price`` and ``revenue`` are null while it waits."""
