@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import sample_rows
 from tests.support import frame, tuples
-from tillroll.llm import jobs
+from tillroll.llm import jobs, neighbours
 from tillroll.llm.centroids import CentroidGraph, balanced_centroids, squared_distances
-from tillroll.llm.neighbours import build_index, search, tune
+from tillroll.llm.neighbours import Probing, build_index, search, tune
 
 VECTORS = "vec_id long, embedding array<float>"
 
@@ -63,6 +63,13 @@ def test_pruned_search_keeps_its_recall_beside_a_flood_of_one_vector(spark):
     assert recall_of(result, rows, range(0, 3_000, 20)) >= 0.95
 
 
+def test_copies_of_a_vector_are_not_all_compared_with_each_other(spark, monkeypatch):
+    vectors = frame(spark, VECTORS, [(vec_id, [1.0, 2.0]) for vec_id in range(600)])
+    monkeypatch.setattr(neighbours, "_best", lambda found, k: found)
+    found = search(build_index(vectors), vectors, 3, Probing(1, 1.0), tile_rows=20)
+    assert {vec_id for _, vec_id, _ in tuples(found)} == {0, 1, 2, 3}
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (9, [1.0, 1.0]), (8, [1.0, -1.0]), (8, [1.0, 5.0])]
     rows += [(1, None), (2, []), (3, [0.0, 0.0]), (4, [1.0, None]), (5, [1.0, math.nan])]

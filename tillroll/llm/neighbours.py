@@ -154,9 +154,10 @@ def search(
 
     queries = _queries(index, queries)
     probes = materialize(_to_lists(queries, index.graph, probing.beam, worth_reading))
+    postings = _contenders(index, k)
     cuts = [
         rows.groupBy("list_id").agg(F.ceil(F.count("*") / tile_rows).alias(name))
-        for name, rows in (("rows", probes), ("columns", index.postings))
+        for name, rows in (("rows", probes), ("columns", postings))
     ]
     grid = materialize(cuts[0].join(cuts[1], "list_id"))
 
@@ -171,7 +172,7 @@ def search(
         )
 
     as_found, dimension = table_maker(_FOUND), index.dimension
-    tiles = tiled(probes, "rows", "columns").cogroup(tiled(index.postings, "columns", "rows"))
+    tiles = tiled(probes, "rows", "columns").cogroup(tiled(postings, "columns", "rows"))
     found = tiles.applyInArrow(
         lambda asking, posted: as_found(_nearest(asking, posted, dimension, k)), _FOUND
     )
@@ -193,6 +194,21 @@ def _queries(index: PostingIndex, queries: DataFrame) -> DataFrame:
     return first_per_key(fitting, ["vec_id"], ["embedding"])
 
 
+def _contenders(index: PostingIndex, k: int) -> DataFrame:
+    """The postings that can be among the ``k`` nearest of any query.
+
+    Of the ids that have one and the same vector, all but the ``k + 1`` smallest lose every tie. A
+    flood of copies is thus never compared with itself, and no answer changes.
+    """
+    vector = F.struct(*(F.xxhash64(F.lit(seed), "embedding") for seed in (1, 2))).alias("vector")
+    copies = index.vectors.select(vector, "vec_id").distinct()
+    last = top_per_group(copies, ["vector"], ["vec_id"], k + 1).where(F.col("position") > k)
+    last = materialize(last.select("vector", F.col("vec_id").alias("last_id")))
+    marked = lookup(index.postings.select("*", vector), last, "vector", "left")
+    can_win = F.isnull("last_id") | (F.col("vec_id") <= F.col("last_id"))
+    return marked.where(can_win).select(*index.postings.columns)
+
+
 def _ratios(distances: np.ndarray) -> np.ndarray:
     return distances / np.maximum(distances[:, :1], 1e-100)
 
