@@ -112,6 +112,33 @@ def test_a_flood_of_near_copies_with_a_few_strays_is_searched_in_small_tiles(spa
     assert max(tile_rows) < 120
 
 
+def test_copies_whose_edits_recur_by_chance_do_not_all_meet(spark, monkeypatch):
+    draw, tile_rows, search = random.Random(6), [], jaccard._search
+    # Made up for the test: every copy has three edits, and each edit is in a dozen other copies.
+    original = prose(draw, 100).split()
+    texts = [" ".join(original)]
+    for _ in range(300):
+        edits = {at: f"edit{draw.randrange(4)}" for at in draw.sample(range(5, 95, 5), 3)}
+        texts.append(" ".join(edits.get(at, word) for at, word in enumerate(original)))
+
+    def measured(nodes, similarity, seats):
+        tiles = seats.groupBy("leader", "part", "turn").count()
+        tile_rows.extend(tile["count"] for tile in tiles.collect())
+        return search(nodes, similarity, seats)
+
+    monkeypatch.setattr(jaccard, "_search", measured)
+    assert_groups_are_exact(spark, list(enumerate(texts)), 5, 0.8)
+    assert max(tile_rows) < 100
+
+
+@settings(deadline=None)
+@given(*[st.sets(st.integers(0, 300), min_size=1)] * 2)
+def test_bitmaps_never_overstate_a_difference(one, other):
+    shingles, sizes = np.array([*one, *other], np.uint64), np.array([len(one), len(other)])
+    first, second = jaccard._parity_bitmaps(shingles, sizes)
+    assert np.bitwise_count(first ^ second).sum() <= len(one ^ other)
+
+
 def test_a_threshold_of_zero_is_refused(spark):
     with pytest.raises(ValueError, match="threshold"):
         near_duplicate_groups(documents(spark, []), threshold=0)

@@ -4,9 +4,11 @@
 2. A census orders all shingles by rarity. Two similar sets share one of their rarest shingles, so
    most documents, whose rarest shingles are theirs alone, are finished here.
 3. The holders of each such shingle elect a leader and meet in its circle. Every similar pair is in
-   some circle, and a set travels once for each leader, not once for each shingle.
+   the circle of its rarest common shingle, so a set's rarer shingles count as unshared there. A set
+   travels once for each leader, not once for each shingle, and only if it has enough left to share.
 4. A circle is cut into tiles that fit in memory, and each is searched with DivideSkip. Sets that
-   are connected already are skipped, so n near copies cost about n links, not n squared.
+   are connected already are skipped, so n near copies cost about n links, not n squared. So are
+   sets whose bitmaps prove that they differ too much.
 5. In a circle of several tiles, the sets outside its main component are searched in all tiles.
 """
 
@@ -14,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial, reduce
+from functools import cache, partial, reduce
 from hashlib import blake2b
 from itertools import pairwise
 
@@ -40,10 +42,15 @@ _TILE_SETS = 1024
 # A part fills only this share of a tile where few sets have to visit every part of its circle.
 _LEAST_FILL = 1 / 16
 _WORD_BYTES = 6
+_BITS_PER_SHINGLE = 6
 _SETS = "block long, row long, doc_id long, n_shingles long, digest binary"
 # ``prefix`` holds the set's rarest tokens but the ``n_own`` that no other set has. The first
-# ``n_indexed`` of them suffice to meet all partners that are not smaller.
-_NODES = "node long, size long, n_own long, n_indexed long, prefix array<long>, shingles binary"
+# ``n_indexed`` of them suffice to meet all partners that are not smaller. ``frequency`` is that of
+# the very first.
+_NODES = (
+    "node long, size long, n_own long, n_indexed long, frequency long, prefix array<long>, "
+    "shingles binary"
+)
 _LINKS = "leader long, a long, b long"
 
 
@@ -79,7 +86,7 @@ class Similarity:
         return -(-part * size // whole)
 
     def largest_partner(self, size: np.ndarray | Column, n_own: np.ndarray | Column):
-        """The size of the largest set that can be similar, given the shingles that no other has."""
+        """The size of the largest set that can be similar, given how many shingles it must lack."""
         part, whole = self.threshold.as_integer_ratio()
         return (size - n_own) * (part + whole) / part - size
 
@@ -195,47 +202,58 @@ def _with_prefixes(
     )
     theirs = ranges(starts, sizes)
     by_rarity = theirs[np.lexsort((tokens[theirs], frequency[theirs], owners(sizes)))]
-    prefixes = tokens[by_rarity[ranges(offsets_of(sizes)[:-1] + n_own, n_prefix)]]
+    first_shared = offsets_of(sizes)[:-1] + n_own
+    prefixes = tokens[by_rarity[ranges(first_shared, n_prefix)]]
     packed = [shingles[at : at + size].tobytes() for at, size in zip(starts, sizes, strict=True)]
     return {
         "node": rows,
         "size": sizes,
         "n_own": n_own,
         "n_indexed": sizes - similarity.overlap_needed(sizes, sizes) + 1 - n_own,
+        "frequency": frequency[by_rarity[first_shared]],
         "prefix": lists(prefixes, n_prefix),
         "shingles": pa.array(packed, pa.binary()),
     }
 
 
-def _circles(nodes: DataFrame) -> DataFrame:
-    """``(leader, node, size, n_own)``: the members of each circle, the leader among them.
+def _circles(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """``(leader, node, size, n_own)``: the members of each circle that may have a partner in it.
 
     The most ordinary holder of a token leads, which in a group of near copies is their original.
+
+    Here ``n_own`` counts all shingles that are rarer than the first that brings the set into the
+    circle; whoever shares one of those is met in another. In a large group of near copies hardly an
+    edit is unique, so the shingles that no other set has would rule out nobody.
     """
-    holders = nodes.select(
-        "node", "size", "n_own", "n_indexed", F.posexplode("prefix").alias("place", "token")
-    )
-    ordinariness = F.struct(F.col("n_own") / F.col("size"), "node")
+    holders = nodes.select("*", F.posexplode("prefix").alias("place", "token"))
+    ordinariness = F.struct(F.col("n_own") / F.col("size"), -F.col("frequency"), "node")
     candidate = F.when(F.col("place") < F.col("n_indexed"), ordinariness)
     leaders = (
         holders.groupBy("token")
         .agg(F.min(candidate)["node"].alias("leader"), F.count("*").alias("holders"))
         .where(F.col("leader").isNotNull() & (F.col("holders") > 1))
     )
-    members = lookup(holders, leaders, "token").select("leader", "node", "size", "n_own")
-    return materialize(members.distinct())
+    members = materialize(
+        lookup(holders, leaders, "token")
+        .groupBy("leader", "node", "size")
+        .agg(F.min(F.col("n_own") + F.col("place")).alias("n_own"))
+    )
+    smallest = members.groupBy("leader").agg(F.min("size").alias("smallest"))
+    may_link = F.col("smallest") <= similarity.largest_partner(F.col("size"), F.col("n_own"))
+    return materialize(lookup(members, smallest, "leader").where(may_link).drop("smallest"))
 
 
 def _components(nodes: DataFrame, similarity: Similarity, tile_shingles: int) -> DataFrame:
     """``(node, component)`` for the sets that are similar to any other."""
     search = partial(_search, nodes, similarity)
-    members = _in_parts(_circles(nodes), tile_shingles, fill=_LEAST_FILL)
+    members = _in_parts(_circles(nodes, similarity), tile_shingles, fill=_LEAST_FILL)
 
     # The sets that the tiles of one circle have gathered others around meet in the next pass.
     links, finalists = [], members
     while not links or not finalists.isEmpty():
-        leaders = finalists.select("leader", "part", F.col("leader").alias("node"))
-        seats = leaders.union(finalists.select(*leaders.columns)).distinct()
+        leaders = finalists.withColumns({"node": F.col("leader"), "n_own": F.lit(0)})
+        seats = leaders.union(finalists).groupBy("leader", "part", "node")
+        seats = seats.agg(F.min("n_own").alias("n_own"))
         links.append(search(_seated(seats, F.lit(0), asks=True, listed=True)))
         hubs = links[-1].select("leader", F.col("b").alias("node")).distinct()
         open_ones = finalists.where((F.col("parts") > 1) & (F.col("node") != F.col("leader")))
@@ -282,9 +300,9 @@ def _stray_seats(members: DataFrame, similarity: Similarity, tile_shingles: int)
     visits = materialize(
         lookup(strays, parts, "leader")
         .where((F.col("smallest") <= limit) & (F.col("size") <= F.col("limit")))
-        .select("leader", "part", "turn", "node")
+        .select("leader", "part", "turn", "node", "n_own")
     )
-    hosts = lookup(members, visits.drop("node").distinct(), ["leader", "part"])
+    hosts = lookup(members, visits.drop("node", "n_own").distinct(), ["leader", "part"])
     return _seated(visits, F.col("turn"), asks=True, listed=False).union(
         _seated(hosts, F.col("turn"), asks=False, listed=True)
     )
@@ -307,7 +325,7 @@ def _in_parts(members: DataFrame, tile_shingles: int, fill: Column | float = 1.0
 def _seated(rows: DataFrame, turn: Column, asks: bool, listed: bool) -> DataFrame:
     """A tile is a leader, a part and a turn. Its sets may be queries, and may be on its lists."""
     roles = [F.lit(asks).alias("asks"), F.lit(listed).alias("listed")]
-    return rows.select("leader", "part", turn.cast("long").alias("turn"), "node", *roles)
+    return rows.select("leader", "part", turn.cast("long").alias("turn"), "node", "n_own", *roles)
 
 
 def _labelled(rows: DataFrame, node: str, components: DataFrame, label: str) -> DataFrame:
@@ -320,7 +338,7 @@ def _search(nodes: DataFrame, similarity: Similarity, seats: DataFrame) -> DataF
     as_links = table_maker(_LINKS)
     tile = ["leader", "part", "turn"]
     return materialize(
-        lookup(seats, nodes.select("node", "size", "n_own", "shingles"), "node")
+        lookup(seats, nodes.select("node", "size", "shingles"), "node")
         .repartition(shuffle_partitions(seats), *tile)
         .groupBy(*tile)
         .applyInArrow(lambda rows: as_links(_search_tile(similarity, rows)), _LINKS)
@@ -335,16 +353,34 @@ def _search_tile(similarity: Similarity, tile: pa.Table) -> Columns:
     )
     shingles = np.frombuffer(Texts.of(tile["shingles"]).data, np.uint64)
     offsets, limit = offsets_of(size), similarity.largest_partner(size, n_own)
-    index = InvertedLists(shingles[: offsets[listed.sum()]], size[listed])
+    index = cache(lambda: InvertedLists(shingles[: offsets[listed.sum()]], size[listed]))
+    bitmaps = _parity_bitmaps(shingles, size)
 
     place = np.arange(len(tile))
     label = place.copy()
     for query in np.flatnonzero(asks):
         wanted = listed & (place < query) & (size <= limit[query]) & (size[query] <= limit)
         needed = similarity.overlap_needed(size, size[query])
-        for partner in index.search(shingles[offsets[query] : offsets[query + 1]], needed, wanted):
+        differing = np.bitwise_count(bitmaps[wanted] ^ bitmaps[query]).sum(axis=1, dtype=np.int64)
+        wanted[np.flatnonzero(wanted)] = differing <= (size + size[query] - 2 * needed)[wanted]
+        if not wanted.any():
+            continue
+        own = shingles[offsets[query] : offsets[query + 1]]
+        for partner in index().search(own, needed, wanted):
             joined = (label == label[partner]) | (label == label[query])
             label[joined] = min(label[partner], label[query])
             wanted &= ~joined
     linked = np.flatnonzero(label != place)
     return {"leader": tile["leader"].take(linked), "a": node[linked], "b": node[label[linked]]}
+
+
+def _parity_bitmaps(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A row of 64-bit words for each set, in which every shingle has flipped one bit.
+
+    Common shingles cancel out, so two sets differ in at least as many shingles as bits. After
+    Sandes, Teodoro and Melo, "Bitmap filter" (Information Systems, 2020).
+    """
+    bits = 64 * (int(sizes.mean()) * _BITS_PER_SHINGLE // 64 + 1)
+    flips = np.zeros(len(sizes) * bits, np.uint8)
+    np.add.at(flips, owners(sizes) * bits + (shingles % bits).astype(np.int64), np.uint8(1))
+    return np.packbits(flips & 1).view(np.uint64).reshape(len(sizes), -1)
