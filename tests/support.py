@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import math
 import os
+import re
 from collections.abc import Iterable, Sequence
 from contextlib import redirect_stdout
 from pathlib import Path
@@ -86,6 +87,14 @@ def final_plan(result: DataFrame) -> str:
     return text.getvalue().split("\n+- == Initial Plan ==")[0]
 
 
+def shuffled_columns(result: DataFrame) -> list[set[str]]:
+    """The names of the columns that each shuffle in a frame's plan carries."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", text.getvalue())
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run SQL in DuckDB, with the input tables of a data folder as views."""
     with duckdb.connect() as connection:

@@ -71,8 +71,10 @@ class StarSchema:
 
     def flattened(self) -> DataFrame:
         """Each fact with the state, category and month that its keys lead to."""
-        rows = self.fact_orders
-        for dimension, key in self._relationships().values():
+        rows, relationships = self.fact_orders, self._relationships()
+        # Pricing leaves the facts in product order, in which they compress best for that join.
+        for name in ("dim_products", "dim_customers", "dim_date"):
+            dimension, key = relationships[name]
             attributes = {"state", "category", "year_month"}.intersection(dimension.columns)
             rows = lookup(rows, dimension.select(key, *attributes), key, "left")
         return rows.select(*FACT_COLUMNS, "state", "category", "year_month")

@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_KEY_HASH = "_key_hash"
-
 
 def lookup(
     facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -24,16 +22,17 @@ def lookup(
       partitioning nothing relies on. A dimension that was just deduplicated by the key, or a
       ``groupBy`` of the key afterwards, would silently turn the splitting off.
     * Spark sorts by a single number with a radix sort, several times faster than by text ids.
+
+    The hash is worked out on either side of the shuffle. As a column it would travel with every
+    row, and it does not compress.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    theirs = {name: f"_their_{name}" for name in (_KEY_HASH, *keys)}
-    key_hash = F.xxhash64(*keys)
-    facts, dimension = (side.withColumn(_KEY_HASH, key_hash) for side in (facts, dimension))
+    theirs = {name: f"_their_{name}" for name in keys}
     # Written with "=", the comparison would become part of the join key.
     same_keys = (F.col(key).between(F.col(theirs[key]), F.col(theirs[key])) for key in keys)
-    matches = [F.col(_KEY_HASH) == F.col(theirs[_KEY_HASH]), *same_keys]
+    matches = [F.xxhash64(*keys) == F.xxhash64(*theirs.values()), *same_keys]
     joined = facts.join(dimension.withColumnsRenamed(theirs), matches, how)
-    return joined.drop(_KEY_HASH, *theirs.values())
+    return joined.drop(*theirs.values())
 
 
 def without_keys_of(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:
