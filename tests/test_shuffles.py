@@ -6,9 +6,10 @@ from datetime import date
 
 import pytest
 
-from tests.support import frame, shuffled_columns
+from tests.support import assert_same_table, frame, shuffled_columns
 from tillroll.cleaning.feeds import CUSTOMERS, ORDERS, PRODUCTS
 from tillroll.operators.joins import lookup
+from tillroll.plans import enrich
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -38,3 +39,16 @@ def test_a_lookup_shuffles_no_column_of_its_own(configure, orders, products):
     configure(NO_BROADCASTS)
     widths = map(len, shuffled_columns(lookup(orders, products, "product_id")))
     assert sorted(widths) == [len(products.columns), len(orders.columns)]
+
+
+def test_enriched_rows_are_shuffled_only_to_avoid_tiny_files(
+    monkeypatch, orders, products, customers
+):
+    def shuffles_whole_rows(rows):
+        return any({"product_name", "customer_name"} <= each for each in shuffled_columns(rows))
+
+    regrouped = enrich.enriched_orders(orders, products, customers)
+    monkeypatch.setattr(enrich, "MIN_FILE_ROWS", 2)
+    direct = enrich.enriched_orders(orders, products, customers)
+    assert shuffles_whole_rows(regrouped) and not shuffles_whole_rows(direct)
+    assert_same_table(direct, regrouped)
