@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 
 import pytest
 
-from tests.support import assert_same_table, frame, shuffled_columns
+from tests.support import assert_same_table, final_plan, frame, shuffled_columns
+from tillroll.changes import jobs as changes
 from tillroll.cleaning.feeds import CUSTOMERS, ORDERS, PRODUCTS
 from tillroll.operators.joins import lookup
 from tillroll.plans import enrich
@@ -52,3 +54,9 @@ def test_enriched_rows_are_shuffled_only_to_avoid_tiny_files(
     direct = enrich.enriched_orders(orders, products, customers)
     assert shuffles_whole_rows(regrouped) and not shuffles_whole_rows(direct)
     assert_same_table(direct, regrouped)
+
+
+def test_a_customers_month_is_one_group_for_all_versions(spark, odd_dir, tmp_path):
+    plan = final_plan(changes.orders_as_of(spark, odd_dir, str(tmp_path)))
+    by_customer = re.findall(r"Aggregate\(keys=\[([^]]*customer_id[^]]*)\]", plan)
+    assert by_customer and all(keys.count("#") == 2 for keys in by_customer)

@@ -20,6 +20,7 @@ from tillroll.cleaning.feeds import CUSTOMERS, ORDERS, PRODUCTS, Feed
 from tillroll.cleaning.jobs import clean_customers, clean_feed, clean_orders, clean_products
 from tillroll.cleaning.live import valid_live_orders
 from tillroll.functions.dates import year_month
+from tillroll.operators.gather import gathered
 from tillroll.shop import price_orders
 from tillroll.sources import files
 from tillroll.sources.scratch import materialize, output_folder, scratch_scope
@@ -92,18 +93,8 @@ def orders_as_of(
         recent = change_log.where(period == open_period)
         latest = table.merge(recent, source=digests.get(open_period)).version
 
-    version_no = F.least("version", F.lit(open_period)).alias("version_no")
-    return (
-        table.read_versions([*range(open_period), latest])
-        .groupBy(version_no, F.trunc("order_date", "month").alias("month_start"))
-        .agg(
-            F.count("*").alias("order_count"),
-            F.sum("quantity").alias("units"),
-            F.count_distinct("customer_id").alias("customer_count"),
-        )
-        .withColumn("month_start", year_month("month_start"))
-        .withColumnRenamed("month_start", "year_month")
-    )
+    versions = [*range(open_period), latest]
+    return _monthly_figures(table.read_versions(versions), versions)
 
 
 def refresh_monthly_revenue(
@@ -162,6 +153,38 @@ def revenue_by_state_at_order_time(spark: SparkSession, data_dir: str) -> DataFr
     )
 
 
+def _monthly_figures(orders: DataFrame, versions: Sequence[int]) -> DataFrame:
+    """Orders, units and different customers by month, and by a version's place in ``versions``.
+
+    Most orders are in every version, so a customer's month is one group for all of them.
+    """
+
+    def figures(number: int, version: int) -> Column:
+        holds = F.col("version") == version
+        return F.struct(
+            F.lit(number).alias("version_no"),
+            F.count_if(holds).alias("orders"),
+            F.sum(F.when(holds, F.col("quantity"))).alias("units"),
+        )
+
+    month = F.trunc("order_date", "month").alias("month_start")
+    return (
+        gathered(orders.select("customer_id", month, "quantity", "version"), "customer_id")
+        .groupBy("customer_id", "month_start")
+        .agg(F.array(*(figures(*each) for each in enumerate(versions))).alias("figures"))
+        .select("customer_id", "month_start", F.inline("figures"))
+        .where(F.col("orders") > 0)
+        .groupBy("version_no", "month_start")
+        .agg(
+            F.sum("orders").alias("order_count"),
+            F.sum("units").alias("units"),
+            F.count("customer_id").alias("customer_count"),
+        )
+        .withColumn("month_start", year_month("month_start"))
+        .withColumnRenamed("month_start", "year_month")
+    )
+
+
 def _digests(change_log: DataFrame, period: Column) -> dict[int, str]:
     """For each period with changes, a digest of them that ignores their order and repeats."""
     changes = change_log.select(period.alias("period"), F.xxhash64("*").alias("hash")).distinct()
