@@ -10,8 +10,10 @@ import pytest
 from tests.support import assert_same_table, final_plan, frame, shuffled_columns
 from tillroll.changes import jobs as changes
 from tillroll.cleaning.feeds import CUSTOMERS, ORDERS, PRODUCTS
+from tillroll.models import recommendations
 from tillroll.operators.joins import lookup
 from tillroll.plans import enrich
+from tillroll.shop import Shop, price_orders
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -60,3 +62,13 @@ def test_a_customers_month_is_one_group_for_all_versions(spark, odd_dir, tmp_pat
     plan = final_plan(changes.orders_as_of(spark, odd_dir, str(tmp_path)))
     by_customer = re.findall(r"Aggregate\(keys=\[([^]]*customer_id[^]]*)\]", plan)
     assert by_customer and all(keys.count("#") == 2 for keys in by_customer)
+
+
+def test_offers_are_shuffled_by_customer_and_large_accounts_get_the_same(
+    monkeypatch, orders, products, customers
+):
+    shop = Shop(lambda: price_orders(orders, products), products, lambda: customers)
+    ordinary = recommendations.suggestions(shop)
+    assert not re.search(r"hashpartitioning\(customer_id#\d+, product_id", final_plan(ordinary))
+    monkeypatch.setattr(recommendations, "_ORDINARY_PRODUCTS", 3)
+    assert_same_table(recommendations.suggestions(shop), ordinary)

@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 from tillroll.insights.baskets import product_pairs
 from tillroll.kpis.reports import TOP
 from tillroll.models.retention import CUTOFF
+from tillroll.operators.hashing import short_hash
 from tillroll.operators.joins import lookup
 from tillroll.operators.repeat import repeat_rows
 from tillroll.operators.selection import top_per_group
 from tillroll.operators.sliced_window import SlicedWindow, running_total
-from tillroll.session import shuffle_partitions
 from tillroll.shop import Shop
 from tillroll.sources.scratch import materialize
 
@@ -34,17 +34,19 @@ MIN_CONFIDENCE = 0.05
 _PRIOR_BUYERS = 10
 # Votes are whole numbers, so that their sums do not depend on the order of adding.
 _FULL_VOTE = 1_000_000
+# Ordinary customers own fewer products than this. It only divides the work.
+_ORDINARY_PRODUCTS = 2_000
 
 
 def suggestions(shop: Shop, cutoff: date = CUTOFF, limit: int = TOP) -> DataFrame:
     """For each known buyer before the cutoff, the best products that are new to them."""
     earlier = shop.sales.where(F.col("order_date") < cutoff)
     earlier = earlier.select("customer_id", "product_id", "order_date")
-    sales = materialize(lookup(earlier, shop.customers, "customer_id", "left_semi"))
+    sales = materialize(lookup(earlier, shop.customers, "customer_id", "left_semi"), "zstd")
     history = materialize(
-        sales.groupBy("customer_id", "product_id").agg(F.count("*").alias("orders"))
+        sales.groupBy("customer_id", "product_id").agg(F.count("*").alias("orders")), "zstd"
     )
-    owners = history.groupBy("customer_id").agg(F.count("*").alias("owned"))
+    owners = materialize(history.groupBy("customer_id").agg(F.count("*").alias("owned")))
     products = materialize(history.groupBy("product_id").agg(F.count("*").alias("buyers")))
 
     voted = lookup(history, _rules(sales), "product_id").select(
@@ -55,18 +57,29 @@ def suggestions(shop: Shop, cutoff: date = CUTOFF, limit: int = TOP) -> DataFram
     popularity = F.try_divide(F.max("buyers"), F.lit(history.count()))
     score = F.greatest(F.sum("votes") / _FULL_VOTE, popularity)
     # Owned products join the offers, so that one grouping both merges and removes.
+    offers = voted.unionByName(_most_popular(products, owners, limit), allowMissingColumns=True)
     new_products = (
-        voted.unionByName(_most_popular(products, owners, limit), allowMissingColumns=True)
-        .unionByName(history, allowMissingColumns=True)
-        .groupBy("customer_id", "product_id")
+        _in_lanes(offers.unionByName(history, allowMissingColumns=True), owners)
+        .groupBy("customer_id", "lane", "product_id")
         .agg(score.alias("score"), F.max("orders").alias("orders"))
         .where(F.isnull("orders"))
     )
-    customer = [F.xxhash64("customer_id"), "customer_id"]
+    customer = [short_hash("customer_id"), "customer_id"]
     best = top_per_group(new_products, customer, [F.desc("score"), "product_id"], limit)
     return best.select("customer_id", "position", "product_id", "score")
 
 
+def _in_lanes(offers: DataFrame, owners: DataFrame) -> DataFrame:
+    """The offers dealt by customer, and those of a large account by product into several lanes.
+
+    A task that has all offers of a customer passes only the best of them on.
+    """
+    large = materialize(owners.where(F.col("owned") > _ORDINARY_PRODUCTS))
+    lane = F.pmod(F.xxhash64("product_id"), F.ceil(F.col("owned") / _ORDINARY_PRODUCTS))
+    dealt = lookup(offers, large, "customer_id", "left").withColumn("lane", lane)
+    return dealt.drop("owned").repartition("customer_id", "lane")
+
+
 def _rules(sales: DataFrame) -> DataFrame:
     """``(product_id, leads_to, vote)`` for every rule that is confident enough."""
     both_ways = (
@@ -90,13 +103,17 @@ def _rules(sales: DataFrame) -> DataFrame:
 def _most_popular(products: DataFrame, owners: DataFrame, limit: int) -> DataFrame:
     """For each customer, so many of the most popular products that ``limit`` must be new.
 
-    Everybody needs the first ranks, so the lower a rank is, the more copies of it are joined.
+    Everybody needs the first ranks, which are broadcast. Only large accounts need later ones.
     """
     ranking = SlicedWindow.over(products, [], [-F.col("buyers"), "product_id"])
-    ranked = ranking.with_columns(products, rank=running_total(F.lit(1)))
+    ranked = materialize(ranking.with_columns(products, rank=running_total(F.lit(1))))
     depths = owners.select("customer_id", (F.col("owned") + limit).alias("depth"))
-    needs = repeat_rows(depths, "depth", "rank")
-    copies = F.ceil(shuffle_partitions(owners) * limit / F.greatest("rank", F.lit(limit)))
-    needs = needs.withColumn("copy", F.pmod(F.xxhash64("customer_id"), copies))
-    offers = ranked.withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1)))
-    return lookup(needs, offers, ["rank", "copy"]).drop("rank", "copy")
+    is_early = F.col("rank") <= _ORDINARY_PRODUCTS
+    first_ranks = F.sequence(F.lit(1), F.least("depth", F.lit(_ORDINARY_PRODUCTS)))
+    early = depths.select("customer_id", F.explode(first_ranks).alias("rank"))
+    late = repeat_rows(depths.where(F.col("depth") > _ORDINARY_PRODUCTS), "depth", "rank")
+    return (
+        early.join(F.broadcast(ranked.where(is_early)), "rank")
+        .unionByName(lookup(late.where(~is_early), ranked, "rank"))
+        .drop("rank")
+    )
