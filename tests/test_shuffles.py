@@ -10,6 +10,7 @@ import pytest
 from tests.support import assert_same_table, final_plan, frame, shuffled_columns
 from tillroll.changes import jobs as changes
 from tillroll.cleaning.feeds import CUSTOMERS, ORDERS, PRODUCTS
+from tillroll.dashboard import jobs as dashboard
 from tillroll.models import recommendations
 from tillroll.operators.joins import lookup
 from tillroll.plans import enrich
@@ -72,3 +73,8 @@ def test_offers_are_shuffled_by_customer_and_large_accounts_get_the_same(
     assert not re.search(r"hashpartitioning\(customer_id#\d+, product_id", final_plan(ordinary))
     monkeypatch.setattr(recommendations, "_ORDINARY_PRODUCTS", 3)
     assert_same_table(recommendations.suggestions(shop), ordinary)
+
+
+def test_product_totals_are_not_first_grouped_by_every_filter(spark, odd_dir):
+    plan = final_plan(dashboard.sliced_top_products(spark, odd_dir))
+    assert "REBALANCE" in plan and not re.search(r"keys=\[product_id[^]]*order_month", plan)

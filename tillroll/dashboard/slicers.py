@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import dollars, mean_dollars
 from tillroll.kpis.reports import TOP
+from tillroll.operators.gather import gathered
 from tillroll.operators.joins import lookup
 from tillroll.operators.selection import top_per_group
 from tillroll.shop import Shop, sales_measures, summed_measures
 
 FILTER_COLUMNS = ("order_year", "order_month", "state", "category")
 
+_IDS = ("customer_id", "product_id")
+
 
 def narrowed(
     shop: Shop,
@@ -44,8 +47,12 @@ def narrowed(
 def sliced_totals(shop: Shop, slicers: DataFrame, *keys: str) -> DataFrame:
     """``cents``, ``orders`` and ``units`` by ``slicer_id`` and the given sales columns.
 
-    The sales are added up before they are handed to the selections that they pass.
+    The sales are added up before they are handed to the selections that they pass. By customer or
+    product that would leave nearly as many rows, so there they are gathered by the id instead.
     """
+    if ids := [key for key in keys if key in _IDS]:
+        sales = gathered(shop.with_customer(shop.sales, "state"), *ids)
+        return _in_slices(sales, slicers).groupBy("slicer_id", *keys).agg(*sales_measures())
     in_slices = _in_slices(_cells(shop, *keys), slicers)
     return in_slices.groupBy("slicer_id", *keys).agg(*summed_measures())
 
