@@ -9,6 +9,7 @@ import pytest
 
 from tests.support import assert_same_table, final_plan, frame, shuffled_columns
 from tillroll.changes import jobs as changes
+from tillroll.changes.timeline import SalesTimeline
 from tillroll.cleaning.feeds import CUSTOMERS, ORDERS, PRODUCTS
 from tillroll.dashboard import jobs as dashboard
 from tillroll.models import recommendations
@@ -78,3 +79,14 @@ def test_offers_are_shuffled_by_customer_and_large_accounts_get_the_same(
 def test_product_totals_are_not_first_grouped_by_every_filter(spark, odd_dir):
     plan = final_plan(dashboard.sliced_top_products(spark, odd_dir))
     assert "REBALANCE" in plan and not re.search(r"keys=\[product_id[^]]*order_month", plan)
+
+
+def test_a_timeline_gets_its_bucket_hash_after_the_shuffle(
+    spark, monkeypatch, orders, products, tmp_path
+):
+    timeline, shuffled = SalesTimeline(spark, str(tmp_path)), []
+    monkeypatch.setattr(
+        timeline.versions, "upsert", lambda rows, version: shuffled.extend(shuffled_columns(rows))
+    )
+    timeline.load(price_orders(orders, products))
+    assert shuffled and not any("customer_day" in each for each in shuffled)

@@ -47,9 +47,11 @@ class SalesTimeline:
         if orders is not None:
             self._order_ids.upsert(orders.select("order_id"), version=0)
         with scratch_scope(self._spark):
-            rows = materialize(_as_stored(sales, 0))
-            timelines = customer_timelines(slicing_sample(rows))
-            self.versions.upsert(timelines.with_columns(rows, **neighbour_revenues()), version=0)
+            rows = materialize(sales.select(*_SALE_COLUMNS), "zstd")
+            neighbours = neighbour_revenues()
+            linked = customer_timelines(slicing_sample(rows)).with_columns(rows, **neighbours)
+            # The hash that the buckets go by does not compress, so it is added last.
+            self.versions.upsert(_as_stored(linked, 0, *neighbours), version=0)
 
     def append(self, sales: DataFrame) -> DataFrame:
         """Add the sales that are not stored yet; returns all rows written, flagged ``is_new``.
@@ -111,5 +113,5 @@ def _customer_day() -> Column:
     return F.xxhash64(*_DAY).alias("customer_day")
 
 
-def _as_stored(sales: DataFrame, version: int) -> DataFrame:
-    return sales.select(*_SALE_COLUMNS, F.lit(version).alias("added_in"), _customer_day())
+def _as_stored(sales: DataFrame, version: int, *more: str) -> DataFrame:
+    return sales.select(*_SALE_COLUMNS, F.lit(version).alias("added_in"), _customer_day(), *more)
