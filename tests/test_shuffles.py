@@ -6,12 +6,14 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_table, final_plan, frame, shuffled_columns
 from tillroll.changes import jobs as changes
 from tillroll.changes.timeline import SalesTimeline
 from tillroll.cleaning.feeds import CUSTOMERS, ORDERS, PRODUCTS
 from tillroll.dashboard import jobs as dashboard
+from tillroll.insights.baskets import product_pairs
 from tillroll.models import recommendations
 from tillroll.operators.joins import lookup
 from tillroll.plans import enrich
@@ -90,3 +92,13 @@ def test_a_timeline_gets_its_bucket_hash_after_the_shuffle(
     )
     timeline.load(price_orders(orders, products))
     assert shuffled and not any("customer_day" in each for each in shuffled)
+
+
+def test_basket_items_are_not_shuffled_to_find_the_bulk_accounts(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "8k"})
+    sales = spark.range(5_000).select(
+        F.md5(F.col("id").cast("string")).alias("customer_id"),
+        F.date_add(F.lit(date(2024, 1, 1)), (F.col("id") % 9).cast("int")).alias("order_date"),
+        (F.col("id") % 50).cast("string").alias("product_id"),
+    )
+    assert not any(set(sales.columns) <= each for each in shuffled_columns(product_pairs(sales)))

@@ -20,6 +20,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.hashing import short_hash
 from tillroll.operators.joins import lookup
 from tillroll.operators.selection import top_per_group
 from tillroll.session import shuffle_partitions
@@ -39,7 +40,7 @@ def product_pairs(
 
     ``small_basket`` only decides how a customer is processed; it does not affect the result.
     """
-    items = materialize(sales.select(*_BASKET, "product_id").distinct())
+    items = materialize(sales.select(*_BASKET, "product_id").distinct(), "zstd")
     accounts = materialize(
         items.groupBy(*_BASKET)
         .count()
@@ -48,7 +49,8 @@ def product_pairs(
     )
     is_bulk = F.col("largest_basket") > small_basket
     buyer_count, bulk_count = accounts.agg(F.count("*"), F.count_if(is_bulk)).first()
-    items = lookup(items, accounts.where(is_bulk), "customer_id", "left")
+    # Stored apart, the few bulk accounts have a measured size, and the items need no shuffle.
+    items = lookup(items, materialize(accounts.where(is_bulk)), "customer_id", "left")
     bulk_items = items.where(is_bulk)
 
     pairs = _support_in_small_baskets(items.where(F.isnull("largest_basket")))
@@ -74,7 +76,7 @@ def product_pairs(
 def _support_in_small_baskets(items: DataFrame) -> DataFrame:
     later_products = F.slice("products", F.col("index") + 2, F.size("products"))
     return (
-        items.groupBy(F.xxhash64(*_BASKET), *_BASKET)
+        items.groupBy(short_hash(*_BASKET), *_BASKET)
         .agg(F.sort_array(F.collect_list("product_id")).alias("products"))
         .where(F.size("products") > 1)
         .select("customer_id", "products", F.posexplode("products").alias("index", "product_a"))
