@@ -8,8 +8,10 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from tests.odd_shop import at
 from tests.support import assert_same_table, final_plan, frame, shuffled_columns
 from tillroll.changes import jobs as changes
+from tillroll.changes import monthly
 from tillroll.changes.timeline import SalesTimeline
 from tillroll.cleaning.feeds import CUSTOMERS, ORDERS, PRODUCTS
 from tillroll.dashboard import jobs as dashboard
@@ -18,6 +20,7 @@ from tillroll.models import recommendations
 from tillroll.operators.joins import lookup
 from tillroll.plans import enrich
 from tillroll.shop import Shop, price_orders
+from tillroll.sources.schemas import INPUT_TABLES
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -102,3 +105,21 @@ def test_basket_items_are_not_shuffled_to_find_the_bulk_accounts(spark, configur
         (F.col("id") % 50).cast("string").alias("product_id"),
     )
     assert not any(set(sales.columns) <= each for each in shuffled_columns(product_pairs(sales)))
+
+
+def test_only_months_with_changed_orders_are_compared_as_whole_rows(
+    spark, monkeypatch, orders, products, tmp_path
+):
+    stored, joined = monthly.MonthlySales(spark, str(tmp_path)), []
+    stored.load(orders, products)
+
+    def recording(facts, dimension, on, how):
+        if how == "left_semi":
+            joined.append({row.year_month for row in facts.collect()})
+        return lookup(facts, dimension, on, how)
+
+    monkeypatch.setattr(monthly, "lookup", recording)
+    deletion = (1, at(1, 1), "delete", "O1", *[None] * 5)
+    log = frame(spark, INPUT_TABLES["order_changes"].toDDL(), [deletion])
+    assert stored.refresh(log, products) == ["2024-02"]
+    assert joined[-1] == {"2024-02"}

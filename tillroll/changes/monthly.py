@@ -49,15 +49,17 @@ class MonthlySales:
         changes = materialize(last_changes(ORDERS, change_log))
         stored = self.sales()
         incoming = _sales(changes.where(~F.col("is_deleted")), products)
-        outgoing = lookup(stored, changes, "order_id", "left_semi")
+        # The ids alone tell which months hold changed orders; only those are joined as whole rows.
+        holding = _months(lookup(stored, changes, "order_id", "left_semi"))
+        candidates = stored.where(F.col("year_month").isin(holding))
+        outgoing = lookup(candidates, changes, "order_id", "left_semi")
         on_one_side_only = (
             outgoing.unionByName(incoming)
             .groupBy(*_SALES_SCHEMA.names)
             .count()
             .where(F.col("count") == 1)
         )
-        touched = on_one_side_only.select("year_month").distinct()
-        months = sorted(row.year_month for row in touched.collect())
+        months = _months(on_one_side_only)
         if months:
             restated = lookup(stored, changes, "order_id", "left_anti").unionByName(incoming)
             in_months = F.col("year_month").isin(months)
@@ -117,6 +119,10 @@ class MonthlySales:
         self.totals.upsert(totals.withColumn("revision", F.lit(revision)), revision)
 
 
+def _months(sales: DataFrame) -> list[str]:
+    return sorted(row.year_month for row in sales.select("year_month").distinct().collect())
+
+
 def _sales(orders: DataFrame, products: DataFrame) -> DataFrame:
     priced = price_orders(orders, products)
     return priced.select(*ORDERS.columns, "cents", *calendar_fields("year_month"))
