@@ -123,3 +123,8 @@ def test_only_months_with_changed_orders_are_compared_as_whole_rows(
     log = frame(spark, INPUT_TABLES["order_changes"].toDDL(), [deletion])
     assert stored.refresh(log, products) == ["2024-02"]
     assert joined[-1] == {"2024-02"}
+
+
+def test_buyers_and_sold_products_are_not_first_grouped_by_every_filter(spark, odd_dir):
+    plan = final_plan(dashboard.sliced_customer_and_product_cards(spark, odd_dir))
+    assert "REBALANCE" in plan and not re.search(r"keys=\[customer_id[^]]*order_month", plan)

@@ -75,16 +75,16 @@ def customer_and_product_cards(shop: Shop, slicers: DataFrame) -> DataFrame:
     Whoever bought in a slice passes its state filter, and whatever sold passes its category
     filter. Idle and unsold are therefore differences of counts and need no anti-join.
     """
-    ids = ("customer_id", "product_id")
-    by_either_id = (
-        shop.with_customer(shop.sales, "state")
-        .groupingSets([[name, *FILTER_COLUMNS] for name in ids], *ids, *FILTER_COLUMNS)
-        .agg(F.sum("cents").alias("cents"))
+    nothing = F.lit(None)
+    as_purchase = F.struct("customer_id", nothing.alias("product_id"), "cents")
+    as_sale = F.struct(nothing.alias("customer_id"), "product_id", nothing.alias("cents"))
+    twice = shop.with_customer(shop.sales, "state").select(
+        *FILTER_COLUMNS, F.inline(F.array(as_purchase, as_sale))
     )
     is_known = (F.isnotnull("customer_id") & F.isnotnull("state")).alias("is_known")
     active = (
-        _in_slices(by_either_id, slicers)
-        .groupBy("slicer_id", *ids, is_known)
+        _in_slices(gathered(twice, *_IDS), slicers)
+        .groupBy("slicer_id", *_IDS, is_known)
         .agg(F.sum("cents").alias("cents"))
         .groupBy("slicer_id")
         .agg(
