@@ -21,6 +21,7 @@ def test_no_key_is_missed_however_full_the_filter_is(spark, monkeypatch, word_bi
     twice = [(None,), ("",), *((f"K{n}",) for n in range(80))]
     rows = frame(spark, "id string", [*twice, *twice, *((f"single {n}",) for n in range(400))])
     for passed, others in (
+        sieve.split_by_repeats(rows, "id"),
         sieve.split_by_keys(rows, frame(spark, "id string", twice), "id"),
     ):
         assert not set(twice) & set(tuples(others))
