@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_table, final_plan, frame
+from tests.support import assert_same_table, final_plan, frame, tuples
 from tillroll.operators.sliced_window import (
     MAX_SLICES,
     SAMPLES_PER_SLICE,
@@ -83,6 +83,17 @@ def test_ranks_with_ties_that_span_many_slices(rows, sample):
     assert_same_table(window.with_ranks(rows, "rank", "dense", "number"), expected)
 
 
+def test_each_task_ranks_one_unbroken_stretch_of_a_large_group(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    table = spark.range(2_000).withColumn("amount", F.col("id") * 37 % 500)
+    ranked = SlicedWindow(table, [], ["amount", "id"]).with_ranks(table, "rank", "dense", "number")
+    numbers = dict(tuples(ranked.select("id", "number")))
+    assert len(ranked.inputFiles()) > 4
+    for part in ranked.inputFiles():
+        held = [numbers[key] for (key,) in tuples(spark.read.parquet(part).select("id"))]
+        assert max(held) - min(held) + 1 == len(held) < 2_000 / 4
+
+
 def test_a_dimension_reaches_every_slice_without_another_shuffle(spark, configure, rows):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     teams = [("hot", "red"), ("cold 1", "blue"), ("absent", "green"), (None, "never matches")]

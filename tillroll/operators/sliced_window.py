@@ -155,7 +155,10 @@ class SlicedWindow:
 
         Rows tie if they agree in the first order column, which must not be null. The other order
         columns decide the row number, and let even one enormous tie be cut into slices. The rows
-        are read once, and the result comes from a scratch table.
+        are read twice, and the result comes from a scratch table.
+
+        Neighbouring slices go to the same task. Rows of similar value, which tend to be alike in
+        other columns too, then travel together and compress well.
         """
         whole_group = F.when(F.isnull(_SLICE), self._group)
         by_value = Window.partitionBy(_SPREAD, _GROUP).orderBy("_value")
@@ -164,6 +167,9 @@ class SlicedWindow:
         # The finer order comes first, so that the coarser one needs no sort of its own.
         within_slices = materialize(
             self._sliced(rows)
+            .drop(_SLICE)
+            .repartitionByRange(_SPREAD)
+            .withColumn(_SLICE, F.when(F.isnotnull(_FIRST_SLICE), F.col(_SPREAD)))
             .withColumns({_GROUP: whole_group, "_value": self._order[0]})
             .withColumn("_number", number)
             .withColumns(tied_ranks)
