@@ -16,6 +16,7 @@ from tillroll.changes.timeline import SalesTimeline
 from tillroll.cleaning.feeds import CUSTOMERS, ORDERS, PRODUCTS
 from tillroll.dashboard import jobs as dashboard
 from tillroll.insights.baskets import product_pairs
+from tillroll.kpis import reports
 from tillroll.models import recommendations
 from tillroll.operators.joins import lookup
 from tillroll.plans import enrich
@@ -65,6 +66,23 @@ def test_enriched_rows_are_shuffled_only_to_avoid_tiny_files(
     assert_same_table(direct, regrouped)
 
 
+def test_reports_on_stored_subtotals_do_not_shuffle_the_customers_again(
+    spark, configure, orders, products, customers
+):
+    configure(NO_BROADCASTS)
+    idle = frame(spark, customers.schema.toDDL(), [("C9", "Bob", None, None, date(2021, 1, 1))])
+    shop = Shop(lambda: price_orders(orders, products), products, lambda: customers.union(idle))
+    prepared = shop.with_subtotals(["customer_id"])
+    for report in (
+        reports.revenue_by_state,
+        reports.top_customers,
+        reports.customer_spend,
+        reports.customers_without_orders,
+    ):
+        assert "hashpartitioning(customer_id" not in final_plan(report(prepared))
+        assert_same_table(report(prepared), report(shop))
+
+
 def test_a_customers_month_is_one_group_for_all_versions(spark, odd_dir, tmp_path):
     plan = final_plan(changes.orders_as_of(spark, odd_dir, str(tmp_path)))
     by_customer = re.findall(r"Aggregate\(keys=\[([^]]*customer_id[^]]*)\]", plan)

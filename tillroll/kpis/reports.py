@@ -41,7 +41,7 @@ def label_months(months: DataFrame) -> DataFrame:
 def revenue_by_state(shop: Shop) -> DataFrame:
     """Revenue, orders and different buyers per state. Unknown customers have no state."""
     return (
-        _known_buyers(shop)
+        shop.known_buyers()
         .groupBy("state")
         .agg(
             dollars(F.sum("cents")).alias("total_revenue"),
@@ -69,7 +69,7 @@ def revenue_by_category(shop: Shop) -> DataFrame:
 def top_customers(shop: Shop, limit: int = TOP) -> DataFrame:
     """The known customers who spent most; the smaller id wins a tie."""
     return (
-        _known_buyers(shop)
+        shop.known_buyers()
         .orderBy(F.desc("cents"), "customer_id")
         .limit(limit)
         .select(
@@ -135,7 +135,7 @@ def customer_spend(shop: Shop) -> DataFrame:
 def customers_without_orders(shop: Shop) -> DataFrame:
     """Registered customers without a single sale, longest registered first."""
     return (
-        shop.customers.join(shop.totals("customer_id"), "customer_id", "left_anti")
+        shop.idle_customers()
         .select("customer_id", "customer_name", "state", "registration_date")
         .orderBy("registration_date", "customer_id")
     )
@@ -181,7 +181,3 @@ def daily_trend(shop: Shop) -> DataFrame:
         )
         .orderBy("order_date")
     )
-
-
-def _known_buyers(shop: Shop) -> DataFrame:
-    return shop.totals("customer_id").join(shop.customers, "customer_id")

@@ -16,6 +16,10 @@ from tillroll.operators.joins import lookup
 from tillroll.session import concurrently
 from tillroll.sources.scratch import materialize
 
+_MEASURES = ("cents", "orders", "units")
+_BY_CUSTOMER = ("customer_id",)
+_IS_REGISTERED = "_is_registered"
+
 
 def price_orders(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Turn clean orders into sales: add the product and the revenue, in cents and in dollars.
@@ -64,6 +68,7 @@ class Shop:
     load_customers: Callable[[], DataFrame]
     subtotals: tuple[DataFrame, ...] = ()
     load_orders: Callable[[], DataFrame] | None = None
+    accounts: DataFrame | None = None
 
     @classmethod
     def from_raw(cls, spark: SparkSession, data_dir: str) -> Shop:
@@ -98,10 +103,25 @@ class Shop:
     def totals(self, *keys: str) -> DataFrame:
         """``cents``, ``orders`` and ``units`` for each combination of the given sales columns."""
         for subtotal in self.subtotals:
+            if subtotal.columns == [*keys, *_MEASURES]:
+                return subtotal
             if set(keys) <= set(subtotal.columns):
                 return subtotal.groupBy(*keys).agg(*summed_measures())
         return self.sales.groupBy(*keys).agg(*sales_measures())
 
+    def known_buyers(self) -> DataFrame:
+        """The registered customers with a sale, each with their :meth:`totals`."""
+        if self.accounts is None:
+            return self.totals("customer_id").join(self.customers, "customer_id")
+        buying = self.accounts.where(F.isnotnull("orders"))
+        return buying.where(_IS_REGISTERED).drop(_IS_REGISTERED)
+
+    def idle_customers(self) -> DataFrame:
+        """The registered customers without a sale."""
+        if self.accounts is None:
+            return self.customers.join(self.totals("customer_id"), "customer_id", "left_anti")
+        return self.accounts.where(F.isnull("orders")).select(*self.customers.columns)
+
     def ordered_product_ids(self) -> DataFrame:
         """The ids of all sold products, and perhaps some that the catalogue lacks.
 
@@ -113,10 +133,24 @@ class Shop:
     def with_subtotals(self, *grains: Sequence[str]) -> Shop:
         """The same shop with totals stored at the given grains, smallest first.
 
-        Many reports can then be drawn without going back to the sales for each.
+        Many reports can then be drawn without going back to the sales for each. Totals by customer
+        are stored together with the customers, as ``accounts``, so that no report joins the two.
         """
-        writes = [partial(materialize, self.totals(*grain)) for grain in grains]
-        return replace(self, subtotals=tuple(concurrently(self.sales.sparkSession, writes)))
+
+        def rows(grain: tuple[str, ...]) -> DataFrame:
+            if grain != _BY_CUSTOMER:
+                return self.totals(*grain)
+            registered = self.customers.withColumn(_IS_REGISTERED, F.lit(True))
+            return self.totals(*grain).join(registered, "customer_id", "full")
+
+        writes = {grain: partial(materialize, rows(grain), "zstd") for grain in map(tuple, grains)}
+        tables = concurrently(self.sales.sparkSession, writes.values())
+        stored = dict(zip(writes, tables, strict=True))
+        subtotals = tuple(
+            table.where(F.isnotnull("orders")).select(*grain, *_MEASURES)
+            for grain, table in stored.items()
+        )
+        return replace(self, subtotals=subtotals, accounts=stored.get(_BY_CUSTOMER))
 
     def with_customer(self, rows: DataFrame, *attributes: str) -> DataFrame:
         """Add customer columns to rows with a ``customer_id``; null for unknown customers."""
