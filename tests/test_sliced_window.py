@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -127,3 +128,11 @@ def test_a_group_with_half_of_all_rows_is_spread_over_the_tasks(spark, configure
     result = window.with_columns(table, before=previous("id"))
     per_task = result.groupBy(F.spark_partition_id()).agg(F.count("before")).collect()
     assert max(count for _, count in per_task) < 400_000 / 4
+
+
+def test_ranks_are_kept_as_differences_until_they_are_corrected(rows):
+    window = SlicedWindow(rows, ["team"], ["amount", "id"])
+    ranked = window.with_ranks(rows, "rank", "dense", "number")
+    stored = pq.read_metadata(max(ranked.inputFiles())).row_group(0).to_dict()["columns"]
+    encodings = {column["path_in_schema"]: column["encodings"] for column in stored}
+    assert all("DELTA_BINARY_PACKED" in encodings[name] for name in ("_rank", "_dense", "_number"))

@@ -175,6 +175,7 @@ class SlicedWindow:
             .withColumns(tied_ranks)
             .drop(_SPREAD, _GROUP),
             "zstd",
+            delta_encoded=["_number", *tied_ranks],
         )
         leads_slice = F.col("_rank") == 1
         ahead = F.when(leads_slice, F.col("_rows_before_tie")).otherwise(F.col("_rows_before"))

@@ -10,7 +10,7 @@ import logging
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from dataclasses import dataclass
@@ -22,7 +22,7 @@ from pyspark import SparkContext
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tillroll.sources import files
-from tillroll.sources.tables import bucket_count, read_buckets, save_in_buckets
+from tillroll.sources.tables import bucket_count, delta_encoding, read_buckets, save_in_buckets
 
 log = logging.getLogger(__name__)
 
@@ -70,7 +70,9 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
     return folder
 
 
-def materialize(rows: DataFrame, compression: str = "snappy") -> DataFrame:
+def materialize(
+    rows: DataFrame, compression: str = "snappy", delta_encoded: Sequence[str] = ()
+) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return a scan of it.
 
     This cuts the lineage, survives the loss of executors, and gives later joins a measured size
@@ -78,7 +80,7 @@ def materialize(rows: DataFrame, compression: str = "snappy") -> DataFrame:
     """
 
     def store(writer: DataFrameWriter, path: str) -> DataFrame:
-        writer.parquet(path)
+        writer.options(**delta_encoding(delta_encoded)).parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
     return _scratch_table(rows, compression, store)
