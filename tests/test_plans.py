@@ -6,11 +6,12 @@ import re
 
 import pytest
 
-from tests.support import final_plan
+from tests.support import final_plan, shuffled_columns
 from tillroll.cleaning import jobs as cleaning
 from tillroll.dashboard import jobs as dashboard
 from tillroll.insights import jobs as insights
 from tillroll.kpis import jobs as kpis
+from tillroll.plans import jobs as plans
 from tillroll.quality import jobs as quality
 from tillroll.sources import jobs as sources
 
@@ -85,3 +86,9 @@ def test_the_largest_orders_are_limited_before_they_are_shuffled(spark, configur
     plan = final_plan(dashboard.top_orders_per_category(spark, small_dir))
     assert re.search(r"WindowGroupLimit \[category.* rank\(.*, 10, Partial", plan)
     assert plan.count("Join") == 2
+
+
+def test_buyers_are_counted_without_shuffling_their_totals(spark, odd_dir, tmp_path):
+    shuffles = shuffled_columns(plans.sql_over_views(spark, odd_dir, str(tmp_path)))
+    by_buyer = [columns for columns in shuffles if "customer_id" in columns]
+    assert by_buyer == [{"state", "category", "customer_id"}]
